@@ -1,0 +1,15 @@
+"""How the incremental jobs take in a landed table: its history first, then the running month."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulselake.functions.times import day_of, time_literal
+
+
+def history_then_latest_month(observations: DataFrame) -> list[DataFrame]:
+    """The timed observations as consecutive loads: all closed months, then the month of the newest row."""
+    month_start = observations.agg(F.trunc(day_of(F.max("_insert_time")), "month").cast("string")).first()[0]
+    if month_start is None:
+        return []
+    is_history = F.col("_insert_time") < time_literal(month_start)
+    return [observations.where(is_history), observations.where(~is_history)]

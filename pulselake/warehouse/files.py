@@ -1,0 +1,63 @@
+"""The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder in Hadoop's file-system API. All names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._root = self._path_class(path)
+        self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._path_class(self._root, name)
+
+    def exists(self, name: str = ".") -> bool:
+        return self._system.exists(self._path(name))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, sorted."""
+        depth = pattern.count("/") + 1
+        found = self._system.globStatus(self._path(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def last_matching(self, pattern: str) -> str | None:
+        """The file name of the last match of a glob pattern in sort order."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_new(self, name: str, text: str) -> bool:
+        """Make a file appear complete or not at all. Returns False if the name is already taken."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.rename_new(draft, name):
+            return True
+        self.remove(draft)
+        return False
+
+    def rename_new(self, name: str, new_name: str) -> bool:
+        """Rename unless ``new_name`` is already taken."""
+        if not self.exists(new_name) and self._system.rename(self._path(name), self._path(new_name)):
+            return True
+        if not self.exists(new_name):
+            raise OSError(f"could not rename {name} to {new_name} in {self._root}")
+        return False
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder. Callers pass only names that they created themselves in this run."""
+        self._system.delete(self._path(name), True)

@@ -1,15 +1,39 @@
-"""The few file-system calls that the DataFrame API lacks, on any store that Spark can reach."""
+"""Reading Parquet as a stream, and the few file-system calls that the DataFrame API lacks."""
 
+import re
 import uuid
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_BACKLOG_BYTES_PER_CORE = 1 << 30
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+
+def backlog_step_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream takes at a time, so that a failure repeats only that much."""
+    return _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def stream_files(spark: SparkSession, path: str, columns: Mapping[str, str], paced: bool = True) -> DataFrame:
+    """Stream the Parquet files under ``path``. Unless ``paced``, all waiting files form one micro-batch."""
+    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
+    if paced:
+        reader = reader.option("maxBytesPerTrigger", backlog_step_bytes(spark))
+    # The file source takes a single file only through a pattern, so the last name is written as one.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 class Folder:
-    """A folder in Hadoop's file-system API. All names are relative to it."""
+    """A folder on any store that Spark can reach. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark.sparkContext._jvm.org.apache
+        self._path_class = self._apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._system = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -19,11 +43,19 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._path(name))
 
+    def size_in_bytes(self) -> int:
+        return self._system.getContentSummary(self._root).getLength()
+
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
+        found = self._system.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # Joined inside the JVM: one call per entry would cost more than the listing itself.
+        paths = self._apache.hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self._apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(pattern)) or []
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+        return ["/".join(uri.split("/")[-depth:]) for uri in re.split(r",(?=[\w+.-]+:/)", listing)]
 
     def last_matching(self, pattern: str) -> str | None:
         """The file name of the last match of a glob pattern in sort order."""

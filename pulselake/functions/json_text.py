@@ -1,7 +1,7 @@
 """JSON reading that is strict about syntax and lenient about types.
 
 Spark's JSON functions stop after the first value and so accept ``{"a": 1} junk``. Each parser here therefore
-puts the text into a list, followed by an end mark: the mark is the list's second element only if the text
+puts the text into a list, followed by an end mark: the mark is the second of two elements only if the text
 is exactly one value.
 """
 
@@ -47,7 +47,7 @@ def with_object(rows: DataFrame, name: str, text: str, fields: Mapping[str, str]
     elements = F.col(f"{name}.list")
     # After a field error the parser carries on, even past bad syntax, so those few rows are checked again.
     syntax_holds = F.col(f"{name}._error").isNull() | (F.json_array_length(_enclosed("[", text, "]")) == 1)
-    value = F.when(F.get(elements, 1)["_end"] & syntax_holds, F.get(elements, 0))
+    value = F.when((F.size(elements) == 2) & F.get(elements, 1)["_end"] & syntax_holds, F.get(elements, 0))
     return with_parsed(with_parsed(rows, name, parsed), name, value)
 
 
@@ -63,7 +63,7 @@ def with_object_list(rows: DataFrame, name: str, text: str, fields: Mapping[str,
     # One odd element voids the typed parse of the whole list, so such lists are read element by element.
     one_by_one = F.transform(json_list(parse_value(text), "$"), lambda e: F.from_json(F.to_json(e), element))
     value = F.when(F.col(f"{name}._error").isNotNull(), one_by_one).when(
-        F.get(F.get(lists, 1), 0)["_end"], F.get(lists, 0)
+        (F.size(lists) == 2) & F.get(F.get(lists, 1), 0)["_end"], F.get(lists, 0)
     )
     return with_parsed(with_parsed(rows, name, parsed), name, value)
 
@@ -73,7 +73,7 @@ def parse_value(text: ColumnOrName) -> Column:
     parsed = F.array(F.try_parse_json(_enclosed("[", text, f",{_END_MARK}]")))
 
     def first_if_marked(both: Column) -> Column:
-        marked = F.try_variant_get(both, "$[1]._end", "boolean")
+        marked = F.try_variant_get(both, "$[1]._end", "boolean") & json_member(both, "$[2]").isNull()
         return F.when(marked, F.variant_get(both, "$[0]", "variant"))
 
     return F.get(F.transform(parsed, first_if_marked), 0)

@@ -21,17 +21,20 @@ JOBS: dict[str, Job] = {
     for job in (
         search.collect_search_responses,
         search.detail_fetch_targets,
+        search.search_poll_health,
         lineage.lineage_latest_edges,
         lineage.lineage_impact_closure,
         lineage.lineage_rebuild_order,
         message_audits.late_message_audit,
         message_audits.message_decode_audit,
+        message_audits.consumer_lag_check,
         profiles.approx_distinct_repos,
         profiles.approx_latency_percentiles,
         profiles.approx_column_profile,
         quality.staging_quality_checks,
         quality.freshness_check,
         quality.quality_log_summary,
+        quality.hot_quality_checks,
         table_audits.record_id_audit,
         table_audits.crawl_batch_audit,
         table_audits.hot_cold_reconciliation,
@@ -70,6 +73,7 @@ JOBS: dict[str, Job] = {
         dashboard.dash_global_totals,
         history.cold_history_monthly,
         history.category_owner_rollup,
+        history.tiered_star_history,
         rankings.top_gainers_global,
         rankings.top_gainers_per_language,
         rankings.top_gainers_five_minutes,
@@ -80,6 +84,7 @@ JOBS: dict[str, Job] = {
         boards.stream_gain_leaderboard,
         boards.stream_language_totals,
         dedup.stream_dedup_records,
+        dedup.stream_dedup_within_watermark,
         enrich.stream_enrich_dimensions,
         ingest.ods_ingest_stream,
         ingest.ods_detail_ingest_stream,
@@ -91,6 +96,7 @@ JOBS: dict[str, Job] = {
         sql_delivery.hot_sql_store_upsert,
         star_log.stream_stars_changelog,
         windows.stream_hourly_windows,
+        windows.stream_five_minute_windows,
     )
 }
 

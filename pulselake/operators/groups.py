@@ -10,14 +10,14 @@ from pulselake.session import shuffle_width
 
 
 def with_group_max(
-    rows: DataFrame, keys: Sequence[str], name: str, value: ColumnOrName, salt_by: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], name: str, value: ColumnOrName, salt_by: ColumnOrName
 ) -> DataFrame:
     """Add column ``name``: the maximum of ``value`` among the rows with the same non-null ``keys``.
 
     Groups are split by a hash of ``salt_by``, which should vary within a group. The maximum is handed to just
     those splits that exist, so the join is balanced and its other side is never larger than ``rows``.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(4 * shuffle_width(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows.sparkSession))))
     splits = salted.groupBy(*keys, "_salt").agg(F.max(value).alias(name))
     splits = splits.withColumn(name, F.max(name).over(Window.partitionBy(*keys)))
     return salted.join(splits, [*keys, "_salt"], "left").drop("_salt")

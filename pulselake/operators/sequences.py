@@ -51,29 +51,26 @@ def look_back(
     rises; give several when one key can have more blocks than a task should sort.
     """
     block_columns = {f"_block_{level}": block for level, block in enumerate(blocks)}
-    values = {name: measure.value for name, measure in measures.items()}
-    prepared = rows.withColumns(block_columns | values)
-    return _fold(prepared, keys, list(block_columns), order, measures).drop(*block_columns)
+    return _fold(rows.withColumns(block_columns), keys, list(block_columns), order, measures).drop(*block_columns)
 
 
 def _fold(
-    rows: DataFrame,
-    keys: Sequence[str],
-    blocks: Sequence[str],
-    order: Sequence[str],
-    measures: Mapping[str, Measure],
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:
     sequence = rows.withColumn("_is_row", F.lit(True))
+    values = {name: measure.value for name, measure in measures.items()}
     if blocks:
         position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         summaries = rows.groupBy(*keys, *blocks).agg(
-            *(measure.over_block(F.col(name), position).alias(name) for name, measure in measures.items())
+            *(measure.over_block(measure.value, position).alias(name) for name, measure in measures.items())
         )
-        inherited = _fold(summaries, keys, blocks[:-1], blocks[-1:], measures)
+        of_summaries = {name: measure._replace(value=F.col(name)) for name, measure in measures.items()}
+        inherited = _fold(summaries, keys, blocks[:-1], blocks[-1:], of_summaries)
         sequence = sequence.unionByName(inherited.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        values = {name: F.when(F.col("_is_row"), value).otherwise(F.col(name)) for name, value in values.items()}
     in_block = Window.partitionBy(*keys, *blocks).orderBy("_is_row", *order)
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    folded = {name: measure.over_sorted(F.col(name)).over(earlier) for name, measure in measures.items()}
+    folded = {name: measure.over_sorted(values[name]).over(earlier) for name, measure in measures.items()}
     return sequence.withColumns(folded).where("_is_row").drop("_is_row")
 
 

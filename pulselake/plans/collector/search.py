@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import topics_text
+from pulselake.functions.columns import topics_text, total
 from pulselake.functions.identifiers import record_id
 from pulselake.functions.json_text import json_list, json_member, json_scalar, parse_value, with_parsed
 from pulselake.operators.filters import having
 from pulselake.operators.latest import earliest_by_key
 from pulselake.operators.ranking import top_per_group
-from pulselake.session import materialize, run_together
-from pulselake.sources.inputs import DETAIL_TYPES, OBSERVATION_FIELDS, SEARCH_RESPONSES, UNKNOWN_LANGUAGE
+from pulselake.session import across_cores, materialize, run_together
+from pulselake.sources.inputs import SEARCH_RESPONSES
+from pulselake.sources.schemas import DETAIL_TYPES, OBSERVATION_FIELDS, UNKNOWN_LANGUAGE
 from pulselake.sources.topics import publish
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 
 HTTP_OK = 200
+HTTP_RATE_LIMITED = 403
 REQUIRED_FIELDS = ("repo_id", "repo_name", "url", "stars", "forks")
 
 SEARCH_QUARANTINE = TableDefinition(
@@ -120,6 +122,22 @@ def detail_calls(responses: DataFrame, repos_per_poll: int) -> DataFrame:
     return calls.withColumn("record_id", record_id("repo_id", "data_type", "event_time"))
 
 
+def poll_health(responses: DataFrame) -> DataFrame:
+    """Per poll: its responses by what went wrong with them, and how many list entries the others held."""
+    status = F.col("http_status")
+    return (
+        _with_page(responses)
+        .groupBy("crawl_batch", "event_time")
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(status == HTTP_RATE_LIMITED).alias("rate_limited"),
+            F.count_if(~status.isin(HTTP_OK, HTTP_RATE_LIMITED)).alias("failed"),
+            F.count_if((status == HTTP_OK) & F.col("page").isNull()).alias("broken"),
+            total(F.array_size(json_list("page", "$.items"))).alias("listed"),
+        )
+    )
+
+
 def collect_search_responses(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, destination: str | None = None
 ) -> DataFrame:
@@ -128,7 +146,7 @@ def collect_search_responses(
     ``destination`` is a topic or a folder; by default the folder ``topics/observations`` of the warehouse.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    unpacked = materialize(unpack_responses(SEARCH_RESPONSES.read(spark, data_dir)))
+    unpacked = materialize(unpack_responses(across_cores(SEARCH_RESPONSES.read(spark, data_dir))))
     observations = unpacked.where("reason IS NULL").select(*OBSERVATION_FIELDS)
     messages = observations.withColumn("_insert_time", F.col("event_time"))
     run_together(
@@ -139,6 +157,11 @@ def collect_search_responses(
     return observations.withColumn("topics", topics_text())
 
 
+def search_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which polls came back short because of rate limits, errors or broken bodies."""
+    return poll_health(across_cores(SEARCH_RESPONSES.read(spark, data_dir)))
+
+
 def detail_fetch_targets(spark: SparkSession, data_dir: str, repos_per_poll: int = 10) -> DataFrame:
     """List the issue and pull request calls that each poll triggers, with their record ids."""
-    return detail_calls(SEARCH_RESPONSES.read(spark, data_dir), repos_per_poll)
+    return detail_calls(across_cores(SEARCH_RESPONSES.read(spark, data_dir)), repos_per_poll)

@@ -1,15 +1,17 @@
 """Declarative data checks, and the log that their results go to."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulselake.functions.columns import total
 from pulselake.functions.times import utc_now
 from pulselake.session import materialize
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.layers import QUALITY_LOG
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
@@ -20,10 +22,17 @@ FAIL_AFTER_SECONDS = 300
 
 
 @dataclass(frozen=True)
-class NotNull:
-    """Fails for every row in which the column is null."""
+class Check:
+    """A named rule. Failures up to the share ``tolerance`` of the rows only give a warning."""
 
     name: str
+    tolerance: float = field(default=0.0, kw_only=True)
+
+
+@dataclass(frozen=True)
+class NotNull(Check):
+    """Fails for every row in which the column is null."""
+
     column: str
 
     def broken(self) -> Column:
@@ -31,10 +40,9 @@ class NotNull:
 
 
 @dataclass(frozen=True)
-class AcceptedRange:
+class AcceptedRange(Check):
     """Fails for every row with a value outside the inclusive bounds. Nulls pass."""
 
-    name: str
     column: str
     lowest: float | None = None
     highest: float | None = None
@@ -44,36 +52,39 @@ class AcceptedRange:
 
 
 @dataclass(frozen=True)
-class Unique:
+class Unique(Check):
     """Fails for every combination of non-null values that is found in several rows."""
 
-    name: str
     columns: tuple[str, ...]
 
 
-Check = NotNull | AcceptedRange | Unique
+def declared_checks(definition: TableDefinition) -> list[Check]:
+    """The checks that follow from a table's key and required columns."""
+    unique = [Unique("unique_key", definition.key)] if definition.key else []
+    return [*unique, *(NotNull(f"not_null_{name}", name) for name in definition.required)]
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One result per check. All row-by-row rules share one pass; each uniqueness rule takes a grouping."""
-    row_rules = {check.name: check.broken() for check in checks if not isinstance(check, Unique)}
+    row_rules = {check: check.broken() for check in checks if not isinstance(check, Unique)}
     results = [_count_failures(rows, row_rules, F.count("*"))] if row_rules else []
     for check in checks:
         if isinstance(check, Unique):
             groups = rows.groupBy(*check.columns).agg(F.count("*").alias("_rows"))
             repeated = F.expr(" AND ".join(["_rows > 1", *(f"`{name}` IS NOT NULL" for name in check.columns)]))
-            results.append(_count_failures(groups, {check.name: repeated}, F.zeroifnull(F.sum("_rows"))))
-    status = F.when(F.col("failures") > 0, FAIL).otherwise(PASS).alias("status")
-    return reduce(DataFrame.unionByName, results).select("check_name", status, "failures", "checked_rows")
-
-
-def _count_failures(rows: DataFrame, rules: dict[str, Column], checked: Column) -> DataFrame:
-    counts = [
-        F.struct(F.lit(name).alias("check_name"), F.count_if(broken).alias("failures"))
-        for name, broken in rules.items()
-    ]
-    counted = rows.agg(F.array(*counts).alias("counts"), checked.alias("checked_rows"))
-    return counted.select(F.inline("counts"), "checked_rows")
+            results.append(_count_failures(groups, {check: repeated}, total("_rows")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _count_failures(rows: DataFrame, rules: dict[Check, Column], checked: Column) -> DataFrame:
+    results = []
+    for check, broken in rules.items():
+        failures = F.count_if(broken)
+        status = F.when(failures == 0, PASS).when(failures <= checked * check.tolerance, WARN).otherwise(FAIL)
+        name = F.lit(check.name).alias("check_name")
+        results.append(F.struct(name, status.alias("status"), failures.alias("failures")))
+    counted = rows.agg(F.array(*results).alias("results"), checked.alias("checked_rows"))
+    return counted.select(F.inline("results"), "checked_rows")
 
 
 def log_results(warehouse: Warehouse, results: DataFrame, check_name: Column, detail: Sequence[str]) -> DataFrame:

@@ -21,8 +21,9 @@ def record_lineage(
     warehouse: Warehouse, dependencies: Sequence[tuple[str, str]], batch_id: str, etl_time: datetime
 ) -> None:
     """Log that a batch loaded each target table from its source table."""
-    pairs = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit([list(pair) for pair in dependencies])).alias("pair"))
-    entries = pairs.selectExpr("pair[0] AS source_table", "pair[1] AS target_table").withColumns(
+    pairs = F.array(*(F.struct(F.lit(source), F.lit(target)) for source, target in dependencies))
+    edges = warehouse.spark.tvf.inline(pairs).toDF("source_table", "target_table")
+    entries = edges.withColumns(
         {"relation": F.lit(LOADED_FROM), "batch_id": F.lit(batch_id), "etl_time": time_literal(etl_time)}
     )
     warehouse.table(LINEAGE_LOG).append(entries.withColumn("id", F.xxhash64(*entries.columns)))

@@ -1,4 +1,4 @@
-"""Audits of the topics: what lenient decoding hides, and what a watermark would drop."""
+"""Audits of the topics: what lenient decoding hides, what a watermark would drop, and what isn't stored yet."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,11 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.functions.columns import total
 from pulselake.functions.json_text import with_object
 from pulselake.functions.times import day_of, millis_between
 from pulselake.operators.filters import having
 from pulselake.operators.sequences import greatest_before, look_back
-from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES, WATERMARK_SECONDS
+from pulselake.plans.governance.checks import FAIL, PASS, log_results
+from pulselake.session import across_cores
+from pulselake.sources.inputs import DETAIL_MESSAGES, DETAILS, OBSERVATION_MESSAGES, OBSERVATIONS
+from pulselake.sources.messages import decode
+from pulselake.sources.schemas import WATERMARK_SECONDS
+from pulselake.warehouse.catalog import Warehouse
 
 INTEGER_FIELDS = ("repo_id", "stars", "forks", "open_issues")
 
@@ -57,9 +63,43 @@ def late_messages(messages: DataFrame, allowed_seconds: int) -> DataFrame:
     )
 
 
+def pending_records(messages: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row: the messages that carry a record id, and those of them whose id the raw table lacks."""
+    sent = (
+        having(decode(messages, {"record_id": "string"}), "record_id")
+        .groupBy("record_id")
+        .agg(F.count("*").alias("copies"), F.min("msg_offset").alias("offset"), F.min("msg_time").alias("time"))
+    )
+    stored = raw.selectExpr("record_id", "true AS stored").distinct()
+    pending = F.col("stored").isNull()
+    return sent.join(stored, "record_id", "left").agg(
+        total("copies").alias("messages"),
+        total(F.when(pending, F.col("copies"))).alias("pending"),
+        F.min(F.when(pending, F.col("offset"))).alias("first_pending_offset"),
+        F.min(F.when(pending, F.col("time"))).alias("oldest_pending_time"),
+    )
+
+
+def consumer_lag_check(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_pending: int = 10_000
+) -> DataFrame:
+    """Check how many messages of each topic haven't reached their raw table, and log the results."""
+    lags = [
+        pending_records(across_cores(topic.read(spark, data_dir)), raw.read(spark, data_dir)).select(
+            F.lit(topic.name).alias("topic"), "*"
+        )
+        for topic, raw in ((OBSERVATION_MESSAGES, OBSERVATIONS), (DETAIL_MESSAGES, DETAILS))
+    ]
+    status = F.when(F.col("pending") > max_pending, FAIL).otherwise(PASS)
+    results = reduce(DataFrame.unionByName, lags).withColumn("status", status)
+    check_name = F.concat("topic", F.lit(":consumer_lag"))
+    return log_results(Warehouse(spark, warehouse_dir), results, check_name, ["messages", "pending"])
+
+
 def message_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count both topics' messages per day as empty, malformed, wrong-typed, incomplete or fine."""
-    return outcome_counts({topic.name: topic.read(spark, data_dir) for topic in (OBSERVATION_MESSAGES, DETAIL_MESSAGES)})
+    topics = (OBSERVATION_MESSAGES, DETAIL_MESSAGES)
+    return outcome_counts({topic.name: across_cores(topic.read(spark, data_dir)) for topic in topics})
 
 
 def late_message_audit(spark: SparkSession, data_dir: str, allowed_seconds: int = WATERMARK_SECONDS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The quality jobs: tests on the staging model, feed freshness, and a summary of the log."""
+"""The quality jobs: tests on staging and the hot table, feed freshness, and a summary of the log."""
 
 from datetime import datetime
 
@@ -19,13 +19,16 @@ from pulselake.plans.governance.checks import (
     NotNull,
     Unique,
     check_and_log,
+    declared_checks,
     log_results,
 )
+from pulselake.plans.models.hot import seeded_hot_table
 from pulselake.plans.models.staging import STAGING, stage_daily
 from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import materialize
 from pulselake.sources.inputs import OBSERVATIONS, QUALITY_RESULTS
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.layers import HOT_HOURLY
 
 # unique_repo_id fails as soon as a repository is listed on two days; STAGING_KEY_CHECK tests the real grain.
 STAGING_CHECKS = (
@@ -36,6 +39,14 @@ STAGING_CHECKS = (
 )
 STAGING_KEY_CHECK = Unique("unique_repo_day", STAGING.key)
 
+# The hot table's counters should be filled in 99% of its rows.
+HOT_CHECKS = (
+    *declared_checks(HOT_HOURLY),
+    NotNull("filled_current_stars", "current_stars", tolerance=0.01),
+    NotNull("filled_stars_increment", "stars_increment", tolerance=0.01),
+    NotNull("filled_forks_increment", "forks_increment", tolerance=0.01),
+)
+
 
 def feed_freshness(observations: DataFrame, as_of: datetime) -> DataFrame:
     """The age of each language's newest row at ``as_of``, graded by the two alarm levels."""
@@ -49,10 +60,8 @@ def feed_freshness(observations: DataFrame, as_of: datetime) -> DataFrame:
 def summarise_log(log: DataFrame) -> DataFrame:
     """Per check: its results so far, its last one, and how many runs it has gone without passing."""
     run, status = F.struct("checked_at", "id", "status"), F.col("status")
-    runs = with_object(log, "counts", "detail", {"failed_rows": "bigint"}).select(
-        "check_name", "checked_at", "id", "status", "counts.failed_rows"
-    )
-    runs = with_group_max(runs, ["check_name"], "last_pass", F.when(status == PASS, run), salt_by=["id"])
+    runs = with_group_max(log, ["check_name"], "last_pass", F.when(status == PASS, run), salt_by="id")
+    runs = with_object(runs, "counts", "detail", {"failed_rows": "bigint"})
     return runs.groupBy("check_name").agg(
         F.count("*").alias("runs"),
         F.count_if(status == WARN).alias("warn_runs"),
@@ -60,7 +69,7 @@ def summarise_log(log: DataFrame) -> DataFrame:
         F.max(run)["status"].alias("last_status"),
         F.max("checked_at").alias("last_checked_at"),
         F.count_if(F.col("last_pass").isNull() | (run > F.col("last_pass"))).alias("runs_since_pass"),
-        total("failed_rows").alias("failed_rows"),
+        total("counts.failed_rows").alias("failed_rows"),
     )
 
 
@@ -71,6 +80,12 @@ def staging_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: st
     return check_and_log(Warehouse(spark, warehouse_dir), STAGING.name, tested, [*STAGING_CHECKS, STAGING_KEY_CHECK])
 
 
+def hot_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Test the stored hot table for a unique key and filled columns. A new table is first filled from the input."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return check_and_log(warehouse, HOT_HOURLY.name, seeded_hot_table(warehouse, data_dir).rows(), HOT_CHECKS)
+
+
 def freshness_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -68,9 +68,11 @@ def poll_accounts(observations: DataFrame, details: DataFrame) -> DataFrame:
 
 def disagreements(hot: DataFrame, cold: DataFrame) -> DataFrame:
     """The days of the cold table that the hot table lacks, or closes with other stars."""
-    closing = hot_days(hot).agg(F.max_by("current_stars", "update_time").alias("hot_stars"), F.count("*").alias("hot_rows"))
+    last_stars = F.max_by("current_stars", "update_time")
+    closing = hot_days(hot).agg(last_stars.alias("hot_stars"), F.count("*").alias("hot_rows"))
     days = cold.select("repo_id", day_text("stat_date").alias("stat_date"), F.col("total_stars").alias("cold_stars"))
-    problem = F.when(F.col("hot_rows") == 0, "missing_in_hot").when(F.expr("NOT hot_stars <=> cold_stars"), "stars_differ")
+    differs = F.expr("NOT hot_stars <=> cold_stars")
+    problem = F.when(F.col("hot_rows") == 0, "missing_in_hot").when(differs, "stars_differ")
     compared = days.join(closing, ["repo_id", "stat_date"], "left").fillna({"hot_rows": 0})
     return having(compared.withColumn("problem", problem), "problem")
 
@@ -87,7 +89,8 @@ def trend_sources(observations: DataFrame) -> DataFrame:
             F.max("_insert_time").alias("last_time"),
         )
     )
-    fed = with_group_max(materialize(polls), ["repo_id", "stat_date"], "language", "seen_as", salt_by=["crawl_batch"])
+    repo_day = ["repo_id", "stat_date"]
+    fed = with_group_max(materialize(polls), repo_day, "language", "seen_as", salt_by=F.hour("first_time"))
     return fed.groupBy("stat_date", "language", "crawl_batch").agg(
         F.sum("raw_rows").alias("raw_rows"),
         F.count("*").alias("repo_cnt"),

@@ -13,7 +13,8 @@ from pulselake.functions.times import time_literal
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.session import materialize
-from pulselake.sources.inputs import OBSERVATIONS, UNKNOWN_LANGUAGE
+from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.schemas import UNKNOWN_LANGUAGE
 
 # Votes are whole numbers, so their sum doesn't depend on row order and equal tags give equal answers.
 _FULL_VOTE = 1_000_000
@@ -73,4 +74,5 @@ def language_imputation(spark: SparkSession, data_dir: str, train_before: date =
     repos, tags = materialize(repo_labels(observations)), materialize(repo_tags(observations))
     is_training = F.col("known_language").isNotNull() & (F.col("first_seen") < time_literal(train_before))
     training = repos.where(is_training)
-    return suggest_languages(repos.where(~is_training), tags, materialize(fit_votes(training, tags)), most_common_language(training))
+    votes = materialize(fit_votes(training, tags))
+    return suggest_languages(repos.where(~is_training), tags, votes, most_common_language(training))

@@ -13,7 +13,7 @@ from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_bucket, by_month
 from pulselake.warehouse.layers import HOT_HOURLY
-from pulselake.warehouse.merges import upsert
+from pulselake.warehouse.merges import load_once, upsert
 from pulselake.warehouse.table import Table
 
 HOT_BUCKETS = 8
@@ -66,6 +66,13 @@ def upsert_hot(table: Table, observations: DataFrame, tie_break: Sequence[str] =
     upsert(table, hot_versions(observations), lambda rows: latest_hot_rows(rows, tie_break))
 
 
+def seeded_hot_table(warehouse: Warehouse, data_dir: str) -> Table:
+    """The hot table, filled from the landed observations if it has never been written."""
+    table = warehouse.table(HOT_HOURLY)
+    load_once(table, latest_hot_rows(hot_versions(OBSERVATIONS.read(warehouse.spark, data_dir))))
+    return table
+
+
 def hot_days(hot: DataFrame) -> GroupedData:
     """The hot rows grouped like the daily table."""
     return hot.groupBy("repo_id", F.substring("hour_slot", 1, 10).alias("stat_date"))

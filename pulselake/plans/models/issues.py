@@ -10,7 +10,9 @@ from pulselake.functions.times import HOUR_US, day_of, day_text, epoch_micros, p
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.plans.models.daily import repo_days
-from pulselake.sources.inputs import DETAIL_TYPES, DETAILS, OBSERVATIONS
+from pulselake.session import across_cores
+from pulselake.sources.inputs import DETAILS, OBSERVATIONS
+from pulselake.sources.schemas import DETAIL_TYPES
 
 _METRIC_FIELDS = {
     "id": "bigint",
@@ -71,11 +73,11 @@ def issue_metrics(details: DataFrame) -> DataFrame:
 
 def issue_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the latest known state of every issue and pull request."""
-    return latest_entries(DETAILS.read(spark, data_dir))
+    return latest_entries(across_cores(DETAILS.read(spark, data_dir)))
 
 
 def daily_agg_issue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out the issue and contributor figures that the daily tables hold as zeros."""
     days = repo_days(OBSERVATIONS.read(spark, data_dir)).select("repo_id", "stat_date")
-    filled = days.join(issue_metrics(DETAILS.read(spark, data_dir)), days.columns, "left").fillna(0)
+    filled = days.join(issue_metrics(across_cores(DETAILS.read(spark, data_dir))), days.columns, "left").fillna(0)
     return filled.withColumn("stat_date", day_text("stat_date"))

@@ -11,7 +11,7 @@ from pulselake.operators.changes import UPDATE_BEFORE, change_rows, diff
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.sequences import look_back, previous, rows_before
-from pulselake.session import materialize
+from pulselake.session import across_cores, materialize
 from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.messages import decoded_observations
 from pulselake.warehouse.catalog import Warehouse
@@ -20,7 +20,7 @@ from pulselake.warehouse.layers import SNAPSHOT
 from pulselake.warehouse.merges import load_once, upsert
 from pulselake.warehouse.table import Table
 
-# Readers follow a key's changes in the order of sequence_no, which is also the order within the files.
+# Readers follow a key's changes in the order of sequence_no.
 SNAPSHOT_WRITES = TableDefinition(
     "dwd.dwd_repo_snapshot_changelog",
     {
@@ -118,7 +118,7 @@ def dwd_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Merge the backlog of messages into the stored snapshot, and say what became of every row."""
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOT)
     load_once(table, latest_versions(snapshot_versions(OBSERVATIONS.read(spark, data_dir)), _MERGED_VALUES))
-    merged = merge_backlog(table, decoded_observations(OBSERVATION_MESSAGES.read(spark, data_dir)))
+    merged = merge_backlog(table, decoded_observations(across_cores(OBSERVATION_MESSAGES.read(spark, data_dir))))
     return merged.select(*SNAPSHOT.key, *_MERGED_VALUES, "etl_time", "outcome")
 
 
@@ -130,5 +130,5 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_write_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish every version of every snapshot row, with retractions, for downstream readers."""
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOT_WRITES)
-    table.replace(write_by_write_changes(OBSERVATIONS.read(spark, data_dir)))
+    table.replace(write_by_write_changes(OBSERVATIONS.read(spark, data_dir)), shuffle=False)
     return table.rows().drop("sequence_no")

@@ -7,7 +7,8 @@ from pulselake.functions.columns import maxima, topics_text
 from pulselake.functions.times import leading_date
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
-from pulselake.sources.inputs import OBSERVATION_FIELDS, OBSERVATIONS
+from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.schemas import OBSERVATION_FIELDS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulselake.functions.columns import maxima, total
 from pulselake.functions.times import day_of
 from pulselake.operators.filters import having
-from pulselake.plans.models.daily import repo_days, stored_daily
-from pulselake.plans.models.facts import store_hourly_activity
+from pulselake.plans.models.daily import current_daily_table, repo_days
+from pulselake.plans.models.facts import rebuilt_activity_table
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import GLOBAL_METRICS, LANGUAGE_TREND, TRACE_COLUMNS
@@ -84,7 +84,7 @@ def ads_language_trend(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Load the daily language trend from the cold daily table."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LANGUAGE_TREND)
-    replace_keys(table, language_trend(stored_daily(spark, data_dir, warehouse)))
+    replace_keys(table, language_trend(current_daily_table(warehouse, data_dir).rows()))
     return table.rows().drop(*TRACE_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def ads_global_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Load the daily global metrics from the hourly activity table."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(GLOBAL_METRICS)
-    replace_keys(table, global_metrics(store_hourly_activity(spark, data_dir, warehouse).rows()))
+    replace_keys(table, global_metrics(rebuilt_activity_table(warehouse, data_dir).rows()))
     return table.rows().drop(*TRACE_COLUMNS)
 
 

@@ -19,14 +19,17 @@ def inventory(tables: Sequence[Table]) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         definition = table.definition
-        return table.read().agg(
-            F.lit(definition.layer).alias("layer"),
-            F.lit(definition.name).alias("table_name"),
-            F.lit(len(definition.columns)).alias("column_cnt"),
-            F.lit(",".join(definition.key)).alias("key_columns"),
-            F.lit(",".join(definition.partitions)).alias("partitioned_by"),
-            F.lit(definition.retention and definition.retention.days).cast("int").alias("retain_days"),
-            F.count("*").alias("row_cnt"),
+        shape = {
+            "layer": definition.layer,
+            "table_name": definition.name,
+            "key_columns": ",".join(definition.key),
+            "partitioned_by": ",".join(definition.partitions),
+        }
+        return table.read().selectExpr(
+            *(f"'{text}' AS {name}" for name, text in shape.items()),
+            f"{len(definition.columns)} AS column_cnt",
+            f"int({definition.retention.days if definition.retention else 'NULL'}) AS retain_days",
+            "count(*) AS row_cnt",
         )
 
     return reduce(DataFrame.unionByName, map(describe, tables))

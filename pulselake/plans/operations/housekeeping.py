@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.columns import total
 from pulselake.plans.models.daily import repo_days
-from pulselake.plans.models.hot import hot_versions, latest_hot_rows
+from pulselake.plans.models.hot import seeded_hot_table
 from pulselake.plans.models.snapshots import latest_versions, snapshot_versions
 from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import run_together
 from pulselake.sources.inputs import DETAILS, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY, RAW_DETAILS, RAW_OBSERVATIONS, SNAPSHOT
+from pulselake.warehouse.layers import COLD_DAILY, RAW_DETAILS, RAW_OBSERVATIONS, SNAPSHOT
 from pulselake.warehouse.merges import load_once
 from pulselake.warehouse.table import Table
 from pulselake.warehouse.upkeep import TARGET_FILE_BYTES, compact, expire_months, file_sizes, purge
@@ -68,9 +68,7 @@ def hot_partition_expiry(
     dry_run: bool = False,
 ) -> DataFrame:
     """Keep the hot table to three months back and one ahead. A new table is first filled from the input."""
-    table = Warehouse(spark, warehouse_dir).table(HOT_HOURLY)
-    load_once(table, latest_hot_rows(hot_versions(OBSERVATIONS.read(spark, data_dir))))
-    return expire_and_report(table, as_of, dry_run)
+    return expire_and_report(seeded_hot_table(Warehouse(spark, warehouse_dir), data_dir), as_of, dry_run)
 
 
 def layer_retention(

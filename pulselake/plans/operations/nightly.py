@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulselake.functions.times import time_literal
 from pulselake.plans.governance.checks import PASS, check_and_log
@@ -56,8 +55,11 @@ def run_nightly(warehouse: Warehouse, observations: DataFrame, etl_time: datetim
 
 def _row_counts(stage: str, tables: Mapping[str, Table]) -> DataFrame:
     """The row count of each table's current version, even if it is only evaluated after later changes."""
-    counts = [table.read().agg(F.lit(item).alias("item"), F.count("*").alias("amount")) for item, table in tables.items()]
-    return reduce(DataFrame.unionByName, counts).select(F.lit(stage).alias("stage"), "*", F.lit(PASS).alias("status"))
+    counts = [
+        table.read().selectExpr(f"'{stage}' AS stage", f"'{item}' AS item", "count(*) AS amount", f"'{PASS}' AS status")
+        for item, table in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def nightly_batch_run(

@@ -1,5 +1,7 @@
 """Reports over the full history."""
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,15 @@ from pulselake.functions.columns import total
 from pulselake.functions.times import day_of, month_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
-from pulselake.plans.models.daily import repo_days, stored_daily
+from pulselake.plans.models.daily import current_daily_table, repo_days
+from pulselake.plans.models.hot import seeded_hot_table
 from pulselake.plans.models.languages import with_category
+from pulselake.plans.parameters import DEFAULT_AS_OF
+from pulselake.session import run_together
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.table import Table, partition_value
+from pulselake.warehouse.upkeep import expire_months
 
 
 def monthly_series(daily: DataFrame) -> DataFrame:
@@ -25,6 +32,17 @@ def monthly_series(daily: DataFrame) -> DataFrame:
     )
 
 
+def tiered_series(hot: Table, cold: Table, as_of: date) -> DataFrame:
+    """Stars by the hour for the months in the hot table's window, and by the day for all others."""
+    expired = expire_months(hot, as_of, dry_run=True)
+    hot_folders = [folder for folder in hot.folders() if partition_value(folder, "part_month") not in expired]
+    hot_months = {partition_value(folder, "part_month") for folder in hot_folders}
+    cold_folders = [folder for folder in cold.folders() if partition_value(folder, "part_day")[:7] not in hot_months]
+    hours = hot.read(hot_folders).selectExpr("repo_id", "hour_slot AS slot", "current_stars AS stars", "'hot' AS tier")
+    days = cold.read(cold_folders).selectExpr("repo_id", "stat_date AS slot", "total_stars AS stars", "'cold' AS tier")
+    return hours.unionByName(days)
+
+
 def owner_rollup(observations: DataFrame, categories: DataFrame) -> DataFrame:
     """Stars added by each repository's current category and owner, with subtotals and one grand total."""
     order = ["_insert_time", "record_id", "owner", "language"]
@@ -46,7 +64,18 @@ def owner_rollup(observations: DataFrame, categories: DataFrame) -> DataFrame:
 
 def cold_history_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Scan the cold daily table into a monthly star series per repository."""
-    return monthly_series(stored_daily(spark, data_dir, Warehouse(spark, warehouse_dir)))
+    return monthly_series(current_daily_table(Warehouse(spark, warehouse_dir), data_dir).rows())
+
+
+def tiered_star_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Serve every repository's star history from the hot table, and its expired months from the cold one."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    hot, cold = run_together(
+        spark, lambda: seeded_hot_table(warehouse, data_dir), lambda: current_daily_table(warehouse, data_dir)
+    )
+    return tiered_series(hot, cold, as_of)
 
 
 def category_owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import row_numbers, top, top_per_group
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.stars import READING_ORDER, star_readings
-from pulselake.sources.inputs import OBSERVATION_FIELDS, OBSERVATIONS
+from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.schemas import OBSERVATION_FIELDS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 
@@ -113,9 +114,8 @@ def rank_moves(daily: DataFrame) -> DataFrame:
     was_listed = F.datediff("stat_date", F.lag("stat_date").over(history)) == 1
     moved = ranked.withColumn("previous_place", F.when(was_listed, F.lag("place").over(history)))
     run_start = F.max(F.when(F.col("previous_place").isNull(), F.col("stat_date"))).over(history)
-    return moved.withColumns(
-        {"places_gained": F.expr("previous_place - place"), "streak_days": F.datediff("stat_date", run_start).cast("bigint") + 1}
-    )
+    streak = F.datediff("stat_date", run_start).cast("bigint") + 1
+    return moved.withColumns({"places_gained": F.expr("previous_place - place"), "streak_days": streak})
 
 
 def language_ranking(warehouse: Warehouse, language: str) -> DataFrame:

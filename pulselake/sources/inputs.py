@@ -1,123 +1,56 @@
-"""The landed input tables: one Parquet file or folder each, named ``<table>.parquet`` in a data folder."""
+"""The tables that jobs read from their ``data_dir``.
+
+That folder holds landed tables, one Parquet file or folder named ``<table>.parquet`` each. It may also be the
+root of a warehouse, whose raw tables and logs then stand in for the landed ones.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# What a collector says about one repository in one poll.
-OBSERVATION_FIELDS = {
-    "record_id": "string",
-    "repo_id": "bigint",
-    "repo_name": "string",
-    "description": "string",
-    "url": "string",
-    "language": "string",
-    "stars": "bigint",
-    "forks": "bigint",
-    "daily_stars": "bigint",
-    "stars_1d": "bigint",
-    "stars_7d": "bigint",
-    "topics": "array<string>",
-    "owner": "string",
-    "license": "string",
-    "is_fork": "boolean",
-    "created_at": "string",
-    "open_issues": "bigint",
-    "crawl_batch": "string",
-    "event_time": "string",
-}
-
-# The answer to one detail call.
-DETAIL_FIELDS = {
-    "record_id": "string",
-    "repo_id": "bigint",
-    "data_type": "string",
-    "payload": "string",
-    "crawl_batch": "string",
-    "event_time": "string",
-}
-
-MESSAGE_COLUMNS = {"msg_offset": "bigint", "msg_value": "string", "msg_time": "timestamp_ntz"}
-
-# How far behind the newest transport time a message may be and still count as on time.
-WATERMARK_SECONDS = 10
-
-UNKNOWN_LANGUAGE = "Unknown"
-DETAIL_TYPES = ("issues", "pulls")
-
-# A stream works through a backlog in steps of this much input per core, so a failure repeats one step only.
-BACKLOG_BYTES_PER_CORE = 1 << 30
-
-
-def ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-
-
-def stream_files(spark: SparkSession, path: str, columns: Mapping[str, str], paced: bool = True) -> DataFrame:
-    """Stream the Parquet files under ``path``. Unless ``paced``, all waiting files form one micro-batch."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
-    if paced:
-        step = BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", step)
-    # The file source takes a single file only through a pattern, so the last name is written as one.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+from pulselake.files import Folder, ddl, stream_files
+from pulselake.sources import schemas
+from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.definition import TableDefinition
+from pulselake.warehouse.layers import LINEAGE_LOG, QUALITY_LOG, RAW_DETAILS, RAW_OBSERVATIONS
+from pulselake.warehouse.table import Table
 
 
 @dataclass(frozen=True)
 class Input:
-    """A landed table and its declared schema."""
+    """A table with its declared schema, and the warehouse table that can stand in for it."""
 
     name: str
     columns: Mapping[str, str]
+    stored_as: TableDefinition | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if stored := self._stored(spark, data_dir):
+            return stored.read().select(*self.columns)
         return spark.read.schema(ddl(self.columns)).parquet(self.path(data_dir))
 
     def stream(self, spark: SparkSession, data_dir: str, paced: bool = True) -> DataFrame:
+        if stored := self._stored(spark, data_dir):
+            return stored.stream(paced).select(*self.columns)
         return stream_files(spark, self.path(data_dir), self.columns, paced)
 
+    def size_in_bytes(self, spark: SparkSession, data_dir: str) -> int:
+        stored = self._stored(spark, data_dir)
+        return Folder(spark, stored.path if stored else self.path(data_dir)).size_in_bytes()
+
+    def _stored(self, spark: SparkSession, data_dir: str) -> Table | None:
+        return self.stored_as and Warehouse(spark, data_dir).find(self.stored_as)
+
 
-OBSERVATIONS = Input(
-    "repo_observations", OBSERVATION_FIELDS | {"raw_json": "string", "_insert_time": "timestamp_ntz"}
-)
-DETAILS = Input("repo_details", DETAIL_FIELDS | {"_insert_time": "timestamp_ntz"})
-OBSERVATION_MESSAGES = Input("repo_messages", MESSAGE_COLUMNS)
-DETAIL_MESSAGES = Input("detail_messages", MESSAGE_COLUMNS)
-SEARCH_RESPONSES = Input(
-    "search_responses",
-    {
-        "response_id": "bigint",
-        "crawl_batch": "string",
-        "event_time": "string",
-        "page_no": "int",
-        "http_status": "int",
-        "body": "string",
-    },
-)
+OBSERVATIONS = Input("repo_observations", schemas.OBSERVATION_COLUMNS, RAW_OBSERVATIONS)
+DETAILS = Input("repo_details", schemas.DETAIL_COLUMNS, RAW_DETAILS)
+OBSERVATION_MESSAGES = Input("repo_messages", schemas.MESSAGE_COLUMNS)
+DETAIL_MESSAGES = Input("detail_messages", schemas.MESSAGE_COLUMNS)
+SEARCH_RESPONSES = Input("search_responses", schemas.SEARCH_RESPONSE_COLUMNS)
 LANGUAGE_CATEGORIES = Input("language_categories", {"language_name": "string", "category": "string"})
-LINEAGE_ENTRIES = Input(
-    "lineage_log",
-    {
-        "id": "bigint",
-        "source_table": "string",
-        "target_table": "string",
-        "relation": "string",
-        "batch_id": "string",
-        "etl_time": "timestamp_ntz",
-    },
-)
-QUALITY_RESULTS = Input(
-    "quality_check_log",
-    {
-        "id": "bigint",
-        "check_name": "string",
-        "status": "string",
-        "detail": "string",
-        "checked_at": "timestamp_ntz",
-    },
-)
+LINEAGE_ENTRIES = Input("lineage_log", schemas.LINEAGE_COLUMNS, LINEAGE_LOG)
+QUALITY_RESULTS = Input("quality_check_log", schemas.QUALITY_COLUMNS, QUALITY_LOG)

@@ -48,7 +48,13 @@ DAILY_CONTRIBUTIONS = TableDefinition(
 )
 LANGUAGE_TOTALS = TableDefinition(
     "ads.language_totals",
-    {"stat_date": "string", "language": "string", "repo_cnt": "bigint", "total_stars": "bigint", "total_forks": "bigint"},
+    {
+        "stat_date": "string",
+        "language": "string",
+        "repo_cnt": "bigint",
+        "total_stars": "bigint",
+        "total_forks": "bigint",
+    },
     key=("stat_date", "language"),
 )
 
@@ -58,8 +64,8 @@ Step = Callable[[DataFrame], DataFrame]
 def _republish_days(repo_days: Table, combine: Step, published: Table, summarise: Step) -> BatchWriter:
     def write(observations: DataFrame, _: Batch) -> None:
         dated = observations.withColumn("stat_date", day_of("_insert_time"))
-        changed_days = repo_days.rows(upsert(repo_days, dated, combine))
-        replace_groups(published, summarise(changed_days), changed_days.select(day_text("stat_date").alias("stat_date")))
+        changed = repo_days.rows(upsert(repo_days, dated, combine))
+        replace_groups(published, summarise(changed), changed.select(day_text("stat_date").alias("stat_date")))
 
     return write
 
@@ -78,7 +84,9 @@ def _language_totals(contributions: DataFrame) -> DataFrame:
     )
 
 
-def start_leaderboard(observations: DataFrame, warehouse: Warehouse, once: bool = False, n: int = 100) -> StreamingQuery:
+def start_leaderboard(
+    observations: DataFrame, warehouse: Warehouse, once: bool = False, n: int = 100
+) -> StreamingQuery:
     """Keep each day's ``n`` biggest star gains current."""
 
     def boards(gains: DataFrame) -> DataFrame:

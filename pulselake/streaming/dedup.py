@@ -1,4 +1,6 @@
-"""Deliver each record id once, however late its repeats come."""
+"""Deliver each record id once: exactly, against the stored table, or cheaply, within the watermark."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +10,10 @@ from pulselake.operators.filters import having
 from pulselake.operators.latest import earliest_by_key
 from pulselake.session import materialize
 from pulselake.sources.inputs import OBSERVATIONS
-from pulselake.streaming.runner import start
+from pulselake.streaming.replay import replay_in_time_order
+from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.definition import TableDefinition, by_day
+from pulselake.warehouse.definition import TableDefinition, by_day, by_month
 from pulselake.warehouse.table import Table
 
 _KEY = ["record_id"]
@@ -19,6 +22,7 @@ _COLUMNS = (*_KEY, "repo_id", "repo_name", "language", "stars", "forks", "crawl_
 UNIQUE_RECORDS = TableDefinition(
     "dwd.unique_records", {name: OBSERVATIONS.columns[name] for name in _COLUMNS}, partitions=by_day("_insert_time")
 )
+PROMPT_RECORDS = TableDefinition("dwd.prompt_records", UNIQUE_RECORDS.columns, partitions=by_month("_insert_time"))
 
 
 def first_copies(records: DataFrame) -> DataFrame:
@@ -53,8 +57,28 @@ def add_records(table: Table, observations: DataFrame) -> None:
 
 def start_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the table of unique records current."""
-    table = warehouse.table(UNIQUE_RECORDS)
-    return start(observations, lambda rows, _: add_records(table, rows), warehouse.checkpoint(UNIQUE_RECORDS.name), once)
+    table, checkpoint = warehouse.table(UNIQUE_RECORDS), warehouse.checkpoint(UNIQUE_RECORDS.name)
+    return start(observations, lambda rows, _: add_records(table, rows), checkpoint, once)
+
+
+def start_watermark_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
+    """Pass on the first copy of a record to arrive and drop repeats within the watermark.
+
+    State holds only the last seconds' ids. The price: a later repeat may pass, and late rows are dropped.
+    """
+    records = with_watermark(having(observations, *_KEY, "_insert_time").select(*_COLUMNS), "_insert_time", "arrived")
+    write = append_stateful(warehouse.table(PROMPT_RECORDS))
+    return start(records.dropDuplicatesWithinWatermark(_KEY), write, warehouse.checkpoint(PROMPT_RECORDS.name), once)
+
+
+def stream_dedup_within_watermark(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
+) -> DataFrame:
+    """Stream the raw table in time order, dropping prompt repeats; how often each record id was delivered."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    drain = partial(start_watermark_dedup, warehouse=warehouse, once=True)
+    replay_in_time_order(warehouse, PROMPT_RECORDS, [OBSERVATIONS], data_dir, "_insert_time", drain, step_bytes)
+    return warehouse.table(PROMPT_RECORDS).rows().groupBy(*_KEY).agg(F.count("*").alias("deliveries"))
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

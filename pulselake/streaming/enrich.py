@@ -40,7 +40,8 @@ def first_listings(observations: DataFrame) -> DataFrame:
 
 def enrich(observed: DataFrame, repos: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the language's category and the repository's first day; ``is_new`` is null without a ``repo_id``."""
-    known = with_category(observed, "language", categories).join(repos.select("repo_id", "first_trending_date"), "repo_id", "left")
+    first_days = repos.select("repo_id", "first_trending_date")
+    known = with_category(observed, "language", categories).join(first_days, "repo_id", "left")
     return known.withColumn("is_new", F.when(F.col("repo_id").isNotNull(), F.col("first_trending_date").isNull()))
 
 
@@ -55,7 +56,7 @@ def start_enrichment(
     table = warehouse.table(ENRICHED_MESSAGES)
 
     def write(observed: DataFrame, batch: Batch) -> None:
-        table.append(enrich(observed, repos, categories), batch)
+        table.append(enrich(observed, repos, categories), batch, shuffle=False)
 
     stream = decoded_observations(messages, ["repo_id", "language", "stars"])
     return start(stream, write, warehouse.checkpoint(ENRICHED_MESSAGES.name), once)

@@ -1,22 +1,17 @@
 """Messages into the append-only raw tables, exactly once, with the unreadable ones set aside."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.columns import topics_text
-from pulselake.session import run_together
-from pulselake.sources.inputs import (
-    DETAIL_FIELDS,
-    DETAIL_MESSAGES,
-    MESSAGE_COLUMNS,
-    OBSERVATION_FIELDS,
-    OBSERVATION_MESSAGES,
-)
+from pulselake.session import across_cores, default_settings, run_together
+from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
 from pulselake.sources.messages import OBSERVATION_DEFAULTS, decode, readable, unreadable
+from pulselake.sources.schemas import DETAIL_FIELDS, MESSAGE_COLUMNS, OBSERVATION_FIELDS
 from pulselake.sources.topics import subscribe
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
@@ -42,25 +37,29 @@ class Feed:
 OBSERVATION_FEED = Feed(RAW_OBSERVATIONS, OBSERVATION_FIELDS, OBSERVATION_DEFAULTS)
 DETAIL_FEED = Feed(RAW_DETAILS, DETAIL_FIELDS)
 
+# Compressing a batch that is read twice and then dropped costs about as much as decoding it again.
+_SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 class RawWriter:
     """Stores each message of a batch in the raw table or in the quarantine, decoding it once."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed, processing_time: bool = False):
-        extra = {"proc_time": "timestamp_ntz"} if processing_time else {}
-        self.raw = warehouse.table(replace(feed.raw, columns={**feed.raw.columns, **extra}))
+        self.raw = warehouse.table(feed.raw)
         self._quarantine = warehouse.table(feed.quarantine)
         self._feed = feed
         self._processing_time = processing_time
 
     def __call__(self, messages: DataFrame, batch: Batch) -> list[str]:
         """Store a batch unless it is there already, and return its folders in the raw table."""
-        decoded = decode(messages, self._feed.fields, self._feed.defaults, self._processing_time).persist()
+        decoded = decode(across_cores(messages), self._feed.fields, self._feed.defaults, self._processing_time)
+        with default_settings(decoded.sparkSession, _SHORT_LIVED_CACHE):
+            decoded.persist()
         try:
             folders, _ = run_together(
                 self.raw.spark,
-                lambda: self.raw.append(readable(decoded), batch),
-                lambda: self._quarantine.append(unreadable(decoded), batch),
+                lambda: self.raw.append(readable(decoded), batch, shuffle=False),
+                lambda: self._quarantine.append(unreadable(decoded), batch, shuffle=False),
             )
         finally:
             decoded.unpersist()
@@ -74,7 +73,7 @@ def start_ingest(
     feed: Feed = OBSERVATION_FEED,
     processing_time: bool = False,
 ) -> StreamingQuery:
-    """Keep a raw table filled. ``processing_time`` adds the column ``proc_time`` to its rows."""
+    """Keep a raw table filled. ``processing_time`` fills its column ``proc_time``."""
     writer = RawWriter(warehouse, feed, processing_time)
     return start(messages, writer, warehouse.checkpoint(feed.raw.name), once)
 
@@ -90,7 +89,7 @@ def ods_ingest_stream(
     warehouse = Warehouse(spark, warehouse_dir)
     messages = subscribe(spark, source or OBSERVATION_MESSAGES.path(data_dir), start_at)
     start_ingest(messages, warehouse, once=True).awaitTermination()
-    return warehouse.table(RAW_OBSERVATIONS).rows().withColumn("topics", topics_text())
+    return warehouse.table(RAW_OBSERVATIONS).rows().drop("proc_time").withColumn("topics", topics_text())
 
 
 def ods_detail_ingest_stream(
@@ -104,4 +103,5 @@ def ods_detail_ingest_stream(
     warehouse = Warehouse(spark, warehouse_dir)
     messages = subscribe(spark, source or DETAIL_MESSAGES.path(data_dir), start_at)
     start_ingest(messages, warehouse, once=True, feed=DETAIL_FEED).awaitTermination()
-    return warehouse.table(RAW_DETAILS).rows().withColumn("payload_entries", F.json_array_length("payload"))
+    stored = warehouse.table(RAW_DETAILS).rows().drop("proc_time")
+    return stored.withColumn("payload_entries", F.json_array_length("payload"))

@@ -26,7 +26,7 @@ from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY, RAW_OBSERVATIONS,
 from pulselake.warehouse.table import Batch
 
 HOT_QUARANTINE = TableDefinition(
-    f"{HOT_HOURLY.name}_quarantine", RAW_OBSERVATIONS.columns, partitions=by_month("_insert_time")
+    f"{HOT_HOURLY.name}_quarantine", OBSERVATIONS.columns, partitions=by_month("_insert_time")
 )
 
 
@@ -35,7 +35,7 @@ def _hot_writer(warehouse: Warehouse, tie_break: Sequence[str] = ()) -> BatchWri
     return lambda observations, batch: run_together(
         warehouse.spark,
         lambda: upsert_hot(hot, observations, tie_break),
-        lambda: quarantine.append(observations.where(~is_loadable()), batch),
+        lambda: quarantine.append(observations.where(~is_loadable()), batch, shuffle=False),
     )
 
 
@@ -81,7 +81,8 @@ def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool
 def layers_side_by_side(warehouse: Warehouse) -> DataFrame:
     """What each of the four real-time tables holds for every repository-day."""
     key = list(COLD_DAILY.key)
-    raw, snapshot, daily, hot = (warehouse.table(d).rows() for d in (RAW_OBSERVATIONS, SNAPSHOT, COLD_DAILY, HOT_HOURLY))
+    definitions = (RAW_OBSERVATIONS, SNAPSHOT, COLD_DAILY, HOT_HOURLY)
+    raw, snapshot, daily, hot = (warehouse.table(definition).rows() for definition in definitions)
     raw_days = having(raw, "repo_id", "_insert_time").groupBy("repo_id", day_text("_insert_time").alias("stat_date"))
     hot_figures = hot_days(hot).agg(F.count("*").alias("hot_rows"), total("current_stars").alias("hot_stars"))
     return (

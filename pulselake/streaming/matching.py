@@ -1,13 +1,18 @@
 """Join the two topics as streams: each detail message with the observation that triggered it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.functions.columns import floor_div
+from pulselake.functions.times import MINUTE_US
 from pulselake.operators.filters import having
+from pulselake.session import default_settings
 from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
 from pulselake.sources.messages import decoded_details, decoded_observations
-from pulselake.sources.topics import subscribe
+from pulselake.streaming.replay import replay_in_time_order
 from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
@@ -16,6 +21,9 @@ MAX_WAIT_MINUTES = 10
 
 _POLL_OF_REPO = ["repo_id", "crawl_batch"]
 
+# An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next data.
+_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 DETAIL_MATCHES = TableDefinition(
     "dwd.detail_matches",
     {
@@ -30,23 +38,28 @@ DETAIL_MATCHES = TableDefinition(
 )
 
 
-def _side(decoded: DataFrame, name: str, value: str) -> DataFrame:
+def _side(decoded: DataFrame, value: str, periods_back: list[int]) -> DataFrame:
     timed = with_watermark(having(decoded, *_POLL_OF_REPO, "msg_time"), "msg_time", "sent")
-    return timed.select(*_POLL_OF_REPO, "msg_offset", "sent", value).alias(name)
+    period = floor_div(F.unix_micros("sent"), MAX_WAIT_MINUTES * MINUTE_US)
+    periods = F.explode(F.array(*(period - back for back in periods_back)))
+    return timed.select(*_POLL_OF_REPO, periods.alias("period"), "msg_offset", "sent", value)
 
 
 def match_details(observation_messages: DataFrame, detail_messages: DataFrame) -> DataFrame:
     """Pairs of the same repository and poll whose detail follows the observation within ten minutes.
 
-    The time bound lets Spark forget a message once the watermark has passed its last possible partner.
+    The time bound lets Spark forget a message once the watermark has passed its last possible partner. A partner
+    lies in the same ten-minute period or the one before, so the period is part of the join key: even a batch id
+    that a faulty collector reuses for days is spread out, and its messages aren't all compared with each other.
     """
-    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "seen", "stars")
-    detail = _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "detail", "data_type")
+    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars", [0])
+    detail = _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type", [0, 1])
     belongs = F.expr(
-        "seen.repo_id = detail.repo_id AND seen.crawl_batch = detail.crawl_batch AND detail.sent >= seen.sent "
-        f"AND detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"
+        "seen.repo_id = detail.repo_id AND seen.crawl_batch = detail.crawl_batch AND seen.period = detail.period "
+        f"AND detail.sent >= seen.sent AND detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"
     )
-    return seen.join(detail, belongs).selectExpr(
+    pairs = seen.alias("seen").join(detail.alias("detail"), belongs)
+    return pairs.selectExpr(
         "seen.msg_offset AS observation_offset",
         "detail.msg_offset AS detail_offset",
         "seen.repo_id",
@@ -63,12 +76,15 @@ def start_matching(
     """Append every pair exactly once."""
     write = append_stateful(warehouse.table(DETAIL_MATCHES))
     pairs = match_details(observation_messages, detail_messages)
-    return start(pairs, write, warehouse.checkpoint(DETAIL_MATCHES.name), once)
+    with default_settings(warehouse.spark, _JOIN_SETTINGS):
+        return start(pairs, write, warehouse.checkpoint(DETAIL_MATCHES.name), once)
 
 
-def stream_detail_match(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream both topics and pair each detail message with the observation of the same poll."""
+def stream_detail_match(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
+) -> DataFrame:
+    """Stream both topics in time order and pair each detail message with the observation of the same poll."""
     warehouse = Warehouse(spark, warehouse_dir)
-    topics = [subscribe(spark, topic.path(data_dir), paced=False) for topic in (OBSERVATION_MESSAGES, DETAIL_MESSAGES)]
-    start_matching(*topics, warehouse, once=True).awaitTermination()
+    topics, drain = [OBSERVATION_MESSAGES, DETAIL_MESSAGES], partial(start_matching, warehouse=warehouse, once=True)
+    replay_in_time_order(warehouse, DETAIL_MATCHES, topics, data_dir, "msg_time", drain, step_bytes)
     return warehouse.table(DETAIL_MATCHES).rows()

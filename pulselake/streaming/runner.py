@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import to_instant
 from pulselake.session import default_settings
-from pulselake.sources.inputs import WATERMARK_SECONDS
+from pulselake.sources.schemas import WATERMARK_SECONDS
 from pulselake.warehouse.table import Batch, Table
 
 TRIGGER_INTERVAL = "10 seconds"
@@ -58,7 +58,7 @@ def append_stateful(table: Table) -> BatchWriter:
         if table.has_received(batch):
             # State only advances when the batch is computed, even if its rows are no longer needed.
             rows.write.format("noop").mode("append").save()
-        table.append(rows, batch, arranged=True)
+        table.append(rows, batch, shuffle=False)
 
     return write
 

@@ -50,7 +50,9 @@ def _latest(rows: DataFrame) -> DataFrame:
     return latest_by_key(rows, HOT_HOURLY.key, ["update_time", "record_order"])
 
 
-def start_sql_delivery(messages: DataFrame, warehouse: Warehouse, table: SqlTable, once: bool = False) -> StreamingQuery:
+def start_sql_delivery(
+    messages: DataFrame, warehouse: Warehouse, table: SqlTable, once: bool = False
+) -> StreamingQuery:
     """Upsert the hot rows of observation messages every ten seconds, in flushes of up to 1000 rows."""
     versions = hot_versions(decoded_observations(messages, _MESSAGE_FIELDS))
     # The store holds no null text. This sorts like record_id, with a missing id below an empty one.

@@ -2,25 +2,27 @@
 
 A late reading can create, change or cancel the entry after it, and a reading without an entry can get one.
 So all readings are kept, together with each repository's closing stars per day. A batch then recomputes just
-the repository-days that it touches and the one that follows each of them.
+the days that it touches and those on which its repositories are next seen.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.times import day_text
+from pulselake.functions.times import day_of, day_text
 from pulselake.operators.latest import latest_by_key
 from pulselake.plans.models.stars import change_entries, one_per_instant, star_readings, with_stars_before
-from pulselake.session import materialize, run_together
+from pulselake.session import run_together
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_day
 from pulselake.warehouse.layers import STARS_CHANGELOG
-from pulselake.warehouse.merges import replace_groups, upsert
+from pulselake.warehouse.merges import upsert
+from pulselake.warehouse.table import Table, partition_value
 
-_REPO_DAY = ["repo_id", "snapshot_date"]
 _READING_COLUMNS = {"repo_id": "bigint", "event_time": "timestamp_ntz", "record_id": "string", "stars": "bigint"}
 
 STAR_READINGS = TableDefinition(
@@ -30,52 +32,66 @@ STAR_READINGS = TableDefinition(
     partitions=by_day("event_time"),
 )
 STAR_CLOSES = TableDefinition(
-    "dwd.star_closes",
-    _READING_COLUMNS | {"snapshot_date": "string"},
-    key=tuple(_REPO_DAY),
-    partitions=by_day("snapshot_date"),
+    "dwd.star_closes", _READING_COLUMNS | {"day": "date"}, key=("repo_id", "day"), partitions=by_day("day")
 )
 
 
 def _last_of_day(readings: DataFrame) -> DataFrame:
-    return latest_by_key(readings, _REPO_DAY, ["event_time", "record_id", "stars"])
+    return latest_by_key(readings, STAR_CLOSES.key, ["event_time", "record_id", "stars"])
+
+
+def _day(folder: str) -> str:
+    return partition_value(folder, "part_day")
+
+
+def _folders(table: Table, wanted: Callable[[str], bool]) -> list[str]:
+    return [folder for folder in table.folders() if wanted(_day(folder))]
 
 
 class StarLog:
     """The change log together with the two tables that it is recomputed from."""
 
     def __init__(self, warehouse: Warehouse):
-        self.entries, self._readings, self._closes = map(warehouse.table, (STARS_CHANGELOG, STAR_READINGS, STAR_CLOSES))
+        self._entries = warehouse.table(STARS_CHANGELOG)
+        self._readings = warehouse.table(STAR_READINGS)
+        self._closes = warehouse.table(STAR_CLOSES)
 
     def add(self, observations: DataFrame) -> None:
         """Take in observations of any age. Each step can be repeated, so a stop between them does no harm."""
-        incoming = star_readings(observations).withColumn("snapshot_date", day_text("event_time"))
-        run_together(
-            self.entries.spark,
+        incoming = star_readings(observations).withColumn("day", day_of("event_time"))
+        rewritten, _ = run_together(
+            self._entries.spark,
             lambda: upsert(self._readings, incoming, one_per_instant),
             lambda: upsert(self._closes, incoming, _last_of_day),
         )
-        affected = materialize(self._affected_days(incoming.select(*_REPO_DAY).distinct()))
-        folders = self._readings.folders_for(affected.selectExpr("snapshot_date AS event_time"))
-        readings = self._readings.rows(folders).withColumn("snapshot_date", day_text("event_time"))
-        followed = with_stars_before(readings.join(affected, _REPO_DAY), series=_REPO_DAY)
-        entries = change_entries(followed.withColumn("stars_before", F.coalesce("stars_before", "opening_stars")))
-        replace_groups(self.entries, entries, affected.select(*_REPO_DAY))
-
-    def _affected_days(self, touched: DataFrame) -> DataFrame:
-        """The touched repository-days and their successors, each with the stars that it opens with."""
-        closes = self._closes.rows().join(touched, "repo_id", "left_semi")
-        history = Window.partitionBy("repo_id").orderBy("snapshot_date")
-        return (
-            closes.join(touched.withColumn("touched", F.lit(True)), _REPO_DAY, "left")
-            .select(
-                *_REPO_DAY,
-                F.lag("stars").over(history).alias("opening_stars"),
-                F.coalesce("touched", F.lag("touched").over(history)).alias("affected"),
-            )
-            .where("affected")
-            .drop("affected")
-        )
+        touched = set(map(_day, rewritten))
+        if not touched:
+            return
+        days = touched | self._next_days(incoming, touched)
+        readings = self._readings.rows(_folders(self._readings, lambda day: day in days))
+        followed = with_stars_before(readings.unionByName(self._closes_before(days), allowMissingColumns=True))
+        entries = change_entries(followed.where("later_days IS NULL"))
+        self._entries.replace(entries, _folders(self._entries, lambda day: day in days))
+
+    def _next_days(self, incoming: DataFrame, touched: set[str]) -> set[str]:
+        """The other days on which a repository is next seen after one of its incoming readings."""
+        first = min(touched)
+        later = _folders(self._closes, lambda day: day > first and day not in touched)
+        if not later:
+            return set()
+        seen = self._closes.rows(later).selectExpr("repo_id", "day", "false AS is_new")
+        seen = seen.unionByName(incoming.selectExpr("repo_id", "day", "true AS is_new").distinct())
+        follows_new = F.lag("is_new").over(Window.partitionBy("repo_id").orderBy("day"))
+        following = seen.withColumn("follows_new", follows_new).where("follows_new")
+        return {row[0] for row in following.select(day_text("day")).distinct().collect()}
+
+    def _closes_before(self, days: set[str]) -> DataFrame:
+        """Each repository's last reading in every stretch of other days that leads up to one of ``days``."""
+        last = max(days)
+        closes = self._closes.rows(_folders(self._closes, lambda day: day < last and day not in days))
+        dates = F.split(F.lit(",".join(days)), ",").cast("array<date>")
+        stretches = closes.withColumn("later_days", F.size(F.filter(dates, lambda date: date > F.col("day"))))
+        return latest_by_key(stretches.drop("day", "record_id"), ["repo_id", "later_days"], ["event_time"])
 
 
 def start_star_log(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:

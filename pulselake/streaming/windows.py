@@ -1,5 +1,7 @@
 """Totals per repository and event-time window, emitted once when the watermark closes the window."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from pulselake.functions.columns import spread
 from pulselake.functions.times import from_instant
 from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.streaming.replay import replay_in_time_order
 from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
@@ -40,18 +43,31 @@ def window_totals(observations: DataFrame, minutes: int) -> DataFrame:
     )
 
 
-def start_windows(observations: DataFrame, warehouse: Warehouse, once: bool = False, minutes: int = 60) -> StreamingQuery:
+def start_windows(
+    observations: DataFrame, warehouse: Warehouse, once: bool = False, minutes: int = 60
+) -> StreamingQuery:
     """Append every window once it has closed. A row for a closed window changes nothing."""
     table = warehouse.table(window_table(minutes))
     checkpoint = warehouse.checkpoint(table.definition.name)
     return start(window_totals(observations, minutes), append_stateful(table), checkpoint, once)
 
 
+def replay_windows(warehouse: Warehouse, data_dir: str, minutes: int, step_bytes: int | None = None) -> DataFrame:
+    """Stream the raw table in time order and return the windows that have closed."""
+    target, drain = window_table(minutes), partial(start_windows, warehouse=warehouse, once=True, minutes=minutes)
+    replay_in_time_order(warehouse, target, [OBSERVATIONS], data_dir, "_insert_time", drain, step_bytes)
+    return warehouse.table(target).rows()
+
+
 def stream_hourly_windows(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, minutes: int = 60
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
 ) -> DataFrame:
     """Stream the raw table into each repository's totals for the hours that have closed."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    observations = OBSERVATIONS.stream(spark, data_dir, paced=False)
-    start_windows(observations, warehouse, once=True, minutes=minutes).awaitTermination()
-    return warehouse.table(window_table(minutes)).rows()
+    return replay_windows(Warehouse(spark, warehouse_dir), data_dir, 60, step_bytes)
+
+
+def stream_five_minute_windows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
+) -> DataFrame:
+    """Stream the raw table into each repository's totals for the poll intervals that have closed."""
+    return replay_windows(Warehouse(spark, warehouse_dir), data_dir, 5, step_bytes)

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from pulselake.files import Folder
 from pulselake.session import shared_folder
 from pulselake.warehouse.definition import Retention, TableDefinition
-from pulselake.warehouse.files import Folder
 from pulselake.warehouse.layers import CORE_TABLES
 from pulselake.warehouse.table import DEFINITION_FILE, Table
 
@@ -26,6 +26,11 @@ class Warehouse:
         table.create()
         return table
 
+    def find(self, definition: TableDefinition) -> Table | None:
+        """Open a table only if it exists."""
+        table = self._locate(definition)
+        return table if table.exists() else None
+
     def bootstrap(self, definitions: Sequence[TableDefinition] = CORE_TABLES) -> list[str]:
         """Create the tables that are absent and return their names. Existing ones are not touched."""
         return [definition.name for definition in definitions if self._locate(definition).create()]

@@ -6,7 +6,7 @@ decides between rows of the same instant. Tables that belong to one job are defi
 """
 
 from pulselake.functions.times import UTC_NOW_SQL
-from pulselake.sources.inputs import DETAILS, LINEAGE_ENTRIES, OBSERVATIONS, QUALITY_RESULTS
+from pulselake.sources.schemas import DETAIL_COLUMNS, LINEAGE_COLUMNS, OBSERVATION_COLUMNS, QUALITY_COLUMNS
 from pulselake.warehouse.definition import Retention, TableDefinition, by_day, by_month
 
 TRACE_COLUMNS = {"etl_time": "timestamp_ntz", "source_batch": "string"}
@@ -14,15 +14,16 @@ LOAD_TIME_DEFAULT = {"etl_time": UTC_NOW_SQL}
 
 RAW_OBSERVATIONS = TableDefinition(
     "ods.ods_trending_raw",
-    OBSERVATIONS.columns,
-    defaults={"raw_json": "NULL"},
+    {**OBSERVATION_COLUMNS, "proc_time": "timestamp_ntz"},
+    defaults={"raw_json": "NULL", "proc_time": "NULL"},
     partitions=by_day("_insert_time"),
     retention=Retention("_insert_time", 7),
 )
 
 RAW_DETAILS = TableDefinition(
     "ods.ods_detail_raw",
-    DETAILS.columns,
+    {**DETAIL_COLUMNS, "proc_time": "timestamp_ntz"},
+    defaults={"proc_time": "NULL"},
     partitions=by_day("_insert_time"),
     retention=Retention("_insert_time", 7),
 )
@@ -222,5 +223,5 @@ CORE_TABLES = (
     GLOBAL_METRICS,
 )
 
-QUALITY_LOG = TableDefinition("meta.quality_check_log", QUALITY_RESULTS.columns)
-LINEAGE_LOG = TableDefinition("meta.lineage_log", LINEAGE_ENTRIES.columns)
+QUALITY_LOG = TableDefinition("meta.quality_check_log", QUALITY_COLUMNS)
+LINEAGE_LOG = TableDefinition("meta.lineage_log", LINEAGE_COLUMNS)

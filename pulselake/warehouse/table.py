@@ -21,10 +21,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.files import Folder, ddl, stream_files
 from pulselake.session import default_settings
-from pulselake.sources.inputs import ddl, stream_files
 from pulselake.warehouse.definition import PARTITION_TYPES, TableDefinition
-from pulselake.warehouse.files import Folder
 
 DEFINITION_FILE = "definition.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -77,10 +76,13 @@ class Table:
         self._made: set[str] = set()
         self._replaced: deque[tuple[float, str]] = deque()
 
+    def exists(self) -> bool:
+        return self._files.exists(DEFINITION_FILE)
+
     def create(self) -> bool:
         """Create the table if it is absent, and say whether it was. An existing one must have this layout."""
         declared = asdict(self.definition)
-        if not self._files.exists(DEFINITION_FILE):
+        if not self.exists():
             return self._files.write_new(DEFINITION_FILE, json.dumps(declared, indent=2))
         stored = json.loads(self._files.read_text(DEFINITION_FILE))
         if (tuple(stored["key"]), stored["partitions"]) != (declared["key"], declared["partitions"]):
@@ -135,14 +137,17 @@ class Table:
         """Follow the appended rows. Compaction and other rewrites don't deliver a row again."""
         return stream_files(self.spark, f"{self.path}/data/{_APPENDED}*", self.definition.columns, paced)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> list[str]:
-        """Add rows, once per ``batch``, and return the folders that they were written to."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> list[str]:
+        """Add rows, once per ``batch``, and return the folders that they were written to.
+
+        Rows are shuffled by partition to keep files few. Turn that off when each task holds few partitions.
+        """
         name = batch.folder if batch else f"{_APPENDED}{uuid.uuid4().hex}"
         if batch and self._has_published(batch):
             return self._folders_under(name)
         if not self._files.exists(f"data/{name}"):
             # Streams watch for this name, so the folder only gets it when it is complete.
-            self._files.rename_new(f"data/{self._write(rows, arranged)}", f"data/{name}")
+            self._files.rename_new(f"data/{self._write(rows, shuffle)}", f"data/{name}")
         return self._switch(self._folders_under(name), [], batch)
 
     def has_received(self, batch: Batch) -> bool:
@@ -150,14 +155,11 @@ class Table:
         return self._files.exists(f"data/{batch.folder}") or self._has_published(batch)
 
     def replace(
-        self, rows: DataFrame, folders: Sequence[str] | None = None, arranged: bool = False
+        self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True
     ) -> list[str]:
-        """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders.
-
-        ``arranged`` says that each task already holds rows of few partitions, which saves a shuffle.
-        """
+        """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders."""
         folders = self.folders() if folders is None else folders
-        return self._switch(self._folders_under(self._write(rows, arranged)), folders)
+        return self._switch(self._folders_under(self._write(rows, shuffle)), folders)
 
     def drop(self, folders: Sequence[str]) -> None:
         """Take folders out of the table."""
@@ -168,14 +170,15 @@ class Table:
         return self.locations(sorted(set(self._folders_under("write=*")) - set(self.folders())))
 
     def _has_published(self, batch: Batch) -> bool:
-        return self.version().batches.get(batch.sender, -1) >= batch.number
+        last = self.version().batches.get(batch.sender)
+        return last is not None and last >= batch.number
 
-    def _write(self, rows: DataFrame, arranged: bool) -> str:
+    def _write(self, rows: DataFrame, shuffle: bool) -> str:
         name = f"write={uuid.uuid4().hex}"
         partitions = list(self.definition.partitions)
         rows = self.definition.with_partitions(self.definition.conform(rows))
         settings = {}
-        if partitions and not arranged:
+        if partitions and shuffle:
             # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
             rows, settings = rows.hint("rebalance", *partitions), _WRITE_SETTINGS
         if self.definition.key:

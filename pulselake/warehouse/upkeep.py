@@ -1,9 +1,9 @@
 """Expiry, retention and compaction. Each is one switch of versions, so a stop leaves the table as it was."""
 
 import json
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,9 @@ from pulselake.warehouse.table import Table, listing_settings, partition_of, par
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A nightly run finds a day or two to compact and scans each on its own. Beyond this, one shuffle plans faster.
+_FEW_PARTITIONS = 8
+
 
 def expire_months(table: Table, as_of: date, back: int = 3, ahead: int = 1, dry_run: bool = False) -> list[str]:
     """Drop the months outside the window around ``as_of`` and return them. No data file is read or written."""
@@ -64,24 +67,35 @@ def file_sizes(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and return their names."""
     folders = table.folders()
-    needed = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
+    sizes = file_sizes(table, folders).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     # One row per partition, of which the calendar allows only so many.
-    plan = file_sizes(table, folders).withColumn("needed", needed).where("files > needed").collect()
-    if not plan:
-        return []
-    file_counts = {row.partition: row.needed for row in plan}
+    file_counts = {row.partition: row.needed for row in sizes.where("files > needed").collect()}
     scattered = [folder for folder in folders if partition_of(folder) in file_counts]
-
-    # Every new file gets a number. A row's place in its old file picks one, the same in every task attempt.
-    first_numbers = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
-    partition, place = table.partition_name(), F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    file_number = _lookup(first_numbers)[partition] + F.pmod(place, _lookup(file_counts)[partition])
-    rows = table.read(scattered).withColumn("_file", file_number.cast("int"))
-    by_size = math.ceil(sum(row.bytes for row in plan) / target_bytes)
-    tasks = min(sum(file_counts.values()), max(by_size, table.spark.sparkContext.defaultParallelism))
-    table.replace(rows.repartitionById(tasks, "_file"), scattered, arranged=True)
+    if scattered:
+        gather = _merge_neighbours if len(file_counts) <= _FEW_PARTITIONS else _deal_out
+        table.replace(gather(table, scattered, file_counts), scattered, shuffle=False)
     return sorted(file_counts)
 
 
-def _lookup(numbers: dict[str, int]) -> Column:
-    return F.from_json(F.lit(json.dumps(numbers)), "map<string, bigint>")
+def _merge_neighbours(table: Table, folders: Sequence[str], file_counts: Mapping[str, int]) -> DataFrame:
+    """One task per new file, reading several old files of its partition. Nothing is shuffled."""
+    partitions = (
+        table.read([folder for folder in folders if partition_of(folder) == partition]).coalesce(files)
+        for partition, files in file_counts.items()
+    )
+    return reduce(DataFrame.unionByName, partitions)
+
+
+def _deal_out(table: Table, folders: Sequence[str], file_counts: Mapping[str, int]) -> DataFrame:
+    """Number the new files and shuffle each row to one, by its place in its old file, which retries repeat."""
+
+    def of_partition(numbers: Iterable[int]) -> Column:
+        lookup = json.dumps(dict(zip(file_counts, numbers, strict=False)))
+        return F.from_json(F.lit(lookup), "map<string, int>")[table.partition_name()]
+
+    counts = list(file_counts.values())
+    place = F.hash("_metadata.file_path", "_metadata.row_index")
+    file_number = of_partition(accumulate(counts, initial=0)) + F.pmod(place, of_partition(counts))
+    # Files that are written full get a task each; the last file of every partition may share one.
+    tasks = sum(counts) - len(counts) + min(len(counts), table.spark.sparkContext.defaultParallelism)
+    return table.read(folders).withColumn("_file", file_number).repartitionById(tasks, "_file")

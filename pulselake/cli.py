@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.jobs import JOBS, Job
 from pulselake.plans.operations.maintenance import maintain
-from pulselake.session import build_session, materialize
+from pulselake.session import build_session
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES
 from pulselake.sources.topics import subscribe
 from pulselake.streaming import alarms, boards, dedup, enrich, ingest, layers, matching, sql_delivery, star_log, windows
@@ -49,10 +49,9 @@ def _ingest(messages: DataFrame, warehouse: Warehouse, options: Options) -> Stre
 
 
 def _enrich(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
-    """Enrich observation messages from the repository dimension as it is when the stream starts."""
-    repos = materialize(warehouse.table(REPO_DIMENSION).read().select("repo_id", "first_trending_date"))
+    """Enrich observation messages from the repository dimension and the language categories."""
     categories = LANGUAGE_CATEGORIES.read(warehouse.spark, options.data)
-    return enrich.start_enrichment(messages, warehouse, repos, categories, options.once)
+    return enrich.start_enrichment(messages, warehouse, warehouse.table(REPO_DIMENSION).rows, categories, options.once)
 
 
 def _match(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:

@@ -1,6 +1,7 @@
 """Reading Parquet as a stream, and the few file-system calls that the DataFrame API lacks."""
 
 import re
+import threading
 import uuid
 from collections.abc import Mapping
 
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _BACKLOG_BYTES_PER_CORE = 1 << 30
 
+# HDFS refuses to rename onto a name that is taken. A local disk doesn't, so threads take turns.
+_RENAMING = threading.Lock()
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -18,14 +22,21 @@ def backlog_step_bytes(spark: SparkSession) -> int:
     return _BACKLOG_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
-def stream_files(spark: SparkSession, path: str, columns: Mapping[str, str], paced: bool = True) -> DataFrame:
-    """Stream the Parquet files under ``path``. Unless ``paced``, all waiting files form one micro-batch."""
+def stream_files(
+    spark: SparkSession, path: str, columns: Mapping[str, str], paced: bool = True, pattern: str = ""
+) -> DataFrame:
+    """Stream the Parquet files at or under ``path``, or under those of its folders that match ``pattern``.
+
+    Unless ``paced``, all waiting files form one micro-batch.
+    """
+    if not Folder(spark, path).exists():
+        raise FileNotFoundError(f"there is nothing to stream at {path}")
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
     if paced:
         reader = reader.option("maxBytesPerTrigger", backlog_step_bytes(spark))
     # The file source takes a single file only through a pattern, so the last name is written as one.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}/{pattern}")
 
 
 class Folder:
@@ -84,8 +95,9 @@ class Folder:
 
     def rename_new(self, name: str, new_name: str) -> bool:
         """Rename unless ``new_name`` is already taken."""
-        if not self.exists(new_name) and self._system.rename(self._path(name), self._path(new_name)):
-            return True
+        with _RENAMING:
+            if not self.exists(new_name) and self._system.rename(self._path(name), self._path(new_name)):
+                return True
         if not self.exists(new_name):
             raise OSError(f"could not rename {name} to {new_name} in {self._root}")
         return False

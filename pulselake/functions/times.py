@@ -5,7 +5,7 @@ pass such values through the session's zone and shift those that fall into a day
 expressions here avoid them and give the same answer in every session.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ def utc_now() -> Column:
     return F.expr(UTC_NOW_SQL)
 
 
+def wall_clock() -> datetime:
+    """The time of this call, as UTC without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

@@ -10,7 +10,7 @@ from pulselake.plans.collector import search
 from pulselake.plans.governance import lineage, message_audits, profiles, quality, table_audits
 from pulselake.plans.learning import forecast, imputation
 from pulselake.plans.models import daily, facts, hot, issues, languages, repositories, snapshots, staging, stars, trends
-from pulselake.plans.operations import bootstrap, housekeeping, nightly
+from pulselake.plans.operations import bootstrap, housekeeping, marts, nightly
 from pulselake.plans.serving import dashboard, history, rankings
 from pulselake.streaming import alarms, boards, dedup, enrich, ingest, layers, matching, sql_delivery, star_log, windows
 
@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
         bootstrap.warehouse_bootstrap,
         housekeeping.hot_partition_expiry,
         housekeeping.layer_retention,
+        marts.marts_batch_run,
         nightly.nightly_batch_run,
         dashboard.dash_star_trend,
         dashboard.dash_language_distribution,

@@ -4,10 +4,13 @@ Both operators double the distance they cover in each pass, so a chain of a thou
 Every pass is checkpointed to the shared folder, which keeps plans short and survives lost executors.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from pulselake.session import materialize
+from pulselake.session import materialize, run_together
 
 # Strides are only doubled while that takes at most this many rows per edge of the graph.
 MAX_STRIDES_PER_EDGE = 8
@@ -42,37 +45,59 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return known
 
 
+class _Strides(NamedTuple):
+    """The two ends of all walks of exactly ``length`` edges, and how many rows joining them end to end gives."""
+
+    ends: DataFrame
+    length: int
+    rows: int
+    doubled_rows: float
+
+
 def longest_depths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``depth`` of each ``node``: the edges on the longest path into it; null on or behind a cycle.
 
-    After each pass a node holds its true depth or ``limit``, whichever is less. A stride links the two ends
-    of a walk of exactly ``length`` edges and lifts the limit by that much in one join. Doubling the strides
-    around a hub could pair everything above it with everything below, so the pairs are counted first, and
-    when there are too many the search carries on with the strides it has.
+    After each pass a node holds its true depth or ``limit``, whichever is less, and a join with the strides
+    lifts the limit by their length. Doubling the strides around a hub could pair everything above it with
+    everything below, so the pairs are counted first, and when there are too many the length stays as it is.
     """
-    strides = materialize(_distinct_edges(edges))
-    edge_count, doubled_count = _stride_counts(strides)
-    depths = materialize(nodes.select("node").distinct().withColumn("depth", F.lit(0)))
-    length, limit = 1, 0
-    while True:
-        reached = depths.withColumnRenamed("node", "source").join(strides, "source")
-        deeper = reached.selectExpr("target AS node", f"depth + {length} AS depth")
-        limit += length
-        depths, figures = _measured(
-            depths.unionByName(deeper).groupBy("node").agg(F.max("depth").alias("depth")),
-            unfinished=f"any(depth = {limit}) AND any(depth = {limit - 1})",
+    spark = nodes.sparkSession
+    depths, strides = run_together(
+        spark,
+        partial(materialize, nodes.select("node").distinct().withColumn("depth", F.lit(0))),
+        partial(_strides, _distinct_edges(edges), 1),
+    )
+    limit, most_strides, unfinished = 0, MAX_STRIDES_PER_EDGE * strides.rows, True
+    while unfinished:
+        limit += strides.length
+        (depths, unfinished), strides = run_together(
+            spark, partial(_lifted, depths, strides, limit), partial(_doubled, strides, most_strides)
         )
-        # Finite depths have no gaps. With no node just below the limit, those at it are infinitely deep.
-        if not figures.get("unfinished"):
-            return depths.withColumn("depth", F.nullif("depth", F.lit(limit)))
-        if doubled_count <= MAX_STRIDES_PER_EDGE * edge_count:
-            halves = strides.toDF("source", "via").join(strides.toDF("via", "target"), "via")
-            strides, length = materialize(halves.drop("via").distinct()), 2 * length
-            _, doubled_count = _stride_counts(strides)
-
-
-def _stride_counts(strides: DataFrame) -> tuple[int, float]:
-    """How many strides there are, and how many rows joining them end to end would give."""
-    ends = strides.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaves, enters)")
-    degrees = ends.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.sum("enters").alias("entering"))
-    return tuple(degrees.selectExpr("nvl(sum(leaving), 0)", "nvl(sum(double(leaving) * entering), 0)").first())
+    return depths.withColumn("depth", F.nullif("depth", F.lit(limit)))
+
+
+def _lifted(depths: DataFrame, strides: _Strides, limit: int) -> tuple[DataFrame, bool]:
+    """The depths up to ``limit``, and whether a finite one may lie beyond it."""
+    reached = depths.withColumnRenamed("node", "source").join(strides.ends, "source")
+    deeper = reached.selectExpr("target AS node", f"depth + {strides.length} AS depth")
+    # Finite depths have no gaps. With no node just below the limit, those at it are infinitely deep.
+    lifted, figures = _measured(
+        depths.unionByName(deeper).groupBy("node").agg(F.max("depth").alias("depth")),
+        unfinished=f"any(depth = {limit}) AND any(depth = {limit - 1})",
+    )
+    return lifted, bool(figures.get("unfinished"))
+
+
+def _doubled(strides: _Strides, most_rows: int) -> _Strides:
+    if strides.doubled_rows > most_rows:
+        return strides
+    halves = strides.ends.toDF("source", "via").join(strides.ends.toDF("via", "target"), "via")
+    return _strides(halves.drop("via").distinct(), 2 * strides.length)
+
+
+def _strides(ends: DataFrame, length: int) -> _Strides:
+    ends = materialize(ends)
+    touches = ends.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaves, enters)")
+    degrees = touches.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.sum("enters").alias("entering"))
+    counts = degrees.selectExpr("nvl(sum(leaving), 0)", "nvl(sum(double(leaving) * entering), 0)").first()
+    return _Strides(ends, length, *counts)

@@ -15,6 +15,7 @@ from pulselake.sources.schemas import DETAIL_TYPES, OBSERVATION_FIELDS, UNKNOWN_
 from pulselake.sources.topics import publish
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
+from pulselake.warehouse.table import Table
 
 HTTP_OK = 200
 HTTP_RATE_LIMITED = 403
@@ -102,6 +103,11 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_new(table: Table, unusable: DataFrame) -> None:
+    """Keep what is unusable of the responses that the quarantine doesn't know yet, so that reruns add nothing."""
+    table.append(unusable.join(table.rows(), "response_id", "left_anti"))
+
+
 def detail_calls(responses: DataFrame, repos_per_poll: int) -> DataFrame:
     """One call per detail type for each of a poll's first repositories. A page stored twice counts once."""
     poll = ["crawl_batch", "event_time"]
@@ -152,7 +158,7 @@ def collect_search_responses(
     run_together(
         spark,
         lambda: publish(messages, destination or f"{warehouse.root}/topics/observations"),
-        lambda: warehouse.table(SEARCH_QUARANTINE).append(having(unpacked, "reason")),
+        lambda: quarantine_new(warehouse.table(SEARCH_QUARANTINE), having(unpacked, "reason")),
     )
     return observations.withColumn("topics", topics_text())
 

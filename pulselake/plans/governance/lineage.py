@@ -11,22 +11,28 @@ from pulselake.operators.graph import longest_depths, shortest_hops
 from pulselake.operators.latest import latest_by_key
 from pulselake.sources.inputs import LINEAGE_ENTRIES
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.layers import LINEAGE_LOG
+from pulselake.warehouse.table import Batch
 
 LOADED_FROM = "ETL"
 FOREIGN_KEY = "FK"
 
 
 def record_lineage(
-    warehouse: Warehouse, dependencies: Sequence[tuple[str, str]], batch_id: str, etl_time: datetime
+    warehouse: Warehouse,
+    dependencies: Sequence[tuple[TableDefinition, TableDefinition]],
+    batch_id: str,
+    etl_time: datetime,
+    batch: Batch | None = None,
 ) -> None:
-    """Log that a batch loaded each target table from its source table."""
-    pairs = F.array(*(F.struct(F.lit(source), F.lit(target)) for source, target in dependencies))
+    """Log that a load filled each target table from its source table; for a stream, once per ``batch``."""
+    pairs = F.array(*(F.struct(F.lit(source.name), F.lit(target.name)) for source, target in dependencies))
     edges = warehouse.spark.tvf.inline(pairs).toDF("source_table", "target_table")
     entries = edges.withColumns(
         {"relation": F.lit(LOADED_FROM), "batch_id": F.lit(batch_id), "etl_time": time_literal(etl_time)}
     )
-    warehouse.table(LINEAGE_LOG).append(entries.withColumn("id", F.xxhash64(*entries.columns)))
+    warehouse.table(LINEAGE_LOG).append(entries.withColumn("id", F.xxhash64(*entries.columns)), batch)
 
 
 def current_edges(log: DataFrame) -> DataFrame:

@@ -65,14 +65,20 @@ def late_messages(messages: DataFrame, allowed_seconds: int) -> DataFrame:
 
 def pending_records(messages: DataFrame, raw: DataFrame) -> DataFrame:
     """One row: the messages that carry a record id, and those of them whose id the raw table lacks."""
-    sent = (
-        having(decode(messages, {"record_id": "string"}), "record_id")
+    sent = decode(messages, {"record_id": "string"}).select("record_id", "msg_offset", "msg_time")
+    both = sent.unionByName(raw.selectExpr("record_id", "true AS stored"), allowMissingColumns=True)
+    records = (
+        having(both, "record_id")
         .groupBy("record_id")
-        .agg(F.count("*").alias("copies"), F.min("msg_offset").alias("offset"), F.min("msg_time").alias("time"))
+        .agg(
+            F.count("msg_offset").alias("copies"),
+            F.min("msg_offset").alias("offset"),
+            F.min("msg_time").alias("time"),
+            F.max("stored").alias("stored"),
+        )
     )
-    stored = raw.selectExpr("record_id", "true AS stored").distinct()
     pending = F.col("stored").isNull()
-    return sent.join(stored, "record_id", "left").agg(
+    return records.agg(
         total("copies").alias("messages"),
         total(F.when(pending, F.col("copies"))).alias("pending"),
         F.min(F.when(pending, F.col("offset"))).alias("first_pending_offset"),

@@ -10,7 +10,7 @@ from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
-from pulselake.warehouse.merges import replace_keys
+from pulselake.warehouse.merges import replace_matching
 
 # 2**14 registers: about 8 kB per sketch, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -94,7 +94,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct_repos(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a daily sketch per language, and estimate distinct repositories by day, month and all time."""
     table = Warehouse(spark, warehouse_dir).table(REPO_SKETCHES)
-    replace_keys(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)))
+    replace_matching(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)))
     return repos_by_period(table.rows())
 
 

@@ -22,7 +22,7 @@ from pulselake.plans.governance.checks import (
     declared_checks,
     log_results,
 )
-from pulselake.plans.models.hot import seeded_hot_table
+from pulselake.plans.models.hot import current_hot_table
 from pulselake.plans.models.staging import STAGING, stage_daily
 from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import materialize
@@ -83,7 +83,7 @@ def staging_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: st
 def hot_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test the stored hot table for a unique key and filled columns. A new table is first filled from the input."""
     warehouse = Warehouse(spark, warehouse_dir)
-    return check_and_log(warehouse, HOT_HOURLY.name, seeded_hot_table(warehouse, data_dir).rows(), HOT_CHECKS)
+    return check_and_log(warehouse, HOT_HOURLY.name, current_hot_table(warehouse, data_dir).rows(), HOT_CHECKS)
 
 
 def freshness_check(

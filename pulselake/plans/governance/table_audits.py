@@ -12,8 +12,8 @@ from pulselake.operators.sequences import look_back, previous
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.hot import hot_days, hot_versions, latest_hot_rows
 from pulselake.session import materialize
-from pulselake.sources.inputs import DETAILS, OBSERVATIONS
-from pulselake.warehouse.layers import HOT_HOURLY
+from pulselake.sources.inputs import DETAILS, OBSERVATIONS, stored_or_derived
+from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY
 
 
 def suspect_record_ids(observations: DataFrame) -> DataFrame:
@@ -66,6 +66,11 @@ def poll_accounts(observations: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
+def _hot_stars(observations: DataFrame) -> DataFrame:
+    versions = hot_versions(observations).select(*HOT_HOURLY.key, "update_time", "record_id", "current_stars")
+    return latest_hot_rows(versions)
+
+
 def disagreements(hot: DataFrame, cold: DataFrame) -> DataFrame:
     """The days of the cold table that the hot table lacks, or closes with other stars."""
     last_stars = F.max_by("current_stars", "update_time")
@@ -111,9 +116,8 @@ def crawl_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the repository-days on which the hot and the cold table answer differently."""
-    observations = OBSERVATIONS.read(spark, data_dir)
-    versions = hot_versions(observations).select(*HOT_HOURLY.key, "update_time", "record_id", "current_stars")
-    return disagreements(latest_hot_rows(versions), repo_days(observations))
+    hot = stored_or_derived(spark, data_dir, HOT_HOURLY, _hot_stars)
+    return disagreements(hot, stored_or_derived(spark, data_dir, COLD_DAILY, repo_days))
 
 
 def trace_source_batches(spark: SparkSession, data_dir: str) -> DataFrame:

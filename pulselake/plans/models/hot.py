@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import hour_slot
 from pulselake.operators.latest import latest_by_key
 from pulselake.session import run_together
-from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.inputs import OBSERVATIONS, filled_table
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_bucket, by_month
 from pulselake.warehouse.layers import HOT_HOURLY
@@ -18,6 +18,9 @@ from pulselake.warehouse.table import Table
 
 HOT_BUCKETS = 8
 
+# The fields of an observation that the table is made from, besides its time.
+HOT_FIELDS = ("record_id", "repo_id", "repo_name", "language", "stars", "stars_1d", "forks", "crawl_batch")
+
 # What readers of the table see; the other columns serve tracing and tie-breaks.
 HOT_COLUMNS = tuple(name for name in HOT_HOURLY.columns if name not in ("etl_time", "source_batch", "record_id"))
 
@@ -73,6 +76,11 @@ def seeded_hot_table(warehouse: Warehouse, data_dir: str) -> Table:
     return table
 
 
+def current_hot_table(warehouse: Warehouse, data_dir: str) -> Table:
+    """For readers: the hot table that ``data_dir`` stores, or else the warehouse's."""
+    return filled_table(warehouse.spark, data_dir, HOT_HOURLY) or seeded_hot_table(warehouse, data_dir)
+
+
 def hot_days(hot: DataFrame) -> GroupedData:
     """The hot rows grouped like the daily table."""
     return hot.groupBy("repo_id", F.substring("hour_slot", 1, 10).alias("stat_date"))

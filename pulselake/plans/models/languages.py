@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import day_text
+from pulselake.functions.times import day_text, month_text
 from pulselake.operators.filters import having
 from pulselake.operators.ranking import row_numbers
-from pulselake.plans.models.loads import history_then_latest_month
 from pulselake.plans.models.staging import with_event_day
+from pulselake.session import materialize
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
@@ -49,28 +49,31 @@ def language_dimension(observations: DataFrame, categories: DataFrame, mainstrea
     return with_category(numbered, "language_name", categories)
 
 
+def new_languages(stored: DataFrame, observations: DataFrame) -> DataFrame:
+    """The observed languages that the dimension lacks, with the next free ids by month and then by name."""
+    first_seen = F.min("_insert_time")
+    lacking = (
+        having(observations, "_insert_time")
+        .groupBy(F.col("language").alias("language_name"))
+        .agg(day_text(first_seen).alias("first_seen_date"), month_text(first_seen).alias("added_month"))
+        .join(stored, "language_name", "left_anti")
+    )
+    last_id = stored.agg(F.zeroifnull(F.max("language_id"))).scalar()
+    numbered = row_numbers(lacking, ["added_month", "language_name"], language_id=[])
+    return numbered.withColumn("language_id", last_id + F.col("language_id"))
+
+
 def add_languages(table: Table, observations: DataFrame, categories: DataFrame) -> None:
-    """Merge a load into the dimension. New languages get the next ids by month, then by name.
+    """Merge observations into the dimension, each calendar month as one load. Stored rows never change.
 
-    A load of several months therefore gives the same ids as loading them one by one.
+    The observations are read once for all loads. A month that brings no new language writes nothing.
     """
     folders = table.folders()
-    stored = table.rows(folders).drop("category")
-    seen = (
-        having(observations, "_insert_time")
-        .groupBy(F.col("language").alias("language_name"))
-        .agg(day_text(F.min("_insert_time")).alias("seen_on"))
-    )
-    merged = stored.join(seen, "language_name", "full").selectExpr(
-        "language_id",
-        "language_name",
-        "least(first_seen_date, seen_on) AS first_seen_date",
-        "coalesce(added_month, left(seen_on, 7)) AS added_month",
-    )
-    # Stored ids run from 1 without gaps, so numbering those rows first gives each its own id again.
-    order = [F.asc_nulls_last("language_id"), "added_month", "language_name"]
-    numbered = row_numbers(merged, order, place=[]).withColumn("language_id", F.col("place"))
-    table.replace(with_category(numbered, "language_name", categories), folders)
+    additions = new_languages(table.rows(folders), observations)
+    additions = materialize(with_category(additions, "language_name", categories))
+    for (month,) in sorted(additions.select("added_month").distinct().collect()):
+        load = table.definition.conform(additions.where(F.col("added_month") == month))
+        folders = table.replace(table.rows(folders).unionByName(load), folders)
 
 
 def dim_language(
@@ -86,7 +89,5 @@ def dim_language(
 def dim_language_incremental(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Grow the language dimension by monthly loads, never changing an id that was given."""
     table = Warehouse(spark, warehouse_dir).table(LANGUAGE_IDS)
-    categories = LANGUAGE_CATEGORIES.read(spark, data_dir)
-    for load in history_then_latest_month(OBSERVATIONS.read(spark, data_dir)):
-        add_languages(table, load, categories)
+    add_languages(table, OBSERVATIONS.read(spark, data_dir), LANGUAGE_CATEGORIES.read(spark, data_dir))
     return table.rows().drop("etl_time")

@@ -11,7 +11,7 @@ from pulselake.operators.changes import UPDATE_BEFORE, change_rows, diff
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.sequences import look_back, previous, rows_before
-from pulselake.session import across_cores, materialize
+from pulselake.session import across_cores, materialize, run_together
 from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.messages import decoded_observations
 from pulselake.warehouse.catalog import Warehouse
@@ -56,16 +56,15 @@ def latest_versions(versions: DataFrame, tie_break: Sequence[str] = ()) -> DataF
     return latest_by_key(versions, SNAPSHOT.key, order)
 
 
-def upsert_snapshot(table: Table, observations: DataFrame, tie_break: Sequence[str] = ()) -> None:
-    """Merge observations into the snapshot. An older row that arrives later replaces nothing."""
-    upsert(table, snapshot_versions(observations), lambda rows: latest_versions(rows, tie_break))
+def upsert_snapshot(table: Table, versions: DataFrame, tie_break: Sequence[str] = ()) -> list[str]:
+    """Merge versions into the snapshot and return the new folders. An older row that comes later replaces nothing."""
+    return upsert(table, versions, lambda rows: latest_versions(rows, tie_break))
 
 
-def merge_backlog(table: Table, backlog: DataFrame) -> DataFrame:
-    """Merge observations into the snapshot and return the whole table with each row's ``outcome``."""
+def merge_backlog(table: Table, versions: DataFrame) -> DataFrame:
+    """Merge versions into the snapshot and return the whole table with each row's ``outcome``."""
     before = set(table.folders())
-    incoming = materialize(latest_versions(snapshot_versions(backlog), _MERGED_VALUES))
-    rewritten = upsert(table, incoming, lambda rows: latest_versions(rows, _MERGED_VALUES))
+    rewritten = upsert_snapshot(table, versions, _MERGED_VALUES)
     after = set(table.folders())
 
     version = F.struct("etl_time", "record_id", *_MERGED_VALUES)
@@ -115,11 +114,22 @@ def write_by_write_changes(observations: DataFrame) -> DataFrame:
 
 
 def dwd_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the backlog of messages into the stored snapshot, and say what became of every row."""
+    """Merge the backlog of messages into the stored snapshot, and say what became of every row.
+
+    A new table is first filled from the observations. ``outcome`` is ``inserted``, ``updated`` or ``kept``.
+    """
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOT)
-    load_once(table, latest_versions(snapshot_versions(OBSERVATIONS.read(spark, data_dir)), _MERGED_VALUES))
-    merged = merge_backlog(table, decoded_observations(across_cores(OBSERVATION_MESSAGES.read(spark, data_dir))))
-    return merged.select(*SNAPSHOT.key, *_MERGED_VALUES, "etl_time", "outcome")
+    backlog = decoded_observations(across_cores(OBSERVATION_MESSAGES.read(spark, data_dir)))
+
+    def winners(observations: DataFrame) -> DataFrame:
+        return latest_versions(snapshot_versions(observations), _MERGED_VALUES)
+
+    incoming, _ = run_together(
+        spark,
+        lambda: materialize(winners(backlog)),
+        lambda: load_once(table, winners(OBSERVATIONS.read(spark, data_dir))),
+    )
+    return merge_backlog(table, incoming).select(*SNAPSHOT.key, *_MERGED_VALUES, "etl_time", "outcome")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The daily application tables: trends by language and by topic, and global metrics."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from pulselake.functions.columns import maxima, total
 from pulselake.functions.times import day_of
 from pulselake.operators.filters import having
 from pulselake.plans.models.daily import current_daily_table, repo_days
-from pulselake.plans.models.facts import rebuilt_activity_table
-from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.plans.models.facts import merged_activity_table
+from pulselake.sources.inputs import OBSERVATIONS, observations_since
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import GLOBAL_METRICS, LANGUAGE_TREND, TRACE_COLUMNS
-from pulselake.warehouse.merges import replace_keys
+from pulselake.warehouse.merges import replace_matching
+from pulselake.warehouse.table import Table
 
 
 def _leader(score: str, tie_break: str, label: str) -> Column:
@@ -20,15 +23,19 @@ def _leader(score: str, tie_break: str, label: str) -> Column:
     return F.coalesce(F.min(best_first)["label"], F.lit(""))
 
 
-def language_trend(daily: DataFrame) -> DataFrame:
-    """Repositories, stars, leader and growth since the language's previous day, from repository-days."""
-    trend = daily.groupBy(day_of("stat_date").alias("stat_date"), "language").agg(
+def language_days(daily: DataFrame) -> DataFrame:
+    """Repositories, stars and the leading repository per day and language, from repository-days."""
+    return daily.groupBy(day_of("stat_date").alias("stat_date"), "language").agg(
         F.count("*").alias("repo_cnt"),
         total("total_stars").alias("total_stars"),
         F.zeroifnull(F.try_divide(F.sum("total_stars"), F.count("total_stars"))).alias("avg_stars"),
         _leader("total_stars", "repo_id", "repo_name").alias("top_repo"),
         *maxima("source_batch"),
     )
+
+
+def with_growth(trend: DataFrame) -> DataFrame:
+    """Add the growth since the language's nearest earlier day; 0 if there is none or it had no stars."""
     before = F.lag("total_stars").over(Window.partitionBy("language").orderBy("stat_date"))
     growth = F.try_divide(F.col("total_stars") - before, before)
     return trend.withColumn("stars_growth_rate", F.zeroifnull(growth))
@@ -80,19 +87,42 @@ def topic_trend(observations: DataFrame) -> DataFrame:
     )
 
 
-def ads_language_trend(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the daily language trend from the cold daily table."""
+def load_language_trend(table: Table, daily: Table, since: date | None = None) -> None:
+    """Load the trend from the cold daily table. Days before ``since`` stay, and give the baseline for growth.
+
+    Whole days are replaced, so a language whose repositories have all moved to another one loses its row.
+    """
+    is_loaded = F.col("stat_date") >= F.lit(since) if since else F.lit(True)
+    earlier = table.rows().where(~is_loaded).select("stat_date", "language", "total_stars")
+    days = language_days(daily.rows_since(since)).unionByName(earlier, allowMissingColumns=True)
+    replace_matching(table, with_growth(days).where(is_loaded), ["stat_date"])
+
+
+def load_global_metrics(table: Table, hourly: Table, since: date | None = None) -> None:
+    """Load the metrics from the hourly activity table. Days before ``since`` stay as they are."""
+    hours = hourly.read()
+    if since:
+        hours = hours.where((F.col("part_month") >= f"{since:%Y-%m}") & (F.col("hour_slot") >= since.isoformat()))
+    replace_matching(table, global_metrics(hours))
+
+
+def ads_language_trend(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Load the daily language trend from the cold daily table: all days, or those from ``since`` on."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LANGUAGE_TREND)
-    replace_keys(table, language_trend(current_daily_table(warehouse, data_dir).rows()))
+    load_language_trend(table, current_daily_table(warehouse, data_dir), since)
     return table.rows().drop(*TRACE_COLUMNS)
 
 
-def ads_global_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the daily global metrics from the hourly activity table."""
+def ads_global_metrics(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Update the hourly activity table and load the global metrics from it: all days, or those from ``since`` on."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(GLOBAL_METRICS)
-    replace_keys(table, global_metrics(rebuilt_activity_table(warehouse, data_dir).rows()))
+    load_global_metrics(table, merged_activity_table(warehouse, observations_since(spark, data_dir, since)), since)
     return table.rows().drop(*TRACE_COLUMNS)
 
 

@@ -1,12 +1,12 @@
 """The nightly batch: build the models, test staging, compact what was written, and record lineage."""
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.functions.times import time_literal
+from pulselake.functions.times import time_literal, wall_clock
 from pulselake.plans.governance.checks import PASS, check_and_log
 from pulselake.plans.governance.lineage import record_lineage
 from pulselake.plans.governance.quality import STAGING_CHECKS
@@ -20,11 +20,7 @@ from pulselake.warehouse.layers import RAW_OBSERVATIONS
 from pulselake.warehouse.table import Table
 from pulselake.warehouse.upkeep import compact
 
-DEPENDENCIES = (
-    (RAW_OBSERVATIONS.name, STAGING.name),
-    (STAGING.name, REPO_VERSIONS.name),
-    (STAGING.name, DAILY_FACT.name),
-)
+DEPENDENCIES = ((RAW_OBSERVATIONS, STAGING), (STAGING, REPO_VERSIONS), (STAGING, DAILY_FACT))
 
 
 def run_nightly(warehouse: Warehouse, observations: DataFrame, etl_time: datetime) -> DataFrame:
@@ -66,5 +62,4 @@ def nightly_batch_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, etl_time: datetime | None = None
 ) -> DataFrame:
     """Build staging, the dimension and the fact table, test staging, compact, and record lineage."""
-    etl_time = etl_time or datetime.now(UTC).replace(tzinfo=None)
-    return run_nightly(Warehouse(spark, warehouse_dir), OBSERVATIONS.read(spark, data_dir), etl_time)
+    return run_nightly(Warehouse(spark, warehouse_dir), OBSERVATIONS.read(spark, data_dir), etl_time or wall_clock())

@@ -10,14 +10,14 @@ from pulselake.functions.times import day_of, month_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.plans.models.daily import current_daily_table, repo_days
-from pulselake.plans.models.hot import seeded_hot_table
+from pulselake.plans.models.hot import current_hot_table
 from pulselake.plans.models.languages import with_category
 from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import run_together
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.table import Table, partition_value
-from pulselake.warehouse.upkeep import expire_months
+from pulselake.warehouse.upkeep import month_window
 
 
 def monthly_series(daily: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def monthly_series(daily: DataFrame) -> DataFrame:
 
 def tiered_series(hot: Table, cold: Table, as_of: date) -> DataFrame:
     """Stars by the hour for the months in the hot table's window, and by the day for all others."""
-    expired = expire_months(hot, as_of, dry_run=True)
-    hot_folders = [folder for folder in hot.folders() if partition_value(folder, "part_month") not in expired]
+    window = month_window(as_of)
+    hot_folders = hot.folders_where("part_month", lambda month: month in window)
     hot_months = {partition_value(folder, "part_month") for folder in hot_folders}
-    cold_folders = [folder for folder in cold.folders() if partition_value(folder, "part_day")[:7] not in hot_months]
+    cold_folders = cold.folders_where("part_day", lambda day: day[:7] not in hot_months)
     hours = hot.read(hot_folders).selectExpr("repo_id", "hour_slot AS slot", "current_stars AS stars", "'hot' AS tier")
     days = cold.read(cold_folders).selectExpr("repo_id", "stat_date AS slot", "total_stars AS stars", "'cold' AS tier")
     return hours.unionByName(days)
@@ -73,7 +73,7 @@ def tiered_star_history(
     """Serve every repository's star history from the hot table, and its expired months from the cold one."""
     warehouse = Warehouse(spark, warehouse_dir)
     hot, cold = run_together(
-        spark, lambda: seeded_hot_table(warehouse, data_dir), lambda: current_daily_table(warehouse, data_dir)
+        spark, lambda: current_hot_table(warehouse, data_dir), lambda: current_daily_table(warehouse, data_dir)
     )
     return tiered_series(hot, cold, as_of)
 

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions.columns import floor_div, topics_text
-from pulselake.functions.times import MINUTE_US, epoch_micros, from_epoch_micros, leading_date
+from pulselake.functions.times import MINUTE_US, day_of, epoch_micros, from_epoch_micros, leading_date
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import row_numbers, top, top_per_group
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.stars import READING_ORDER, star_readings
-from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.inputs import OBSERVATIONS, stored_or_derived
 from pulselake.sources.schemas import OBSERVATION_FIELDS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
+from pulselake.warehouse.layers import COLD_DAILY
 
 GLOBAL_GAINERS = TableDefinition(
     "ads.top_gainers_global",
@@ -107,7 +108,9 @@ def polling_candidates(observations: DataFrame, created_after: date, pages: int,
 
 def rank_moves(daily: DataFrame) -> DataFrame:
     """Each day's full ranking by stars, with the move since the day before and the run of listed days."""
-    listed = having(daily, "total_stars").selectExpr("stat_date", "repo_id", "total_stars AS stars")
+    listed = having(daily, "total_stars").select(
+        day_of("stat_date").alias("stat_date"), "repo_id", F.col("total_stars").alias("stars")
+    )
     ranked = row_numbers(listed, [F.desc("stars"), "repo_id"], place=["stat_date"])
     # A repository has one row per day here, so this window is small for every repository.
     history = Window.partitionBy("repo_id").orderBy("stat_date")
@@ -128,9 +131,7 @@ def repo_record(warehouse: Warehouse, repo_id: int) -> DataFrame:
     return warehouse.table(REPO_RECORDS).rows().where(F.col("repo_id") == repo_id)
 
 
-def top_gainers_global(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 100
-) -> DataFrame:
+def top_gainers_global(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 100) -> DataFrame:
     """Publish the repositories that gained most stars."""
     table = Warehouse(spark, warehouse_dir).table(GLOBAL_GAINERS)
     table.replace(top(star_gains(OBSERVATIONS.read(spark, data_dir)), biggest_gain_first(), n))
@@ -174,4 +175,4 @@ def search_candidates(
 
 def daily_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each day's star ranking with every repository's move and streak."""
-    return rank_moves(repo_days(OBSERVATIONS.read(spark, data_dir)))
+    return rank_moves(stored_or_derived(spark, data_dir, COLD_DAILY, repo_days))

@@ -1,15 +1,19 @@
 """The tables that jobs read from their ``data_dir``.
 
 That folder holds landed tables, one Parquet file or folder named ``<table>.parquet`` each. It may also be the
-root of a warehouse, whose raw tables and logs then stand in for the landed ones.
+root of a warehouse. Its raw tables and logs then stand in for the landed ones, and reports read its derived
+tables instead of working them out again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake.files import Folder, ddl, stream_files
+from pulselake.functions.times import time_literal
 from pulselake.sources import schemas
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
@@ -54,3 +58,26 @@ SEARCH_RESPONSES = Input("search_responses", schemas.SEARCH_RESPONSE_COLUMNS)
 LANGUAGE_CATEGORIES = Input("language_categories", {"language_name": "string", "category": "string"})
 LINEAGE_ENTRIES = Input("lineage_log", schemas.LINEAGE_COLUMNS, LINEAGE_LOG)
 QUALITY_RESULTS = Input("quality_check_log", schemas.QUALITY_COLUMNS, QUALITY_LOG)
+
+
+def observations_since(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
+    """The observations that arrived from ``day`` on; without a day, all of them."""
+    if day is None:
+        return OBSERVATIONS.read(spark, data_dir)
+    if raw := filled_table(spark, data_dir, RAW_OBSERVATIONS):
+        return raw.rows_since(day)
+    return OBSERVATIONS.read(spark, data_dir).where(F.col("_insert_time") >= time_literal(day))
+
+
+def filled_table(spark: SparkSession, data_dir: str, definition: TableDefinition) -> Table | None:
+    """A table of the warehouse at ``data_dir``, if that is a warehouse and the table has been written."""
+    table = Warehouse(spark, data_dir).find(definition)
+    return table if table and table.was_written() else None
+
+
+def stored_or_derived(
+    spark: SparkSession, data_dir: str, definition: TableDefinition, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of a derived table: as ``data_dir`` stores them, or else worked out from its observations."""
+    table = filled_table(spark, data_dir, definition)
+    return table.rows() if table else derive(OBSERVATIONS.read(spark, data_dir))

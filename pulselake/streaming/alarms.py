@@ -11,7 +11,7 @@ from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
-from pulselake.warehouse.merges import replace_keys
+from pulselake.warehouse.merges import replace_matching
 
 LATENCY_ALARMS = TableDefinition(
     "meta.latency_alarms",
@@ -53,7 +53,8 @@ def hourly_latency(observations: DataFrame) -> DataFrame:
 def start_latency_alarms(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep every hour's alarm status current."""
     table, checkpoint = warehouse.table(LATENCY_ALARMS), warehouse.checkpoint(LATENCY_ALARMS.name)
-    return start(hourly_latency(observations), lambda hours, _: replace_keys(table, hours), checkpoint, once, "update")
+    hours = hourly_latency(observations)
+    return start(hours, lambda changed, _: replace_matching(table, changed), checkpoint, once, "update")
 
 
 def stream_latency_alarms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

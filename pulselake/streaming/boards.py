@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.columns import maxima, total
+from pulselake.functions.columns import combined_spread, maxima, total
 from pulselake.functions.times import day_of, day_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import top_per_group
-from pulselake.plans.models.daily import combined_spread
 from pulselake.plans.serving.rankings import biggest_gain_first
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.streaming.runner import BatchWriter, start

@@ -25,17 +25,21 @@ UNIQUE_RECORDS = TableDefinition(
 PROMPT_RECORDS = TableDefinition("dwd.prompt_records", UNIQUE_RECORDS.columns, partitions=by_month("_insert_time"))
 
 
+def identified_records(observations: DataFrame) -> DataFrame:
+    return having(observations, *_KEY, "_insert_time").select(*_COLUMNS)
+
+
 def first_copies(records: DataFrame) -> DataFrame:
     return earliest_by_key(records, _KEY, ["_insert_time"])
 
 
-def add_records(table: Table, observations: DataFrame) -> None:
+def add_records(table: Table, records: DataFrame) -> None:
     """Store the earliest copy of every record id.
 
     Only the id and time columns of the table are read to find repeats. New ids are simply added; a stored day
     is rewritten only in the rare case that a copy turns up that precedes the stored one.
     """
-    incoming = first_copies(having(observations, *_KEY, "_insert_time").select(*_COLUMNS))
+    incoming = first_copies(records)
     if not table.folders():
         table.replace(incoming, [])
         return
@@ -58,7 +62,7 @@ def add_records(table: Table, observations: DataFrame) -> None:
 def start_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the table of unique records current."""
     table, checkpoint = warehouse.table(UNIQUE_RECORDS), warehouse.checkpoint(UNIQUE_RECORDS.name)
-    return start(observations, lambda rows, _: add_records(table, rows), checkpoint, once)
+    return start(identified_records(observations), lambda rows, _: add_records(table, rows), checkpoint, once)
 
 
 def start_watermark_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
@@ -66,9 +70,11 @@ def start_watermark_dedup(observations: DataFrame, warehouse: Warehouse, once: b
 
     State holds only the last seconds' ids. The price: a later repeat may pass, and late rows are dropped.
     """
-    records = with_watermark(having(observations, *_KEY, "_insert_time").select(*_COLUMNS), "_insert_time", "arrived")
+    records = with_watermark(identified_records(observations), "_insert_time", "arrived")
+    # Deduplication has no partial step of its own, so a flood of one id is first thinned per piece of the input.
+    thinned = records.withColumn("_piece", F.spark_partition_id()).dropDuplicatesWithinWatermark([*_KEY, "_piece"])
     write = append_stateful(warehouse.table(PROMPT_RECORDS))
-    return start(records.dropDuplicatesWithinWatermark(_KEY), write, warehouse.checkpoint(PROMPT_RECORDS.name), once)
+    return start(thinned.dropDuplicatesWithinWatermark(_KEY), write, warehouse.checkpoint(PROMPT_RECORDS.name), once)
 
 
 def stream_dedup_within_watermark(

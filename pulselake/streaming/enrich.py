@@ -1,5 +1,7 @@
 """Enrich live messages from the dimensions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,17 +48,18 @@ def enrich(observed: DataFrame, repos: DataFrame, categories: DataFrame) -> Data
 
 
 def start_enrichment(
-    messages: DataFrame, warehouse: Warehouse, repos: DataFrame, categories: DataFrame, once: bool = False
+    messages: DataFrame, warehouse: Warehouse, repos: Callable[[], DataFrame], categories: DataFrame, once: bool = False
 ) -> StreamingQuery:
     """Append every readable message with what the dimensions know about it.
 
-    ``repos`` grows with the data, so no broadcast is forced. The joins run per batch, where adaptive execution
-    broadcasts whichever side is small enough and otherwise splits the partitions of hot repositories.
+    ``repos`` gives the repository dimension and is asked anew for every batch, so its loads take effect at once.
+    It grows with the data, so no broadcast is forced: adaptive execution broadcasts it while it is small enough
+    and otherwise splits the partitions of hot repositories.
     """
     table = warehouse.table(ENRICHED_MESSAGES)
 
     def write(observed: DataFrame, batch: Batch) -> None:
-        table.append(enrich(observed, repos, categories), batch, shuffle=False)
+        table.append(enrich(observed, repos(), categories), batch, shuffle=False)
 
     stream = decoded_observations(messages, ["repo_id", "language", "stars"])
     return start(stream, write, warehouse.checkpoint(ENRICHED_MESSAGES.name), once)
@@ -68,5 +71,5 @@ def stream_enrich_dimensions(spark: SparkSession, data_dir: str, warehouse_dir:
     repos = materialize(first_listings(OBSERVATIONS.read(spark, data_dir)))
     messages = subscribe(spark, OBSERVATION_MESSAGES.path(data_dir))
     categories = LANGUAGE_CATEGORIES.read(spark, data_dir)
-    start_enrichment(messages, warehouse, repos, categories, once=True).awaitTermination()
+    start_enrichment(messages, warehouse, lambda: repos, categories, once=True).awaitTermination()
     return warehouse.table(ENRICHED_MESSAGES).rows()

@@ -1,6 +1,7 @@
 """Keep the keyed layers current: each on its own from the raw stream, or all together from the messages.
 
-The tables themselves are the state, so no row is ever too late and nothing has to be held per key.
+The tables themselves are the state, so no row is ever too late and nothing has to be held per key. Spark
+can't prune columns across a batch writer, so every stream is narrowed before it reaches one.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.columns import topics_text, total
-from pulselake.functions.times import day_text
+from pulselake.functions.times import day_text, wall_clock
 from pulselake.operators.filters import having
-from pulselake.plans.models.daily import upsert_daily
-from pulselake.plans.models.hot import HOT_COLUMNS, hot_days, is_loadable, upsert_hot
-from pulselake.plans.models.snapshots import upsert_snapshot
+from pulselake.plans.governance.lineage import record_lineage
+from pulselake.plans.models.daily import DAILY_FIELDS, upsert_daily
+from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, hot_days, is_loadable, upsert_hot
+from pulselake.plans.models.snapshots import snapshot_versions, upsert_snapshot
 from pulselake.session import run_together
 from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.topics import subscribe
@@ -26,9 +28,13 @@ from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY, RAW_OBSERVATIONS,
 from pulselake.warehouse.table import Batch
 
 HOT_QUARANTINE = TableDefinition(
-    f"{HOT_HOURLY.name}_quarantine", OBSERVATIONS.columns, partitions=by_month("_insert_time")
+    f"{HOT_HOURLY.name}_quarantine",
+    {name: OBSERVATIONS.columns[name] for name in (*HOT_FIELDS, "_insert_time")},
+    partitions=by_month("_insert_time"),
 )
 
+DEPENDENCIES = ((RAW_OBSERVATIONS, SNAPSHOT), (RAW_OBSERVATIONS, COLD_DAILY), (RAW_OBSERVATIONS, HOT_HOURLY))
+
 
 def _hot_writer(warehouse: Warehouse, tie_break: Sequence[str] = ()) -> BatchWriter:
     hot, quarantine = warehouse.table(HOT_HOURLY), warehouse.table(HOT_QUARANTINE)
@@ -41,19 +47,20 @@ def _hot_writer(warehouse: Warehouse, tie_break: Sequence[str] = ()) -> BatchWri
 
 def start_snapshot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the daily snapshot table current."""
-    table = warehouse.table(SNAPSHOT)
-    return start(observations, lambda rows, _: upsert_snapshot(table, rows), warehouse.checkpoint(SNAPSHOT.name), once)
+    table, versions = warehouse.table(SNAPSHOT), snapshot_versions(observations)
+    return start(versions, lambda rows, _: upsert_snapshot(table, rows), warehouse.checkpoint(SNAPSHOT.name), once)
 
 
 def start_daily(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the cold daily table current."""
-    table = warehouse.table(COLD_DAILY)
-    return start(observations, lambda rows, _: upsert_daily(table, rows), warehouse.checkpoint(COLD_DAILY.name), once)
+    table, needed = warehouse.table(COLD_DAILY), observations.select(*DAILY_FIELDS, "_insert_time")
+    return start(needed, lambda rows, _: upsert_daily(table, rows), warehouse.checkpoint(COLD_DAILY.name), once)
 
 
 def start_hot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the hot hourly table current, and quarantine the rows that it can't take."""
-    return start(observations, _hot_writer(warehouse), warehouse.checkpoint(HOT_HOURLY.name), once)
+    needed = observations.select(*HOT_QUARANTINE.columns)
+    return start(needed, _hot_writer(warehouse), warehouse.checkpoint(HOT_HOURLY.name), once)
 
 
 def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
@@ -70,9 +77,10 @@ def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool
         stored = write_raw.raw.rows(write_raw(rows, batch))
         run_together(
             warehouse.spark,
-            lambda: upsert_snapshot(snapshot, stored, ["stars"]),
+            lambda: upsert_snapshot(snapshot, snapshot_versions(stored), ["stars"]),
             lambda: upsert_daily(daily, stored),
             lambda: write_hot(stored, batch),
+            lambda: record_lineage(warehouse, DEPENDENCIES, f"realtime_{batch.number}", wall_clock(), batch),
         )
 
     return start(messages, write, warehouse.checkpoint("realtime_layers"), once)

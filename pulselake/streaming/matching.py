@@ -21,8 +21,12 @@ MAX_WAIT_MINUTES = 10
 
 _POLL_OF_REPO = ["repo_id", "crawl_batch"]
 
-# An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next data.
-_JOIN_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_JOIN_SETTINGS = {
+    # An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # One state store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 DETAIL_MATCHES = TableDefinition(
     "dwd.detail_matches",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.latest import latest_by_key
-from pulselake.plans.models.hot import HOT_COLUMNS, hot_versions
+from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, hot_versions
 from pulselake.session import is_single_process
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
 from pulselake.sources.messages import decoded_observations
@@ -19,8 +19,6 @@ from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import HOT_HOURLY
 from pulselake.warehouse.sql_store import SqlTable
 
-_MESSAGE_FIELDS = ("record_id", "repo_id", "repo_name", "language", "stars", "stars_1d", "forks", "crawl_batch")
-
 
 def hot_sql_table(
     spark: SparkSession, url: str, name: str = HOT_HOURLY.short_name, properties: Mapping[str, str] | None = None
@@ -54,7 +52,7 @@ def start_sql_delivery(
     messages: DataFrame, warehouse: Warehouse, table: SqlTable, once: bool = False
 ) -> StreamingQuery:
     """Upsert the hot rows of observation messages every ten seconds, in flushes of up to 1000 rows."""
-    versions = hot_versions(decoded_observations(messages, _MESSAGE_FIELDS))
+    versions = hot_versions(decoded_observations(messages, HOT_FIELDS))
     # The store holds no null text. This sorts like record_id, with a missing id below an empty one.
     versions = versions.withColumn("record_order", F.expr("coalesce('=' || record_id, '')"))
     return start(versions, lambda rows, _: table.upsert(rows, _latest), warehouse.checkpoint(f"sql.{table.name}"), once)

@@ -5,8 +5,6 @@ So all readings are kept, together with each repository's closing stars per day.
 the days that it touches and those on which its repositories are next seen.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +19,7 @@ from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_day
 from pulselake.warehouse.layers import STARS_CHANGELOG
 from pulselake.warehouse.merges import upsert
-from pulselake.warehouse.table import Table, partition_value
+from pulselake.warehouse.table import partition_value
 
 _READING_COLUMNS = {"repo_id": "bigint", "event_time": "timestamp_ntz", "record_id": "string", "stars": "bigint"}
 
@@ -40,14 +38,6 @@ def _last_of_day(readings: DataFrame) -> DataFrame:
     return latest_by_key(readings, STAR_CLOSES.key, ["event_time", "record_id", "stars"])
 
 
-def _day(folder: str) -> str:
-    return partition_value(folder, "part_day")
-
-
-def _folders(table: Table, wanted: Callable[[str], bool]) -> list[str]:
-    return [folder for folder in table.folders() if wanted(_day(folder))]
-
-
 class StarLog:
     """The change log together with the two tables that it is recomputed from."""
 
@@ -56,27 +46,27 @@ class StarLog:
         self._readings = warehouse.table(STAR_READINGS)
         self._closes = warehouse.table(STAR_CLOSES)
 
-    def add(self, observations: DataFrame) -> None:
-        """Take in observations of any age. Each step can be repeated, so a stop between them does no harm."""
-        incoming = star_readings(observations).withColumn("day", day_of("event_time"))
+    def add(self, new_readings: DataFrame) -> None:
+        """Take in readings of any age. Each step can be repeated, so a stop between them does no harm."""
+        incoming = new_readings.withColumn("day", day_of("event_time"))
         rewritten, _ = run_together(
             self._entries.spark,
             lambda: upsert(self._readings, incoming, one_per_instant),
             lambda: upsert(self._closes, incoming, _last_of_day),
         )
-        touched = set(map(_day, rewritten))
+        touched = {partition_value(folder, "part_day") for folder in rewritten}
         if not touched:
             return
         days = touched | self._next_days(incoming, touched)
-        readings = self._readings.rows(_folders(self._readings, lambda day: day in days))
+        readings = self._readings.rows(self._readings.folders_where("part_day", lambda day: day in days))
         followed = with_stars_before(readings.unionByName(self._closes_before(days), allowMissingColumns=True))
         entries = change_entries(followed.where("later_days IS NULL"))
-        self._entries.replace(entries, _folders(self._entries, lambda day: day in days))
+        self._entries.replace(entries, self._entries.folders_where("part_day", lambda day: day in days))
 
     def _next_days(self, incoming: DataFrame, touched: set[str]) -> set[str]:
         """The other days on which a repository is next seen after one of its incoming readings."""
         first = min(touched)
-        later = _folders(self._closes, lambda day: day > first and day not in touched)
+        later = self._closes.folders_where("part_day", lambda day: day > first and day not in touched)
         if not later:
             return set()
         seen = self._closes.rows(later).selectExpr("repo_id", "day", "false AS is_new")
@@ -88,7 +78,7 @@ class StarLog:
     def _closes_before(self, days: set[str]) -> DataFrame:
         """Each repository's last reading in every stretch of other days that leads up to one of ``days``."""
         last = max(days)
-        closes = self._closes.rows(_folders(self._closes, lambda day: day < last and day not in days))
+        closes = self._closes.rows(self._closes.folders_where("part_day", lambda day: day < last and day not in days))
         dates = F.split(F.lit(",".join(days)), ",").cast("array<date>")
         stretches = closes.withColumn("later_days", F.size(F.filter(dates, lambda date: date > F.col("day"))))
         return latest_by_key(stretches.drop("day", "record_id"), ["repo_id", "later_days"], ["event_time"])
@@ -96,8 +86,8 @@ class StarLog:
 
 def start_star_log(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the star change log current."""
-    star_log = StarLog(warehouse)
-    return start(observations, lambda rows, _: star_log.add(rows), warehouse.checkpoint(STARS_CHANGELOG.name), once)
+    star_log, readings = StarLog(warehouse), star_readings(observations)
+    return start(readings, lambda rows, _: star_log.add(rows), warehouse.checkpoint(STARS_CHANGELOG.name), once)
 
 
 def stream_stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

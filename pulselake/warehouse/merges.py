@@ -12,7 +12,7 @@ from pulselake.warehouse.table import Table
 
 def load_once(table: Table, rows: DataFrame) -> None:
     """Give a table its first contents. A table that has ever been written is left as it is."""
-    if table.version().number == 0:
+    if not table.was_written():
         table.append(rows)
 
 
@@ -48,10 +48,10 @@ def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> list[str
     return table.replace(rows, touched)
 
 
-def replace_keys(table: Table, rows: DataFrame) -> list[str]:
-    """Load rows that are unique by key, replacing stored rows with the same key."""
+def replace_matching(table: Table, rows: DataFrame, columns: Sequence[str] = ()) -> list[str]:
+    """Load rows that are unique by key in place of the stored ones with the same ``columns``, by default the key."""
     rows = materialize(rows) if table.folders() else rows
-    return replace_groups(table, rows, rows.select(*table.definition.key))
+    return replace_groups(table, rows, rows.select(*(columns or table.definition.key)))
 
 
 def upsert_columns(table: Table, rows: DataFrame, order: Sequence[str], update: Sequence[str]) -> list[str]:

@@ -14,8 +14,9 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,9 @@ READER_GRACE_SECONDS = 6 * 3600
 # Opening a file costs more than filling a small one, so small writes are spread over the cores too.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Parquet pages carry their own checksums, so a mounted disk needs no checksum file beside every data file.
+_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Batch(NamedTuple):
     """Names a delivery, so that repeating it has no effect. A sender's numbers only ever rise."""
@@ -94,9 +98,16 @@ class Table:
         name = self._files.last_matching("versions/*.json")
         return Version(**json.loads(self._files.read_text(f"versions/{name}"))) if name else Version(0, [], {})
 
+    def was_written(self) -> bool:
+        return self.version().number > 0
+
     def folders(self) -> list[str]:
         return self.version().folders
 
+    def folders_where(self, column: str, wanted: Callable[[str], bool]) -> list[str]:
+        """The current folders whose value of a partition column, as text, is ``wanted``. Null never is."""
+        return [folder for folder in self.folders() if (value := partition_value(folder, column)) and wanted(value)]
+
     def folders_for(self, rows: DataFrame) -> list[str]:
         """The current folders of the partitions that ``rows`` fall into."""
         folders = self.folders()
@@ -127,20 +138,24 @@ class Table:
         reader = self.spark.read.schema(ddl(columns | {"write": "string"}))
         with default_settings(self.spark, listing_settings(self.spark)):
             stored = reader.option("basePath", f"{self.path}/data").parquet(*self.locations(folders))
-        return stored.select(*columns)
+        return stored.drop("write")
 
     def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, without the partition columns."""
         return self.read(folders).drop(*self.definition.partitions)
 
+    def rows_since(self, day: date | None) -> DataFrame:
+        """The rows of a table that is divided by day, from ``day`` on. Earlier days aren't even listed."""
+        return self.rows(day and self.folders_where("part_day", lambda value: value >= day.isoformat()))
+
     def stream(self, paced: bool = True) -> DataFrame:
         """Follow the appended rows. Compaction and other rewrites don't deliver a row again."""
-        return stream_files(self.spark, f"{self.path}/data/{_APPENDED}*", self.definition.columns, paced)
+        return stream_files(self.spark, self.path, self.definition.columns, paced, f"data/{_APPENDED}*")
 
     def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> list[str]:
         """Add rows, once per ``batch``, and return the folders that they were written to.
 
-        Rows are shuffled by partition to keep files few. Turn that off when each task holds few partitions.
+        Rows are shuffled by day or bucket to keep files few. Turn that off when each task holds few of them.
         """
         name = batch.folder if batch else f"{_APPENDED}{uuid.uuid4().hex}"
         if batch and self._has_published(batch):
@@ -154,9 +169,7 @@ class Table:
         """Whether the rows of ``batch`` are already written, so that appending it won't read them."""
         return self._files.exists(f"data/{batch.folder}") or self._has_published(batch)
 
-    def replace(
-        self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True
-    ) -> list[str]:
+    def replace(self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True) -> list[str]:
         """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders."""
         folders = self.folders() if folders is None else folders
         return self._switch(self._folders_under(self._write(rows, shuffle)), folders)
@@ -178,13 +191,14 @@ class Table:
         partitions = list(self.definition.partitions)
         rows = self.definition.with_partitions(self.definition.conform(rows))
         settings = {}
-        if partitions and shuffle:
-            # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+        # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
+        # Months are so few that every task can simply write its share of each.
+        if shuffle and set(partitions) - {"part_month"}:
             rows, settings = rows.hint("rebalance", *partitions), _WRITE_SETTINGS
         if self.definition.key:
             rows = rows.sortWithinPartitions(*partitions, *self.definition.key)
         with default_settings(rows.sparkSession, settings):
-            rows.write.partitionBy(*partitions).parquet(f"{self.path}/data/{name}")
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/data/{name}")
         self._made.add(f"data/{name}")
         return name
 

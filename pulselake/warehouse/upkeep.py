@@ -1,12 +1,10 @@
 """Expiry, retention and compaction. Each is one switch of versions, so a stop leaves the table as it was."""
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions.times import time_literal
@@ -19,18 +17,19 @@ TARGET_FILE_BYTES = 128 << 20
 _FEW_PARTITIONS = 8
 
 
-def expire_months(table: Table, as_of: date, back: int = 3, ahead: int = 1, dry_run: bool = False) -> list[str]:
-    """Drop the months outside the window around ``as_of`` and return them. No data file is read or written."""
+def month_window(as_of: date, back: int = 3, ahead: int = 1) -> set[str]:
+    """The months, as ``yyyy-MM``, that a rolling table holds at ``as_of``."""
+    current = 12 * as_of.year + as_of.month - 1
+    return {f"{month // 12:04}-{month % 12 + 1:02}" for month in range(current - back, current + ahead + 1)}
 
-    def month_at(offset: int) -> str:
-        year, month = divmod(12 * as_of.year + as_of.month - 1 + offset, 12)
-        return f"{year:04}-{month + 1:02}"
 
-    months = {folder: partition_value(folder, "part_month") for folder in table.folders()}
-    expiring = {f: month for f, month in months.items() if month and not month_at(-back) <= month <= month_at(ahead)}
+def expire_months(table: Table, as_of: date, back: int = 3, ahead: int = 1, dry_run: bool = False) -> list[str]:
+    """Drop the months outside the window around ``as_of`` and return them. No data file is read or written."""
+    kept = month_window(as_of, back, ahead)
+    expiring = table.folders_where("part_month", lambda month: month not in kept)
     if not dry_run:
-        table.drop(list(expiring))
-    return sorted(set(expiring.values()))
+        table.drop(expiring)
+    return sorted({partition_value(folder, "part_month") for folder in expiring})
 
 
 def purge(table: Table, as_of: datetime) -> None:
@@ -41,9 +40,8 @@ def purge(table: Table, as_of: datetime) -> None:
     column, days = table.definition.retention
     limit = as_of - timedelta(days=days)
     cut_day = limit.date().isoformat()
-    days_of = {folder: partition_value(folder, "part_day") for folder in table.folders()}
-    earlier = [folder for folder, day in days_of.items() if day and day < cut_day]
-    cut = [folder for folder, day in days_of.items() if day == cut_day]
+    earlier = table.folders_where("part_day", lambda day: day < cut_day)
+    cut = table.folders_where("part_day", lambda day: day == cut_day)
     cut_rows, is_old = table.rows(cut), F.col(column) < time_literal(limit)
     if cut_rows.where(is_old).isEmpty():
         table.drop(earlier)
@@ -87,15 +85,12 @@ def _merge_neighbours(table: Table, folders: Sequence[str], file_counts: Mapping
 
 
 def _deal_out(table: Table, folders: Sequence[str], file_counts: Mapping[str, int]) -> DataFrame:
-    """Number the new files and shuffle each row to one, by its place in its old file, which retries repeat."""
-
-    def of_partition(numbers: Iterable[int]) -> Column:
-        lookup = json.dumps(dict(zip(file_counts, numbers, strict=False)))
-        return F.from_json(F.lit(lookup), "map<string, int>")[table.partition_name()]
-
-    counts = list(file_counts.values())
-    place = F.hash("_metadata.file_path", "_metadata.row_index")
-    file_number = of_partition(accumulate(counts, initial=0)) + F.pmod(place, of_partition(counts))
-    # Files that are written full get a task each; the last file of every partition may share one.
-    tasks = sum(counts) - len(counts) + min(len(counts), table.spark.sparkContext.defaultParallelism)
-    return table.read(folders).withColumn("_file", file_number).repartitionById(tasks, "_file")
+    """Shuffle each row to one of its partition's new files, by its place in its old file, which retries repeat."""
+    file_number = F.lit(0)
+    if large := [F.lit(item) for pair in file_counts.items() if pair[1] > 1 for item in pair]:
+        place = F.hash("_metadata.file_path", "_metadata.row_index")
+        file_number = F.zeroifnull(F.pmod(place, F.create_map(*large)[table.partition_name()]))
+    # There is a task for every file that is written full; the last files of the partitions share one per core.
+    tasks = sum(file_counts.values()) - len(file_counts) + table.spark.sparkContext.defaultParallelism
+    numbered = table.read(folders).withColumn("_file", file_number)
+    return numbered.repartition(tasks, *table.definition.partitions, "_file")

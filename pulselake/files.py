@@ -43,6 +43,7 @@ class Folder:
     """A folder on any store that Spark can reach. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._apache = spark.sparkContext._jvm.org.apache
         self._path_class = self._apache.hadoop.fs.Path
         self._root = self._path_class(path)

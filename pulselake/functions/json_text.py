@@ -2,9 +2,10 @@
 
 Spark's JSON functions stop after the first value and so accept ``{"a": 1} junk``. Each parser here therefore
 puts the text into a list, followed by an end mark: the mark is the second of two elements only if the text
-is exactly one value.
+is exactly one value. The mark is random, so no text can bring its own.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.columns import ColumnOrName
 
-_END_MARK = '{"_end":true}'
+_END = secrets.randbits(62)
+_END_MARK = f'{{"_end":{_END}}}'
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -42,12 +44,12 @@ def with_object(rows: DataFrame, name: str, text: str, fields: Mapping[str, str]
     A missing or wrong-typed field is null and the others are kept; a text field given another type holds
     that value's JSON text.
     """
-    schema = f"list array<struct<{_members(fields)}, _end: boolean>>, _error string"
+    schema = f"list array<struct<{_members(fields)}, _end: bigint>>, _error string"
     parsed = F.from_json(_enclosed('{"list":[', text, f",{_END_MARK}]}}"), schema, _STANDARD_JSON)
     elements = F.col(f"{name}.list")
     # After a field error the parser carries on, even past bad syntax, so those few rows are checked again.
     syntax_holds = F.col(f"{name}._error").isNull() | (F.json_array_length(_enclosed("[", text, "]")) == 1)
-    value = F.when((F.size(elements) == 2) & F.get(elements, 1)["_end"] & syntax_holds, F.get(elements, 0))
+    value = F.when((F.get(elements, 1)["_end"] == _END) & syntax_holds, F.get(elements, 0).dropFields("_end"))
     return with_parsed(with_parsed(rows, name, parsed), name, value)
 
 
@@ -56,16 +58,25 @@ def with_object_list(rows: DataFrame, name: str, text: str, fields: Mapping[str,
 
     Fields are read as in :func:`with_object`. An element that isn't an object has only null fields.
     """
-    element = f"struct<{_members(fields)}, _end: boolean>"
+    element = f"struct<{_members(fields)}, _end: bigint>"
     schema = f"list array<array<{element}>>, _error string"
     parsed = F.from_json(_enclosed('{"list":[', text, f",[{_END_MARK}]]}}"), schema, _STANDARD_JSON)
     lists = F.col(f"{name}.list")
     # One odd element voids the typed parse of the whole list, so such lists are read element by element.
     one_by_one = F.transform(json_list(parse_value(text), "$"), lambda e: F.from_json(F.to_json(e), element))
-    value = F.when(F.col(f"{name}._error").isNotNull(), one_by_one).when(
-        (F.size(lists) == 2) & F.get(F.get(lists, 1), 0)["_end"], F.get(lists, 0)
-    )
-    return with_parsed(with_parsed(rows, name, parsed), name, value)
+    marked = F.get(F.get(lists, 1), 0)["_end"] == _END
+    value = F.when(F.col(f"{name}._error").isNotNull(), one_by_one).when(marked, F.get(lists, 0))
+    return with_parsed(with_parsed(rows, name, parsed), name, F.transform(value, lambda e: e.dropFields("_end")))
+
+
+def requoted(value: Column, text: str, key: str) -> Column:
+    """Turn ``value``, the member ``key`` of the object in column ``text`` read as text, into JSON text.
+
+    Only a string lost anything, its quotes. The object is parsed again just where that may be the case.
+    """
+    member = json_member(F.try_parse_json(text), f"$.{key}")
+    was_string = F.col(text).rlike(rf'"{key}"\s*:\s*"') & (F.schema_of_variant(member) == "STRING")
+    return F.when(was_string, F.to_json(member)).otherwise(value)
 
 
 def parse_value(text: ColumnOrName) -> Column:
@@ -73,7 +84,7 @@ def parse_value(text: ColumnOrName) -> Column:
     parsed = F.array(F.try_parse_json(_enclosed("[", text, f",{_END_MARK}]")))
 
     def first_if_marked(both: Column) -> Column:
-        marked = F.try_variant_get(both, "$[1]._end", "boolean") & json_member(both, "$[2]").isNull()
+        marked = F.try_variant_get(both, "$[1]._end", "bigint") == _END
         return F.when(marked, F.variant_get(both, "$[0]", "variant"))
 
     return F.get(F.transform(parsed, first_if_marked), 0)

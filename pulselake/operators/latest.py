@@ -13,7 +13,7 @@ from pulselake.functions.columns import ColumnOrName
 
 
 def latest_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **aggregates: Column
 ) -> DataFrame:
     """Keep each key's greatest row by ``order``, nulls lowest, and add ``aggregates`` over all its rows.
 
@@ -23,7 +23,7 @@ def latest_by_key(
 
 
 def earliest_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], /, **aggregates: Column
 ) -> DataFrame:
     """Like :func:`latest_by_key`, but keep the smallest row."""
     return _pick(F.min, rows, keys, order, aggregates)

@@ -27,7 +27,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
     return placed.where(F.col("place") <= n).withColumn("place", F.col("place").cast("int"))
 
 
-def row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], **rankings: Sequence[str]) -> DataFrame:
+def row_numbers(rows: DataFrame, order: Sequence[ColumnOrName], /, **rankings: Sequence[str]) -> DataFrame:
     """Number all rows from 1 by ``order``, once per ``name=group columns``; no columns means one group.
 
     A window would sort each group in one task and count in 32 bits. Here the sorted rows are cut into even

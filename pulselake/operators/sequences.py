@@ -43,7 +43,7 @@ def rows_before() -> Measure:
 
 
 def look_back(
-    rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[Column], order: Sequence[str], /, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, taken over the key's strictly earlier rows; null where there are none.
 

@@ -26,6 +26,11 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_of(sql: str, data_dir: str | Path) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def in_order(rows: DataFrame | Iterable) -> list[tuple]:
     """Rows as sorted tuples, nulls first. Floats sort last, so that their noise can't change the order."""
 

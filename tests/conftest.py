@@ -1,13 +1,17 @@
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from pulselake.files import Folder
 from pulselake.session import build_session
 from pulselake.warehouse.catalog import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import land_all
+from tests.stopping import Stops
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +22,9 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the session's zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # The same plans run on several inputs, so their compiled code is worth keeping.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -29,6 +36,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return land_all(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
@@ -45,8 +57,40 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def many_tasks(spark):
+def many_tasks(spark) -> Iterator[None]:
     """Keep Spark from merging small shuffle partitions, so that a few rows take the path of many."""
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def stops() -> Iterator[Stops]:
+    planned = Stops()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "write_new", planned.guarding(Folder.write_new))
+        yield planned
+
+
+@pytest.fixture(scope="session")
+def running_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(spark, request, running_cases) -> Callable[[Callable], None]:
+    """Run ``check(session, **parameters)`` for all selected cases of a test, several at a time.
+
+    A job on a few rows mostly waits, so this shortens a sweep over all jobs. Each case still passes or fails alone.
+    """
+    pool, cases = running_cases
+
+    def run(check: Callable) -> None:
+        for item in request.session.items:
+            if item.function is request.function and item.nodeid not in cases:
+                cases[item.nodeid] = pool.submit(check, spark.newSession(), **item.callspec.params)
+        cases[request.node.nodeid].result()
+
+    return run

@@ -1,5 +1,7 @@
 """Every job that SQL can state gives DuckDB's answer: on sample data, on awkward rows and on no rows."""
 
+import inspect
+
 import pytest
 
 from pulselake.jobs import JOBS, equivalent_sql
@@ -7,14 +9,39 @@ from tests.comparing import assert_matches_sql
 
 WITH_SQL = [name for name, job in JOBS.items() if equivalent_sql(job)]
 
+# These report what a run changed, so a second run rightly answers differently. They have their own tests.
+REPORTING_CHANGES = ("dwd_snapshot_merge", "hot_partition_expiry", "layer_retention")
+STORING = [
+    name
+    for name in WITH_SQL
+    if "warehouse_dir" in inspect.signature(JOBS[name]).parameters and name not in REPORTING_CHANGES
+]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql_on_sample_data(concurrently, sample_dir, name):
+    def check(spark, name):
+        assert_matches_sql(JOBS[name](spark, sample_dir), equivalent_sql(JOBS[name]), sample_dir)
+
+    concurrently(check)
+
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), equivalent_sql(JOBS[name]), data_dir)
+def test_job_matches_its_sql_on_awkward_rows_and_when_rerun(concurrently, awkward_dir, tmp_path, name):
+    def check(spark, name):
+        runs = 2 * [{"warehouse_dir": str(tmp_path / name)}] if name in STORING else [{}]
+        for options in runs:
+            assert_matches_sql(JOBS[name](spark, awkward_dir, **options), equivalent_sql(JOBS[name]), awkward_dir)
+
+    concurrently(check)
+
 
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"warehouse_bootstrap"}))
+def test_job_handles_empty_tables(concurrently, empty_dir, name):
+    def check(spark, name):
+        if name in WITH_SQL:
+            assert_matches_sql(JOBS[name](spark, empty_dir), equivalent_sql(JOBS[name]), empty_dir)
+        else:
+            assert JOBS[name](spark, empty_dir).collect() == []
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - set(WITH_SQL) - {"warehouse_bootstrap"}))
-def test_other_jobs_give_no_rows_for_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+    concurrently(check)

@@ -4,6 +4,7 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +84,8 @@ class Folder:
 
     def write_new(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. Returns False if the name is already taken."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+        # The draft lies beside the file: on a local disk, a rename into a folder that doesn't exist yet is a copy.
+        draft = str(PurePosixPath(name).with_name(f"_draft-{uuid.uuid4().hex}"))
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and merges and upkeep touch only what they must."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -7,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from pulselake.files import Folder
 from pulselake.operators.latest import latest_by_key
 from pulselake.session import run_together
 from pulselake.warehouse import table as table_module
@@ -37,6 +39,17 @@ def files_per_partition(table) -> dict[str, int]:
     return {row.partition: row.files for row in file_sizes(table).collect()}
 
 
+def test_the_first_file_of_a_folder_is_never_seen_half_written(spark, tmp_path):
+    target, text, sizes = tmp_path / "versions" / "1.json", "x" * 5_000_000, set()
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(Folder(spark, str(tmp_path)).write_new, "versions/1.json", text)
+        while not writing.done():
+            if target.exists():
+                sizes.add(target.stat().st_size)
+    assert writing.result()
+    assert sizes | {target.stat().st_size} == {len(text)}
+
+
 def test_a_new_table_is_empty_with_its_declared_types(warehouse):
     stored = warehouse.table(EVENTS).read()
     assert stored.dtypes == [*COLUMNS.items(), ("part_day", "date")]

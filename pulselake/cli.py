@@ -139,7 +139,7 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
     command.add_argument("--detail-source", required=True)
     command.add_argument("--detail-start")
     command = add_for_messages("sql-store", _sql_store)
-    command.add_argument("--url", required=True, help="JDBC address of the database")
+    command.add_argument("--url", required=True, help="a postgresql://, mysql:// or sqlite:// address")
     command.add_argument("--table", default=HOT_HOURLY.short_name)
     for name, start in RAW_STREAMS.items():
         add(name, start, _follow_raw_table)

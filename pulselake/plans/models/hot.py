@@ -21,6 +21,9 @@ HOT_BUCKETS = 8
 # The fields of an observation that the table is made from, besides its time.
 HOT_FIELDS = ("record_id", "repo_id", "repo_name", "language", "stars", "stars_1d", "forks", "crawl_batch")
 
+# The latest observation of an hour wins, and its record id decides within one instant.
+HOT_ORDER = ("update_time", "record_id")
+
 # What readers of the table see; the other columns serve tracing and tie-breaks.
 HOT_COLUMNS = tuple(name for name in HOT_HOURLY.columns if name not in ("etl_time", "source_batch", "record_id"))
 
@@ -61,7 +64,7 @@ def hot_versions(observations: DataFrame) -> DataFrame:
 
 def latest_hot_rows(versions: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
     """The winner per key: by time, then record id, then ``tie_break``, then the other values."""
-    return latest_by_key(versions, HOT_HOURLY.key, ["update_time", "record_id", *tie_break])
+    return latest_by_key(versions, HOT_HOURLY.key, [*HOT_ORDER, *tie_break])
 
 
 def upsert_hot(table: Table, observations: DataFrame, tie_break: Sequence[str] = ()) -> None:

@@ -1,16 +1,13 @@
 """Deliver the hot hourly rows to a keyed table in an external SQL database."""
 
-from collections.abc import Mapping
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.operators.latest import latest_by_key
-from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, hot_versions
-from pulselake.session import is_single_process
+from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, HOT_ORDER, hot_versions
+from pulselake.session import across_cores
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
 from pulselake.sources.messages import decoded_observations
 from pulselake.sources.topics import subscribe
@@ -18,44 +15,34 @@ from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import HOT_HOURLY
 from pulselake.warehouse.sql_store import SqlTable
+from pulselake.warehouse.table import Batch
 
 
-def hot_sql_table(
-    spark: SparkSession, url: str, name: str = HOT_HOURLY.short_name, properties: Mapping[str, str] | None = None
-) -> SqlTable:
-    """The hot table in the database at a JDBC address, created if it is absent."""
-    columns = {name: HOT_HOURLY.columns[name] for name in HOT_COLUMNS} | {"record_order": "string"}
-    table = SqlTable(spark, url, name, columns, slot="hour_slot", entity="repo_id", properties=properties)
+def hot_sql_table(spark: SparkSession, url: str, name: str = HOT_HOURLY.short_name) -> SqlTable:
+    """The hot table in the database at ``url``, created if it is absent."""
+    table = SqlTable(spark, url, name, {column: HOT_HOURLY.columns[column] for column in HOT_COLUMNS}, HOT_HOURLY.key)
     table.create()
     return table
 
 
 def embedded_database(warehouse: Warehouse) -> str:
-    """The address of a Derby database in the warehouse folder, for trying the job without a server.
-
-    It runs inside this process, so executors in other processes can't reach it.
-    """
+    """The address of a SQLite file in the warehouse folder, for trying the job without a server."""
     root = urlparse(warehouse.root)
-    if not is_single_process(warehouse.spark) or root.scheme not in ("", "file"):
-        raise ValueError("on a cluster, pass the JDBC address of a database that all executors can reach")
+    if root.scheme not in ("", "file"):
+        raise ValueError("this warehouse isn't on a mounted disk; pass the address of a database that executors reach")
     Path(root.path).mkdir(parents=True, exist_ok=True)
-    system = warehouse.spark.sparkContext._jvm.System
-    system.getProperties().putIfAbsent("derby.stream.error.file", f"{root.path}/sql_store.log")
-    return f"jdbc:derby:{root.path}/sql_store;create=true"
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_by_key(rows, HOT_HOURLY.key, ["update_time", "record_order"])
+    return f"sqlite://{quote(str(Path(root.path).absolute()))}/sql_store.db"
 
 
 def start_sql_delivery(
     messages: DataFrame, warehouse: Warehouse, table: SqlTable, once: bool = False
 ) -> StreamingQuery:
     """Upsert the hot rows of observation messages every ten seconds, in flushes of up to 1000 rows."""
-    versions = hot_versions(decoded_observations(messages, HOT_FIELDS))
-    # The store holds no null text. This sorts like record_id, with a missing id below an empty one.
-    versions = versions.withColumn("record_order", F.expr("coalesce('=' || record_id, '')"))
-    return start(versions, lambda rows, _: table.upsert(rows, _latest), warehouse.checkpoint(f"sql.{table.name}"), once)
+
+    def write(batch_messages: DataFrame, _: Batch) -> None:
+        table.upsert(hot_versions(decoded_observations(across_cores(batch_messages), HOT_FIELDS)), HOT_ORDER)
+
+    return start(messages, write, warehouse.checkpoint(f"sql.{table.name}"), once)
 
 
 def hot_sql_store_upsert(
@@ -67,10 +54,10 @@ def hot_sql_store_upsert(
 ) -> DataFrame:
     """Stream the messages into the hot table of a SQL database and read it back.
 
-    Without a JDBC ``url`` the database is an embedded one, which works on a single machine only.
+    ``url`` is a ``postgresql://``, ``mysql://`` or ``sqlite://`` address; by default a SQLite file in the warehouse.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = hot_sql_table(spark, url or embedded_database(warehouse), table_name)
     messages = subscribe(spark, OBSERVATION_MESSAGES.path(data_dir))
     start_sql_delivery(messages, warehouse, table, once=True).awaitTermination()
-    return table.read().select(*HOT_COLUMNS)
+    return table.read()

@@ -1,70 +1,111 @@
-"""A keyed table in an external SQL database, reached through JDBC.
+"""A keyed table in an external SQL database, written and read by the executors.
 
-Spark's JDBC writer can only insert. Executors therefore insert the changed rows into a staging table, numbered
-into flushes of bounded size, and the database merges one flush per transaction into the keyed table. Which row
-wins is decided in Spark, so the database's collation plays no part.
+Spark's JDBC writer can only insert, so the tasks send upserts through the database's Python client. Every row
+carries a ``row_version`` and replaces only a row with a lower one. Flushes may therefore be repeated or arrive in
+any order, and nothing has to be read back first.
 """
 
-import uuid
+import sqlite3
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing
+from functools import partial
+from importlib import import_module
+from urllib.parse import unquote, urlparse
 
-from py4j.protocol import Py4JJavaError
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import floor_div
-from pulselake.session import materialize
+from pulselake.files import ddl
+from pulselake.functions.columns import total
+from pulselake.functions.ordering import sortable_bytes
+from pulselake.operators.latest import latest_by_key
 
 FLUSH_ROWS = 1000
+VERSION = "row_version"
 
+_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
 
-class Dialect:
-    """Statements for databases with the standard ``MERGE``, such as PostgreSQL."""
-
-    types = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR(32672)", "timestamp_ntz": "TIMESTAMP"}
-    key_text_type = "VARCHAR(64)"
-    quote = '"'
-
-    def names(self, columns: Sequence[str], prefix: str = "") -> str:
-        return ", ".join(f"{prefix}{self.quote}{name}{self.quote}" for name in columns)
-
-    def create(self, table: str, columns: Mapping[str, str], key: Sequence[str] = ()) -> str:
-        lines = []
-        for name, kind in columns.items():
-            stored_as = self.key_text_type if name in key and kind == "string" else self.types[kind]
-            lines.append(f"{self.names([name])} {stored_as}{' NOT NULL' if name in key else ''}")
-        if key:
-            lines.append(f"PRIMARY KEY ({self.names(key)})")
-        return f"CREATE TABLE {table} ({', '.join(lines)})"
-
-    def merge(self, table: str, source: str, key: Sequence[str], values: Sequence[str]) -> str:
-        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in key)
-        updates = ", ".join(f'"{name}" = s."{name}"' for name in values)
-        columns = [*key, *values]
-        return (
-            f"MERGE INTO {table} t USING {source} s ON {same_key} WHEN MATCHED THEN UPDATE SET {updates} "
-            f"WHEN NOT MATCHED THEN INSERT ({self.names(columns)}) VALUES ({self.names(columns, 's.')})"
+
+class Dialect(ABC):
+    """How to reach a kind of database, and the statements that it takes."""
+
+    types = {"bigint": "BIGINT", "int": "INTEGER", "string": "TEXT", "timestamp_ntz": "TIMESTAMP", "binary": "BYTEA"}
+    key_types = types
+    placeholder = "%s"
+
+    @abstractmethod
+    def connector(self, url: str) -> Callable:
+        """A function that opens a connection, in this process or in a task."""
+
+    def create(self, table: str, columns: Mapping[str, str], key: Sequence[str]) -> str:
+        lines = [
+            f"{name} {self.key_types[kind]} NOT NULL" if name in key else f"{name} {self.types[kind]}"
+            for name, kind in columns.items()
+        ]
+        return f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(lines)}, PRIMARY KEY ({', '.join(key)}))"
+
+    def upsert(self, table: str, columns: Sequence[str], key: Sequence[str]) -> str:
+        """Insert a row, or update the stored one if its version is lower. The version is the last column."""
+        placeholders = ", ".join(self.placeholder for _ in columns)
+        on_conflict = self._on_conflict(table, key, [name for name in columns if name not in key])
+        return f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({placeholders}) {on_conflict}"
+
+    def _on_conflict(self, table: str, key: Sequence[str], values: Sequence[str]) -> str:
+        updates = ", ".join(f"{name} = excluded.{name}" for name in values)
+        return f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates} WHERE excluded.{VERSION} > {table}.{VERSION}"
+
+
+class PostgreSql(Dialect):
+    def connector(self, url: str) -> Callable:
+        return partial(import_module("psycopg").connect, url)
+
+
+class Sqlite(Dialect):
+    """``sqlite:///path`` is a file, which needs no server. Its writers take turns."""
+
+    placeholder = "?"
+    wait_seconds = 3600
+
+    def connector(self, url: str) -> Callable:
+        return partial(sqlite3.connect, unquote(urlparse(url).path), timeout=self.wait_seconds)
+
+
+class MySql(Dialect):
+    types = Dialect.types | {"string": "TEXT CHARSET utf8mb4", "timestamp_ntz": "DATETIME(6)", "binary": "BLOB"}
+    key_types = types | {"string": "VARCHAR(64) COLLATE utf8mb4_bin"}
+
+    def connector(self, url: str) -> Callable:
+        address = urlparse(url)
+        return partial(
+            import_module("pymysql").connect,
+            host=address.hostname,
+            port=address.port,
+            user=unquote(address.username or ""),
+            password=unquote(address.password or ""),
+            database=address.path.lstrip("/"),
         )
 
+    def _on_conflict(self, table: str, key: Sequence[str], values: Sequence[str]) -> str:
+        updates = (f"{name} = IF(VALUES({VERSION}) > {VERSION}, VALUES({name}), {name})" for name in values)
+        return f"ON DUPLICATE KEY UPDATE {', '.join(updates)}"
 
-class MySqlDialect(Dialect):
-    types = Dialect.types | {"string": "TEXT CHARACTER SET utf8mb4", "timestamp_ntz": "DATETIME(6)"}
-    quote = "`"
 
-    def merge(self, table: str, source: str, key: Sequence[str], values: Sequence[str]) -> str:
-        columns = self.names([*key, *values])
-        return f"REPLACE INTO {table} ({columns}) SELECT {columns} FROM {source}"
+_DIALECTS = {"postgresql": PostgreSql, "sqlite": Sqlite, "mysql": MySql}
 
 
 def dialect_for(url: str) -> Dialect:
-    return MySqlDialect() if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else Dialect()
+    scheme = urlparse(url).scheme
+    if scheme not in _DIALECTS:
+        raise ValueError(f"a SQL store's address starts with one of {', '.join(_DIALECTS)}, not {scheme!r}")
+    return _DIALECTS[scheme]()
 
 
 class SqlTable:
-    """A table keyed by a ``slot`` text, such as an hour, and a numeric ``entity``. It has one writer.
+    """A table whose ``key`` starts with a number. At most ``connections`` tasks use the database at a time.
 
-    Text columns must not hold nulls. ``properties`` are JDBC connection properties, such as the user.
+    The functions that run in tasks refer to nothing in this package, so executors don't need it installed.
     """
 
     def __init__(
@@ -73,115 +114,70 @@ class SqlTable:
         url: str,
         name: str,
         columns: Mapping[str, str],
-        slot: str,
-        entity: str,
-        properties: Mapping[str, str] | None = None,
+        key: Sequence[str],
         connections: int = 8,
     ):
         self.spark = spark
-        self.url = url
         self.name = name
         self.columns = columns
-        self.slot = slot
-        self.entity = entity
-        self.properties = dict(properties or {})
+        self.key = key
         self.connections = connections
         self._dialect = dialect_for(url)
-
-    @property
-    def key(self) -> list[str]:
-        return [self.slot, self.entity]
+        self._connect = self._dialect.connector(url)
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        with self._connect() as connection:
-            try:
-                _first_row(connection, f"SELECT 1 FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                _execute(connection, self._dialect.create(self.name, self.columns, self.key))
-
-    def read(self, slots: Sequence[str] | None = None) -> DataFrame:
-        """The whole table or some slots of it, over parallel connections that each take a range of entities."""
-        entity, source = self._dialect.names([self.entity]), self.name
-        if slots is not None:
-            listed = ", ".join("'" + slot.replace("'", "''") + "'" for slot in slots)
-            source = f"(SELECT * FROM {source} WHERE {self._dialect.names([self.slot])} IN ({listed})) slots"
-        with self._connect() as connection:
-            lowest, highest = _first_row(connection, f"SELECT MIN({entity}), MAX({entity}) FROM {source}")
-        properties = self.properties | {"preferTimestampNTZ": "true", "fetchsize": str(FLUSH_ROWS)}
-        rows = self.spark.read.jdbc(
-            self.url, source, self.entity, lowest or 0, highest or 0, self.connections, properties=properties
-        )
-        return rows.select(*self.columns)
+        with closing(self._connect()) as connection:
+            connection.cursor().execute(self._dialect.create(self.name, {**self.columns, VERSION: "binary"}, self.key))
+            connection.commit()
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], flush_rows: int = FLUSH_ROWS) -> int:
-        """Merge ``rows`` into the table and return the number of flushes that took.
+    def upsert(self, rows: DataFrame, order: Sequence[str], flush_rows: int = FLUSH_ROWS) -> int:
+        """Merge ``rows`` into the table, one transaction per flush, and return how many flushes changed it.
 
-        ``combine`` reduces rows to one per key. Only rows that change the table are sent, so a delivery that
-        is repeated sends just what had not arrived yet.
+        Each key keeps its greatest row by ``order`` and then by the other columns, nulls lowest.
         """
-        changed = materialize(combine(rows.select(*self.columns)))
-        slots = [row[0] for row in changed.select(self.slot).distinct().collect()]
-        if not slots:
-            return 0
-        stored = materialize(self.read(slots))
-        changed = combine(stored.unionByName(changed)).subtract(stored)
-        numbered = (
-            changed.repartition(self.connections, *self.key)
-            .sortWithinPartitions(*self.key)
-            .withColumn("flush_no", floor_div(F.monotonically_increasing_id(), flush_rows))
+        order = [name for name in dict.fromkeys([*order, *self.columns]) if name not in self.key]
+        types = dict(rows.dtypes)
+        winners = latest_by_key(rows.select(*self.key, *order), self.key, order).select(
+            *(F.col(name).cast("string") if kind == "timestamp_ntz" else name for name, kind in self.columns.items()),
+            sortable_bytes({name: types[name] for name in order}).alias(VERSION),
         )
-        with self._connect() as connection, self._scratch_table(connection, {"flush_no": "bigint"}) as staging:
-            numbered.write.jdbc(self.url, staging, "append", self.properties | {"batchsize": str(flush_rows)})
-            return self._merge_flushes(connection, staging)
-
-    def _merge_flushes(self, connection, staging: str) -> int:
-        columns, flush_no = self._dialect.names(list(self.columns)), self._dialect.names(["flush_no"])
-        values = [name for name in self.columns if name not in self.key]
-        _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_flush ON {staging} ({flush_no})")
-        flushes, number = 0, -1
-        with self._scratch_table(connection, {}) as flush:
-            following = f"SELECT MIN({flush_no}) FROM {staging} WHERE {flush_no} > ?"
-            # A task that ran twice staged its rows twice, hence DISTINCT.
-            fill = f"INSERT INTO {flush} ({columns}) SELECT DISTINCT {columns} FROM {staging} WHERE {flush_no} = ?"
-            while (number := _first_row(connection, following, number)[0]) is not None:
-                _execute(connection, fill, number)
-                _execute(connection, self._dialect.merge(self.name, flush, self.key, values))
-                _execute(connection, f"DELETE FROM {flush}")
-                flushes += 1
-        return flushes
-
-    @contextmanager
-    def _scratch_table(self, connection, extra_columns: Mapping[str, str]) -> Iterator[str]:
-        name = f"{self.name}_{uuid.uuid4().hex[:12]}"
-        _execute(connection, self._dialect.create(name, {**self.columns, **extra_columns}))
-        try:
-            yield name
-        finally:
-            _execute(connection, f"DROP TABLE {name}")
-
-    def _connect(self) -> closing:
-        java = self.spark.sparkContext._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
-
-
-def _prepare(connection, sql: str, numbers: Sequence[int]) -> closing:
-    statement = connection.prepareStatement(sql)
-    for index, number in enumerate(numbers, start=1):
-        statement.setLong(index, number)
-    return closing(statement)
-
-
-def _execute(connection, sql: str, *numbers: int) -> None:
-    with _prepare(connection, sql, numbers) as statement:
-        statement.execute()
-
-
-def _first_row(connection, sql: str, *numbers: int) -> list | None:
-    with _prepare(connection, sql, numbers) as statement:
-        result = statement.executeQuery()
-        width = result.getMetaData().getColumnCount()
-        return [result.getObject(index + 1) for index in range(width)] if result.next() else None
+        connect, statement = self._connect, self._dialect.upsert(self.name, winners.columns, self.key)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            changing_flushes = 0
+            with closing(connect()) as connection:
+                cursor = connection.cursor()
+                for batch in batches:
+                    for offset in range(0, len(batch), flush_rows):
+                        flush = batch.slice(offset, flush_rows).to_pydict().values()
+                        cursor.executemany(statement, list(zip(*flush, strict=True)))
+                        changing_flushes += cursor.rowcount > 0
+                        connection.commit()
+            yield pa.record_batch({"flushes": [changing_flushes]})
+
+        in_key_order = winners.repartition(self.connections, self.key[0]).sortWithinPartitions(*self.key)
+        return in_key_order.mapInArrow(send, "flushes bigint").agg(total("flushes")).first()[0]
+
+    def read(self) -> DataFrame:
+        """The whole table. Each task fetches one range of the leading key column."""
+        connect, tasks, leading = self._connect, self.connections, self.key[0]
+        with closing(connect()) as connection:
+            cursor = connection.cursor()
+            cursor.execute(f"SELECT coalesce(min({leading}), 0), coalesce(max({leading}), 0) FROM {self.name}")
+            lowest, highest = cursor.fetchone()
+        width = (highest - lowest) // tasks + 1
+        query = f"SELECT {', '.join(self.columns)} FROM {self.name} WHERE {leading}"
+        schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in self.columns.items()})
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as connection:
+                cursor = connection.cursor()
+                for number in (number for batch in batches for number in batch["id"].to_pylist()):
+                    first = lowest + number * width
+                    cursor.execute(f"{query} BETWEEN {first} AND {min(first + width - 1, highest)}")
+                    while fetched := cursor.fetchmany(10 * FLUSH_ROWS):
+                        columns = [pa.array(values) for values in zip(*fetched, strict=True)]
+                        yield pa.record_batch(columns, schema.names).cast(schema)
+
+        return self.spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, ddl(self.columns))

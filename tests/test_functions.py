@@ -2,12 +2,14 @@
 
 import hashlib
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from pulselake.functions.columns import floor_div
 from pulselake.functions.identifiers import batch_millis, batch_run, is_batch_id, record_id
 from pulselake.functions.json_text import json_scalar, parse_value, with_object, with_object_list
+from pulselake.functions.ordering import sortable_bytes
 from pulselake.functions.times import (
     delay_micros,
     epoch_micros,
@@ -35,6 +37,15 @@ def test_floor_div_rounds_down_over_the_whole_range(spark):
     assert answers(spark, "bigint", values, floor_div("value", 1000)) == {value: value // 1000 for value in values}
 
 
+def test_sortable_bytes_sort_like_their_columns(spark):
+    columns = {"time": "timestamp_ntz", "text": "string", "number": "bigint"}
+    times = (None, datetime(1969, 12, 31), at("03-08 02:30"), at("03-08 02:30:00.000001"))
+    texts = (None, "", "\x00", "\x00\x00", "\x00\x01", "\x01", "A", "a", "a\x00", "a ", "Ｗ", "🚀")
+    ascending = list(product(times, texts, (None, -(2**63), -1, 0, 256, 2**63 - 1)))
+    keys = [row[0] for row in frame(spark, columns, ascending).select(sortable_bytes(columns)).collect()]
+    assert keys == sorted(set(keys))
+
+
 def test_times_ignore_the_sessions_daylight_saving(spark):
     in_gap, in_overlap, before_epoch = at("03-08 02:30"), at("11-01 01:30:00.000001"), datetime(1969, 12, 31, 23)
     times = (in_gap, in_overlap, before_epoch)

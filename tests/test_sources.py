@@ -6,7 +6,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from pulselake.operators.latest import latest_by_key
 from pulselake.plans.collector.search import SEARCH_QUARANTINE, collect_search_responses
 from pulselake.session import SHARED_FOLDER_SETTING, default_settings, shared_folder
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
@@ -79,13 +78,13 @@ def test_unusable_search_input_is_quarantined_once_with_its_reason(spark, tmp_pa
     assert_same_rows(kept, expected)
 
 
-def test_the_sql_store_takes_bounded_flushes_of_just_what_changed(spark, warehouse):
+def test_the_sql_store_takes_bounded_flushes_that_only_newer_rows_change(spark, warehouse):
     columns = {"slot": "string", "id": "bigint", "time": "timestamp_ntz", "name": "string", "stars": "bigint"}
-    table = SqlTable(spark, embedded_database(warehouse), "hours", columns, slot="slot", entity="id", connections=1)
+    table = SqlTable(spark, embedded_database(warehouse), "hours", columns, key=["id", "slot"], connections=1)
 
     def deliver(*rows) -> int:
         table.create()
-        return table.upsert(frame(spark, columns, rows), lambda both: latest_by_key(both, table.key, ["time"]), 4)
+        return table.upsert(frame(spark, columns, rows), ["time"], flush_rows=4)
 
     rows = [("o'clock", number, at("03-08 02:30:00.000001"), "Ann/é🚀 ", number) for number in range(10)]
     assert deliver(*rows) == 3
@@ -96,9 +95,26 @@ def test_the_sql_store_takes_bounded_flushes_of_just_what_changed(spark, warehou
 
 
 def test_the_dialect_follows_the_address():
-    statements = [dialect_for(url).merge("t", "s", ["k"], ["v"]) for url in ("jdbc:mysql://db", "jdbc:postgresql://db")]
-    assert statements[0] == "REPLACE INTO t (`k`, `v`) SELECT `k`, `v` FROM s"
-    assert statements[1].startswith("MERGE INTO t")
+    def upsert(scheme: str) -> str:
+        return dialect_for(f"{scheme}://db").upsert("t", ["k", "row_version"], ["k"])
+
+    assert upsert("mysql") == (
+        "INSERT INTO t (k, row_version) VALUES (%s, %s) ON DUPLICATE KEY UPDATE "
+        "row_version = IF(VALUES(row_version) > row_version, VALUES(row_version), row_version)"
+    )
+    assert upsert("postgresql") == upsert("sqlite").replace("?", "%s")
+    with pytest.raises(ValueError, match="starts with one of"):
+        upsert("jdbc")
+
+
+def test_the_sql_store_is_read_back_whole_over_any_range_of_keys(spark, warehouse):
+    columns = {"id": "bigint", "name": "string", "time": "timestamp_ntz"}
+    table = SqlTable(spark, embedded_database(warehouse), "wide", columns, key=["id"])
+    table.create()
+    assert table.read().collect() == []
+    rows = [(-(2**63), None, None), (-1, "007", at("06-01 10:00")), (0, "a\x00b", None), (2**63 - 1, "", None)]
+    table.upsert(frame(spark, columns, rows), ["time"])
+    assert_same_rows(table.read(), rows)
 
 
 def test_scratch_warehouses_lie_in_the_named_shared_folder(spark, tmp_path):

@@ -66,6 +66,10 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _write_of(folder: str) -> str:
+    return f"data/{folder.partition('/')[0]}"
+
+
 def partition_value(folder: str, column: str) -> str | None:
     value = dict(part.split("=", 1) for part in folder.split("/"))[column]
     return None if value == NULL_PARTITION else value
@@ -77,7 +81,7 @@ class Table:
         self.path = path
         self.definition = definition
         self._files = Folder(spark, path)
-        self._made: set[str] = set()
+        self._published: set[str] = set()
         self._replaced: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
@@ -85,6 +89,8 @@ class Table:
 
     def create(self) -> bool:
         """Create the table if it is absent, and say whether it was. An existing one must have this layout."""
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.path} as a pattern, so a table can't be stored there")
         declared = asdict(self.definition)
         if not self.exists():
             return self._files.write_new(DEFINITION_FILE, json.dumps(declared, indent=2))
@@ -161,8 +167,11 @@ class Table:
         if batch and self._has_published(batch):
             return self._folders_under(name)
         if not self._files.exists(f"data/{name}"):
+            written = self._write(rows, shuffle)
+            if not written:
+                return []
             # Streams watch for this name, so the folder only gets it when it is complete.
-            self._files.rename_new(f"data/{self._write(rows, shuffle)}", f"data/{name}")
+            self._files.rename_new(_write_of(written[0]), f"data/{name}")
         return self._switch(self._folders_under(name), [], batch)
 
     def has_received(self, batch: Batch) -> bool:
@@ -172,7 +181,17 @@ class Table:
     def replace(self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True) -> list[str]:
         """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders."""
         folders = self.folders() if folders is None else folders
-        return self._switch(self._folders_under(self._write(rows, shuffle)), folders)
+        return self._switch(self._write(rows, shuffle), folders)
+
+    def rearrange(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
+        """Store ``rows``, the contents of ``folders``, in a file per task and partition; return the new folders.
+
+        This gives way to other writers: a partition that was replaced meanwhile stays as they left it.
+        """
+        written = self._write(rows, shuffle=False)
+        overtaken = {partition_of(folder) for folder in set(folders) - set(self.folders())}
+        new, old = ([f for f in side if partition_of(f) not in overtaken] for side in (written, folders))
+        return self._switch(new, old)
 
     def drop(self, folders: Sequence[str]) -> None:
         """Take folders out of the table."""
@@ -186,7 +205,8 @@ class Table:
         last = self.version().batches.get(batch.sender)
         return last is not None and last >= batch.number
 
-    def _write(self, rows: DataFrame, shuffle: bool) -> str:
+    def _write(self, rows: DataFrame, shuffle: bool) -> list[str]:
+        """Write ``rows`` to new folders that aren't part of the table yet."""
         name = f"write={uuid.uuid4().hex}"
         partitions = list(self.definition.partitions)
         rows = self.definition.with_partitions(self.definition.conform(rows))
@@ -199,8 +219,10 @@ class Table:
             rows = rows.sortWithinPartitions(*partitions, *self.definition.key)
         with default_settings(rows.sparkSession, settings):
             rows.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/data/{name}")
-        self._made.add(f"data/{name}")
-        return name
+        written = self._folders_under(name)
+        if not written:
+            self._files.remove(f"data/{name}")
+        return written
 
     def _folders_under(self, write: str) -> list[str]:
         pattern = "/".join(["data", write, *(f"{name}=*" for name in self.definition.partitions)])
@@ -218,16 +240,17 @@ class Table:
             version = Version(current.number + 1, folders, batches)
             name = f"versions/{version.number:012}.json"
             if self._files.write_new(name, json.dumps(version._asdict())):
-                self._made.add(name)
-                self._tidy(in_use={name, *(f"data/{folder.partition('/')[0]}" for folder in folders)})
+                # Appended folders stay even when compacted away, since a stream may not have read them yet.
+                self._published |= {name, *(_write_of(f) for f in added if not f.startswith(_APPENDED))}
+                self._tidy(in_use={name, *map(_write_of, folders)})
                 break
         return added
 
     def _tidy(self, in_use: set[str]) -> None:
-        """Remove what this object wrote and has since replaced, so that a long stream leaves no pile."""
+        """Remove what this object published and has since been replaced, so that a long stream leaves no pile."""
         now = time.monotonic()
-        self._replaced.extend((now, name) for name in self._made - in_use)
-        self._made &= in_use
+        self._replaced.extend((now, name) for name in self._published - in_use)
+        self._published &= in_use
         while self._replaced and now - self._replaced[0][0] >= READER_GRACE_SECONDS:
             self._files.remove(self._replaced.popleft()[1])
 

@@ -1,6 +1,6 @@
 """Expiry, retention and compaction. Each is one switch of versions, so a stop leaves the table as it was."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -13,9 +13,6 @@ from pulselake.warehouse.table import Table, listing_settings, partition_of, par
 
 TARGET_FILE_BYTES = 128 << 20
 
-# A nightly run finds a day or two to compact and scans each on its own. Beyond this, one shuffle plans faster.
-_FEW_PARTITIONS = 8
-
 
 def month_window(as_of: date, back: int = 3, ahead: int = 1) -> set[str]:
     """The months, as ``yyyy-MM``, that a rolling table holds at ``as_of``."""
@@ -63,34 +60,24 @@ def file_sizes(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the partitions that have more files than their size calls for, and return their names."""
+    """Rewrite the partitions that have more files than their size calls for, and return their names.
+
+    A large partition is merged without a shuffle: each task reads several old files and writes one. The partitions
+    that fit into a single file are gathered by one shuffle. Streams can go on writing meanwhile.
+    """
     folders = table.folders()
     sizes = file_sizes(table, folders).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     # One row per partition, of which the calendar allows only so many.
-    file_counts = {row.partition: row.needed for row in sizes.where("files > needed").collect()}
-    scattered = [folder for folder in folders if partition_of(folder) in file_counts]
-    if scattered:
-        gather = _merge_neighbours if len(file_counts) <= _FEW_PARTITIONS else _deal_out
-        table.replace(gather(table, scattered, file_counts), scattered, shuffle=False)
-    return sorted(file_counts)
-
-
-def _merge_neighbours(table: Table, folders: Sequence[str], file_counts: Mapping[str, int]) -> DataFrame:
-    """One task per new file, reading several old files of its partition. Nothing is shuffled."""
-    partitions = (
-        table.read([folder for folder in folders if partition_of(folder) == partition]).coalesce(files)
-        for partition, files in file_counts.items()
-    )
-    return reduce(DataFrame.unionByName, partitions)
-
-
-def _deal_out(table: Table, folders: Sequence[str], file_counts: Mapping[str, int]) -> DataFrame:
-    """Shuffle each row to one of its partition's new files, by its place in its old file, which retries repeat."""
-    file_number = F.lit(0)
-    if large := [F.lit(item) for pair in file_counts.items() if pair[1] > 1 for item in pair]:
-        place = F.hash("_metadata.file_path", "_metadata.row_index")
-        file_number = F.zeroifnull(F.pmod(place, F.create_map(*large)[table.partition_name()]))
-    # There is a task for every file that is written full; the last files of the partitions share one per core.
-    tasks = sum(file_counts.values()) - len(file_counts) + table.spark.sparkContext.defaultParallelism
-    numbered = table.read(folders).withColumn("_file", file_number)
-    return numbered.repartition(tasks, *table.definition.partitions, "_file")
+    needed = {row.partition: row.needed for row in sizes.where("files > needed").collect()}
+    if not needed:
+        return []
+
+    def folders_of(partitions: Container[str]) -> list[str]:
+        return [folder for folder in folders if partition_of(folder) in partitions]
+
+    pieces = [table.read(folders_of([partition])).coalesce(files) for partition, files in needed.items() if files > 1]
+    if small := {partition for partition, files in needed.items() if files == 1}:
+        tasks = min(len(small), 2 * table.spark.sparkContext.defaultParallelism)
+        pieces.append(table.read(folders_of(small)).repartition(tasks, table.partition_name()))
+    compacted = table.rearrange(reduce(DataFrame.unionByName, pieces), folders_of(needed))
+    return [partition_of(folder) for folder in compacted]

@@ -12,6 +12,7 @@ from pulselake.files import Folder
 from pulselake.operators.latest import latest_by_key
 from pulselake.session import run_together
 from pulselake.warehouse import table as table_module
+from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import Retention, TableDefinition, by_day, by_month
 from pulselake.warehouse.merges import load_once, replace_matching, upsert, upsert_columns
 from pulselake.warehouse.table import Batch, WriteConflict
@@ -62,6 +63,17 @@ def test_a_table_refuses_another_layout(warehouse):
         warehouse.table(replace(EVENTS, partitions=by_month("time")))
 
 
+def test_a_table_refuses_a_path_that_reads_as_a_pattern(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Warehouse(spark, tmp_path / "lake[1]").table(EVENTS)
+
+
+def test_an_empty_append_leaves_nothing_behind(warehouse, rows):
+    table = warehouse.table(EVENTS)
+    assert table.append(rows(), Batch("sender", 0)) == []
+    assert list(Path(table.path, "data").iterdir()) == []
+
+
 def test_columns_are_matched_by_name_and_only_defaults_may_be_absent(spark):
     definition = replace(EVENTS, defaults={"value": "5"})
     given = spark.sql("SELECT 'extra' AS other, '2026-06-01 10:00:00' AS time, 1 AS id")
@@ -210,6 +222,15 @@ def test_compaction_keeps_every_row_in_fewer_files(warehouse, rows, stops, days)
     assert_same_rows(table.rows(), 3 * load)
 
 
+def test_compaction_gives_way_to_a_write_that_overtakes_it(warehouse, rows):
+    table = warehouse.table(KEYED)
+    started_on = table.replace(rows((1, MONDAY, 1), (1, TUESDAY, 1)))
+    upsert(table, rows((1, TUESDAY, 2)), greatest_value)
+    (compacted,) = table.rearrange(table.rows(started_on), started_on)
+    assert compacted.endswith("part_day=2026-06-01")
+    assert_same_rows(table.rows(), [(1, MONDAY, 1), (1, TUESDAY, 2)])
+
+
 @pytest.mark.parametrize("days", [2, 12])
 def test_compaction_splits_a_large_day_by_the_target_size(spark, warehouse, days):
     table = warehouse.table(EVENTS)

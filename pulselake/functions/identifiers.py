@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import ColumnOrName, as_column
+from pulselake.functions.columns import ColumnOrName, as_column, floor_div
+from pulselake.functions.times import epoch_micros
 
 # A batch id is the collector run's start as yyyyMMddHHmmss, '_', and the poll's epoch milliseconds.
 _BATCH_ID_PATTERN = r"\A[0-9]{14}_[0-9]{13}\z"
@@ -17,6 +18,12 @@ def record_id(first: ColumnOrName, *others: ColumnOrName) -> Column:
     return F.md5(F.concat(*pieces))
 
 
+def batch_id(run_start: ColumnOrName, polled_at: ColumnOrName) -> Column:
+    """The id of a poll, from the times at which its collector run and the poll itself started."""
+    run = F.translate(F.substring(as_column(run_start).cast("string"), 1, 19), "-: ", "")
+    return F.concat(run, F.lit("_"), floor_div(epoch_micros(polled_at), 1000).cast("string"))
+
+
 def is_batch_id(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_BATCH_ID_PATTERN)
 

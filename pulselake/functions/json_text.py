@@ -6,12 +6,12 @@ is exactly one value. The mark is random, so no text can bring its own.
 """
 
 import secrets
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import ColumnOrName
+from pulselake.functions.columns import ColumnOrName, as_column
 
 _END = secrets.randbits(62)
 _END_MARK = f'{{"_end":{_END}}}'
@@ -95,10 +95,19 @@ def json_member(value: ColumnOrName, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def json_members(value: ColumnOrName, keys: Sequence[str]) -> Column:
+    """Like :func:`json_member` for several keys in one pass, as a struct; null unless ``value`` is an object."""
+    return as_column(value).try_cast(f"struct<{_members(dict.fromkeys(keys, 'variant'))}>")
+
+
+def as_scalar(value: ColumnOrName, kind: str) -> Column:
+    """The variant as a ``string``, ``bigint`` or ``boolean``; null if it holds any other type."""
+    return F.when(F.schema_of_variant(value) == kind.upper(), as_column(value).try_cast(kind))
+
+
 def json_scalar(value: ColumnOrName, path: str, kind: str) -> Column:
-    """The ``string``, ``bigint`` or ``boolean`` at ``path``; null if the JSON holds any other type there."""
-    is_kind = F.schema_of_variant(json_member(value, path)) == kind.upper()
-    return F.when(is_kind, F.try_variant_get(value, path, kind))
+    """The scalar of exactly this kind at ``path``, else null."""
+    return as_scalar(json_member(value, path), kind)
 
 
 def json_list(value: ColumnOrName, path: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.columns import topics_text, total
 from pulselake.functions.identifiers import record_id
-from pulselake.functions.json_text import json_list, json_member, json_scalar, parse_value, with_parsed
+from pulselake.functions.json_text import as_scalar, json_list, json_members, json_scalar, parse_value, with_parsed
 from pulselake.operators.filters import having
 from pulselake.operators.latest import earliest_by_key
 from pulselake.operators.ranking import top_per_group
@@ -21,6 +21,32 @@ HTTP_OK = 200
 HTTP_RATE_LIMITED = 403
 REQUIRED_FIELDS = ("repo_id", "repo_name", "url", "stars", "forks")
 
+# The key under which the search service lists each field of an observation.
+_ITEM_KEYS = {
+    "repo_id": "id",
+    "repo_name": "full_name",
+    "description": "description",
+    "url": "html_url",
+    "language": "language",
+    "stars": "stargazers_count",
+    "forks": "forks_count",
+    "topics": "topics",
+    "is_fork": "fork",
+    "created_at": "created_at",
+    "open_issues": "open_issues_count",
+}
+# What a field holds when its key is absent. A JSON null stays null.
+_IF_ABSENT = {
+    "description": "",
+    "language": UNKNOWN_LANGUAGE,
+    "topics": [],
+    "is_fork": False,
+    "created_at": "",
+    "open_issues": 0,
+}
+# Fields that the service lists as an object, and the key of their text inside it. Without that text they are empty.
+_INNER_KEYS = {"owner": "login", "license": "spdx_id"}
+
 SEARCH_QUARANTINE = TableDefinition(
     "ods.search_quarantine",
     {
@@ -36,35 +62,22 @@ SEARCH_QUARANTINE = TableDefinition(
 )
 
 
-def _item_fields() -> dict[str, Column]:
-    """The observation in the variant column ``item``. Absent keys take a default; JSON nulls stay null."""
-
-    def typed(key: str, kind: str) -> Column:
-        return json_scalar("item", f"$.{key}", kind)
-
-    def unless_absent(key: str, value: Column, default: object) -> Column:
-        return F.when(json_member("item", f"$.{key}").isNull(), default).otherwise(value)
+def _with_item_fields(items: DataFrame) -> DataFrame:
+    """Add the fields of the observation in the variant column ``item``."""
 
-    def optional(key: str, kind: str, default: object) -> Column:
-        return unless_absent(key, typed(key, kind), default)
+    def typed(member: str, kind: str) -> Column:
+        if kind == "array<string>":
+            return F.transform(json_list(member, "$"), lambda element: as_scalar(element, "string"))
+        return as_scalar(member, kind)
 
-    topics = F.transform(json_list("item", "$.topics"), lambda topic: json_scalar(topic, "$", "string"))
-    return {
-        "repo_id": typed("id", "bigint"),
-        "repo_name": typed("full_name", "string"),
-        "description": optional("description", "string", ""),
-        "url": typed("html_url", "string"),
-        "language": optional("language", "string", UNKNOWN_LANGUAGE),
-        "stars": typed("stargazers_count", "bigint"),
-        "forks": typed("forks_count", "bigint"),
-        **dict.fromkeys(("daily_stars", "stars_1d", "stars_7d"), F.lit(0).cast("bigint")),
-        "topics": unless_absent("topics", topics, F.array()),
-        "owner": F.coalesce(typed("owner.login", "string"), F.lit("")),
-        "license": F.coalesce(typed("license.spdx_id", "string"), F.lit("")),
-        "is_fork": optional("fork", "boolean", False),
-        "created_at": optional("created_at", "string", ""),
-        "open_issues": optional("open_issues_count", "bigint", 0),
-    }
+    fields = {name: typed(f"members.{key}", OBSERVATION_FIELDS[name]) for name, key in _ITEM_KEYS.items()}
+    for name, default in _IF_ABSENT.items():
+        fields[name] = F.when(F.isnull(f"members.{_ITEM_KEYS[name]}"), F.lit(default)).otherwise(fields[name])
+    for name, inner_key in _INNER_KEYS.items():
+        fields[name] = F.coalesce(json_scalar(f"members.{name}", f"$.{inner_key}", "string"), F.lit(""))
+    unreported = dict.fromkeys(("daily_stars", "stars_1d", "stars_7d"), F.lit(0).cast("bigint"))
+    members = json_members("item", [*_ITEM_KEYS.values(), *_INNER_KEYS])
+    return items.withColumn("members", members).withColumns(fields | unreported).drop("members")
 
 
 def _with_page(responses: DataFrame) -> DataFrame:
@@ -91,7 +104,7 @@ def unpack_responses(responses: DataFrame) -> DataFrame:
     lacks_required = F.expr(" OR ".join(f"{name} IS NULL" for name in REQUIRED_FIELDS))
     incomplete = F.col("reason").isNull() & lacks_required
     return (
-        items.withColumns(_item_fields())
+        _with_item_fields(items)
         .withColumns(
             {
                 "record_id": record_id("repo_id", "event_time"),

@@ -25,7 +25,7 @@ from pulselake.plans.governance.checks import (
 from pulselake.plans.models.hot import current_hot_table
 from pulselake.plans.models.staging import STAGING, stage_daily
 from pulselake.plans.parameters import DEFAULT_AS_OF
-from pulselake.session import materialize
+from pulselake.session import across_cores, materialize
 from pulselake.sources.inputs import OBSERVATIONS, QUALITY_RESULTS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import HOT_HOURLY
@@ -97,4 +97,4 @@ def freshness_check(
 
 def quality_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the quality log per check."""
-    return summarise_log(QUALITY_RESULTS.read(spark, data_dir))
+    return summarise_log(across_cores(QUALITY_RESULTS.read(spark, data_dir)))

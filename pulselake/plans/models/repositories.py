@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulselake.functions.columns import topics_text
-from pulselake.functions.times import day_of, time_literal
 from pulselake.operators.filters import having
 from pulselake.plans.models.staging import stage_daily, with_event_day
 from pulselake.sources.inputs import OBSERVATIONS
@@ -78,15 +77,6 @@ def register_repos(table: Table, observations: DataFrame, update: Sequence[str])
     upsert_columns(table, sightings.select("repo_id", *order), order, update)
 
 
-def history_then_latest_month(observations: DataFrame) -> list[DataFrame]:
-    """The timed observations as consecutive loads: all closed months, then the month of the newest row."""
-    month_start = observations.agg(F.trunc(day_of(F.max("_insert_time")), "month").cast("string")).first()[0]
-    if month_start is None:
-        return []
-    is_history = F.col("_insert_time") < time_literal(month_start)
-    return [observations.where(is_history), observations.where(~is_history)]
-
-
 def dim_repo(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the repository dimension with one row per version of a repository's attributes."""
     table = Warehouse(spark, warehouse_dir).table(REPO_VERSIONS)
@@ -104,8 +94,10 @@ def dim_repo_scd1(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def upsert_url_only(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, update: Sequence[str] = ("url",)
 ) -> DataFrame:
-    """Register each repository as it was first seen, keeping only its address up to date."""
+    """Register each repository as it was first seen, keeping only its address up to date.
+
+    Each run merges its observations into the stored registry as the next load.
+    """
     table = Warehouse(spark, warehouse_dir).table(REPO_REGISTRY)
-    for load in history_then_latest_month(OBSERVATIONS.read(spark, data_dir)):
-        register_repos(table, load, update)
+    register_repos(table, OBSERVATIONS.read(spark, data_dir), update)
     return table.rows()

@@ -1,48 +1,34 @@
-"""Live daily figures: the leaderboard of gains and the totals per language.
-
-Both keep a narrow table with one row per repository and day, and republish every day that a batch changes from
-it. Replacing whole days is what retracts old contributions and lets a repository return to a board.
-"""
-
-from collections.abc import Callable
+"""Live daily figures: the leaderboard of gains and the totals per language."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.columns import combined_spread, maxima, total
+from pulselake.functions.columns import maxima, spread, total
 from pulselake.functions.times import day_of, day_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import top_per_group
 from pulselake.plans.serving.rankings import biggest_gain_first
 from pulselake.sources.inputs import OBSERVATIONS
-from pulselake.streaming.runner import BatchWriter, start
+from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_day
-from pulselake.warehouse.merges import replace_groups, upsert
-from pulselake.warehouse.table import Batch, Table
-
-_REPO_DAY = {"repo_id": "bigint", "stat_date": "date"}
-_LATEST_ORDER = ("_insert_time", "record_id", "language", "stars", "forks")
+from pulselake.warehouse.merges import replace_matching, upsert
+from pulselake.warehouse.table import Batch
 
-DAILY_GAINS = TableDefinition(
-    "dws.repo_daily_gains",
-    _REPO_DAY | {"stars": "bigint", "stars_delta": "bigint"},
-    key=tuple(_REPO_DAY),
-    defaults={"stars_delta": "0"},
-    partitions=by_day("stat_date"),
-)
 LEADERBOARD = TableDefinition(
     "ads.gain_leaderboard",
     {"stat_date": "string", "place": "int", "repo_id": "bigint", "stars": "bigint", "stars_delta": "bigint"},
     key=("stat_date", "place"),
 )
 
+_LATEST_ORDER = ("_insert_time", "record_id", "language", "stars", "forks")
+
 DAILY_CONTRIBUTIONS = TableDefinition(
     "dws.repo_daily_contributions",
-    _REPO_DAY | {name: OBSERVATIONS.columns[name] for name in _LATEST_ORDER},
-    key=tuple(_REPO_DAY),
+    {"repo_id": "bigint", "stat_date": "date"} | {name: OBSERVATIONS.columns[name] for name in _LATEST_ORDER},
+    key=("repo_id", "stat_date"),
     partitions=by_day("stat_date"),
 )
 LANGUAGE_TOTALS = TableDefinition(
@@ -57,28 +43,36 @@ LANGUAGE_TOTALS = TableDefinition(
     key=("stat_date", "language"),
 )
 
-Step = Callable[[DataFrame], DataFrame]
 
+def daily_gains(observations: DataFrame) -> DataFrame:
+    """Each repository's highest stars and their range per day.
 
-def _republish_days(repo_days: Table, combine: Step, published: Table, summarise: Step) -> BatchWriter:
-    def write(observations: DataFrame, _: Batch) -> None:
-        dated = observations.withColumn("stat_date", day_of("_insert_time"))
-        changed = repo_days.rows(upsert(repo_days, dated, combine))
-        replace_groups(published, summarise(changed), changed.select(day_text("stat_date").alias("stat_date")))
+    As a stream this keeps two numbers per repository and day and has no watermark, so late rows always count.
+    """
+    return (
+        having(observations, "repo_id", "stars", "_insert_time")
+        .groupBy(day_of("_insert_time").alias("stat_date"), "repo_id")
+        .agg(*maxima("stars"), spread("stars").alias("stars_delta"))
+        .withColumn("stat_date", day_text("stat_date"))
+    )
 
-    return write
 
+def merged_boards(boards: DataFrame, changed_gains: DataFrame, n: int) -> DataFrame:
+    """The daily top ``n`` after some gains changed.
 
-def _combine_gains(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_REPO_DAY).agg(*maxima("stars"), combined_spread("stars", "stars_delta"))
+    A day's gain never falls, so a repository that is neither on the board nor among the changed can't enter it.
+    """
+    challengers = top_per_group(changed_gains, ["stat_date"], biggest_gain_first(), n)
+    gains = boards.unionByName(challengers).groupBy("stat_date", "repo_id").agg(*maxima("stars", "stars_delta"))
+    return top_per_group(gains, ["stat_date"], biggest_gain_first(), n)
 
 
-def _latest_contributions(rows: DataFrame) -> DataFrame:
-    return latest_by_key(rows, list(_REPO_DAY), _LATEST_ORDER)
+def latest_contributions(rows: DataFrame) -> DataFrame:
+    return latest_by_key(rows, DAILY_CONTRIBUTIONS.key, _LATEST_ORDER)
 
 
-def _language_totals(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy("stat_date", "language").agg(
+def language_totals(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy(day_text("stat_date").alias("stat_date"), "language").agg(
         F.count("*").alias("repo_cnt"), total("stars").alias("total_stars"), total("forks").alias("total_forks")
     )
 
@@ -87,21 +81,28 @@ def start_leaderboard(
     observations: DataFrame, warehouse: Warehouse, once: bool = False, n: int = 100
 ) -> StreamingQuery:
     """Keep each day's ``n`` biggest star gains current."""
+    table = warehouse.table(LEADERBOARD)
 
-    def boards(gains: DataFrame) -> DataFrame:
-        return top_per_group(gains, ["stat_date"], biggest_gain_first(), n)
+    def write(changed_gains: DataFrame, _: Batch) -> None:
+        stored = table.folders()
+        table.replace(merged_boards(table.rows(stored), changed_gains, n), stored)
 
-    write = _republish_days(warehouse.table(DAILY_GAINS), _combine_gains, warehouse.table(LEADERBOARD), boards)
-    readings = having(observations, "repo_id", "stars", "_insert_time").select("repo_id", "stars", "_insert_time")
-    return start(readings, write, warehouse.checkpoint(LEADERBOARD.name), once)
+    return start(daily_gains(observations), write, warehouse.checkpoint(LEADERBOARD.name), once, "update")
 
 
 def start_language_totals(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
-    """Keep the totals per day and language current, counting each repository's latest row of the day."""
+    """Keep the totals per day and language current, counting each repository's latest row of the day.
+
+    Every day that a batch changes is summed anew, which retracts old contributions and drops emptied groups.
+    """
     contributions, totals = warehouse.table(DAILY_CONTRIBUTIONS), warehouse.table(LANGUAGE_TOTALS)
-    write = _republish_days(contributions, _latest_contributions, totals, _language_totals)
-    rows = having(observations, "repo_id", "_insert_time").select("repo_id", *_LATEST_ORDER)
-    return start(rows, write, warehouse.checkpoint(LANGUAGE_TOTALS.name), once)
+
+    def write(rows: DataFrame, _: Batch) -> None:
+        changed = upsert(contributions, rows.withColumn("stat_date", day_of("_insert_time")), latest_contributions)
+        replace_matching(totals, language_totals(contributions.rows(changed)), ["stat_date"])
+
+    needed = having(observations, "repo_id", "_insert_time").select("repo_id", *_LATEST_ORDER)
+    return start(needed, write, warehouse.checkpoint(LANGUAGE_TOTALS.name), once)
 
 
 def stream_gain_leaderboard(

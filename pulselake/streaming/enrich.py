@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.operators.filters import having
 from pulselake.plans.models.languages import with_category
 from pulselake.plans.models.staging import with_event_day
-from pulselake.session import materialize
+from pulselake.session import across_cores, materialize
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES, OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.messages import decoded_observations
 from pulselake.sources.topics import subscribe
@@ -58,11 +58,11 @@ def start_enrichment(
     """
     table = warehouse.table(ENRICHED_MESSAGES)
 
-    def write(observed: DataFrame, batch: Batch) -> None:
+    def write(batch_messages: DataFrame, batch: Batch) -> None:
+        observed = decoded_observations(across_cores(batch_messages), ["repo_id", "language", "stars"])
         table.append(enrich(observed, repos(), categories), batch, shuffle=False)
 
-    stream = decoded_observations(messages, ["repo_id", "language", "stars"])
-    return start(stream, write, warehouse.checkpoint(ENRICHED_MESSAGES.name), once)
+    return start(messages, write, warehouse.checkpoint(ENRICHED_MESSAGES.name), once)
 
 
 def stream_enrich_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.columns import floor_div
-from pulselake.functions.times import MINUTE_US
+from pulselake.functions.times import HOUR_US, MINUTE_US
 from pulselake.operators.filters import having
 from pulselake.session import default_settings
 from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
@@ -42,24 +42,28 @@ DETAIL_MATCHES = TableDefinition(
 )
 
 
-def _side(decoded: DataFrame, value: str, periods_back: list[int]) -> DataFrame:
+def _side(decoded: DataFrame, value: str) -> DataFrame:
     timed = with_watermark(having(decoded, *_POLL_OF_REPO, "msg_time"), "msg_time", "sent")
-    period = floor_div(F.unix_micros("sent"), MAX_WAIT_MINUTES * MINUTE_US)
-    periods = F.explode(F.array(*(period - back for back in periods_back)))
-    return timed.select(*_POLL_OF_REPO, periods.alias("period"), "msg_offset", "sent", value)
+    return timed.select(*_POLL_OF_REPO, "msg_offset", "sent", value)
+
+
+def _hour_sent(minutes_earlier: int = 0) -> Column:
+    return floor_div(F.unix_micros("sent") - minutes_earlier * MINUTE_US, HOUR_US)
 
 
 def match_details(observation_messages: DataFrame, detail_messages: DataFrame) -> DataFrame:
     """Pairs of the same repository and poll whose detail follows the observation within ten minutes.
 
-    The time bound lets Spark forget a message once the watermark has passed its last possible partner. A partner
-    lies in the same ten-minute period or the one before, so the period is part of the join key: even a batch id
-    that a faulty collector reuses for days is spread out, and its messages aren't all compared with each other.
+    The time bound lets Spark forget a message once the watermark has passed its last possible partner. The
+    observation's hour is part of the join key, and a detail looks in each hour that its wait reaches into. So even
+    a batch id that a faulty collector reuses for days is spread out, and its messages aren't all compared.
     """
-    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars", [0])
-    detail = _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type", [0, 1])
+    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars")
+    seen = seen.withColumn("hour", _hour_sent())
+    detail = _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type")
+    detail = detail.withColumn("hour", F.explode(F.sequence(_hour_sent(MAX_WAIT_MINUTES), _hour_sent())))
     belongs = F.expr(
-        "seen.repo_id = detail.repo_id AND seen.crawl_batch = detail.crawl_batch AND seen.period = detail.period "
+        "seen.repo_id = detail.repo_id AND seen.crawl_batch = detail.crawl_batch AND seen.hour = detail.hour "
         f"AND detail.sent >= seen.sent AND detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"
     )
     pairs = seen.alias("seen").join(detail.alias("detail"), belongs)

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from pulselake.functions.columns import floor_div
-from pulselake.functions.identifiers import batch_millis, batch_run, is_batch_id, record_id
+from pulselake.functions.identifiers import batch_id, batch_millis, batch_run, is_batch_id, record_id
 from pulselake.functions.json_text import json_scalar, parse_value, with_object, with_object_list
 from pulselake.functions.ordering import sortable_bytes
 from pulselake.functions.times import (
@@ -88,6 +88,9 @@ def test_batch_ids(spark):
     assert answers(spark, "string", expected, is_batch_id("value")) == expected
     parts = answers(spark, "string", [good], F.struct(batch_run("value"), batch_millis("value")))
     assert parts[good] == ("20260601000000", 1780000000007)
+    polled_at = at("05-28 20:26:40.007900")
+    made = answers(spark, "timestamp_ntz", [polled_at], batch_id(time_literal(at("06-01 00:00:00.5")), "value"))
+    assert made == {polled_at: good}
 
 
 def test_an_object_must_be_the_whole_text(spark):

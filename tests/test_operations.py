@@ -17,6 +17,7 @@ from pulselake.plans.operations.maintenance import maintain
 from pulselake.plans.serving import rankings
 from pulselake.warehouse import layers
 from pulselake.warehouse.catalog import Warehouse
+from tests.awkward import awkward_tables
 from tests.building import at, land, land_all, message, observation, observations
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -104,6 +105,13 @@ def test_a_later_load_overwrites_attributes_and_keeps_the_first_day(load):
     assert_same_rows(shown, [("owner/kit", None, date(2026, 6, 1), date(2026, 6, 3))])
 
 
+def test_the_registry_is_the_same_however_the_loads_are_cut(load, awkward_dir):
+    timed = [row for row in awkward_tables(seed=1)["repo_observations"] if row["_insert_time"]]
+    for months in ((1, 2, 3), (4, 5), (6, 7, 8)):
+        registry = load(repositories.upsert_url_only, *(row for row in timed if row["_insert_time"].month in months))
+    assert_matches_sql(registry, equivalent_sql(repositories.upsert_url_only), awkward_dir)
+
+
 def test_language_ids_never_change(load, warehouse):
     def ids(*sightings):
         rows = [observation(1, f"{day} 10:00", 1, language=language) for language, day in sightings]

@@ -10,9 +10,10 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.files import Folder
 from pulselake.jobs import JOBS, Job
 from pulselake.plans.operations.maintenance import maintain
-from pulselake.session import build_session
+from pulselake.session import build_session, default_settings, shuffle_settings
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES
 from pulselake.sources.topics import subscribe
 from pulselake.streaming import alarms, boards, dedup, enrich, ingest, layers, matching, sql_delivery, star_log, windows
@@ -174,7 +175,8 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 def _run_job(spark: SparkSession, options: Options) -> None:
     parameters = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(options.job)}
-    _deliver(options.job(spark, options.data, **parameters), options)
+    with default_settings(spark, shuffle_settings(spark, Folder(spark, options.data).size_in_bytes())):
+        _deliver(options.job(spark, options.data, **parameters), options)
 
 
 def _run_sql(spark: SparkSession, options: Options) -> None:

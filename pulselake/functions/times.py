@@ -22,8 +22,7 @@ UTC_NOW_SQL = "convert_timezone('UTC', localtimestamp())"
 _EPOCH_SQL = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND_SQL = "INTERVAL '0.000001' SECOND"
 
-_DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}"
-_TIME_PATTERN = _DATE_PATTERN + r"T\d{2}:\d{2}:\d{2}"
+_TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
 
 
 def time_literal(value: datetime | date | str) -> Column:
@@ -94,8 +93,10 @@ def from_instant(instant: ColumnOrName) -> Column:
 
 def leading_date(text: ColumnOrName) -> Column:
     """The valid ``yyyy-MM-dd`` date that ``text`` starts with, else null."""
-    head = F.substring(text, 1, 10)
-    return F.when(head.rlike(_DATE_PATTERN), head.try_cast("date"))
+    # The cast also takes short forms, such as 2026-6-1. Three characters rule them out faster than a pattern.
+    fifth, eighth, tenth = (F.substring(text, position, 1) for position in (5, 8, 10))
+    full_form = (fifth == "-") & (eighth == "-") & tenth.between("0", "9")
+    return F.when(full_form, F.substring(text, 1, 10).try_cast("date"))
 
 
 def parse_utc_time(text: ColumnOrName) -> Column:

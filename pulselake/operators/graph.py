@@ -7,10 +7,10 @@ Every pass is checkpointed to the shared folder, which keeps plans short and sur
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.session import materialize, run_together
+from pulselake.session import materialize, materialize_measured, run_together
 
 # Strides are only doubled while that takes at most this many rows per edge of the graph.
 MAX_STRIDES_PER_EDGE = 8
@@ -20,13 +20,6 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("source", "target").where("source != target").distinct()
 
 
-def _measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
-    """Materialize ``rows`` and take SQL aggregates of them in the same job."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in figures.items()))
-    return materialize(observed), observation.get
-
-
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``source`` to ``target``, and its fewest ``hops``.
 
@@ -40,7 +33,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
         second_legs = known.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
         longer = first_legs.join(second_legs, "via").where("source != target").drop("via")
         shortest = known.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        known, figures = _measured(shortest, farthest="max(hops)")
+        known, figures = materialize_measured(shortest, farthest="max(hops)")
         reach, farthest = 2 * reach, figures.get("farthest")
     return known
 
@@ -81,7 +74,7 @@ def _lifted(depths: DataFrame, strides: _Strides, limit: int) -> tuple[DataFrame
     reached = depths.withColumnRenamed("node", "source").join(strides.ends, "source")
     deeper = reached.selectExpr("target AS node", f"depth + {strides.length} AS depth")
     # Finite depths have no gaps. With no node just below the limit, those at it are infinitely deep.
-    lifted, figures = _measured(
+    lifted, figures = materialize_measured(
         depths.unionByName(deeper).groupBy("node").agg(F.max("depth").alias("depth")),
         unfinished=f"any(depth = {limit}) AND any(depth = {limit - 1})",
     )

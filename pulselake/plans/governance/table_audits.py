@@ -7,7 +7,7 @@ from pulselake.functions.columns import floor_div, total
 from pulselake.functions.identifiers import batch_millis, batch_run, is_batch_id, record_id
 from pulselake.functions.times import HOUR_US, day_of, day_text, from_epoch_micros
 from pulselake.operators.filters import having
-from pulselake.operators.groups import with_group_max
+from pulselake.operators.lookups import broadcast_if_small
 from pulselake.operators.sequences import look_back, previous
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.hot import hot_days, hot_versions, latest_hot_rows
@@ -83,25 +83,24 @@ def disagreements(hot: DataFrame, cold: DataFrame) -> DataFrame:
 
 
 def trend_sources(observations: DataFrame) -> DataFrame:
-    """The polls behind each row of the language trend. A repository-day feeds its greatest language."""
-    polls = (
-        having(observations, "repo_id", "_insert_time")
-        .groupBy("repo_id", day_of("_insert_time").alias("stat_date"), "crawl_batch")
+    """The polls behind each row of the language trend. A repository-day feeds its greatest language.
+
+    That is each row's own language, except on the few repository-days that saw several, which are looked up.
+    """
+    repo_day = ["repo_id", "stat_date"]
+    rows = having(observations, "repo_id", "_insert_time").withColumn("stat_date", day_of("_insert_time"))
+    languages = rows.groupBy(*repo_day).agg(F.min("language").alias("least"), F.max("language").alias("greatest"))
+    mixed_days = broadcast_if_small(languages.where("least != greatest").drop("least"))
+    return (
+        rows.join(mixed_days, repo_day, "left")
+        .groupBy("stat_date", F.coalesce("greatest", "language").alias("language"), "crawl_batch")
         .agg(
-            F.max("language").alias("seen_as"),
             F.count("*").alias("raw_rows"),
+            F.count_distinct("repo_id").alias("repo_cnt"),
             F.min("_insert_time").alias("first_time"),
             F.max("_insert_time").alias("last_time"),
         )
     )
-    repo_day = ["repo_id", "stat_date"]
-    fed = with_group_max(materialize(polls), repo_day, "language", "seen_as", salt_by=F.hour("first_time"))
-    return fed.groupBy("stat_date", "language", "crawl_batch").agg(
-        F.sum("raw_rows").alias("raw_rows"),
-        F.count("*").alias("repo_cnt"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
 
 
 def record_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pulselake.session import run_together
 from pulselake.sources.inputs import DETAILS, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import CORE_TABLES, RAW_DETAILS, RAW_OBSERVATIONS
-from pulselake.warehouse.merges import load_once
+from pulselake.warehouse.merges import load_history
 from pulselake.warehouse.table import Table
 
 
@@ -41,8 +41,8 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str, warehouse_dir: str |
     created = warehouse.bootstrap()
     run_together(
         spark,
-        lambda: load_once(warehouse.table(RAW_OBSERVATIONS), OBSERVATIONS.read(spark, data_dir)),
-        lambda: load_once(warehouse.table(RAW_DETAILS), DETAILS.read(spark, data_dir)),
+        lambda: load_history(warehouse.table(RAW_OBSERVATIONS), OBSERVATIONS.read(spark, data_dir)),
+        lambda: load_history(warehouse.table(RAW_DETAILS), DETAILS.read(spark, data_dir)),
     )
     stock = inventory([warehouse.table(definition) for definition in CORE_TABLES])
     return stock.withColumn("created", F.col("table_name").isin(created))

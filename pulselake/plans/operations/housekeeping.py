@@ -15,7 +15,7 @@ from pulselake.session import run_together
 from pulselake.sources.inputs import DETAILS, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import COLD_DAILY, RAW_DETAILS, RAW_OBSERVATIONS, SNAPSHOT
-from pulselake.warehouse.merges import load_once
+from pulselake.warehouse.merges import load_history, load_once
 from pulselake.warehouse.table import Table
 from pulselake.warehouse.upkeep import TARGET_FILE_BYTES, compact, expire_months, file_sizes, purge
 
@@ -78,16 +78,16 @@ def layer_retention(
     warehouse = Warehouse(spark, warehouse_dir)
     observations = OBSERVATIONS.read(spark, data_dir)
     layers = {
-        "raw_observations": (RAW_OBSERVATIONS, observations),
-        "raw_details": (RAW_DETAILS, DETAILS.read(spark, data_dir)),
-        "snapshot": (SNAPSHOT, latest_versions(snapshot_versions(observations))),
-        "daily": (COLD_DAILY, repo_days(observations)),
+        "raw_observations": (RAW_OBSERVATIONS, load_history, observations),
+        "raw_details": (RAW_DETAILS, load_history, DETAILS.read(spark, data_dir)),
+        "snapshot": (SNAPSHOT, load_once, latest_versions(snapshot_versions(observations))),
+        "daily": (COLD_DAILY, load_once, repo_days(observations)),
     }
 
     def retain(name: str) -> DataFrame:
-        definition, first_rows = layers[name]
+        definition, load, first_rows = layers[name]
         table = warehouse.table(definition)
-        load_once(table, first_rows)
+        load(table, first_rows)
         return purge_and_report(table, as_of).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(retain, name) for name in layers)))

@@ -7,9 +7,11 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+INITIAL_WIDTH_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +22,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Jobs prune columns and aggregate before they shuffle, so a partition can stand for this much stored input.
+_INPUT_BYTES_PER_PARTITION = 512 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to the jobs. They also run unchanged in any session the caller already has."""
@@ -51,16 +56,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, **figures: str) -> tuple[DataFrame, dict]:
+    """Materialize ``rows`` and take SQL aggregates of them in the same job. Without rows they may be absent."""
+    observation = Observation()
+    observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in figures.items()))
+    return materialize(observed), observation.get
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with in this session."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    initial = spark.conf.get(INITIAL_WIDTH_SETTING, None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffle_settings(spark: SparkSession, input_bytes: int) -> dict[str, str]:
+    """Start shuffles wide enough for an input of this size. Spark merges the partitions that turn out small."""
+    return {INITIAL_WIDTH_SETTING: str(max(shuffle_width(spark), input_bytes // _INPUT_BYTES_PER_PARTITION))}
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether freshly read rows come in so few pieces that at least half of the cores would get none."""
+    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread freshly read rows over all cores, before costly per-row work, if they come in too few pieces."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    """Spread freshly read rows over all cores, before costly per-row work. Large inputs are left as they are."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if leaves_cores_idle(rows) else rows
 
 
 @contextmanager

@@ -17,7 +17,8 @@ from pulselake.session import default_settings
 from pulselake.sources.schemas import WATERMARK_SECONDS
 from pulselake.warehouse.table import Batch, Table
 
-TRIGGER_INTERVAL = "10 seconds"
+INTERVAL_SETTING = "spark.pulselake.streamInterval"
+DEFAULT_INTERVAL = "10 seconds"
 
 # State lives on disk rather than on the heap, and a commit uploads only what changed.
 _STATE_SETTINGS = {
@@ -36,7 +37,7 @@ log = logging.getLogger(__name__)
 def start(
     stream: DataFrame, write: BatchWriter, checkpoint: str, once: bool, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write``: every ten seconds, or with ``once`` until the backlog is done."""
+    """Hand each micro-batch to ``write``: at the session's interval, or with ``once`` until the backlog is done."""
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so it lasts exactly as long as the batch numbers do.
@@ -45,7 +46,8 @@ def start(
             raise RuntimeError("batches can only be told apart in PySpark's pinned thread mode")
         write(rows, Batch(query_id, number))
 
-    trigger = {"availableNow": True} if once else {"processingTime": TRIGGER_INTERVAL}
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, DEFAULT_INTERVAL)
+    trigger = {"availableNow": True} if once else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)

@@ -1,4 +1,4 @@
-"""Keyed loads. Each reads and rewrites only the partitions that its rows touch, and is safe to repeat."""
+"""First loads and keyed loads. Each reads and rewrites only the partitions that its rows touch, and is safe to repeat."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.operators.latest import earliest_by_key
-from pulselake.session import materialize
+from pulselake.session import leaves_cores_idle, materialize
 from pulselake.warehouse.table import Table
 
+# Late rows give a task of a time-ordered history a few days to write instead of one.
+_TOLERATED_SCATTER = 4
+
 
 def load_once(table: Table, rows: DataFrame) -> None:
     """Give a table its first contents. A table that has ever been written is left as it is."""
@@ -16,6 +19,25 @@ def load_once(table: Table, rows: DataFrame) -> None:
         table.append(rows)
 
 
+def load_history(table: Table, landed: DataFrame) -> None:
+    """Like :func:`load_once`, for rows as read from files. If those are in time order, nothing is shuffled."""
+    if not table.was_written():
+        table.append(landed, shuffle=needs_shuffle(table, landed))
+
+
+def needs_shuffle(table: Table, landed: DataFrame) -> bool:
+    """Whether writing the rows from where they are read would use too few tasks, or leave too many files.
+
+    Finding out reads only the column that the table is divided by.
+    """
+    if leaves_cores_idle(landed):
+        return True
+    placed = table.definition.with_partitions(landed).withColumn("task", F.spark_partition_id())
+    files = placed.select("task", *table.definition.partitions).distinct()
+    unavoidable = F.count_distinct("task") + F.count_distinct(table.partition_name())
+    return files.agg(F.count("*") > _TOLERATED_SCATTER * unavoidable).first()[0]
+
+
 def upsert(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
     """Merge ``rows`` into a keyed table and return the folders that were rewritten.
 

@@ -1,6 +1,8 @@
 """Column expressions. The broken JSON and the impossible times are made up for these tests."""
 
 import hashlib
+import re
+from contextlib import suppress
 from datetime import date, datetime
 from itertools import product
 
@@ -60,6 +62,18 @@ def test_leading_date_takes_only_whole_valid_dates(spark):
     assert answers(spark, "string", expected, leading_date("value")) == expected
 
 
+def test_leading_date_agrees_with_a_strict_parser_on_near_misses(spark):
+    def strictly(text: str) -> date | None:
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII) else None
+        return None
+
+    texts = {"2026-11-12"}
+    for _ in range(2):
+        texts |= {text[:index] + new + text[index + 1 :] for text in texts for index in range(10) for new in "1-+ T\t٧"}
+    assert answers(spark, "string", texts, leading_date("value")) == {text: strictly(text) for text in texts}
+
+
 def test_utc_times_need_the_exact_form(spark):
     expected = dict.fromkeys(("2026-03-08T02:30:00", "2026-03-08T24:30:00Z", "2026-03-08T02:30:00Z\n", None))
     expected["2026-03-08T02:30:00Z"] = at("03-08 02:30")

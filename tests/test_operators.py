@@ -13,9 +13,10 @@ from pulselake.operators.changes import diff
 from pulselake.operators.graph import longest_depths, shortest_hops
 from pulselake.operators.groups import with_group_max
 from pulselake.operators.latest import earliest_by_key, latest_by_key
+from pulselake.operators.lookups import broadcast_if_small
 from pulselake.operators.ranking import row_numbers, top, top_per_group
 from pulselake.operators.sequences import greatest_before, look_back, previous, rows_before, values_as_of
-from tests.building import at, frame
+from tests.building import at, frame, plan_of
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -123,6 +124,20 @@ def test_group_max_reaches_every_row(spark, rows):
     assert_same_rows(result.select(*COLUMNS, "greatest"), expected)
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, join):
+    joined = spark.range(60).join(broadcast_if_small(spark.range(50, 100), max_bytes), "id", "left_semi")
+    assert join in plan_of(joined)
+    assert_same_rows(joined, spark.range(50, 60))
+
+
+def test_look_back_spreads_one_key_over_the_tasks(spark):
+    hot = spark.range(8000).selectExpr("id", "string(id < 0) AS key")
+    followed = look_back(hot, ["key"], [F.shiftright("id", 5)], ["id"], before=previous("id"))
+    tasks = followed.groupBy(F.spark_partition_id()).agg(F.count("before").alias("rows")).collect()
+    assert max(task.rows for task in tasks) < 2000
+
+
 def test_applying_a_diff_gives_the_later_version(spark):
     random, columns = Random(3), {"id": "int", "value": "int"}
     before, after = ({key: random.choice((None, 1, 2)) for key in random.sample(range(60), 40)} for _ in range(2))

@@ -7,7 +7,13 @@ from types import SimpleNamespace
 import pytest
 
 from pulselake.plans.collector.search import SEARCH_QUARANTINE, collect_search_responses
-from pulselake.session import SHARED_FOLDER_SETTING, default_settings, shared_folder
+from pulselake.session import (
+    INITIAL_WIDTH_SETTING,
+    SHARED_FOLDER_SETTING,
+    default_settings,
+    shared_folder,
+    shuffle_settings,
+)
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
 from pulselake.sources.topics import from_kafka_records, kafka_topic, publish, subscribe
 from pulselake.streaming.ingest import ods_ingest_stream
@@ -128,6 +134,11 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_shuffles_widen_with_the_input(spark):
+    widths = [int(shuffle_settings(spark, size)[INITIAL_WIDTH_SETTING]) for size in (0, 1 << 40)]
+    assert widths == [8, 2048]
+
+
 def test_default_settings_yield_to_the_users_and_are_taken_back(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "3", unset: "3"}):

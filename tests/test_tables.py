@@ -14,7 +14,7 @@ from pulselake.session import run_together
 from pulselake.warehouse import table as table_module
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import Retention, TableDefinition, by_day, by_month
-from pulselake.warehouse.merges import load_once, replace_matching, upsert, upsert_columns
+from pulselake.warehouse.merges import load_history, load_once, needs_shuffle, replace_matching, upsert, upsert_columns
 from pulselake.warehouse.table import Batch, WriteConflict
 from pulselake.warehouse.upkeep import compact, expire_months, file_sizes, month_window, purge
 from tests.building import at, frame
@@ -146,6 +146,17 @@ def test_load_once_does_not_refill_an_emptied_table(warehouse, rows):
     assert table.folders() == []
 
 
+@pytest.mark.parametrize(("day", "shuffled"), [("id div 64", False), ("id % 32", True)])
+def test_a_history_is_shuffled_only_if_it_is_out_of_order(spark, warehouse, day, shuffled):
+    table, tasks = warehouse.table(EVENTS), max(16, spark.sparkContext.defaultParallelism)
+    time = f"CAST(date_add(DATE '2026-06-01', int({day})) AS TIMESTAMP_NTZ) AS time"
+    landed = spark.range(0, 2048, numPartitions=tasks).selectExpr("id", time, "0 AS value")
+    assert needs_shuffle(table, landed) == shuffled
+    load_history(table, landed)
+    assert sum(files_per_partition(table).values()) <= 32 + tasks
+    assert_same_rows(table.rows(), landed)
+
+
 def test_an_upsert_rewrites_only_the_days_it_touches(warehouse, rows, stops):
     table, stored = warehouse.table(KEYED), [(1, MONDAY, 5), (1, TUESDAY, 5), (2, TUESDAY, 5)]
     monday, _ = upsert(table, rows(*stored), greatest_value)

@@ -57,7 +57,7 @@ class Folder:
         return self._system.exists(self._path(name))
 
     def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._root).getLength()
+        return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

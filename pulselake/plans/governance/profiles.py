@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.functions.columns import maxima
 from pulselake.functions.times import day_of, day_text, delay_micros, month_text
 from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
-from pulselake.warehouse.merges import replace_matching
+from pulselake.warehouse.merges import upsert_reduced
 
 # 2**14 registers: about 8 kB per sketch, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -48,6 +49,11 @@ def daily_repo_sketches(observations: DataFrame) -> DataFrame:
     )
 
 
+def combine_sketches(sketches: DataFrame) -> DataFrame:
+    """Fold summaries of one day that were taken at different times, so that purged raw rows stay counted."""
+    return sketches.groupBy(*REPO_SKETCHES.key).agg(*maxima("observations"), F.hll_union_agg("repos").alias("repos"))
+
+
 def repos_by_period(sketches: DataFrame) -> DataFrame:
     """Estimated repositories per language for each day, each month and all time, from daily sketches."""
     periods = F.array(day_text("stat_date"), month_text("stat_date"), F.lit("all"))
@@ -94,7 +100,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approx_distinct_repos(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store a daily sketch per language, and estimate distinct repositories by day, month and all time."""
     table = Warehouse(spark, warehouse_dir).table(REPO_SKETCHES)
-    replace_matching(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)))
+    upsert_reduced(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)), combine_sketches)
     return repos_by_period(table.rows())
 
 

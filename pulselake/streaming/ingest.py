@@ -84,11 +84,16 @@ def ods_ingest_stream(
     warehouse_dir: str | None = None,
     source: str | None = None,
     start_at: str | None = None,
+    processing_time: bool = False,
 ) -> DataFrame:
-    """Stream observation messages into the raw table. ``source`` names another topic or folder."""
+    """Stream observation messages into the raw table, exactly once, and quarantine the unreadable ones.
+
+    Repeats and late messages stay. ``source`` names another topic or folder and ``start_at`` a position in it.
+    ``processing_time`` also stores when each row was decoded, as ``proc_time``.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     messages = subscribe(spark, source or OBSERVATION_MESSAGES.path(data_dir), start_at)
-    start_ingest(messages, warehouse, once=True).awaitTermination()
+    start_ingest(messages, warehouse, once=True, processing_time=processing_time).awaitTermination()
     return warehouse.table(RAW_OBSERVATIONS).rows().drop("proc_time").withColumn("topics", topics_text())
 
 

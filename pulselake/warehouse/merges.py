@@ -1,4 +1,4 @@
-"""First loads and keyed loads. Each reads and rewrites only the partitions that its rows touch, and is safe to repeat."""
+"""First loads and keyed loads. Each rewrites only the partitions that its rows touch, and is safe to repeat."""
 
 from collections.abc import Callable, Sequence
 

@@ -5,6 +5,7 @@ carries a ``row_version`` and replaces only a row with a lower one. Flushes may
 any order, and nothing has to be read back first.
 """
 
+import re
 import sqlite3
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -23,6 +24,7 @@ from pulselake.functions.ordering import sortable_bytes
 from pulselake.operators.latest import latest_by_key
 
 FLUSH_ROWS = 1000
+PAGE_ROWS = 10_000
 VERSION = "row_version"
 
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
@@ -117,6 +119,8 @@ class SqlTable:
         key: Sequence[str],
         connections: int = 8,
     ):
+        if not re.fullmatch(r"\w+(\.\w+)?", name):
+            raise ValueError(f"expected table or schema.table, got {name!r}")
         self.spark = spark
         self.name = name
         self.columns = columns
@@ -159,25 +163,32 @@ class SqlTable:
         in_key_order = winners.repartition(self.connections, self.key[0]).sortWithinPartitions(*self.key)
         return in_key_order.mapInArrow(send, "flushes bigint").agg(total("flushes")).first()[0]
 
-    def read(self) -> DataFrame:
-        """The whole table. Each task fetches one range of the leading key column."""
-        connect, tasks, leading = self._connect, self.connections, self.key[0]
+    def read(self, page_rows: int = PAGE_ROWS) -> DataFrame:
+        """The whole table. Each task takes one range of the leading key column and pages through it in key order."""
+        connect, tasks, leading, key = self._connect, self.connections, self.key[0], self.key
         with closing(connect()) as connection:
             cursor = connection.cursor()
             cursor.execute(f"SELECT coalesce(min({leading}), 0), coalesce(max({leading}), 0) FROM {self.name}")
             lowest, highest = cursor.fetchone()
         width = (highest - lowest) // tasks + 1
-        query = f"SELECT {', '.join(self.columns)} FROM {self.name} WHERE {leading}"
+        select = f"SELECT {', '.join(self.columns)} FROM {self.name}"
+        after_key = f"({', '.join(key)}) > ({', '.join(self._dialect.placeholder for _ in key)})"
+        one_page = f"ORDER BY {', '.join(key)} LIMIT {page_rows}"
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in self.columns.items()})
 
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pages(first: int, last: int) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection:
                 cursor = connection.cursor()
-                for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                    first = lowest + number * width
-                    cursor.execute(f"{query} BETWEEN {first} AND {min(first + width - 1, highest)}")
-                    while fetched := cursor.fetchmany(10 * FLUSH_ROWS):
-                        columns = [pa.array(values) for values in zip(*fetched, strict=True)]
-                        yield pa.record_batch(columns, schema.names).cast(schema)
+                cursor.execute(f"{select} WHERE {leading} BETWEEN {first} AND {last} {one_page}")
+                while page := cursor.fetchall():
+                    columns = dict(zip(schema.names, zip(*page, strict=True), strict=True))
+                    yield pa.record_batch(columns).cast(schema)
+                    last_key = [columns[name][-1] for name in key]
+                    cursor.execute(f"{select} WHERE {after_key} AND {leading} <= {last} {one_page}", last_key)
+
+        def fetch(task_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in task_numbers:
+                for number in batch["id"].to_pylist():
+                    yield from pages(lowest + number * width, min(lowest + (number + 1) * width - 1, highest))
 
         return self.spark.range(tasks, numPartitions=tasks).mapInArrow(fetch, ddl(self.columns))

@@ -37,7 +37,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     return {
         "repo_observations": _with_near_copies(random, _observation, 260),
-        "repo_details": [row | {"payload": _json(random, row["payload"])} for row in _with_near_copies(random, _detail, 80)],
+        "repo_details": [
+            row | {"payload": _json(random, row["payload"])} for row in _with_near_copies(random, _detail, 80)
+        ],
         "repo_messages": _messages(random, _with_near_copies(random, _observation, 160)),
         "detail_messages": _messages(random, _with_near_copies(random, _detail, 80)),
         "search_responses": [_response(random, response_id) for response_id in random.sample(range(1000), 60)],
@@ -102,15 +104,18 @@ def _detail(random: Random) -> dict:
 
     entries = [entry() for _ in range(random.randrange(6))]
     payload = random.choice(({"id": 1, "message": "switched off"}, None, 3)) if random.random() < 0.1 else entries
-    return _stamp(random) | {"data_type": random.choice(("issues", "issues", "pulls", "Issues", None)), "payload": payload}
+    return _stamp(random) | {
+        "data_type": random.choice(("issues", "issues", "pulls", "Issues", None)),
+        "payload": payload,
+    }
 
 
 def _with_near_copies(random: Random, make: Callable[[Random], dict], count: int) -> list[dict]:
     """Fresh rows, exact repeats, and copies that differ in just a few columns."""
     rows = [make(random) for _ in range(count)]
     for _ in range(count):
-        other = make(random)
-        rows.append(random.choice(rows) | {name: other[name] for name in random.sample(list(other), random.randrange(5))})
+        other, copied = make(random), random.choice(rows)
+        rows.append(copied | {name: other[name] for name in random.sample(list(other), random.randrange(5))})
     random.shuffle(rows)
     return rows
 
@@ -122,7 +127,8 @@ def _thinned(random: Random, fields: dict) -> dict:
 def _json(random: Random, value: object) -> str | None:
     """The value as JSON; now and then cut off, followed by junk, or something else altogether."""
     text = json.dumps(value, default=str, ensure_ascii=random.random() < 0.5, indent=random.choice((None, None, 1)))
-    spoiled = (text[: random.randrange(len(text))], text + random.choice((" x", "]", "}", ",1")), random.choice(NOT_OBJECTS))
+    cut_off, with_junk = text[: random.randrange(len(text))], text + random.choice((" x", "]", "}", ",1"))
+    spoiled = (cut_off, with_junk, random.choice(NOT_OBJECTS))
     return random.choice(spoiled) if random.random() < 0.12 else random.choice(("", "\n ")) + text
 
 

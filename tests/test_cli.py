@@ -20,8 +20,8 @@ def test_times_are_read_as_utc():
 
 
 def test_a_jobs_parameters_become_options():
-    arguments = ["run", "hot_partition_expiry", "--data", "in", "--warehouse", "out", "--as-of", "2026-06-01", "--dry-run"]
-    options = build_parser().parse_args(arguments)
+    arguments = ["--data", "in", "--warehouse", "out", "--as-of", "2026-06-01", "--dry-run"]
+    options = build_parser().parse_args(["run", "hot_partition_expiry", *arguments])
     assert (options.warehouse_dir, options.as_of, options.dry_run) == ("out", at("06-01 00:00"), True)
 
 
@@ -42,7 +42,8 @@ def test_messages_are_streamed_maintained_and_queried(spark, tmp_path, warehouse
     fields = {"repo_id": 1, "repo_name": "ann/kit", "stars": 5, "crawl_batch": "poll", "data_type": "issues"}
     sent = [message(0, "06-01 10:00", fields)]
     data_dir = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent, "language_categories": ()})
-    seen, details, url = OBSERVATION_MESSAGES.path(data_dir), DETAIL_MESSAGES.path(data_dir), embedded_database(warehouse)
+    seen, details = OBSERVATION_MESSAGES.path(data_dir), DETAIL_MESSAGES.path(data_dir)
+    url = embedded_database(warehouse)
     for stream in (
         ["realtime", "--source", seen],
         ["ingest", "--details", "--source", details],
@@ -67,7 +68,8 @@ def test_a_stream_follows_the_raw_table(concurrently, name):
         warehouse = Warehouse(spark)
         rows = observations(spark, observation(1, "06-01 10:00", 1), observation(1, "06-01 12:00", 2))
         warehouse.table(RAW_OBSERVATIONS).append(rows)
-        options = build_parser().parse_args(["stream", name, "--warehouse", warehouse.root, "--once", "--restarts", "0"])
+        arguments = ["stream", name, "--warehouse", warehouse.root, "--once", "--restarts", "0"]
+        options = build_parser().parse_args(arguments)
         options.handler(spark, options)
         assert len(warehouse.tables()) > 1
         assert all(table.folders() for table in warehouse.tables() if "quarantine" not in table.definition.name)

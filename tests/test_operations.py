@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from pulselake.jobs import JOBS, equivalent_sql
-from pulselake.plans.governance import quality
+from pulselake.plans.governance import profiles, quality
 from pulselake.plans.governance.checks import AcceptedRange, NotNull, Unique, run_checks
 from pulselake.plans.governance.lineage import lineage_rebuild_order
 from pulselake.plans.governance.message_audits import consumer_lag_check
@@ -74,7 +74,8 @@ def test_a_stopped_nightly_run_can_be_restarted_and_logs_what_it_did(spark, awkw
     logged = warehouse.table(layers.LINEAGE_LOG).rows().select("batch_id", "etl_time")
     assert_same_rows(logged, 3 * [("nightly_20260630003000", at("06-30 00:30"))])
     waves = dict(lineage_rebuild_order(spark, warehouse.root).select("table_name", "wave").collect())
-    assert [(waves[source.name], waves[target.name]) for source, target in nightly.DEPENDENCIES] == [(0, 1), (1, 2), (1, 2)]
+    steps = [(waves[source.name], waves[target.name]) for source, target in nightly.DEPENDENCIES]
+    assert steps == [(0, 1), (1, 2), (1, 2)]
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -97,6 +98,13 @@ def test_a_load_since_a_day_keeps_history_and_grows_from_it(load, warehouse):
     assert_same_rows(metrics, [(date(2026, 5, 31), 6), (date(2026, 6, 3), 4)])
 
 
+def test_a_days_sketch_outlives_its_purged_rows(load):
+    morning, evening = observation(1, "06-01 08:00", 1), observation(2, "06-01 20:00", 1)
+    load(profiles.approx_distinct_repos, morning, evening)
+    estimates = load(profiles.approx_distinct_repos, evening)
+    assert_same_rows(estimates.select("observations", "repo_estimate"), 3 * [(2, 2)])
+
+
 def test_a_later_load_overwrites_attributes_and_keeps_the_first_day(load):
     load(repositories.dim_repo_scd1, observation(1, "06-02 10:00", 1, description="second"))
     load(repositories.dim_repo_scd1, observation(1, "06-03 10:00", 1, description=None, repo_name="kit"))

@@ -119,7 +119,8 @@ def test_values_as_of_include_a_point_exactly_one_lag_older(spark):
 
 def test_group_max_reaches_every_row(spark, rows):
     keyed = [row for row in rows if row[1] is not None]
-    expected = [(*row, max(other[3] for other in keyed if other[1] == row[1] and other[3] is not None)) for row in keyed]
+    valued = [row for row in keyed if row[3] is not None]
+    expected = [(*row, max(other[3] for other in valued if other[1] == row[1])) for row in keyed]
     result = with_group_max(frame(spark, COLUMNS, keyed), ["key"], "greatest", "value", salt_by="id")
     assert_same_rows(result.select(*COLUMNS, "greatest"), expected)
 

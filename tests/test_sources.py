@@ -68,7 +68,8 @@ def test_what_the_collector_publishes_reaches_the_raw_table(spark, sample_dir, t
 
 
 def test_unusable_search_input_is_quarantined_once_with_its_reason(spark, tmp_path, warehouse):
-    item = {"id": 1, "full_name": "ann/kit", "html_url": "https://code.example", "stargazers_count": 1, "forks_count": 0}
+    counts = {"stargazers_count": 1, "forks_count": 0}
+    item = {"id": 1, "full_name": "ann/kit", "html_url": "https://code.example", **counts}
     answers = [(403, "{}"), (200, '{"items": ['), (200, "{}"), (200, json.dumps({"items": [item, {"id": 2}]}))]
     responses = [(number, "poll", "time", 1, status, body) for number, (status, body) in enumerate(answers)]
     data_dir = land(tmp_path, "search_responses", responses)
@@ -114,13 +115,14 @@ def test_the_dialect_follows_the_address():
 
 
 def test_the_sql_store_is_read_back_whole_over_any_range_of_keys(spark, warehouse):
-    columns = {"id": "bigint", "name": "string", "time": "timestamp_ntz"}
-    table = SqlTable(spark, embedded_database(warehouse), "wide", columns, key=["id"])
+    columns = {"id": "bigint", "slot": "string", "name": "string", "time": "timestamp_ntz"}
+    table = SqlTable(spark, embedded_database(warehouse), "wide", columns, key=["id", "slot"])
     table.create()
     assert table.read().collect() == []
-    rows = [(-(2**63), None, None), (-1, "007", at("06-01 10:00")), (0, "a\x00b", None), (2**63 - 1, "", None)]
+    values = [(-(2**63), None, None), (-1, "007", at("06-01 10:00")), (0, "a\x00b", None), (2**63 - 1, "", None)]
+    rows = [(number, slot, name, time) for number, name, time in values for slot in ("", "A", "a")]
     table.upsert(frame(spark, columns, rows), ["time"])
-    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read(page_rows=2), rows)
 
 
 def test_scratch_warehouses_lie_in_the_named_shared_folder(spark, tmp_path):

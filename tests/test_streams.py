@@ -46,7 +46,11 @@ def forget_last_batch(warehouse_dir: Path) -> None:
 @pytest.fixture
 def feed(spark, tmp_path, warehouse):
     """Land more observations and let a streaming job take them in."""
-    return lambda job, *rows, **options: job(spark, land(tmp_path, "repo_observations", rows), warehouse.root, **options)
+
+    def run(job, *rows, **options):
+        return job(spark, land(tmp_path, "repo_observations", rows), warehouse.root, **options)
+
+    return run
 
 
 @pytest.mark.parametrize("name", UNORDERED_STREAMS)

@@ -4,7 +4,7 @@ The tables themselves are the state, so no row is ever too late and nothing has
 can't prune columns across a batch writer, so every stream is narrowed before it reaches one.
 """
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,11 @@ from pulselake.session import run_together
 from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.topics import subscribe
 from pulselake.streaming.ingest import OBSERVATION_FEED, RawWriter
-from pulselake.streaming.runner import BatchWriter, start
+from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
 from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY, RAW_OBSERVATIONS, SNAPSHOT
-from pulselake.warehouse.table import Batch
+from pulselake.warehouse.table import Batch, Table
 
 HOT_QUARANTINE = TableDefinition(
     f"{HOT_HOURLY.name}_quarantine",
@@ -36,13 +36,8 @@ HOT_QUARANTINE = TableDefinition(
 DEPENDENCIES = ((RAW_OBSERVATIONS, SNAPSHOT), (RAW_OBSERVATIONS, COLD_DAILY), (RAW_OBSERVATIONS, HOT_HOURLY))
 
 
-def _hot_writer(warehouse: Warehouse, tie_break: Sequence[str] = ()) -> BatchWriter:
-    hot, quarantine = warehouse.table(HOT_HOURLY), warehouse.table(HOT_QUARANTINE)
-    return lambda observations, batch: run_together(
-        warehouse.spark,
-        lambda: upsert_hot(hot, observations, tie_break),
-        lambda: quarantine.append(observations.where(~is_loadable()), batch, shuffle=False),
-    )
+def _quarantine_unloadable(quarantine: Table, observations: DataFrame, batch: Batch) -> None:
+    quarantine.append(observations.where(~is_loadable()), batch, shuffle=False)
 
 
 def start_snapshot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
@@ -59,27 +54,41 @@ def start_daily(observations: DataFrame, warehouse: Warehouse, once: bool = Fals
 
 def start_hot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the hot hourly table current, and quarantine the rows that it can't take."""
-    needed = observations.select(*HOT_QUARANTINE.columns)
-    return start(needed, _hot_writer(warehouse), warehouse.checkpoint(HOT_HOURLY.name), once)
+    hot, quarantine = warehouse.table(HOT_HOURLY), warehouse.table(HOT_QUARANTINE)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        run_together(
+            warehouse.spark, lambda: upsert_hot(hot, rows), lambda: _quarantine_unloadable(quarantine, rows, batch)
+        )
+
+    return start(observations.select(*HOT_QUARANTINE.columns), write, warehouse.checkpoint(HOT_HOURLY.name), once)
 
 
 def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Feed the raw, snapshot, daily and hot tables from one stream of messages.
 
-    A batch only counts as done when all four have it, so a restart after a stop between two writes repeats it
-    and brings them into agreement. Of two rows with the same time and record id, all layers prefer more stars.
+    A new keyed table first takes in the history that the raw table already holds. A batch only counts as done when
+    all four have it, so a restart after a stop between two writes repeats it and brings them into agreement. Of two
+    rows with the same time and record id, all layers prefer more stars.
     """
     warehouse.bootstrap()
-    write_raw, write_hot = RawWriter(warehouse, OBSERVATION_FEED), _hot_writer(warehouse, ["current_stars"])
-    snapshot, daily = warehouse.table(SNAPSHOT), warehouse.table(COLD_DAILY)
-
-    def write(rows: DataFrame, batch: Batch) -> None:
-        stored = write_raw.raw.rows(write_raw(rows, batch))
+    write_raw = RawWriter(warehouse, OBSERVATION_FEED)
+    spark, raw = warehouse.spark, write_raw.raw
+    snapshot, daily, hot, quarantine = map(warehouse.table, (SNAPSHOT, COLD_DAILY, HOT_HOURLY, HOT_QUARANTINE))
+    merges = {
+        snapshot: lambda rows: upsert_snapshot(snapshot, snapshot_versions(rows), ["stars"]),
+        daily: lambda rows: upsert_daily(daily, rows),
+        hot: lambda rows: upsert_hot(hot, rows, ["current_stars"]),
+    }
+    if raw.was_written():
+        run_together(spark, *(partial(merge, raw.rows()) for table, merge in merges.items() if not table.was_written()))
+
+    def write(batch_messages: DataFrame, batch: Batch) -> None:
+        stored = raw.rows(write_raw(batch_messages, batch))
         run_together(
-            warehouse.spark,
-            lambda: upsert_snapshot(snapshot, snapshot_versions(stored), ["stars"]),
-            lambda: upsert_daily(daily, stored),
-            lambda: write_hot(stored, batch),
+            spark,
+            *(partial(merge, stored) for merge in merges.values()),
+            lambda: _quarantine_unloadable(quarantine, stored, batch),
             lambda: record_lineage(warehouse, DEPENDENCIES, f"realtime_{batch.number}", wall_clock(), batch),
         )
 

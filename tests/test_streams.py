@@ -152,6 +152,16 @@ def test_the_real_time_path_records_where_rows_came_from(spark, tmp_path, wareho
     assert_same_rows(logged, [(source.name, target.name) for source, target in layers.DEPENDENCIES])
 
 
+def test_the_real_time_path_starts_from_the_stored_history(spark, tmp_path, warehouse):
+    history = [observation(1, "05-01 10:00", 1), observation(1, "06-01 09:00", 5)]
+    sent = [message(0, "06-01 10:00", {"repo_id": 1, "repo_name": "ann/kit", "stars": 8})]
+    data_dir = land_all(tmp_path, {"repo_observations": history, "repo_details": (), "repo_messages": sent})
+    JOBS["warehouse_bootstrap"](spark, data_dir, warehouse.root)
+    days = layers.realtime_layers_run(spark, data_dir, warehouse.root)
+    figures = days.select("stat_date", "snapshot_stars", "daily_stars_delta", "hot_rows")
+    assert_same_rows(figures, [("2026-05-01", 1, 0, 1), ("2026-06-01", 8, 3, 2)])
+
+
 def test_rows_that_the_hot_table_cannot_take_are_quarantined(feed, warehouse):
     good, time = observation(1, "06-01 10:00", 1), "06-01 10:30"
     bad = [observation(1, time, 2, repo_name=None), observation(None, time, 3), observation(1, None, 4)]

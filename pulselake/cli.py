@@ -58,7 +58,7 @@ def _enrich(messages: DataFrame, warehouse: Warehouse, options: Options) -> Stre
 def _match(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
     """Pair observation messages with the detail messages that they triggered."""
     details = subscribe(warehouse.spark, options.detail_source, options.detail_start)
-    return matching.start_matching(messages, details, warehouse, options.once)
+    return matching.start_matching(messages, details, warehouse, options.once, options.splits)
 
 
 def _sql_store(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
@@ -139,6 +139,7 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
     command = add_for_messages("match", _match)
     command.add_argument("--detail-source", required=True)
     command.add_argument("--detail-start")
+    command.add_argument("--splits", type=int, default=1, help="tasks that share the copies of one observation")
     command = add_for_messages("sql-store", _sql_store)
     command.add_argument("--url", required=True, help="a postgresql://, mysql:// or sqlite:// address")
     command.add_argument("--table", default=HOT_HOURLY.short_name)

@@ -1,18 +1,45 @@
-"""The small side of a join, broadcast only after it has been measured."""
+"""Joins against a side that is usually small but grows with the data.
+
+Left to itself, Spark learns the size of a computed side only when the large side is already being shuffled. Here
+it is computed and measured first, broadcast if it is small enough, and joined by a shuffle otherwise.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.session import materialize_measured
+from pulselake.functions.columns import ColumnOrName
+from pulselake.session import materialize_measured, shuffle_width
 
+# Measured as JSON text, which takes about as much room as the rows do in a hash table.
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute ``lookup`` and mark it for broadcast if it takes at most ``max_bytes``, measured as JSON.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: ColumnOrName, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add the columns of ``lookup``, which has one row per key, without gathering a hot key's rows in one task.
 
-    Left to itself, Spark learns the size only when the large side is already being shuffled. A lookup that is too
-    large is joined by a shuffle, in which adaptive execution splits the partitions of hot keys.
+    If the lookup is too large to broadcast, keys are split by a hash of ``salt_by``, which should vary within a key.
+    Its rows are copied to just those splits that exist, so the copies never outnumber ``rows``.
     """
-    lookup, figures = materialize_measured(lookup, size="sum(octet_length(to_json(struct(*))))")
-    return F.broadcast(lookup) if (figures.get("size") or 0) <= max_bytes else lookup.hint("merge")
+    lookup, size = _with_size(lookup)
+    if size <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(4 * shuffle_width(rows.sparkSession))))
+    splits = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(splits, [*keys, "_salt"], "left").drop("_salt")
+
+
+def narrowed_to(
+    table: DataFrame, rows: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The part of a large ``table`` whose keys occur in ``rows``. If those are few, the table isn't shuffled."""
+    wanted, size = _with_size(rows.select(*keys).distinct())
+    return table.join(wanted.hint("broadcast" if size <= max_bytes else "merge"), list(keys), "left_semi")
+
+
+def _with_size(rows: DataFrame) -> tuple[DataFrame, int]:
+    rows, figures = materialize_measured(rows, size="sum(octet_length(to_json(struct(*))))")
+    return rows, figures.get("size") or 0

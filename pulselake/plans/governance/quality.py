@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.columns import total
 from pulselake.functions.json_text import with_object
 from pulselake.functions.times import millis_between, time_literal
-from pulselake.operators.groups import with_group_max
+from pulselake.operators.lookups import look_up
 from pulselake.plans.governance.checks import (
     FAIL,
     FAIL_AFTER_SECONDS,
@@ -60,7 +60,8 @@ def feed_freshness(observations: DataFrame, as_of: datetime) -> DataFrame:
 def summarise_log(log: DataFrame) -> DataFrame:
     """Per check: its results so far, its last one, and how many runs it has gone without passing."""
     run, status = F.struct("checked_at", "id", "status"), F.col("status")
-    runs = with_group_max(log, ["check_name"], "last_pass", F.when(status == PASS, run), salt_by="id")
+    last_passes = log.where(status == PASS).groupBy("check_name").agg(F.max(run).alias("last_pass"))
+    runs = look_up(across_cores(log), last_passes, ["check_name"], salt_by="id")
     runs = with_object(runs, "counts", "detail", {"failed_rows": "bigint"})
     return runs.groupBy("check_name").agg(
         F.count("*").alias("runs"),
@@ -97,4 +98,4 @@ def freshness_check(
 
 def quality_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the quality log per check."""
-    return summarise_log(across_cores(QUALITY_RESULTS.read(spark, data_dir)))
+    return summarise_log(QUALITY_RESULTS.read(spark, data_dir))

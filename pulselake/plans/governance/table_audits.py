@@ -7,7 +7,7 @@ from pulselake.functions.columns import floor_div, total
 from pulselake.functions.identifiers import batch_millis, batch_run, is_batch_id, record_id
 from pulselake.functions.times import HOUR_US, day_of, day_text, from_epoch_micros
 from pulselake.operators.filters import having
-from pulselake.operators.lookups import broadcast_if_small
+from pulselake.operators.lookups import look_up
 from pulselake.operators.sequences import look_back, previous
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.hot import hot_days, hot_versions, latest_hot_rows
@@ -90,9 +90,9 @@ def trend_sources(observations: DataFrame) -> DataFrame:
     repo_day = ["repo_id", "stat_date"]
     rows = having(observations, "repo_id", "_insert_time").withColumn("stat_date", day_of("_insert_time"))
     languages = rows.groupBy(*repo_day).agg(F.min("language").alias("least"), F.max("language").alias("greatest"))
-    mixed_days = broadcast_if_small(languages.where("least != greatest").drop("least"))
+    mixed_days = languages.where("least != greatest").drop("least")
     return (
-        rows.join(mixed_days, repo_day, "left")
+        look_up(rows, mixed_days, repo_day, salt_by=F.hour("_insert_time"))
         .groupBy("stat_date", F.coalesce("greatest", "language").alias("language"), "crawl_batch")
         .agg(
             F.count("*").alias("raw_rows"),

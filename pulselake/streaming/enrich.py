@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.filters import having
+from pulselake.operators.lookups import look_up, narrowed_to
 from pulselake.plans.models.languages import with_category
 from pulselake.plans.models.staging import with_event_day
 from pulselake.session import across_cores, materialize
@@ -42,8 +43,8 @@ def first_listings(observations: DataFrame) -> DataFrame:
 
 def enrich(observed: DataFrame, repos: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the language's category and the repository's first day; ``is_new`` is null without a ``repo_id``."""
-    first_days = repos.select("repo_id", "first_trending_date")
-    known = with_category(observed, "language", categories).join(first_days, "repo_id", "left")
+    first_days = narrowed_to(repos.select("repo_id", "first_trending_date"), observed, ["repo_id"])
+    known = with_category(look_up(observed, first_days, ["repo_id"], salt_by="msg_offset"), "language", categories)
     return known.withColumn("is_new", F.when(F.col("repo_id").isNotNull(), F.col("first_trending_date").isNull()))
 
 
@@ -53,14 +54,13 @@ def start_enrichment(
     """Append every readable message with what the dimensions know about it.
 
     ``repos`` gives the repository dimension and is asked anew for every batch, so its loads take effect at once.
-    It grows with the data, so no broadcast is forced: adaptive execution broadcasts it while it is small enough
-    and otherwise splits the partitions of hot repositories.
+    It grows with the data, so only the rows of the batch's repositories are joined.
     """
     table = warehouse.table(ENRICHED_MESSAGES)
 
     def write(batch_messages: DataFrame, batch: Batch) -> None:
         observed = decoded_observations(across_cores(batch_messages), ["repo_id", "language", "stars"])
-        table.append(enrich(observed, repos(), categories), batch, shuffle=False)
+        table.append(enrich(materialize(observed), repos(), categories), batch, shuffle=False)
 
     return start(messages, write, warehouse.checkpoint(ENRICHED_MESSAGES.name), once)
 

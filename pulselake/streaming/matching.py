@@ -51,22 +51,25 @@ def _hour_sent(minutes_earlier: int = 0) -> Column:
     return floor_div(F.unix_micros("sent") - minutes_earlier * MINUTE_US, HOUR_US)
 
 
-def match_details(observation_messages: DataFrame, detail_messages: DataFrame) -> DataFrame:
+def match_details(observation_messages: DataFrame, detail_messages: DataFrame, splits: int = 1) -> DataFrame:
     """Pairs of the same repository and poll whose detail follows the observation within ten minutes.
 
     The time bound lets Spark forget a message once the watermark has passed its last possible partner. The
-    observation's hour is part of the join key, and a detail looks in each hour that its wait reaches into. So even
-    a batch id that a faulty collector reuses for days is spread out, and its messages aren't all compared.
+    observation's hour is part of the join key, and a detail looks in each hour that its wait reaches into, which
+    spreads out even a batch id that a faulty collector reuses for days. Against floods of one observation,
+    ``splits`` deals its copies out to that many tasks, at the price of keeping every detail as often.
     """
-    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars")
-    seen = seen.withColumn("hour", _hour_sent())
-    detail = _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type")
-    detail = detail.withColumn("hour", F.explode(F.sequence(_hour_sent(MAX_WAIT_MINUTES), _hour_sent())))
-    belongs = F.expr(
-        "seen.repo_id = detail.repo_id AND seen.crawl_batch = detail.crawl_batch AND seen.hour = detail.hour "
-        f"AND detail.sent >= seen.sent AND detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"
+    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars").withColumns(
+        {"hour": _hour_sent(), "split": F.pmod(F.hash("msg_offset"), F.lit(splits))}
     )
-    pairs = seen.alias("seen").join(detail.alias("detail"), belongs)
+    detail = (
+        _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type")
+        .withColumn("hour", F.explode(F.sequence(_hour_sent(MAX_WAIT_MINUTES), _hour_sent())))
+        .withColumn("split", F.explode(F.lit(list(range(splits)))))
+    )
+    same_key = [f"seen.{name} = detail.{name}" for name in (*_POLL_OF_REPO, "hour", "split")]
+    in_time = ["detail.sent >= seen.sent", f"detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"]
+    pairs = seen.alias("seen").join(detail.alias("detail"), F.expr(" AND ".join(same_key + in_time)))
     return pairs.selectExpr(
         "seen.msg_offset AS observation_offset",
         "detail.msg_offset AS detail_offset",
@@ -79,20 +82,28 @@ def match_details(observation_messages: DataFrame, detail_messages: DataFrame) -
 
 
 def start_matching(
-    observation_messages: DataFrame, detail_messages: DataFrame, warehouse: Warehouse, once: bool = False
+    observation_messages: DataFrame,
+    detail_messages: DataFrame,
+    warehouse: Warehouse,
+    once: bool = False,
+    splits: int = 1,
 ) -> StreamingQuery:
-    """Append every pair exactly once."""
+    """Append every pair exactly once. ``splits`` must stay the same for as long as the checkpoint is used."""
     write = append_stateful(warehouse.table(DETAIL_MATCHES))
-    pairs = match_details(observation_messages, detail_messages)
+    pairs = match_details(observation_messages, detail_messages, splits)
     with default_settings(warehouse.spark, _JOIN_SETTINGS):
         return start(pairs, write, warehouse.checkpoint(DETAIL_MATCHES.name), once)
 
 
 def stream_detail_match(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None, splits: int = 1
 ) -> DataFrame:
-    """Stream both topics in time order and pair each detail message with the observation of the same poll."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    topics, drain = [OBSERVATION_MESSAGES, DETAIL_MESSAGES], partial(start_matching, warehouse=warehouse, once=True)
+    """Stream both topics in time order and pair each detail message with the observation of the same poll.
+
+    One row per pair, with the wait between the two, which shows how long detail calls take. Repeated messages pair
+    separately; where one may be repeated millions of times, raise ``splits``.
+    """
+    warehouse, topics = Warehouse(spark, warehouse_dir), [OBSERVATION_MESSAGES, DETAIL_MESSAGES]
+    drain = partial(start_matching, warehouse=warehouse, once=True, splits=splits)
     replay_in_time_order(warehouse, DETAIL_MATCHES, topics, data_dir, "msg_time", drain, step_bytes)
     return warehouse.table(DETAIL_MATCHES).rows()

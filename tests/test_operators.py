@@ -1,5 +1,6 @@
 """The operators against brute force, on random rows with a hot key, ties and nulls."""
 
+import re
 from collections import defaultdict
 from datetime import timedelta
 from functools import cache
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from pulselake.functions.times import DAY_US, HOUR_US
 from pulselake.operators.changes import diff
 from pulselake.operators.graph import longest_depths, shortest_hops
-from pulselake.operators.groups import with_group_max
 from pulselake.operators.latest import earliest_by_key, latest_by_key
-from pulselake.operators.lookups import broadcast_if_small
+from pulselake.operators.lookups import look_up, narrowed_to
 from pulselake.operators.ranking import row_numbers, top, top_per_group
 from pulselake.operators.sequences import greatest_before, look_back, previous, rows_before, values_as_of
+from pulselake.session import default_settings
 from tests.building import at, frame, plan_of
 from tests.comparing import assert_same_rows
 
@@ -23,6 +24,8 @@ pytestmark = pytest.mark.usefixtures("many_tasks")
 
 COLUMNS = {"id": "int", "key": "string", "kind": "string", "value": "int"}
 
+BOTH_JOINS = pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+
 
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
@@ -47,6 +50,10 @@ def places(rows, group) -> dict[int, int]:
     return numbers
 
 
+def joins_of(result) -> set[str]:
+    return set(re.findall(r"\w+Join\b", plan_of(result)))
+
+
 def by_value() -> list:
     return [F.desc_nulls_last("value"), "id"]
 
@@ -117,19 +124,30 @@ def test_values_as_of_include_a_point_exactly_one_lag_older(spark):
     assert_same_rows(values_as_of(series, ["key"], "time", "value", lags), expected)
 
 
-def test_group_max_reaches_every_row(spark, rows):
-    keyed = [row for row in rows if row[1] is not None]
-    valued = [row for row in keyed if row[3] is not None]
-    expected = [(*row, max(other[3] for other in valued if other[1] == row[1])) for row in keyed]
-    result = with_group_max(frame(spark, COLUMNS, keyed), ["key"], "greatest", "value", salt_by="id")
+@BOTH_JOINS
+def test_a_looked_up_group_maximum_reaches_every_row(spark, rows, max_bytes, join):
+    valued = [row for row in rows if row[1] and row[3] is not None]
+    expected = [(*row, max((other[3] for other in valued if other[1] == row[1]), default=None)) for row in rows]
+    greatest = frame(spark, COLUMNS, valued).groupBy("key").agg(F.max("value").alias("greatest"))
+    result = look_up(frame(spark, COLUMNS, rows), greatest, ["key"], "id", max_bytes)
+    assert joins_of(result) == {join}
     assert_same_rows(result.select(*COLUMNS, "greatest"), expected)
 
 
-@pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, max_bytes, join):
-    joined = spark.range(60).join(broadcast_if_small(spark.range(50, 100), max_bytes), "id", "left_semi")
-    assert join in plan_of(joined)
-    assert_same_rows(joined, spark.range(50, 60))
+def test_a_large_lookup_spreads_one_key_over_the_tasks(spark):
+    hot = spark.range(8000, numPartitions=1).selectExpr("id", "string(id < 0) AS key")
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = look_up(hot, hot.groupBy("key").count(), ["key"], "id", max_bytes=0)
+        tasks = found.groupBy(F.spark_partition_id()).agg(F.count("count").alias("rows")).collect()
+    assert sum(task.rows for task in tasks) == 8000
+    assert max(task.rows for task in tasks) < 8000 / 3
+
+
+@BOTH_JOINS
+def test_a_table_is_narrowed_to_the_keys_in_use(spark, max_bytes, join):
+    narrowed = narrowed_to(spark.range(60), spark.range(100, 200).selectExpr("id div 2 AS id"), ["id"], max_bytes)
+    assert joins_of(narrowed) == {join}
+    assert_same_rows(narrowed, spark.range(50, 60))
 
 
 def test_look_back_spreads_one_key_over_the_tasks(spark):

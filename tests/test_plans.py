@@ -6,8 +6,9 @@ import re
 import pytest
 
 from pulselake.jobs import JOBS
-from pulselake.plans.models import facts, hot, staging
+from pulselake.plans.models import facts, hot, staging, stars
 from pulselake.plans.serving import dashboard, rankings
+from pulselake.session import default_settings
 from pulselake.sources.inputs import OBSERVATIONS
 from tests.building import plan_of
 
@@ -45,6 +46,24 @@ def test_a_complete_ranking_numbers_rows_slice_by_slice(spark, sample_dir):
     assert all(window.startswith("_slice") for window in over_rows)
 
 
+def test_a_flood_of_one_reading_is_split_when_its_increments_are_joined(spark):
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    readings = spark.range(20_000, numPartitions=8).selectExpr(
+        "string(id) AS record_id",
+        "IF(id % 10 = 0, id, 7) AS repo_id",
+        "make_timestamp_ntz(2026, 6, IF(id % 10 = 0, 1, 2), 0, 0, 0) AS _insert_time",
+        "id AS stars",
+    )
+    with default_settings(spark, small_scale):
+        increments = stars.with_increments(readings)
+        assert len(increments.collect()) == 20_000
+    assert "skew=true" in plan_of(increments)
+
+
 def test_the_star_trend_reads_only_the_months_in_range(spark, sample_dir):
     assert "2026-06" in details(plan_of(dashboard.dash_star_trend(spark, sample_dir)), "PartitionFilters")
 

@@ -96,6 +96,11 @@ def test_a_large_history_is_replayed_in_stretches_without_losing_rows(concurrent
     concurrently(check)
 
 
+def test_splitting_the_stream_join_gives_the_same_pairs(spark, awkward_dir):
+    job = JOBS["stream_detail_match"]
+    assert_matches_sql(job(spark, awkward_dir, splits=3), equivalent_sql(job), awkward_dir)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_detail_payloads_keep_their_json_value(spark, request, tables):
     def with_parsed_payload(rows):

@@ -82,9 +82,17 @@ _OPTION_KINDS = {
     Sequence[str]: {"nargs": "+"},
 }
 
+# What the parameters that many jobs share mean. The others are explained in their job's description.
+_OPTION_HELP = {
+    "warehouse_dir": "where tables are stored (default: a new scratch warehouse)",
+    "as_of": "the current time, in ISO 8601 or 'now' (default: %(default)s)",
+    "since": "load only the days from this one on (default: all)",
+    "step_bytes": "how much stored history to feed at a time (default: 1 GiB per core)",
+}
+
 
 def _summary(function: Callable) -> dict[str, str]:
-    text = inspect.getdoc(function).replace("``", "")
+    text = inspect.getdoc(function).replace(":func:", "").replace("`", "")
     return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}
 
 
@@ -109,7 +117,8 @@ def _add_job_commands(parser: argparse.ArgumentParser) -> None:
             if isinstance(kind, UnionType):
                 (kind,) = set(typing.get_args(kind)) - {NoneType}
             flag = "--" + parameter.name.removesuffix("_dir").replace("_", "-")
-            settings = {"dest": parameter.name, "default": parameter.default, "help": "default: %(default)s"}
+            meaning = _OPTION_HELP.get(parameter.name, "default: %(default)s")
+            settings = {"dest": parameter.name, "default": parameter.default, "help": meaning}
             command.add_argument(flag, **settings, **_OPTION_KINDS[kind])
 
 

@@ -177,10 +177,17 @@ def collect_search_responses(
 
 
 def search_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which polls came back short because of rate limits, errors or broken bodies."""
+    """Show which polls came back short because of rate limits, errors or broken bodies.
+
+    One row per poll. A dip in the charts can then be told from a gap in the collecting.
+    """
     return poll_health(across_cores(SEARCH_RESPONSES.read(spark, data_dir)))
 
 
 def detail_fetch_targets(spark: SparkSession, data_dir: str, repos_per_poll: int = 10) -> DataFrame:
-    """List the issue and pull request calls that each poll triggers, with their record ids."""
+    """List the issue and pull request calls that each poll triggers, with their record ids.
+
+    Two rows for each of a poll's first ``repos_per_poll`` list entries, in page order. The record ids are those
+    that the answers will carry, so calls that got no answer can be found.
+    """
     return detail_calls(across_cores(SEARCH_RESPONSES.read(spark, data_dir)), repos_per_poll)

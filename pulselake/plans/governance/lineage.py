@@ -57,15 +57,26 @@ def _edges(log: DataFrame) -> DataFrame:
 
 
 def lineage_latest_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the lineage log to its current edges, each with the latest batch that used it."""
+    """Reduce the lineage log to its current edges, each with the latest batch that used it.
+
+    One row per source and target, with the number of its log entries. This is the graph that a catalog shows.
+    """
     return current_edges(LINEAGE_ENTRIES.read(spark, data_dir))
 
 
 def lineage_impact_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List everything that lies downstream of each table, at any depth."""
+    """List everything that lies downstream of each table, at any depth.
+
+    One row per pair of tables, with the fewest hops between them. Filter on ``upstream_table`` to see what a change
+    would affect, or on ``downstream_table`` to see where data came from. Cycles are allowed.
+    """
     return downstream_tables(LINEAGE_ENTRIES.read(spark, data_dir))
 
 
 def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all tables into waves for a full rebuild, and flag those that a cycle blocks."""
+    """Order all tables into waves for a full rebuild, and flag those that a cycle blocks.
+
+    One row per table. The tables of a wave can be built side by side once the earlier waves are done. A table on or
+    behind a cycle has no wave.
+    """
     return rebuild_waves(LINEAGE_ENTRIES.read(spark, data_dir))

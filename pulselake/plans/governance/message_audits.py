@@ -89,7 +89,11 @@ def pending_records(messages: DataFrame, raw: DataFrame) -> DataFrame:
 def consumer_lag_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_pending: int = 10_000
 ) -> DataFrame:
-    """Check how many messages of each topic haven't reached their raw table, and log the results."""
+    """Check how many messages of each topic haven't reached their raw table, and log the results.
+
+    Messages are matched by record id, so the check needs no access to the streams' checkpoints. A topic fails above
+    ``max_pending``.
+    """
     lags = [
         pending_records(across_cores(topic.read(spark, data_dir)), raw.read(spark, data_dir)).select(
             F.lit(topic.name).alias("topic"), "*"
@@ -103,11 +107,19 @@ def consumer_lag_check(
 
 
 def message_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count both topics' messages per day as empty, malformed, wrong-typed, incomplete or fine."""
+    """Count both topics' messages per day as empty, malformed, wrong-typed, incomplete or fine.
+
+    Ingest turns a bad field into a null without complaint, so a broken collector shows up here first.
+    ``first_offset`` points to an example.
+    """
     topics = (OBSERVATION_MESSAGES, DETAIL_MESSAGES)
     return outcome_counts({topic.name: across_cores(topic.read(spark, data_dir)) for topic in topics})
 
 
 def late_message_audit(spark: SparkSession, data_dir: str, allowed_seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """List the observation messages that arrive behind the watermark, which a windowed job could drop."""
+    """List the observation messages that arrive behind the watermark, which a windowed job could drop.
+
+    Messages are taken in offset order, whatever they hold. ``late_ms`` says how much longer the allowance would
+    have had to be.
+    """
     return late_messages(OBSERVATION_MESSAGES.read(spark, data_dir), allowed_seconds)

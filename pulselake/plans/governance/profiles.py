@@ -98,17 +98,29 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_repos(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store a daily sketch per language, and estimate distinct repositories by day, month and all time."""
+    """Store a daily sketch per language, and estimate distinct repositories by day, month and all time.
+
+    Distinct counts don't add up over days, but sketches do, so long periods are answered without raw rows. One row
+    per language and ``period_key``; estimates are typically within 1%.
+    """
     table = Warehouse(spark, warehouse_dir).table(REPO_SKETCHES)
     upsert_reduced(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)), combine_sketches)
     return repos_by_period(table.rows())
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each day's median, 95th and 99th percentile of the transport delay."""
+    """Estimate each day's median, 95th and 99th percentile of the transport delay.
+
+    The delay runs from the poll to the transport time, in microseconds. Rows without a readable poll time don't
+    count.
+    """
     return latency_percentiles(OBSERVATIONS.read(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str, columns: Sequence[str] = PROFILED_COLUMNS) -> DataFrame:
-    """Monitor the raw table's completeness and uniqueness per day and column."""
+    """Monitor the raw table's completeness and uniqueness per day and column.
+
+    Rows and nulls are counted exactly and distinct values are estimated, so one scan is enough. Rows without a time
+    form a day of their own.
+    """
     return column_profile(OBSERVATIONS.read(spark, data_dir), columns)

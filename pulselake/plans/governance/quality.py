@@ -75,14 +75,21 @@ def summarise_log(log: DataFrame) -> DataFrame:
 
 
 def staging_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the declared tests on the staging model and log each result."""
+    """Run the declared tests on the staging model and log each result.
+
+    One row per test with its failures. A failing test doesn't stop the others. ``unique_repo_id`` fails once a
+    repository is listed on two days; ``unique_repo_day`` tests the model's real key.
+    """
     staging = stage_daily(OBSERVATIONS.read(spark, data_dir))
     tested = materialize(staging.select(*STAGING.key, "stars"))
     return check_and_log(Warehouse(spark, warehouse_dir), STAGING.name, tested, [*STAGING_CHECKS, STAGING_KEY_CHECK])
 
 
 def hot_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Test the stored hot table for a unique key and filled columns. A new table is first filled from the input."""
+    """Test the stored hot table for a unique key and filled columns, and log each result.
+
+    Counters that are missing in up to 1% of the rows only give a warning. A new table is first filled from the input.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     return check_and_log(warehouse, HOT_HOURLY.name, current_hot_table(warehouse, data_dir).rows(), HOT_CHECKS)
 
@@ -90,12 +97,20 @@ def hot_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def freshness_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Check how stale each language's feed is, and log the results."""
+    """Check how stale each language's feed is, and log the results.
+
+    One row per language with the age of its newest row at ``as_of``: a warning above 30 seconds, a failure above
+    five minutes or without any row.
+    """
     results = feed_freshness(OBSERVATIONS.read(spark, data_dir), as_of)
     check_name = F.concat(F.lit("freshness:"), "language")
     return log_results(Warehouse(spark, warehouse_dir), results, check_name, ["latest_time", "age_ms"])
 
 
 def quality_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the quality log per check."""
+    """Summarise the quality log per check.
+
+    Gives each check's runs by status, its latest result and ``runs_since_pass``, which tells a passing glitch from
+    a lasting fault.
+    """
     return summarise_log(QUALITY_RESULTS.read(spark, data_dir))

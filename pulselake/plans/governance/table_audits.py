@@ -104,21 +104,37 @@ def trend_sources(observations: DataFrame) -> DataFrame:
 
 
 def record_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the raw table's unenforced key for repeats, conflicting values and wrong hashes."""
+    """Audit the raw table's unenforced key for repeats, conflicting values and wrong hashes.
+
+    One row per suspect record id. Several ``copies`` of one version are mere redeliveries; several ``versions`` or
+    any ``mismatches`` point to a faulty sender.
+    """
     return suspect_record_ids(OBSERVATIONS.read(spark, data_dir))
 
 
 def crawl_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every poll in both raw tables."""
+    """Account for every poll in both raw tables.
+
+    One row per well-formed batch id, with what the poll delivered. A long ``gap_ms`` since the same collector's
+    previous poll shows an outage.
+    """
     return poll_accounts(OBSERVATIONS.read(spark, data_dir), DETAILS.read(spark, data_dir))
 
 
 def hot_cold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the repository-days on which the hot and the cold table answer differently."""
+    """Find the repository-days on which the hot and the cold table answer differently.
+
+    The hot table keeps the last stars and needs a name, while the cold one keeps the day's peak. So stars that fell
+    and nameless rows show up here, and so does a stream that lags.
+    """
     hot = stored_or_derived(spark, data_dir, HOT_HOURLY, _hot_stars)
     return disagreements(hot, stored_or_derived(spark, data_dir, COLD_DAILY, repo_days))
 
 
 def trace_source_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every language trend row back to the polls and raw rows that fed it."""
+    """Trace every language trend row back to the polls and raw rows that fed it.
+
+    One row per day, language and poll. Every raw row behind the trend is counted once, so an odd figure can be
+    followed to the poll that caused it.
+    """
     return trend_sources(OBSERVATIONS.read(spark, data_dir))

@@ -98,7 +98,11 @@ def forecast_stars(examples: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 
 def star_count_forecast(spark: SparkSession, data_dir: str, train_before: date = date(2026, 6, 15)) -> DataFrame:
-    """Learn from the days before a date, and forecast the stars of every repository-day from then on."""
+    """Learn from the days before a date, and forecast the stars of every repository-day from then on.
+
+    One row per repository-day that has an earlier one, with the previous, the actual and the predicted stars. A
+    forecast uses nothing from its own day or later.
+    """
     examples = materialize(growth_examples(OBSERVATIONS.read(spark, data_dir)))
     is_training = F.col("stat_date") < F.lit(train_before)
     return forecast_stars(examples.where(~is_training), fit_growth(examples.where(is_training)))

@@ -69,7 +69,11 @@ def suggest_languages(repos: DataFrame, tags: DataFrame, votes: DataFrame, fallb
 
 
 def language_imputation(spark: SparkSession, data_dir: str, train_before: date = date(2026, 6, 1)) -> DataFrame:
-    """Learn from labelled repositories first seen before a date, and suggest a language for all others."""
+    """Learn from labelled repositories first seen before a date, and suggest a language for all others.
+
+    Those filed under Unknown get a suggestion. The newer ones with a ``known_language`` were held out of training
+    and show how often it is right.
+    """
     observations = OBSERVATIONS.read(spark, data_dir)
     repos, tags = materialize(repo_labels(observations)), materialize(repo_tags(observations))
     is_training = F.col("known_language").isNotNull() & (F.col("first_seen") < time_literal(train_before))

@@ -97,7 +97,11 @@ def repo_hours(table: Table, repo_id: int) -> DataFrame:
 
 
 def hot_load_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Check a load against the hot table's definition: fill defaults and set apart rows that can't load."""
+    """Check a load against the hot table's definition: fill defaults and set apart rows that can't load.
+
+    One row per observation, with ``accepted`` and the required columns that are ``missing``. It shows what a strict
+    store would refuse before the load is sent.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     accepted, rejected = warehouse.table(HOT_LOAD_ACCEPTED), warehouse.table(HOT_LOAD_REJECTED)
     checked = HOT_HOURLY.validate(as_hot_rows(OBSERVATIONS.read(spark, data_dir)))
@@ -111,7 +115,11 @@ def hot_load_constraints(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 
 def hot_bucketed_layout(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the hot table in buckets by repository, and report where each repository's rows are."""
+    """Store the hot table in buckets by repository, and report where each repository's rows are.
+
+    A repository always falls into the same of eight buckets, so a lookup or a merge for it reads an eighth of the
+    files.
+    """
     table = Warehouse(spark, warehouse_dir).table(HOT_BUCKETED)
     upsert_hot(table, OBSERVATIONS.read(spark, data_dir))
     return (

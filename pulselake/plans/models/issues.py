@@ -72,12 +72,20 @@ def issue_metrics(details: DataFrame) -> DataFrame:
 
 
 def issue_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the latest known state of every issue and pull request."""
+    """Report the latest known state of every issue and pull request.
+
+    Entries recur from poll to poll inside the stored payloads. The result has one row per repository, kind and
+    entry, taken whole from its last sighting. Broken payloads give none.
+    """
     return latest_entries(across_cores(DETAILS.read(spark, data_dir)))
 
 
 def daily_agg_issue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the issue and contributor figures that the daily tables hold as zeros."""
+    """Work out the issue and contributor figures that the daily tables hold as zeros.
+
+    One row per repository-day of the observations, from that day's payloads: issues seen closed, their mean hours
+    to close, and authors of pull requests. Without payloads the figures are 0.
+    """
     days = repo_days(OBSERVATIONS.read(spark, data_dir)).select("repo_id", "stat_date")
     filled = days.join(issue_metrics(across_cores(DETAILS.read(spark, data_dir))), days.columns, "left").fillna(0)
     return filled.withColumn("stat_date", day_text("stat_date"))

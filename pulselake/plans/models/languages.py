@@ -79,7 +79,11 @@ def add_languages(table: Table, observations: DataFrame, categories: DataFrame)
 def dim_language(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, mainstream_repos: int = 10
 ) -> DataFrame:
-    """Rebuild the language dimension. A language with ``mainstream_repos`` repositories is mainstream."""
+    """Rebuild the language dimension. A language with ``mainstream_repos`` repositories is mainstream.
+
+    Languages are numbered by the day they were first seen, so a rebuild over other history may renumber them.
+    :func:`dim_language_incremental` doesn't.
+    """
     table = Warehouse(spark, warehouse_dir).table(LANGUAGE_DIMENSION)
     observations, categories = OBSERVATIONS.read(spark, data_dir), LANGUAGE_CATEGORIES.read(spark, data_dir)
     table.replace(language_dimension(observations, categories, mainstream_repos))
@@ -87,7 +91,11 @@ def dim_language(
 
 
 def dim_language_incremental(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Grow the language dimension by monthly loads, never changing an id that was given."""
+    """Grow the language dimension by monthly loads, never changing an id that was given.
+
+    One row per language. Each month's new languages get the next ids in order of their names, so other tables can
+    safely refer to them.
+    """
     table = Warehouse(spark, warehouse_dir).table(LANGUAGE_IDS)
     add_languages(table, OBSERVATIONS.read(spark, data_dir), LANGUAGE_CATEGORIES.read(spark, data_dir))
     return table.rows().drop("etl_time")

@@ -78,14 +78,22 @@ def register_repos(table: Table, observations: DataFrame, update: Sequence[str])
 
 
 def dim_repo(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the repository dimension with one row per version of a repository's attributes."""
+    """Rebuild the repository dimension with one row per version of a repository's attributes.
+
+    A repository that was renamed or otherwise changed has several rows, each with the first day it was listed that
+    way. :func:`dim_repo_scd1` keeps only the current one.
+    """
     table = Warehouse(spark, warehouse_dir).table(REPO_VERSIONS)
     table.replace(attribute_versions(stage_daily(OBSERVATIONS.read(spark, data_dir))))
     return table.rows().drop("etl_time").withColumn("topics", topics_text())
 
 
 def dim_repo_scd1(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Upsert the repository dimension with one row per repository; newer attributes overwrite older ones."""
+    """Upsert the repository dimension with one row per repository; newer attributes overwrite older ones.
+
+    Attributes come from the last day on which the repository was seen. Its first day is kept across loads, so the
+    dimension outlives the raw rows.
+    """
     table = Warehouse(spark, warehouse_dir).table(REPO_DIMENSION)
     load_repo_dimension(table, OBSERVATIONS.read(spark, data_dir))
     return table.rows().drop("etl_time").withColumn("topics", topics_text())

@@ -133,12 +133,20 @@ def dwd_snapshot_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive inserts, update pairs and deletes between consecutive daily snapshots."""
+    """Derive inserts, update pairs and deletes between consecutive daily snapshots.
+
+    Rows are tagged ``+I``, ``-U``, ``+U`` or ``-D``; an unchanged repository gives none. Applying a day's rows to
+    the snapshot before it gives that day's, so a copy can be kept without reloading it.
+    """
     return day_to_day_changes(OBSERVATIONS.read(spark, data_dir))
 
 
 def snapshot_write_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish every version of every snapshot row, with retractions, for downstream readers."""
+    """Publish every version of every snapshot row, with retractions, for downstream readers.
+
+    A repository-day's first write is a ``+I`` row. Each later one is a ``-U`` row with the values it replaces and a
+    ``+U`` row with its own, so that sums over the log stay right.
+    """
     table = Warehouse(spark, warehouse_dir).table(SNAPSHOT_WRITES)
     table.replace(write_by_write_changes(OBSERVATIONS.read(spark, data_dir)), shuffle=False)
     return table.rows().drop("sequence_no")

@@ -54,12 +54,19 @@ def peak_observations(observations: DataFrame) -> DataFrame:
 
 
 def stg_repo_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the staging table: one row per repository and event day."""
+    """Rebuild the staging table: one row per repository and event day.
+
+    The dimension and the fact table are built from it. Each column takes its own maximum, so a row may mix several
+    observations; :func:`daily_peak_observation` keeps one whole.
+    """
     table = Warehouse(spark, warehouse_dir).table(STAGING)
     table.replace(stage_daily(OBSERVATIONS.read(spark, data_dir)))
     return table.rows().withColumn("topics", topics_text())
 
 
 def daily_peak_observation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate the raw table to each repository's best observation of every event day."""
+    """Deduplicate the raw table to each repository's best observation of every event day.
+
+    The one with most stars wins whole, and the latest among equals. ``dropped_rows`` counts the others.
+    """
     return peak_observations(OBSERVATIONS.read(spark, data_dir))

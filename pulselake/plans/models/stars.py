@@ -58,7 +58,11 @@ def with_increments(observations: DataFrame) -> DataFrame:
 
 
 def stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Fill the star change log from the full history, replacing the entries of the days that it covers."""
+    """Fill the star change log from the full history, replacing the entries of the days that it covers.
+
+    One row for a repository's first reading and one for every change after it, with the stars before, after and
+    their difference. It holds the whole star history without the polls that saw no change.
+    """
     table = Warehouse(spark, warehouse_dir).table(STARS_CHANGELOG)
     readings = star_readings(OBSERVATIONS.read(spark, data_dir))
     covered = readings.select("repo_id", day_text("event_time").alias("snapshot_date"))
@@ -67,5 +71,9 @@ def stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def star_increments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the one-day and seven-day star increments that collectors leave at zero."""
+    """Work out the one-day and seven-day star increments that collectors leave at zero.
+
+    One row per reading. The baseline is the repository's latest reading that is at least that much older, however
+    far back; without one the increment is 0.
+    """
     return with_increments(OBSERVATIONS.read(spark, data_dir))

@@ -109,7 +109,11 @@ def load_global_metrics(table: Table, hourly: Table, since: date | None = None)
 def ads_language_trend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Load the daily language trend from the cold daily table: all days, or those from ``since`` on."""
+    """Load the daily language trend from the cold daily table: all days, or those from ``since`` on.
+
+    One row per day and language: its repositories, their stars, the leading one, and the growth since the
+    language's last listed day.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LANGUAGE_TREND)
     load_language_trend(table, current_daily_table(warehouse, data_dir), since)
@@ -119,7 +123,11 @@ def ads_language_trend(
 def ads_global_metrics(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Update the hourly activity table and load the global metrics from it: all days, or those from ``since`` on."""
+    """Update the hourly activity table and load the global metrics from it: all days, or those from ``since`` on.
+
+    One row per day: repositories listed, stars and forks added within hours, and the language and repository that
+    gained most.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(GLOBAL_METRICS)
     load_global_metrics(table, merged_activity_table(warehouse, observations_since(spark, data_dir, since)), since)
@@ -127,5 +135,9 @@ def ads_global_metrics(
 
 
 def topic_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the daily trend by topic."""
+    """Report the daily trend by topic.
+
+    One row per day and tag, with its repositories, their stars and the stars they added. A repository counts under
+    every tag it had that day, so topics don't add up to a total.
+    """
     return topic_trend(OBSERVATIONS.read(spark, data_dir))

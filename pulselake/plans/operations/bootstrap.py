@@ -36,7 +36,11 @@ def inventory(tables: Sequence[Table]) -> DataFrame:
 
 
 def warehouse_bootstrap(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Create the five layers and their ten tables where absent, and give new raw tables the landed history."""
+    """Create the five layers and their ten tables where absent, and give new raw tables the landed history.
+
+    One row per table, with its shape, its rows and whether this run ``created`` it. Tables that exist are left as
+    they are, so it is safe to run at every deployment.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     created = warehouse.bootstrap()
     run_together(

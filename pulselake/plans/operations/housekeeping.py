@@ -67,14 +67,22 @@ def hot_partition_expiry(
     as_of: datetime = DEFAULT_AS_OF,
     dry_run: bool = False,
 ) -> DataFrame:
-    """Keep the hot table to three months back and one ahead. A new table is first filled from the input."""
+    """Keep the hot table to three months back and one ahead. A new table is first filled from the input.
+
+    One row per month, with its rows before and after. Expired months remain available by the day in the cold table.
+    A ``dry_run`` only shows which would go.
+    """
     return expire_and_report(seeded_hot_table(Warehouse(spark, warehouse_dir), data_dir), as_of, dry_run)
 
 
 def layer_retention(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Purge the raw, snapshot and daily tables by their retention. New tables are first filled from the input."""
+    """Purge the raw, snapshot and daily tables by their retention. New tables are first filled from the input.
+
+    Raw rows are kept for 7 days, the snapshot for 30 and the daily table for 90, counted back from ``as_of``. One
+    row per table accounts for what went and what stayed.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     observations = OBSERVATIONS.read(spark, data_dir)
     layers = {

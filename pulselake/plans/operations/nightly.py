@@ -61,5 +61,9 @@ def _row_counts(stage: str, tables: Mapping[str, Table]) -> DataFrame:
 def nightly_batch_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, etl_time: datetime | None = None
 ) -> DataFrame:
-    """Build staging, the dimension and the fact table, test staging, compact, and record lineage."""
+    """Build staging, the dimension and the fact table, test staging, compact, and record lineage.
+
+    One row per step, with a table's rows or a check's failures. Failed checks don't stop the run, and a rerun gives
+    the same tables.
+    """
     return run_nightly(Warehouse(spark, warehouse_dir), OBSERVATIONS.read(spark, data_dir), etl_time or wall_clock())

@@ -63,14 +63,21 @@ def owner_rollup(observations: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def cold_history_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Scan the cold daily table into a monthly star series per repository."""
+    """Scan the cold daily table into a monthly star series per repository.
+
+    One row per repository and month: days seen, peak and closing stars, and the stars and forks added within those
+    days.
+    """
     return monthly_series(current_daily_table(Warehouse(spark, warehouse_dir), data_dir).rows())
 
 
 def tiered_star_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Serve every repository's star history from the hot table, and its expired months from the cold one."""
+    """Serve every repository's star history from the hot table, and its expired months from the cold one.
+
+    ``slot`` is an hour in the hot ``tier`` and a day in the cold one. No month is served from both.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     hot, cold = run_together(
         spark, lambda: current_hot_table(warehouse, data_dir), lambda: current_daily_table(warehouse, data_dir)
@@ -79,5 +86,9 @@ def tiered_star_history(
 
 
 def category_owner_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report stars added by language category and owner, with subtotals."""
+    """Report stars added by language category and owner, with subtotals.
+
+    ``grain`` tells the rows of an owner, of a category and the total apart. A repository counts under its latest
+    owner and language.
+    """
     return owner_rollup(OBSERVATIONS.read(spark, data_dir), LANGUAGE_CATEGORIES.read(spark, data_dir))

@@ -132,7 +132,11 @@ def repo_record(warehouse: Warehouse, repo_id: int) -> DataFrame:
 
 
 def top_gainers_global(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 100) -> DataFrame:
-    """Publish the repositories that gained most stars."""
+    """Publish the repositories that gained most stars.
+
+    The gain runs from a repository's first reading to its last. The top ``n`` replace the previous list at once, so
+    readers never see a mix.
+    """
     table = Warehouse(spark, warehouse_dir).table(GLOBAL_GAINERS)
     table.replace(top(star_gains(OBSERVATIONS.read(spark, data_dir)), biggest_gain_first(), n))
     return table.rows()
@@ -141,7 +145,10 @@ def top_gainers_global(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def top_gainers_per_language(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 100
 ) -> DataFrame:
-    """Publish, for every language, the repositories that gained most stars."""
+    """Publish, for every language, the repositories that gained most stars.
+
+    A repository competes in its latest language only. :func:`language_ranking` reads one language's list.
+    """
     table = Warehouse(spark, warehouse_dir).table(LANGUAGE_GAINERS)
     gains = star_gains(OBSERVATIONS.read(spark, data_dir))
     table.replace(top_per_group(gains, ["language"], biggest_gain_first(), n))
@@ -149,14 +156,22 @@ def top_gainers_per_language(
 
 
 def top_gainers_five_minutes(spark: SparkSession, data_dir: str, n: int = 10, minutes: int = 5) -> DataFrame:
-    """Rank the fastest risers from each poll interval to the next."""
+    """Rank the fastest risers from each poll interval to the next.
+
+    The top ``n`` of every interval of ``minutes``. A repository is ranked only if it was also seen in the interval
+    directly before.
+    """
     gains = interval_gains(OBSERVATIONS.read(spark, data_dir), minutes)
     ranked = top_per_group(gains, ["window_start"], biggest_gain_first(), n)
     return ranked.select("window_start", "place", "repo_id", "stars", "stars_delta")
 
 
 def repo_detail_latest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the current record of every repository for lookup by id."""
+    """Publish the current record of every repository for lookup by id.
+
+    The record is the latest observation, whole: its nulls aren't filled from older ones. :func:`repo_record` reads
+    one.
+    """
     table = Warehouse(spark, warehouse_dir).table(REPO_RECORDS)
     table.replace(latest_records(OBSERVATIONS.read(spark, data_dir)))
     return table.rows().withColumn("topics", topics_text())
@@ -169,10 +184,18 @@ def search_candidates(
     pages: int = 3,
     page_size: int = 50,
 ) -> DataFrame:
-    """Select the repositories worth polling: recently created, most stars first."""
+    """Select the repositories worth polling: recently created, most stars first.
+
+    It answers the collectors' search from stored data, by each repository's latest reading, in ``pages`` of
+    ``page_size``.
+    """
     return polling_candidates(OBSERVATIONS.read(spark, data_dir), created_after, pages, page_size)
 
 
 def daily_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each day's star ranking with every repository's move and streak."""
+    """Show each day's star ranking with every repository's move and streak.
+
+    One row per repository and day. After a day off the list a repository has no previous place, and its streak
+    starts again.
+    """
     return rank_moves(stored_or_derived(spark, data_dir, COLD_DAILY, repo_days))

@@ -58,7 +58,11 @@ def start_latency_alarms(observations: DataFrame, warehouse: Warehouse, once: bo
 
 
 def stream_latency_alarms(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into the 30-second and 5-minute alarms per hour."""
+    """Stream the raw table into the 30-second and 5-minute alarms per hour.
+
+    One row per hour of arrival, with the rows that took too long from poll to transport. One such row is enough for
+    a warning or a failure.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_latency_alarms(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(LATENCY_ALARMS).rows()

@@ -108,14 +108,22 @@ def start_language_totals(observations: DataFrame, warehouse: Warehouse, once: b
 def stream_gain_leaderboard(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, n: int = 100
 ) -> DataFrame:
-    """Stream the raw table into each day's top repositories by star delta."""
+    """Stream the raw table into each day's top repositories by star delta.
+
+    The delta is the day's highest count minus its lowest. A repository that fell off the board returns with its
+    whole day's gain.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_leaderboard(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True, n=n).awaitTermination()
     return warehouse.table(LEADERBOARD).rows()
 
 
 def stream_language_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into per-language totals of the daily snapshot."""
+    """Stream the raw table into per-language totals of the daily snapshot.
+
+    One row per day and language. A repository counts with its latest row of the day, so a change of language moves
+    it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_language_totals(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(LANGUAGE_TOTALS).rows()

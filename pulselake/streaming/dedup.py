@@ -1,4 +1,4 @@
-"""Deliver each record id once: exactly, against the stored table, or cheaply, within the watermark."""
+"""Deliver each record id once: exactly, against the stored table, or with bounded state, within the watermark."""
 
 from functools import partial
 
@@ -80,7 +80,11 @@ def start_watermark_dedup(observations: DataFrame, warehouse: Warehouse, once: b
 def stream_dedup_within_watermark(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the raw table in time order, dropping prompt repeats; how often each record id was delivered."""
+    """Stream the raw table in time order, dropping prompt repeats; how often each record id was delivered.
+
+    Unlike :func:`stream_dedup_records`, its batches don't get slower as the table grows. More than one delivery
+    means that a repeat came after its id was forgotten.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     drain = partial(start_watermark_dedup, warehouse=warehouse, once=True)
     replay_in_time_order(warehouse, PROMPT_RECORDS, [OBSERVATIONS], data_dir, "_insert_time", drain, step_bytes)
@@ -88,7 +92,10 @@ def stream_dedup_within_watermark(
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into one that holds the earliest row of each record id."""
+    """Stream the raw table into one that holds the earliest row of each record id.
+
+    Repeats are found however late they come, and an earlier copy that arrives later takes the stored one's place.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_dedup(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(UNIQUE_RECORDS).rows()

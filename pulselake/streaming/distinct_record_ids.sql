@@ -1,0 +1,4 @@
+-- The ids that stream_dedup_within_watermark must deliver at least once.
+SELECT DISTINCT record_id
+FROM repo_observations
+WHERE record_id IS NOT NULL AND _insert_time IS NOT NULL

@@ -66,7 +66,11 @@ def start_enrichment(
 
 
 def stream_enrich_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the messages past the language categories and the repositories known from the raw table."""
+    """Stream the messages past the language categories and the repositories known from the raw table.
+
+    One row per readable message, with its language's category and the day its repository was first listed.
+    ``is_new`` marks newcomers.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     repos = materialize(first_listings(OBSERVATIONS.read(spark, data_dir)))
     messages = subscribe(spark, OBSERVATION_MESSAGES.path(data_dir))

@@ -104,7 +104,11 @@ def ods_detail_ingest_stream(
     source: str | None = None,
     start_at: str | None = None,
 ) -> DataFrame:
-    """Stream detail messages into their raw table, each payload as opaque JSON text."""
+    """Stream detail messages into their raw table, each payload as opaque JSON text.
+
+    Payloads are unpacked later, so a change in their shape can't stop the ingest. Unreadable messages go to a
+    quarantine. ``payload_entries`` is shown but not stored.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     messages = subscribe(spark, source or DETAIL_MESSAGES.path(data_dir), start_at)
     start_ingest(messages, warehouse, once=True, feed=DETAIL_FEED).awaitTermination()

@@ -112,28 +112,42 @@ def layers_side_by_side(warehouse: Warehouse) -> DataFrame:
 
 
 def dwd_snapshot_stream(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into the daily snapshot; each repository's last observation of a day wins."""
+    """Stream the raw table into the daily snapshot; each repository's last observation of a day wins.
+
+    One row per repository and day of arrival. An older row that arrives later replaces nothing.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_snapshot(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(SNAPSHOT).rows().drop("source_batch", "record_id").withColumn("topics", topics_text())
 
 
 def dws_daily_agg_stream(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into the cold table of daily totals and deltas."""
+    """Stream the raw table into the cold table of daily totals and deltas.
+
+    One row per repository and day of arrival, over all of the day's observations: the highest counts, and highest
+    minus lowest.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_daily(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(COLD_DAILY).rows().drop("source_batch")
 
 
 def hot_hourly_stream(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into the hot table: one row per repository and hour, stored by month."""
+    """Stream the raw table into the hot table: one row per repository and hour, stored by month.
+
+    The hour's latest observation wins, with its increments as the collector gave them. Rows without an id, a name
+    or a time go to a quarantine.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_hot(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(HOT_HOURLY).read().select(*HOT_COLUMNS)
 
 
 def realtime_layers_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the whole real-time path on the messages, and show its four tables side by side."""
+    """Run the whole real-time path on the messages, and show its four tables side by side.
+
+    One row per repository-day of the raw table, with what the snapshot, the daily and the hot table hold for it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     messages = subscribe(spark, OBSERVATION_MESSAGES.path(data_dir))
     start_realtime_layers(messages, warehouse, once=True).awaitTermination()

@@ -91,7 +91,10 @@ def start_star_log(observations: DataFrame, warehouse: Warehouse, once: bool = F
 
 
 def stream_stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Stream the raw table into the star change log, correcting entries when late rows fall in between."""
+    """Stream the raw table into the star change log, correcting entries when late rows fall in between.
+
+    The log ends up exactly as the batch job ``stars_changelog`` would fill it.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     start_star_log(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(STARS_CHANGELOG).rows()

@@ -62,12 +62,19 @@ def replay_windows(warehouse: Warehouse, data_dir: str, minutes: int, step_bytes
 def stream_hourly_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the raw table into each repository's totals for the hours that have closed."""
+    """Stream the raw table into each repository's totals for the hours that have closed.
+
+    An hour is appended once, when a row ten seconds past its end has been seen, and never changes afterwards. A
+    history larger than ``step_bytes`` is fed in stretches.
+    """
     return replay_windows(Warehouse(spark, warehouse_dir), data_dir, 60, step_bytes)
 
 
 def stream_five_minute_windows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the raw table into each repository's totals for the poll intervals that have closed."""
+    """Stream the raw table into each repository's totals for the poll intervals that have closed.
+
+    Like :func:`stream_hourly_windows`, for readers that can't wait an hour.
+    """
     return replay_windows(Warehouse(spark, warehouse_dir), data_dir, 5, step_bytes)

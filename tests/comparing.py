@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -18,6 +19,11 @@ DUCKDB_TYPES = {
 }
 
 
+def sql_beside(module: ModuleType, name: str) -> str:
+    """The statement in the file ``<name>.sql`` next to a module of the library."""
+    return Path(module.__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection in which every table of the folder is a view."""
     connection = duckdb.connect()

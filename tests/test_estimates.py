@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulselake.plans.governance import profiles
+from pulselake.plans.learning import forecast, imputation
 from pulselake.plans.learning.forecast import star_count_forecast
 from pulselake.plans.learning.imputation import language_imputation
 from tests.building import land, observation
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_beside
 
 BOTH_INPUTS = pytest.mark.parametrize("tables", ["large_sample_dir", "awkward_dir"])
 
@@ -26,15 +27,7 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
 @BOTH_INPUTS
 def test_distinct_repositories_also_after_a_second_load(spark, request, warehouse, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = """
-        SELECT language, period, count(*), count(DISTINCT repo_id)
-        FROM (
-            SELECT *, unnest([strftime(_insert_time, '%Y-%m-%d'), strftime(_insert_time, '%Y-%m'), 'all']) AS period
-            FROM repo_observations
-            WHERE repo_id IS NOT NULL AND _insert_time IS NOT NULL
-        )
-        GROUP BY ALL
-    """
+    exact = sql_beside(profiles, "exact_distinct_repos")
     profiles.approx_distinct_repos(spark, data_dir, warehouse.root)
     estimated = profiles.approx_distinct_repos(spark, data_dir, warehouse.root)
     assert_close_counts(estimated.collect(), rows_of(exact, data_dir))
@@ -43,11 +36,7 @@ def test_distinct_repositories_also_after_a_second_load(spark, request, warehous
 @BOTH_INPUTS
 def test_column_profile(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = " UNION ALL ".join(
-        f"SELECT CAST(_insert_time AS DATE), '{name}', count(*), count(*) - count({name}), count(DISTINCT {name}) "
-        "FROM repo_observations GROUP BY 1"
-        for name in profiles.PROFILED_COLUMNS
-    )
+    exact = sql_beside(profiles, "exact_column_profile")
     assert_close_counts(profiles.approx_column_profile(spark, data_dir).collect(), rows_of(exact, data_dir))
 
 
@@ -61,16 +50,7 @@ def test_sketches_stay_small_and_close_for_many_values(spark):
 @BOTH_INPUTS
 def test_latency_percentiles_are_within_their_rank_error(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = r"""
-        SELECT CAST(_insert_time AS DATE), list(delay ORDER BY delay)
-        FROM (
-            SELECT *, epoch_us(_insert_time) - epoch_us(TRY_CAST(event_time AS TIMESTAMPTZ)) AS delay
-            FROM repo_observations
-            WHERE regexp_matches(event_time, 'T.*(Z|[+-]\d\d:\d\d)$')
-        )
-        WHERE delay IS NOT NULL
-        GROUP BY ALL
-    """
+    exact = sql_beside(profiles, "sorted_daily_delays")
     delays, days = dict(rows_of(exact, data_dir)), profiles.approx_latency_percentiles(spark, data_dir).collect()
     assert {day.stat_date: day.timed_rows for day in days} == {date: len(values) for date, values in delays.items()}
     for day in days:
@@ -83,22 +63,7 @@ def test_latency_percentiles_are_within_their_rank_error(spark, request, tables)
 @BOTH_INPUTS
 def test_every_later_day_gets_a_finite_forecast(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    days = """
-        SELECT
-            repo_id,
-            stat_date,
-            lag(stat_date) OVER history AS previous_date,
-            lag(actual_stars) OVER history AS previous_stars,
-            actual_stars
-        FROM (
-            SELECT repo_id, CAST(_insert_time AS DATE) AS stat_date, max(stars) AS actual_stars
-            FROM repo_observations
-            WHERE repo_id IS NOT NULL AND _insert_time IS NOT NULL AND stars >= 0
-            GROUP BY ALL
-        )
-        WINDOW history AS (PARTITION BY repo_id ORDER BY stat_date)
-        QUALIFY previous_date IS NOT NULL AND stat_date >= DATE '2026-06-15'
-    """
+    days = sql_beside(forecast, "forecast_days")
     forecasts = star_count_forecast(spark, data_dir)
     assert_matches_sql(forecasts.drop("predicted_stars"), days, data_dir)
     assert all(0 <= row.predicted_stars < math.inf for row in forecasts.collect())
@@ -129,16 +94,7 @@ def test_a_forecast_knows_nothing_of_its_own_day_or_later(spark, tmp_path):
 @BOTH_INPUTS
 def test_every_untrained_repository_gets_a_suggestion(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    repos = """
-        SELECT
-            repo_id,
-            CAST(len(list_distinct(flatten(list(topics)))) AS INTEGER) AS tag_cnt,
-            max(nullif(language, 'Unknown')) AS known_language
-        FROM repo_observations
-        WHERE repo_id IS NOT NULL AND _insert_time IS NOT NULL
-        GROUP BY repo_id
-        HAVING known_language IS NULL OR min(_insert_time) >= DATE '2026-06-01'
-    """
+    repos = sql_beside(imputation, "untrained_repos")
     suggestions = language_imputation(spark, data_dir).where("predicted_language IS NOT NULL")
     assert_matches_sql(suggestions.drop("predicted_language"), repos, data_dir)
 

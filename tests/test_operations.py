@@ -19,7 +19,7 @@ from pulselake.warehouse import layers
 from pulselake.warehouse.catalog import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import at, land, land_all, message, observation, observations
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_beside
 
 REPORTS = (
     "dash_star_trend",
@@ -155,12 +155,7 @@ def test_a_backlog_touches_only_its_days_and_can_be_merged_again(spark, tmp_path
 
 
 def test_buckets_hold_whole_repositories_and_are_even(spark, large_sample_dir):
-    hours = """
-        SELECT repo_id, count(DISTINCT slot) AS hot_rows, min(slot) AS first_slot, max(slot) AS last_slot
-        FROM (SELECT *, strftime(_insert_time, '%Y-%m-%d/%H') AS slot FROM repo_observations)
-        WHERE repo_id IS NOT NULL AND repo_name IS NOT NULL AND slot IS NOT NULL
-        GROUP BY repo_id
-    """
+    hours = sql_beside(hot, "hot_rows_per_repo")
     layout = hot.hot_bucketed_layout(spark, large_sample_dir)
     assert_matches_sql(layout.drop("bucket_no"), hours, large_sample_dir)
     sizes = dict(layout.groupBy("bucket_no").count().collect())

@@ -16,7 +16,7 @@ from pulselake.warehouse.layers import LINEAGE_LOG, RAW_OBSERVATIONS, STARS_CHAN
 from pulselake.warehouse.upkeep import compact
 from tests.awkward import awkward_tables
 from tests.building import at, frame, land, land_all, message, observation, observations
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_beside
 
 # Each stream that takes rows of any age, with the table it follows and the table at which it is stopped.
 UNORDERED_STREAMS = {
@@ -107,7 +107,7 @@ def test_detail_payloads_keep_their_json_value(spark, request, tables):
         return [(*row[:3], row[3] and json.dumps(json.loads(row[3])), *row[4:]) for row in rows]
 
     data_dir = request.getfixturevalue(tables)
-    expected = rows_of(Path(ingest.__file__).with_name("decoded_details.sql").read_text(), data_dir)
+    expected = rows_of(sql_beside(ingest, "decoded_details"), data_dir)
     stored = ingest.ods_detail_ingest_stream(spark, data_dir).collect()
     assert_same_rows(with_parsed_payload(stored), with_parsed_payload(expected))
 
@@ -202,7 +202,7 @@ def test_watermark_dedup_drops_prompt_repeats_and_forgets_old_ids(feed):
 
 
 def test_watermark_dedup_delivers_every_record_of_a_history(spark, awkward_dir):
-    ids = "SELECT DISTINCT record_id FROM repo_observations WHERE record_id IS NOT NULL AND _insert_time IS NOT NULL"
+    ids = sql_beside(dedup, "distinct_record_ids")
     assert_matches_sql(dedup.stream_dedup_within_watermark(spark, awkward_dir).select("record_id"), ids, awkward_dir)
 
 

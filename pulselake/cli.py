@@ -130,7 +130,7 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
         command.set_defaults(handler=handler, start_query=start)
         command.add_argument("--warehouse", required=True)
         command.add_argument("--once", action="store_true", help="stop when the backlog is done")
-        command.add_argument("--restarts", type=int, default=10, help="how often to resume after a failure")
+        command.add_argument("--restarts", type=int, default=10, help="how many failures in a row to resume after")
         return command
 
     def add_for_messages(name: str, start: Callable) -> argparse.ArgumentParser:

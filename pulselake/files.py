@@ -4,7 +4,7 @@ import re
 import threading
 import uuid
 from collections.abc import Mapping
-from pathlib import PurePosixPath
+from pathlib import Path, PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +56,11 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._path(name))
 
+    def mounted_at(self) -> Path | None:
+        """Where the folder is on this machine's disks; None if it lies in a store such as HDFS."""
+        location = self._system.makeQualified(self._root).toUri()
+        return Path(location.getPath()) if location.getScheme() == "file" else None
+
     def size_in_bytes(self) -> int:
         return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
 

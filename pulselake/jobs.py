@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
         bootstrap.warehouse_bootstrap,
         housekeeping.hot_partition_expiry,
         housekeeping.layer_retention,
+        housekeeping.ods_compaction,
         marts.marts_batch_run,
         nightly.nightly_batch_run,
         dashboard.dash_star_trend,

@@ -99,3 +99,15 @@ def layer_retention(
         return purge_and_report(table, as_of).select(F.lit(name).alias("table_name"), "*")
 
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(retain, name) for name in layers)))
+
+
+def ods_compaction(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Merge the small files that streaming leaves in the raw table. A new table is first filled from the input.
+
+    One row per day, with its files before and after, and control totals that show that no row has changed.
+    """
+    raw = Warehouse(spark, warehouse_dir).table(RAW_OBSERVATIONS)
+    load_history(raw, OBSERVATIONS.read(spark, data_dir))
+    return compact_and_report(raw, target_bytes)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.operators.filters import having
 from pulselake.operators.latest import earliest_by_key
+from pulselake.operators.lookups import narrowed_to
 from pulselake.session import materialize
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.streaming.replay import replay_in_time_order
@@ -44,14 +45,14 @@ def add_records(table: Table, records: DataFrame) -> None:
         table.replace(incoming, [])
         return
     incoming = materialize(incoming)
-    stored_times = table.rows().select(*_KEY, "_insert_time").join(incoming, _KEY, "left_semi")
+    stored_times = narrowed_to(table.rows().select(*_KEY, "_insert_time"), incoming, _KEY)
     known = materialize(stored_times.withColumnRenamed("_insert_time", "stored_time"))
     new = incoming.join(known, _KEY, "left_anti")
     rivals = incoming.join(known, _KEY).where("_insert_time <= stored_time")
 
     stored_days = rivals.selectExpr("stored_time AS _insert_time")
     order = F.struct("_insert_time", *_COLUMNS[:-1])
-    held = table.rows(table.folders_for(stored_days)).select(*_KEY, order.alias("held"))
+    held = narrowed_to(table.rows(table.folders_for(stored_days)), rivals, _KEY).select(*_KEY, order.alias("held"))
     winners = materialize(rivals.join(held, _KEY).where(order < F.col("held")))
 
     displaced = table.folders_for(winners.selectExpr("stored_time AS _insert_time"))

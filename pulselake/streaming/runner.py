@@ -71,13 +71,16 @@ def with_watermark(stream: DataFrame, time_column: str, name: str, seconds: int
 
 
 def supervise(start_query: Callable[[], StreamingQuery], restarts: int = 10, pause_seconds: float = 10) -> None:
-    """Run a query until it ends, resuming it from its checkpoint after each of up to ``restarts`` failures."""
-    for restarts_left in range(restarts, -1, -1):
+    """Run a query until it ends, resuming it from its checkpoint after up to ``restarts`` failures in a row."""
+    failures = 0
+    while True:
+        query = start_query()
         try:
-            start_query().awaitTermination()
+            query.awaitTermination()
             return
         except StreamingQueryException:
-            if not restarts_left:
+            failures = 1 if query.lastProgress else failures + 1
+            if failures > restarts:
                 raise
             log.exception("the stream failed; resuming in %s seconds", pause_seconds)
             time.sleep(pause_seconds)

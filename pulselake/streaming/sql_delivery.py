@@ -1,11 +1,11 @@
 """Deliver the hot hourly rows to a keyed table in an external SQL database."""
 
-from pathlib import Path
-from urllib.parse import quote, urlparse
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.files import Folder
 from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, HOT_ORDER, hot_versions
 from pulselake.session import across_cores
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
@@ -27,11 +27,11 @@ def hot_sql_table(spark: SparkSession, url: str, name: str = HOT_HOURLY.short_na
 
 def embedded_database(warehouse: Warehouse) -> str:
     """The address of a SQLite file in the warehouse folder, for trying the job without a server."""
-    root = urlparse(warehouse.root)
-    if root.scheme not in ("", "file"):
+    folder = Folder(warehouse.spark, warehouse.root).mounted_at()
+    if folder is None:
         raise ValueError("this warehouse isn't on a mounted disk; pass the address of a database that executors reach")
-    Path(root.path).mkdir(parents=True, exist_ok=True)
-    return f"sqlite://{quote(str(Path(root.path).absolute()))}/sql_store.db"
+    folder.mkdir(parents=True, exist_ok=True)
+    return f"sqlite://{quote(str(folder))}/sql_store.db"
 
 
 def start_sql_delivery(

@@ -180,6 +180,13 @@ def test_a_second_expiry_or_purge_drops_nothing(spark, awkward_dir, warehouse):
         assert sum(row.rows_after for row in second) == sum(row.rows_after for row in first)
 
 
+def test_compaction_accounts_for_each_days_rows_and_files(spark, load, warehouse):
+    rows = observations(spark, observation(1, "06-01 10:00", 5), observation(2, None, None))
+    for _ in range(3):
+        warehouse.table(layers.RAW_OBSERVATIONS).append(rows)
+    assert_same_rows(load(housekeeping.ods_compaction), [(date(2026, 6, 1), 3, 1, 15, 3, 1), (None, 3, 1, 0, 3, 1)])
+
+
 def test_maintenance_drops_rows_only_when_given_a_time(spark, warehouse):
     rows = observations(spark, observation(1, "02-01 10:00", 1), observation(1, "06-28 10:00", 2))
     raw, hours = warehouse.table(layers.RAW_OBSERVATIONS), warehouse.table(layers.HOT_HOURLY)

@@ -270,3 +270,19 @@ def test_a_supervised_stream_resumes_only_so_often(spark, tmp_path):
         supervise(start_query, restarts=1, pause_seconds=0)
     supervise(start_query, restarts=1, pause_seconds=0)
     assert attempts == 4 * attempts[:1]
+
+
+def test_a_supervised_stream_that_makes_progress_keeps_its_restarts(spark, tmp_path):
+    for stars in range(3):
+        data_dir = land(tmp_path, "repo_observations", [observation(1, "06-01 10:00", stars)])
+    stream = spark.readStream.schema("stars bigint").option("maxFilesPerTrigger", 1).load(OBSERVATIONS.path(data_dir))
+    attempts = []
+
+    def fail_every_batch_once(_, batch):
+        attempts.append(batch.number)
+        if attempts.count(batch.number) == 1:
+            raise RuntimeError("not yet")
+
+    checkpoint = str(tmp_path / "checkpoint")
+    supervise(lambda: start(stream, fail_every_batch_once, checkpoint, once=True), restarts=1, pause_seconds=0)
+    assert attempts == [0, 0, 1, 1, 2, 2]

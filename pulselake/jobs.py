@@ -7,7 +7,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame
 
 from pulselake.plans.collector import search
-from pulselake.plans.governance import lineage, message_audits, profiles, quality, table_audits
+from pulselake.plans.governance import exposure, lineage, message_audits, profiles, quality, table_audits
 from pulselake.plans.learning import forecast, imputation
 from pulselake.plans.models import daily, facts, hot, issues, languages, repositories, snapshots, staging, stars, trends
 from pulselake.plans.operations import bootstrap, housekeeping, marts, nightly
@@ -25,6 +25,8 @@ JOBS: dict[str, Job] = {
         lineage.lineage_latest_edges,
         lineage.lineage_impact_closure,
         lineage.lineage_rebuild_order,
+        lineage.lineage_stale_tables,
+        exposure.failing_check_exposure,
         message_audits.late_message_audit,
         message_audits.message_decode_audit,
         message_audits.consumer_lag_check,

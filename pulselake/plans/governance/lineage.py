@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.times import time_literal
+from pulselake.functions.times import millis_between, time_literal
 from pulselake.operators.graph import longest_depths, shortest_hops
 from pulselake.operators.latest import latest_by_key
+from pulselake.operators.lookups import look_up
+from pulselake.session import materialize
 from pulselake.sources.inputs import LINEAGE_ENTRIES
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
@@ -52,6 +54,18 @@ def rebuild_waves(log: DataFrame) -> DataFrame:
     return depths.selectExpr("node AS table_name", "depth AS wave", "depth IS NULL AS blocked")
 
 
+def stale_dependencies(log: DataFrame) -> DataFrame:
+    """The dependencies whose source was loaded after the target last read it. Foreign keys load nothing."""
+    loads = log.where((F.col("relation") != FOREIGN_KEY) & (F.col("source_table") != F.col("target_table")))
+    reads = materialize(loads.groupBy("target_table", "source_table").agg(F.max("etl_time").alias("read_at")))
+    sources = reads.groupBy(F.col("target_table").alias("source_table")).agg(F.max("read_at").alias("source_loaded_at"))
+    return (
+        look_up(reads, sources, ["source_table"], salt_by="target_table")
+        .where("source_loaded_at > read_at")
+        .select(*reads.columns, "source_loaded_at", millis_between("read_at", "source_loaded_at").alias("behind_ms"))
+    )
+
+
 def _edges(log: DataFrame) -> DataFrame:
     return log.selectExpr("source_table AS source", "target_table AS target")
 
@@ -80,3 +94,11 @@ def lineage_rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     behind a cycle has no wave.
     """
     return rebuild_waves(LINEAGE_ENTRIES.read(spark, data_dir))
+
+
+def lineage_stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the tables that are out of date because a source was loaded after they last read it.
+
+    One row per table and such source, with both times. These are the loads that need to run again.
+    """
+    return stale_dependencies(LINEAGE_ENTRIES.read(spark, data_dir))

@@ -241,6 +241,23 @@ def test_freshness_is_graded_at_its_thresholds_and_logged(load, warehouse):
     }
 
 
+def test_a_failing_check_exposes_everything_downstream_until_it_passes(spark, tmp_path):
+    edges = [(number, *pair, "ETL", None, None) for number, pair in enumerate(("ab", "bc", "cb", "xc", "yz"))]
+    runs = [("a:unique", "FAIL"), ("a:range", "FAIL"), ("x:range", "FAIL"), ("y:range", "FAIL"), ("y:range", "PASS")]
+    results = [(number, *run, None, None) for number, run in enumerate(runs)]
+    job = JOBS["failing_check_exposure"]
+    exposed = job(spark, land_all(tmp_path, {"lineage_log": edges, "quality_check_log": results}))
+    assert_same_rows(exposed, [("a", "a", 0, 1, 2), ("b", "a", 1, 2, 3), ("c", "x", 1, 2, 3), ("x", "x", 0, 1, 1)])
+    assert_matches_sql(exposed, equivalent_sql(job), tmp_path)
+
+
+def test_a_table_is_stale_only_after_a_real_load_of_its_source(spark, tmp_path):
+    entries = [("ab", "ETL", "12"), ("bc", "ETL", "11"), ("bd", "ETL", "12"), ("xb", "FK", "13"), ("bb", "ETL", "14")]
+    log = [(n, *pair, relation, None, at(f"06-01 {hour}:00")) for n, (pair, relation, hour) in enumerate(entries)]
+    stale = JOBS["lineage_stale_tables"](spark, land(tmp_path, "lineage_log", log))
+    assert_same_rows(stale, [("c", "b", at("06-01 11:00"), at("06-01 12:00"), 3_600_000)])
+
+
 def test_the_lag_alarm_clears_once_a_topic_is_ingested(spark, tmp_path):
     sent = [message(offset, "06-01 10:00", {"record_id": f"r{offset}"}) for offset in range(3)]
     root = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent, "repo_details": ()})

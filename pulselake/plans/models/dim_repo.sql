@@ -6,7 +6,8 @@ WITH staging AS (
         max(owner) AS owner,
         max(description) AS description,
         max(url) AS url,
-        max(topics) AS topics,
+        -- The greatest list, with a null element below any text.
+        arg_max(topics, [coalesce('=' || topic, '') FOR topic IN topics]) AS topics,
         max(license) AS license,
         max(is_fork) AS is_fork,
         CASE WHEN regexp_matches(event_time, '^\d{4}-\d{2}-\d{2}') THEN TRY_CAST(left(event_time, 10) AS DATE) END

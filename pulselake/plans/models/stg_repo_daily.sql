@@ -6,7 +6,8 @@ WITH staging AS (
         max(language) AS language,
         max(stars) AS stars,
         max(forks) AS forks,
-        max(topics) AS topics,
+        -- The greatest list, with a null element below any text.
+        arg_max(topics, [coalesce('=' || topic, '') FOR topic IN topics]) AS topics,
         max(description) AS description,
         max(url) AS url,
         max(owner) AS owner,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.columns import floor_div
-from pulselake.functions.times import HOUR_US, MINUTE_US
+from pulselake.functions.times import HOUR_US, MINUTE_US, millis_between
 from pulselake.operators.filters import having
 from pulselake.session import default_settings
 from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
@@ -44,7 +44,7 @@ DETAIL_MATCHES = TableDefinition(
 
 def _side(decoded: DataFrame, value: str) -> DataFrame:
     timed = with_watermark(having(decoded, *_POLL_OF_REPO, "msg_time"), "msg_time", "sent")
-    return timed.select(*_POLL_OF_REPO, "msg_offset", "sent", value)
+    return timed.select(*_POLL_OF_REPO, "msg_offset", "msg_time", "sent", value)
 
 
 def _hour_sent(minutes_earlier: int = 0) -> Column:
@@ -68,16 +68,20 @@ def match_details(observation_messages: DataFrame, detail_messages: DataFrame, s
         .withColumn("split", F.explode(F.lit(list(range(splits)))))
     )
     same_key = [f"seen.{name} = detail.{name}" for name in (*_POLL_OF_REPO, "hour", "split")]
-    in_time = ["detail.sent >= seen.sent", f"detail.sent <= seen.sent + INTERVAL {MAX_WAIT_MINUTES} MINUTES"]
+    # The bound on the event time limits the state; the one on the message's own time decides.
+    in_time = [
+        f"detail.{time} >= seen.{time} AND detail.{time} <= seen.{time} + INTERVAL {MAX_WAIT_MINUTES} MINUTES"
+        for time in ("sent", "msg_time")
+    ]
     pairs = seen.alias("seen").join(detail.alias("detail"), F.expr(" AND ".join(same_key + in_time)))
-    return pairs.selectExpr(
-        "seen.msg_offset AS observation_offset",
-        "detail.msg_offset AS detail_offset",
+    return pairs.select(
+        F.col("seen.msg_offset").alias("observation_offset"),
+        F.col("detail.msg_offset").alias("detail_offset"),
         "seen.repo_id",
         "seen.crawl_batch",
         "stars",
         "data_type",
-        "(unix_micros(detail.sent) - unix_micros(seen.sent)) div 1000 AS wait_ms",
+        millis_between("seen.msg_time", "detail.msg_time").alias("wait_ms"),
     )
 
 

@@ -9,11 +9,12 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import to_instant
-from pulselake.session import default_settings
+from pulselake.session import default_settings, is_single_process
 from pulselake.sources.schemas import WATERMARK_SECONDS
 from pulselake.warehouse.table import Batch, Table
 
@@ -49,10 +50,16 @@ def start(
     interval = stream.sparkSession.conf.get(INTERVAL_SETTING, DEFAULT_INTERVAL)
     trigger = {"availableNow": True} if once else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
-    with default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.start(checkpointLocation=checkpoint)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, keep a state store per core rather than Spark's 200, each of which commits in every batch."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | (per_core if is_single_process(spark) else {})
+
+
 def append_stateful(table: Table) -> BatchWriter:
     """A writer that appends the output of a stateful operator exactly once, from the tasks that hold it."""
 
@@ -66,8 +73,12 @@ def append_stateful(table: Table) -> BatchWriter:
 
 
 def with_watermark(stream: DataFrame, time_column: str, name: str, seconds: int = WATERMARK_SECONDS) -> DataFrame:
-    """Add the event-time column ``name``; rows more than ``seconds`` behind the newest may be dropped."""
-    return stream.withColumn(name, to_instant(time_column)).withWatermark(name, f"{seconds} seconds")
+    """Add the event-time column ``name``; rows more than ``seconds`` behind the newest may be dropped.
+
+    A new query's watermark stands at 1970, so the event time of earlier rows is lifted to just after that.
+    """
+    event_time = F.greatest(to_instant(time_column), F.timestamp_millis(F.lit(1)))
+    return stream.withColumn(name, event_time).withWatermark(name, f"{seconds} seconds")
 
 
 def supervise(start_query: Callable[[], StreamingQuery], restarts: int = 10, pause_seconds: float = 10) -> None:

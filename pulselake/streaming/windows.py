@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.columns import spread
-from pulselake.functions.times import from_instant
+from pulselake.functions.columns import floor_div, spread
+from pulselake.functions.times import MINUTE_US, epoch_micros, from_epoch_micros
 from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.streaming.replay import replay_in_time_order
@@ -30,16 +30,18 @@ def window_table(minutes: int) -> TableDefinition:
 
 def window_totals(observations: DataFrame, minutes: int) -> DataFrame:
     """Tumbling windows of ``_insert_time``. State is one row per repository and open window."""
+    # Spark's window says when a group closes. The start comes from the row's own time, which is never lifted.
+    width = minutes * MINUTE_US
+    window_start = from_epoch_micros(floor_div(epoch_micros("_insert_time"), width) * width)
     return (
         with_watermark(having(observations, "repo_id", "_insert_time"), "_insert_time", "arrived")
-        .groupBy("repo_id", F.window("arrived", f"{minutes} minutes"))
+        .groupBy("repo_id", window_start.alias("window_start"), F.window("arrived", f"{minutes} minutes"))
         .agg(
             F.count("*").alias("observations"),
             F.max("stars").alias("current_stars"),
             spread("stars").alias("stars_increment"),
             spread("forks").alias("forks_increment"),
         )
-        .withColumn("window_start", from_instant("window.start"))
     )
 
 

@@ -15,10 +15,11 @@ from tests.building import at
 REPO_IDS = (7, 7, 7, 7, 8, 9, 10, -3, 5_000_000_000, None)
 # The last two sort the other way round in UTF-16 than by code point.
 LANGUAGES = ("Ambrix", "ambrix", "Ambrix ", "Unknown", "NQ/Tab:*", "Gault'n", "Ｗ", "🚀")
-TOPICS = ([], ["a"], ["a", "b"], ["a b"], ["a,b"], ["A", "A"], ["", "b"], None)
+TOPICS = ([], ["a"], ["a", "b"], ["a b"], ["a,b"], ["A", "A"], ["", "b"], [None], ["a", None], None)
 # Around a daylight-saving gap, a month's end, the retention limits and the default "now".
 MOMENTS = ("02-28 23:59:50", "03-08 02:30", "03-31 12:00", "05-30 12:00", "06-22 12:00", "06-28 12:00", "06-29 12:00")
 SHIFTS_S = (0, 0, 0, -0.001, 0.000001, 10, 30, -30.001, 300, -300.5, 600, 3600, -86_400, 40 * 86_400)
+UNSET_CLOCKS = (datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 55), datetime(1900, 1, 1))
 BAD_TIMES = (None, "", "unknown", "2026-02-30T10:00:00+00:00", "2026-6-1 10:00:00", "2026-06-22", "2026-06-22T10:00:00")
 BATCHES = (
     "20260601000000_1780000000000",
@@ -54,7 +55,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _time(random: Random) -> datetime | None:
     time = at(random.choice(MOMENTS)) + timedelta(seconds=random.choice(SHIFTS_S))
-    return None if random.random() < 0.06 else time
+    return random.choice((None, None, None, *UNSET_CLOCKS)) if random.random() < 0.12 else time
 
 
 def _stamp(random: Random) -> dict:

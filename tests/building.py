@@ -1,11 +1,8 @@
 """Build small inputs for tests."""
 
 import json
-import threading
 from collections.abc import Mapping, Sequence
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,9 +23,6 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
 }
 
-# Plans are captured from standard output, which all threads share.
-_PRINTING = threading.Lock()
-
 
 def at(text: str) -> datetime:
     """A time in 2026, given as ``MM-dd HH:mm[:ss[.ffffff]]``."""
@@ -86,6 +80,4 @@ def land_all(data_dir: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan with its details, as ``explain("formatted")`` prints it."""
-    with _PRINTING, redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

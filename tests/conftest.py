@@ -74,7 +74,7 @@ def stops() -> Iterator[Stops]:
 
 @pytest.fixture(scope="session")
 def running_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield pool, {}
     pool.shutdown(cancel_futures=True)
 

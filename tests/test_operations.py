@@ -1,7 +1,8 @@
 """Jobs against a lasting warehouse: set-up, scheduled runs, later loads, upkeep, and what they log."""
 
 import json
-from datetime import date
+from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
@@ -115,8 +116,8 @@ def test_a_later_load_overwrites_attributes_and_keeps_the_first_day(load):
 
 def test_the_registry_is_the_same_however_the_loads_are_cut(load, awkward_dir):
     timed = [row for row in awkward_tables(seed=1)["repo_observations"] if row["_insert_time"]]
-    for months in ((1, 2, 3), (4, 5), (6, 7, 8)):
-        registry = load(repositories.upsert_url_only, *(row for row in timed if row["_insert_time"].month in months))
+    for start, end in pairwise((datetime.min, at("04-01 00:00"), at("06-22 12:00"), datetime.max)):
+        registry = load(repositories.upsert_url_only, *(row for row in timed if start <= row["_insert_time"] < end))
     assert_matches_sql(registry, equivalent_sql(repositories.upsert_url_only), awkward_dir)
 
 

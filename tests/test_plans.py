@@ -23,6 +23,7 @@ def details(plan: str, label: str) -> str:
 def test_no_job_pairs_all_rows_or_calls_python(concurrently, awkward_dir, name):
     def check(spark, name):
         plan = plan_of(JOBS[name](spark, awkward_dir))
+        assert "Physical Plan" in plan
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
 
     concurrently(check)

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.jobs import JOBS, equivalent_sql
-from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
+from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.topics import subscribe
-from pulselake.streaming import boards, dedup, enrich, ingest, layers, star_log, windows
+from pulselake.streaming import boards, dedup, enrich, ingest, layers, matching, star_log, windows
 from pulselake.streaming.runner import start, supervise
 from pulselake.warehouse.layers import LINEAGE_LOG, RAW_OBSERVATIONS, STARS_CHANGELOG
 from pulselake.warehouse.upkeep import compact
@@ -96,6 +96,17 @@ def test_a_large_history_is_replayed_in_stretches_without_losing_rows(concurrent
     concurrently(check)
 
 
+def test_the_stream_join_forgets_messages_that_can_find_no_partner(spark, tmp_path, warehouse):
+    for hour in range(10, 13):
+        sent = [message(hour, f"06-01 {hour}:30", {"repo_id": 1, "crawl_batch": "poll"})]
+        data_dir = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent})
+        topics = [subscribe(spark, topic.path(data_dir)) for topic in (OBSERVATION_MESSAGES, DETAIL_MESSAGES)]
+        query = matching.start_matching(*topics, warehouse, once=True)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
+    assert warehouse.table(matching.DETAIL_MATCHES).rows().count() == 3
+
+
 def test_splitting_the_stream_join_gives_the_same_pairs(spark, awkward_dir):
     job = JOBS["stream_detail_match"]
     assert_matches_sql(job(spark, awkward_dir, splits=3), equivalent_sql(job), awkward_dir)

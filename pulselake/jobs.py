@@ -1,8 +1,8 @@
 """The jobs by name. Each takes ``(spark, data_dir)`` plus optional parameters and returns a DataFrame."""
 
-import sys
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -114,5 +114,5 @@ def equivalent_sql(job: Job) -> str | None:
     The statements rely on DuckDB's default of sorting nulls last in both directions.
     """
     job = _BATCH_TWINS.get(job, job)
-    source = files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    source = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return source.read_text(encoding="utf-8") if source.is_file() else None

@@ -27,11 +27,13 @@ class Texts:
 
     def __init__(self, values: pa.Array | pa.ChunkedArray):
         values = values.cast(pa.large_binary()).fill_null(b"")
-        self.array = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-        _, offsets, data = self.array.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(self.array) + 1, 8 * self.array.offset)
+        values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+        _, offsets, data = values.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
         self.data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
         self.offsets = bounds - bounds[0]
+        # Some of Arrow's string functions go wrong unless the first offset is 0.
+        self.array = self.pieces(self.offsets)
 
     def __len__(self) -> int:
         return len(self.array)

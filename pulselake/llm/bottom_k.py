@@ -2,22 +2,22 @@
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
 from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.llm.support.arrays import offsets_of, run_starts, scrambled, sliding_hashes
 from pulselake.llm.support.batches import Texts, Words, list_array, struct_array
 
-_MASK_FIELDS = [f"mask{number}" for number in range(8)]
-_MASK_BITS = 64 * len(_MASK_FIELDS)
-SKETCH_TYPE = f"struct<values: array<long>, outline: struct<size: long, {': long, '.join(_MASK_FIELDS)}: long>>"
+_PARITY_FIELDS = [f"parity{number}" for number in range(16)]
+_MASK_FIELDS = [f"mask{number}" for number in range(4)]
+_OUTLINE_TYPE = ", ".join(f"{name}: long" for name in ("size", *_PARITY_FIELDS, *_MASK_FIELDS))
+SKETCH_TYPE = f"struct<values: array<long>, outline: struct<{_OUTLINE_TYPE}>>"
 
 # Sampling error that the filters allow for. A pair exactly at the threshold fails them less than once in a million.
 _STANDARD_DEVIATIONS, _SPARE_VALUES = 5, 2
@@ -53,53 +53,72 @@ class Similarity:
         return pa.array(verdicts, pa.bool_())
 
     def sketches(self, texts: Texts) -> pa.StructArray:
-        """The least hash ``values`` of each set, and an ``outline``: its size and those values as a bit mask."""
+        """The least hash ``values`` of each set, and its ``outline``.
+
+        That is the set's size, whether it has an odd number of hashes in each of 1024 bins, and in which of 256 bins
+        it has a retained value.
+        """
         words, width = Words(texts.lowered()), self.shingle_words
         hashes = scrambled(sliding_hashes(words.hashes, width)).view(np.int64)
-        sizes, retained = [], []
+        sets = []
         for start, end in pairwise(words.offsets.tolist()):
             if end - start >= width:
                 values = np.sort(hashes[start : end - width + 1])
-                values = values[run_starts(values)]
+                sets.append(values[run_starts(values)])
             else:
-                values = np.full(min(end - start, 1), xxhash.xxh3_64_intdigest(words.hashes[start:end]) >> 1)
-            sizes.append(len(values))
-            retained.append(values[: self.sketch_size])
+                sets.append(np.full(min(end - start, 1), xxhash.xxh3_64_intdigest(words.hashes[start:end]) >> 1))
 
-        values, counts = np.concatenate(retained), np.minimum(sizes, self.sketch_size)
-        bits = np.zeros((len(texts), _MASK_BITS), bool)
-        bits[np.repeat(np.arange(len(texts)), counts), values % _MASK_BITS] = True
-        masks = dict(zip(_MASK_FIELDS, np.packbits(bits, axis=1).view(np.int64).T, strict=True))
-        outlines = struct_array(size=np.array(sizes), **masks)
-        return struct_array(values=list_array(offsets_of(counts), values), outline=outlines)
+        sizes, retained = np.array(list(map(len, sets))), [values[: self.sketch_size] for values in sets]
+        bits = _binned(sets, _PARITY_FIELDS, np.bitwise_xor) | _binned(retained, _MASK_FIELDS, np.bitwise_or)
+        values = list_array(offsets_of(np.minimum(sizes, self.sketch_size)), np.concatenate(retained))
+        return struct_array(values=values, outline=struct_array(size=sizes, **bits))
 
     def least_overlap(self, size: Column) -> Column:
         """How many values a set's sketch shares with that of any similar set: the smallest or largest are worst."""
         smallest, largest = F.ceil(size * self.threshold - _ROUNDING), F.floor(size / self.threshold + _ROUNDING)
         return F.greatest(F.lit(1), F.least(self._least_drawn(size, smallest), self._least_drawn(largest, size)))
 
-    def outlines_agree(self, one: Column, other: Column) -> Column:
-        """False if sizes and masks rule out enough overlap. Each bit that differs is a value in only one sketch."""
-        sizes, shared = (one["size"], other["size"]), self._least_shared(one["size"], other["size"])
-        differing = reduce(add, (F.bit_count(one[name].bitwiseXOR(other[name])) for name in _MASK_FIELDS))
-        retained = reduce(add, (F.least(size, F.lit(self.sketch_size)) for size in sizes))
-        overlap = F.least(*(self._least_drawn(size, F.least(shared, size)) for size in sizes))
-        return (shared <= F.least(*sizes)) & (differing <= retained - 2 * overlap)
+    def outlines(self, sketched: DataFrame, *keys: str) -> DataFrame:
+        """The outlines as plain columns, with the number of retained values that a similar set may lack."""
+        spare = F.least("size", F.lit(self.sketch_size)) - self.least_overlap(F.col("size"))
+        return sketched.select(*keys, "sketch.outline.*").withColumn("spare", spare)
+
+    def outlines_agree(self) -> Column:
+        """False if the outlines ``one`` and ``other`` rule out that their sets, or sketches, overlap enough."""
+        sizes = (F.col("one.size"), F.col("other.size"))
+        return (
+            (F.greatest(*sizes) * (self.threshold - _ROUNDING) <= F.least(*sizes))
+            & (least_difference() <= add(*sizes) * ((1 - self.threshold) / (1 + self.threshold) + _ROUNDING))
+            & (_differing_bits(_MASK_FIELDS) <= F.col("one.spare") + F.col("other.spare"))
+        )
 
     def estimate_suffices(self, one: Column, other: Column) -> Column:
         """Whether enough of the union's bottom-k sketch lies in both sketches. Its share estimates the similarity."""
         sizes = (one["outline"]["size"], other["outline"]["size"])
         union = F.slice(F.sort_array(F.array_union(one["values"], other["values"])), 1, self.sketch_size)
         in_both = F.size(F.array_intersect(union, F.array_intersect(one["values"], other["values"])))
-        shared = self._least_shared(*sizes)
+        shared = F.ceil(add(*sizes) * (self.threshold / (1 + self.threshold)) - _ROUNDING)
         return in_both >= self._least_drawn(add(*sizes) - shared, shared)
 
-    def _least_shared(self, size: Column, other_size: Column) -> Column:
-        return F.ceil((size + other_size) * (self.threshold / (1 + self.threshold)) - _ROUNDING)
-
     def _least_drawn(self, size: Column, marked: Column) -> Column:
         """How many of a set's ``marked`` elements its sketch holds for certain, or all but certainly."""
         drawn, share = F.least(size, F.lit(self.sketch_size)), F.try_divide(marked, size)
         deviation = F.sqrt(drawn * share * (1 - share) * (1 - F.try_divide(drawn, size)))
         likely = F.floor(drawn * share - _STANDARD_DEVIATIONS * deviation) - _SPARE_VALUES
         return F.greatest(drawn - (size - marked), likely)
+
+
+def least_difference() -> Column:
+    """How many shingles at least are in just one of the sets ``one`` and ``other``; nearly exact if those are few."""
+    return _differing_bits(_PARITY_FIELDS)
+
+
+def _differing_bits(fields: list[str]) -> Column:
+    return F.expr(" + ".join(f"bit_count(one.{name} ^ other.{name})" for name in fields))
+
+
+def _binned(sets: list[np.ndarray], fields: list[str], combine: np.ufunc) -> dict[str, np.ndarray]:
+    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    bits = np.zeros(len(fields) * len(sets), np.int64)
+    combine.at(bits, (values >> 6) % len(fields) * len(sets) + owners, 1 << (values & 63))
+    return dict(zip(fields, bits.reshape(len(fields), -1), strict=True))

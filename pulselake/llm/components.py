@@ -1,22 +1,31 @@
 """Connected components of a distributed graph, by repeated contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
+import math
 import uuid
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.files import Folder
+from pulselake.llm.support.arrays import scrambled
+from pulselake.llm.support.batches import map_batches
 from pulselake.llm.support.frames import settle
 from pulselake.session import shared_folder
 
+LINKS_PER_TASK = 1 << 19
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` at an end ``a`` or ``b`` of a link, the one node that names its ``component``.
 
-    In every round each node joins the least of itself and its neighbours in a hashed order, and links are moved to
-    the joined nodes. Cliques close in one round, stars in two and chains in logarithmically many. No step gathers
-    a node's neighbours.
+    In every round the links are dealt out by hash, about ``links_per_task`` to a task. Each node joins the least
+    node, in a hashed order, that any task can reach from it, and the links are moved to the joined nodes. Cliques and
+    stars close in two rounds and chains in logarithmically many. No step gathers a node's neighbours.
     """
     spark, scratch = links.sparkSession, f"components-{uuid.uuid4().hex}"
     shared = Folder(spark, shared_folder(spark))
@@ -27,14 +36,19 @@ def connected_components(links: DataFrame) -> DataFrame:
             path = f"{shared.path}/{scratch}/{number}"
             links.select("a", "b").where("a != b").distinct().write.parquet(path)
             links = spark.read.schema("a long, b long").parquet(path)
-            if links.isEmpty():
-                return _followed(joins, links)
-            ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) as (node, choice)")
-            least = F.min_by("choice", F.xxhash64("choice", F.lit(number // 2)))
-            joins.append(settle(ends.groupBy("node").agg(least.alias("component"))))
+            tasks = max(1, math.ceil(links.count() / links_per_task))
+            dealt = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+            reached = map_batches(dealt, partial(_least_reachable, seed=number // 2), "node long, least long, lot long")
+            joins.append(settle(reached.groupBy("node").agg(F.min_by("least", "lot").alias("component"))))
+            if tasks == 1:
+                break
             links = relabelled(relabelled(links, "a", joins[-1]), "b", joins[-1])
     finally:
         shared.remove(scratch)
+    components = joins.pop()
+    for earlier in reversed(joins):
+        components = settle(relabelled(earlier, "component", components))
+    return components
 
 
 def relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -43,11 +57,16 @@ def relabelled(rows: DataFrame, column: str, components: DataFrame) -> DataFrame
     return rows.join(names, column, "left").withColumn(column, F.coalesce("renamed", column)).drop("renamed")
 
 
-def _followed(joins: list[DataFrame], no_links: DataFrame) -> DataFrame:
-    """Follow the nodes through all rounds, starting with the last and smallest."""
-    if not joins:
-        return settle(no_links.toDF("node", "component"))
-    components = joins[-1]
-    for earlier in reversed(joins[:-1]):
-        components = relabelled(earlier, "component", components)
-    return settle(components) if len(joins) > 1 else components
+def _least_reachable(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Union-find over one task's links: hook every root to its least neighbour, flatten, and repeat."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *([batch["a"], batch["b"]] for batch in batches)])
+    lots = scrambled(ends.view(np.uint64) + seed).view(np.int64)
+    lots, first, links = np.unique(lots, return_index=True, return_inverse=True)
+    nodes, roots = ends.ravel()[first], np.arange(len(lots))
+    while links.size:
+        np.minimum.at(roots, links.max(axis=0), links.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        links = roots[links]
+        links = links[:, links[0] != links[1]]
+    yield pa.record_batch({"node": nodes, "least": nodes[roots], "lot": lots[roots]})

@@ -2,28 +2,31 @@
 
 1. Each distinct text is sketched. Similar sketches share most values, hence one of their rarest, so each is entered
    only in the inverted lists of those. Common phrases make no lists.
-2. Members of a list whose sketches may overlap enough are candidates. The sketch of their union filters them, and
-   their full shingle sets decide.
-3. Links within a component add nothing, so a list's *strangers*, its members outside its largest component, are the
-   only ones that look for partners. While that would still give too many pairs, as in a large family of near copies,
-   one stranger per list goes ahead and draws the family together with a linear number of links.
+2. Lists with the same first member in a hashed order are read as one *neighbourhood*, so that texts which share dozens
+   of lists meet about once. Neighbours whose sketches may overlap enough are candidates. The sketch of their union
+   filters them, and their full shingle sets decide.
+3. Links within a component add nothing, so only a neighbourhood's *strangers*, its members outside its largest
+   component, look for partners. While that would still give too many pairs, as in a large family of near copies, a few
+   strangers go ahead as leaders and draw the family together with two links per member.
 
 No list and no number of partners is capped.
 """
 
+import math
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.llm.bottom_k import SKETCH_TYPE, Similarity
+from pulselake.llm.bottom_k import SKETCH_TYPE, Similarity, least_difference
 from pulselake.llm.components import connected_components, relabelled
 from pulselake.llm.support.batches import text_function
 from pulselake.llm.support.expressions import fingerprint
 from pulselake.llm.support.frames import handed_back, one_per_key, settle, settle_measured, working_copy
 from pulselake.llm.support.sieve import Sieve, settle_with_sieve
 
-_FEW_STRANGERS = 16
+_LEADERS = 16
 _TILE = 256
-_MAX_LEADER_ROUNDS = 8
 
 
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,27 +80,26 @@ def _groups_by_text(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _linked_nodes(nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every node that is similar to another."""
-    entries = _list_entries(nodes, similarity).withColumn("component", F.col("node"))
-    components = nodes.select("node", F.col("node").alias("component")).limit(0)
-    for attempt in range(_MAX_LEADER_ROUNDS + 1):
-        entries, measured = settle_measured(_open_lists(entries), crowded=f"count_if(strangers > {_FEW_STRANGERS})")
+    members = _neighbourhoods(_list_entries(nodes, similarity)).withColumn("component", F.col("node"))
+    components, foreseen = members.select("node", "component").limit(0), math.inf
+    for attempt in count():
+        outlined = _with_strangers(members).join(similarity.outlines(nodes, "node"), "node")
+        members, measured = settle_measured(outlined, crowded=f"count_if(strangers > {_LEADERS})")
         if not measured["count"]:
-            break
-        is_last = attempt == _MAX_LEADER_ROUNDS or not measured["crowded"]
+            return components
+        is_last = not measured["crowded"]
         if not is_last:
-            # Each leader is a sample of its list's strangers, and so tells how many pairs all of them would give.
-            pairs, foreseen = settle_measured(_leader_pairs(entries, similarity, attempt), pairs="sum(strangers)")
-            is_last = foreseen["pairs"] <= _FEW_STRANGERS * measured["count"]
-        if is_last:
-            pairs = _stranger_pairs(entries, similarity)
+            # Leaders are a sample of the strangers, and so tell how many pairs all of them would give.
+            met, sampled = settle_measured(_meet_leaders(members, similarity, attempt), pairs="sum(strangers)")
+            before, foreseen = foreseen, sampled["pairs"] / _LEADERS
+            is_last = not measured["count"] < foreseen < before / 2
+        pairs = _meet_strangers(members, similarity) if is_last else _two_nearest(met)
 
         merged = connected_components(_confirmed_links(pairs, nodes, rows, similarity))
-        moved = relabelled(components, "component", merged)
-        components = settle(moved.unionByName(merged).distinct()) if attempt else merged
+        components = settle(relabelled(components, "component", merged).unionByName(merged).distinct())
         if is_last:
-            break
-        entries = relabelled(entries.drop("length", "strangers", "is_stranger"), "component", merged)
-    return components
+            return components
+        members = relabelled(members.select("hub", "node", "component"), "component", merged)
 
 
 def _list_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,65 +109,62 @@ def _list_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     holders = settle(retained.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "value"))
     rarest = retained.join(holders, "value").withColumn("place", place).where("place >= needed")
-    return settle(rarest.select("value", "node", "place").join(nodes.select("node", "sketch.outline"), "node"))
+    return settle(rarest.select("value", "node"))
 
 
-def _open_lists(entries: DataFrame) -> DataFrame:
-    """The entries of the lists that span several components. Of lists with the same members, one is enough."""
-    parts = entries.groupBy("value", "component").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    lists = parts.groupBy("value").agg(
-        F.sum("members").alias("length"),
-        F.max("members").alias("settled"),
+def _neighbourhoods(entries: DataFrame) -> DataFrame:
+    lists = entries.groupBy("value").agg(F.min_by("node", F.xxhash64("node")).alias("hub"), F.count("*").alias("n"))
+    return settle(entries.join(settle(lists.where("n > 1")), "value").select("hub", "node").distinct())
+
+
+def _with_strangers(members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that span several components."""
+    parts = members.groupBy("hub", "component").agg(F.count("*").alias("members"))
+    totals = parts.groupBy("hub").agg(
+        F.sum("members").alias("neighbours"),
+        (F.sum("members") - F.max("members")).alias("strangers"),
         F.max(F.struct("members", "component"))["component"].alias("main"),
-        F.bit_xor("roster").alias("roster"),
-        F.min("component").alias("least"),
-    )
-    open_lists = one_per_key(lists.where("settled < length"), ["roster", "length", "least"], greatest="value")
-    return entries.join(open_lists, "value").select(
-        *entries.columns,
-        "length",
-        (F.col("length") - F.col("settled")).alias("strangers"),
-        (F.col("component") != F.col("main")).alias("is_stranger"),
     )
+    divided = members.join(settle(totals.where("strangers > 0")), "hub")
+    return divided.withColumn("is_stranger", F.col("component") != F.col("main")).drop("main")
 
 
-def _member() -> Column:
-    return F.struct("node", "component", "outline", "is_stranger")
+def _meet_leaders(members: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
+    crowded = members.where(F.col("strangers") > _LEADERS)
+    leads = F.pmod(F.xxhash64("node", "hub", F.lit(attempt)), "strangers") < _LEADERS
+    return _meet(crowded.where(F.col("is_stranger") & leads), F.lit(_LEADERS), crowded, similarity.outlines_agree())
 
 
-def _candidates(meetings: DataFrame, similarity: Similarity, *more: str) -> DataFrame:
-    apart = meetings.where("one.component != other.component")
-    agreeing = apart.where(similarity.outlines_agree(F.col("one.outline"), F.col("other.outline")))
-    ends = F.sort_array(F.array(*(F.struct(f"{side}.node", f"{side}.component") for side in ("one", "other"))))
-    return agreeing.select(
-        ends[0]["node"].alias("one"),
-        ends[1]["node"].alias("other"),
-        ends[0]["component"].alias("a"),
-        ends[1]["component"].alias("b"),
-        *more,
-    )
+def _two_nearest(met: DataFrame) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("other").orderBy("difference", "one"))
+    return met.withColumn("place", place).where("place <= 2")
 
 
-def _leader_pairs(entries: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
-    """Pair one stranger of each crowded list with its other members: first the most typical, later a random one."""
-    crowded = entries.where(F.col("strangers") > _FEW_STRANGERS)
-    lot = F.xxhash64("node", F.lit(attempt))
-    choice = lot if attempt else F.struct("place", lot)
-    leaders = settle(crowded.where("is_stranger").groupBy("value").agg(F.max_by(_member(), choice).alias("one")))
-    meetings = crowded.select("value", "strangers", _member().alias("other")).join(leaders, "value")
-    return _candidates(meetings, similarity, "strangers")
-
-
-def _stranger_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Hold every stranger against its whole list, in tiles of bounded size. Only agreeing pairs leave the join."""
-    bands = F.ceil(F.col("length") / _TILE)
-    own, every = F.pmod(F.xxhash64("node"), bands), F.explode(F.sequence(F.lit(0), bands - 1))
-    down = entries.where("is_stranger").select("value", own.alias("y"), every.alias("x"), _member().alias("one"))
-    across = entries.select("value", own.alias("x"), every.alias("y"), _member().alias("other"))
-    meetings = down.join(across, ["value", "x", "y"]).where("not other.is_stranger or one.node < other.node")
-    return _candidates(meetings, similarity)
+def _meet_strangers(members: DataFrame, similarity: Similarity) -> DataFrame:
+    once = F.expr("not other.is_stranger or one.node < other.node")
+    return _meet(members.where("is_stranger"), F.col("strangers"), members, once & similarity.outlines_agree())
+
+
+def _meet(seekers: DataFrame, seeker_count: Column, members: DataFrame, wanted: Column) -> DataFrame:
+    """Hold seekers against their whole neighbourhood, in tiles of bounded size. Only wanted pairs leave the join."""
+
+    def own_band(size: Column) -> Column:
+        return F.pmod(F.hash("node"), F.ceil(size / _TILE))
+
+    def every_band(size: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(size / _TILE) - 1))
+
+    down = seekers.withColumns({"y": own_band(seeker_count), "x": every_band(F.col("neighbours"))})
+    across = members.withColumns({"x": own_band(F.col("neighbours")), "y": every_band(seeker_count)})
+    tiles = down.alias("one").join(across.alias("other"), ["hub", "x", "y"])
+    return tiles.where(F.expr("one.component != other.component") & wanted).select(
+        F.col("one.node").alias("one"),
+        F.col("other.node").alias("other"),
+        F.col("one.component").alias("a"),
+        F.col("other.component").alias("b"),
+        least_difference().alias("difference"),
+        "one.strangers",
+    )
 
 
 def _confirmed_links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:

@@ -69,11 +69,11 @@ def test_a_large_family_takes_a_linear_number_of_comparisons(spark, monkeypatch)
     monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
     family = [(number, edited(prose(0, 300), number, 1)) for number in range(2000)]
     assert mark_near_copies(corpus(spark, family)).where("component_id = 0").count() == 2000
-    assert sum(compared) < 20 * len(family)
+    assert sum(compared) < 5 * len(family)
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(500, 900)] + [(-1, -2), (-2, -1)]
-    rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    rows = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task=100).collect()
     found = {frozenset(row.node for row in rows if row.component == name) for name in {row.component for row in rows}}
     assert found == {frozenset(range(201)), frozenset([1000, *range(500, 900)]), frozenset([-1, -2])}

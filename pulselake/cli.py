@@ -11,35 +11,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.files import Folder
+from pulselake.functions.times import wall_clock
 from pulselake.jobs import JOBS, Job
 from pulselake.plans.operations.maintenance import maintain
 from pulselake.session import build_session, default_settings, shuffle_settings
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES
 from pulselake.sources.topics import subscribe
-from pulselake.streaming import alarms, boards, dedup, enrich, ingest, layers, matching, sql_delivery, star_log, windows
+from pulselake.streaming import (
+    alarms,
+    boards,
+    dedup,
+    enrich,
+    feed,
+    ingest,
+    layers,
+    matching,
+    serving,
+    sql_delivery,
+    star_log,
+    windows,
+)
 from pulselake.streaming.runner import supervise
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.layers import HOT_HOURLY, RAW_OBSERVATIONS, REPO_DIMENSION
+from pulselake.warehouse.layers import (
+    COLD_DAILY,
+    HOT_HOURLY,
+    RAW_OBSERVATIONS,
+    REPO_DIMENSION,
+    SNAPSHOT,
+    STARS_CHANGELOG,
+)
+from pulselake.warehouse.sql_store import CONNECTIONS
+from pulselake.warehouse.table import READER_GRACE_SECONDS
 
 Options = argparse.Namespace
 
-# Streams that follow the warehouse's raw observations.
+# Streams that follow the warehouse's raw observations, and the table that each fills.
 RAW_STREAMS = {
-    "snapshot": layers.start_snapshot,
-    "daily": layers.start_daily,
-    "hot": layers.start_hot,
-    "dedup": dedup.start_dedup,
-    "watermark-dedup": dedup.start_watermark_dedup,
-    "windows": windows.start_windows,
-    "star-log": star_log.start_star_log,
-    "leaderboard": boards.start_leaderboard,
-    "language-totals": boards.start_language_totals,
-    "latency-alarms": alarms.start_latency_alarms,
+    "snapshot": (layers.start_snapshot, SNAPSHOT),
+    "daily": (layers.start_daily, COLD_DAILY),
+    "hot": (layers.start_hot, HOT_HOURLY),
+    "dedup": (dedup.start_dedup, dedup.UNIQUE_RECORDS),
+    "watermark-dedup": (dedup.start_watermark_dedup, dedup.PROMPT_RECORDS),
+    "windows": (windows.start_windows, windows.window_table(60)),
+    "star-log": (star_log.start_star_log, STARS_CHANGELOG),
+    "leaderboard": (boards.start_leaderboard, boards.LEADERBOARD),
+    "language-totals": (boards.start_language_totals, boards.LANGUAGE_TOTALS),
+    "latency-alarms": (alarms.start_latency_alarms, alarms.LATENCY_ALARMS),
+    "snapshot-feed": (feed.start_feed, feed.SNAPSHOT_FEED),
 }
 
 
 def _realtime(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
-    """Feed the raw, snapshot, daily and hot tables from observation messages."""
+    """Feed the raw, snapshot, daily, hot and hourly activity tables from observation messages."""
     return layers.start_realtime_layers(messages, warehouse, options.once)
 
 
@@ -58,12 +82,17 @@ def _enrich(messages: DataFrame, warehouse: Warehouse, options: Options) -> Stre
 def _match(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
     """Pair observation messages with the detail messages that they triggered."""
     details = subscribe(warehouse.spark, options.detail_source, options.detail_start)
-    return matching.start_matching(messages, details, warehouse, options.once, options.splits)
+    return matching.start_matching(matching.poll_events(messages, details), warehouse, options.once, options.splits)
+
+
+def _serving(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
+    """Refresh the rankings and lookup records every five minutes from observation messages."""
+    return serving.start_serving(messages, warehouse, warehouse.table(RAW_OBSERVATIONS).rows, options.once)
 
 
 def _sql_store(messages: DataFrame, warehouse: Warehouse, options: Options) -> StreamingQuery:
     """Upsert the hot rows of observation messages into a SQL database."""
-    table = sql_delivery.hot_sql_table(warehouse.spark, options.url, options.table)
+    table = sql_delivery.hot_sql_table(warehouse.spark, options.url, options.table, options.connections)
     return sql_delivery.start_sql_delivery(messages, warehouse, table, options.once)
 
 
@@ -131,6 +160,7 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
         command.add_argument("--warehouse", required=True)
         command.add_argument("--once", action="store_true", help="stop when the backlog is done")
         command.add_argument("--restarts", type=int, default=10, help="how many failures in a row to resume after")
+        command.add_argument("--maintain", action="store_true", help="every hour, apply retention and clean up")
         return command
 
     def add_for_messages(name: str, start: Callable) -> argparse.ArgumentParser:
@@ -140,6 +170,7 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
         return command
 
     add_for_messages("realtime", _realtime)
+    add_for_messages("serving", _serving)
     command = add_for_messages("ingest", _ingest)
     command.add_argument("--details", action="store_true", help="the source holds detail messages")
     command.add_argument("--processing-time", action="store_true", help="fill the column proc_time")
@@ -148,12 +179,14 @@ def _add_stream_commands(parser: argparse.ArgumentParser) -> None:
     command = add_for_messages("match", _match)
     command.add_argument("--detail-source", required=True)
     command.add_argument("--detail-start")
-    command.add_argument("--splits", type=int, default=1, help="tasks that share the copies of one observation")
+    command.add_argument("--splits", type=int, default=matching.SPLITS, help="tasks that share a flood of copies")
     command = add_for_messages("sql-store", _sql_store)
     command.add_argument("--url", required=True, help="a postgresql://, mysql:// or sqlite:// address")
     command.add_argument("--table", default=HOT_HOURLY.short_name)
-    for name, start in RAW_STREAMS.items():
-        add(name, start, _follow_raw_table)
+    command.add_argument("--connections", type=int, default=CONNECTIONS, help="tasks that write at a time")
+    for name, (start, target) in RAW_STREAMS.items():
+        add(name, start, _follow_table).set_defaults(followed=RAW_OBSERVATIONS, target=target)
+    add("replica", feed.start_replica, _follow_table).set_defaults(followed=feed.SNAPSHOT_FEED, target=feed.REPLICA)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -168,11 +201,12 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--warehouse", required=True)
     _add_output_options(command)
 
-    command = commands.add_parser("maintain", help="compact all tables, and optionally apply retention")
+    command = commands.add_parser("maintain", help="compact and clean up all tables; optionally apply retention")
     command.set_defaults(handler=_maintain)
     command.add_argument("--warehouse", required=True)
     command.add_argument("--retain-as-of", type=parse_time, help="drop what has expired at this time, or 'now'")
-    command.add_argument("--list-unused", action="store_true", help="print the folders that no table uses any more")
+    command.add_argument("--list-unused", action="store_true", help="print the files that no reader needs any more")
+    command.add_argument("--grace-seconds", type=int, default=READER_GRACE_SECONDS, help="how long readers may take")
     return parser
 
 
@@ -194,27 +228,31 @@ def _run_sql(spark: SparkSession, options: Options) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _keep_running(start: Callable[[], StreamingQuery], warehouse: Warehouse, options: Options) -> None:
+    supervise(start, options.restarts, chore=lambda: options.maintain and maintain(warehouse, wall_clock()))
+
+
 def _follow_messages(spark: SparkSession, options: Options) -> None:
     warehouse, messages = Warehouse(spark, options.warehouse), subscribe(spark, options.source, options.start)
-    supervise(lambda: options.start_query(messages, warehouse, options), options.restarts)
+    _keep_running(lambda: options.start_query(messages, warehouse, options), warehouse, options)
 
 
-def _follow_raw_table(spark: SparkSession, options: Options) -> None:
+def _follow_table(spark: SparkSession, options: Options) -> None:
     warehouse = Warehouse(spark, options.warehouse)
-    observations = warehouse.table(RAW_OBSERVATIONS).stream()
-    supervise(lambda: options.start_query(observations, warehouse, options.once), options.restarts)
+    rows = warehouse.table(options.followed).stream(warehouse.checkpoint(options.target.name))
+    _keep_running(lambda: options.start_query(rows, warehouse, options.once), warehouse, options)
 
 
 def _maintain(spark: SparkSession, options: Options) -> None:
-    for report in maintain(Warehouse(spark, options.warehouse), options.retain_as_of):
+    for report in maintain(Warehouse(spark, options.warehouse), options.retain_as_of, options.grace_seconds):
         print(
             f"{report.table}: {len(report.expired_months)} months expired, "
-            f"{len(report.compacted_partitions)} partitions compacted, {len(report.unused_folders)} unused folders"
-            + (" (too many: clear them)" if report.needs_clearing else "")
+            f"{len(report.compacted_partitions)} partitions compacted, {report.bytes_freed} bytes freed, "
+            f"{len(report.removable)} unused files and folders of earlier runs, {report.versions} versions"
         )
         if options.list_unused:
-            for folder in report.unused_folders:
-                print(f"  {folder}")
+            for location in report.removable:
+                print(f"  {location}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

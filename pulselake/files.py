@@ -2,13 +2,15 @@
 
 import re
 import threading
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path, PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 _BACKLOG_BYTES_PER_CORE = 1 << 30
+ALL_AT_ONCE = {"maxBytesPerTrigger": 1 << 62}
 
 # HDFS refuses to rename onto a name that is taken. A local disk doesn't, so threads take turns.
 _RENAMING = threading.Lock()
@@ -24,20 +26,18 @@ def backlog_step_bytes(spark: SparkSession) -> int:
 
 
 def stream_files(
-    spark: SparkSession, path: str, columns: Mapping[str, str], paced: bool = True, pattern: str = ""
+    spark: SparkSession, path: str, columns: Mapping[str, str], pattern: str = "", **options: object
 ) -> DataFrame:
     """Stream the Parquet files at or under ``path``, or under those of its folders that match ``pattern``.
 
-    Unless ``paced``, all waiting files form one micro-batch.
+    A backlog is taken in steps, oldest files first, unless the file source's ``options`` say otherwise.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true")
-    if paced:
-        reader = reader.option("maxBytesPerTrigger", backlog_step_bytes(spark))
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": backlog_step_bytes(spark)} | options
     # The file source takes a single file only through a pattern, so the last name is written as one.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}/{pattern}")
+    return spark.readStream.schema(ddl(columns)).options(**options).parquet(f"{parent}{slash}{{{name}}}/{pattern}")
 
 
 class Folder:
@@ -61,8 +61,16 @@ class Folder:
         location = self._system.makeQualified(self._root).toUri()
         return Path(location.getPath()) if location.getScheme() == "file" else None
 
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._root).getLength() if self.exists() else 0
+    def size_in_bytes(self, name: str = ".") -> int:
+        return self._system.getContentSummary(self._path(name)).getLength() if self.exists(name) else 0
+
+    def date_in_order(self, names: Sequence[str]) -> bool:
+        """Give files rising modification times, and say whether the store keeps them. Object stores don't."""
+        for millis, path in enumerate(map(self._path, names), time.time_ns() // 1_000_000):
+            self._system.setTimes(path, millis, -1)
+            if self._system.getFileStatus(path).getModificationTime() != millis:
+                return False
+        return True
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""

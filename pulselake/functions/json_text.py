@@ -15,6 +15,7 @@ from pulselake.functions.columns import ColumnOrName, as_column
 
 _END = secrets.randbits(62)
 _END_MARK = f'{{"_end":{_END}}}'
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -35,6 +36,9 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
     Catalyst copies a plain column's expression into every filter on it; it can't do so across a generator.
     """
+    # JSON lets a member name repeat, and the last one counts. Spark reads this setting only when the rows are computed.
+    if rows.sparkSession.conf.get(_REPEATED_NAMES, None) is None:
+        rows.sparkSession.conf.set(_REPEATED_NAMES, "true")
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 

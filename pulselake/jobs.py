@@ -7,12 +7,25 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from pulselake.plans.collector import search
-from pulselake.plans.governance import exposure, lineage, message_audits, profiles, quality, table_audits
+from pulselake.plans.governance import exposure, lineage, message_audits, profiles, provenance, quality, table_audits
 from pulselake.plans.learning import forecast, imputation
 from pulselake.plans.models import daily, facts, hot, issues, languages, repositories, snapshots, staging, stars, trends
-from pulselake.plans.operations import bootstrap, housekeeping, marts, nightly
+from pulselake.plans.operations import bootstrap, housekeeping, marts, next_load, nightly
 from pulselake.plans.serving import dashboard, history, rankings
-from pulselake.streaming import alarms, boards, dedup, enrich, ingest, layers, matching, sql_delivery, star_log, windows
+from pulselake.streaming import (
+    alarms,
+    boards,
+    dedup,
+    enrich,
+    feed,
+    ingest,
+    layers,
+    matching,
+    serving,
+    sql_delivery,
+    star_log,
+    windows,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -33,6 +46,7 @@ JOBS: dict[str, Job] = {
         profiles.approx_distinct_repos,
         profiles.approx_latency_percentiles,
         profiles.approx_column_profile,
+        provenance.derived_row_provenance,
         quality.staging_quality_checks,
         quality.freshness_check,
         quality.quality_log_summary,
@@ -69,7 +83,9 @@ JOBS: dict[str, Job] = {
         housekeeping.hot_partition_expiry,
         housekeeping.layer_retention,
         housekeeping.ods_compaction,
+        housekeeping.storage_reclaim_run,
         marts.marts_batch_run,
+        next_load.load_after_retention_run,
         nightly.nightly_batch_run,
         dashboard.dash_star_trend,
         dashboard.dash_language_distribution,
@@ -90,6 +106,7 @@ JOBS: dict[str, Job] = {
         dedup.stream_dedup_records,
         dedup.stream_dedup_within_watermark,
         enrich.stream_enrich_dimensions,
+        feed.snapshot_feed_run,
         ingest.ods_ingest_stream,
         ingest.ods_detail_ingest_stream,
         layers.dwd_snapshot_stream,
@@ -97,6 +114,8 @@ JOBS: dict[str, Job] = {
         layers.hot_hourly_stream,
         layers.realtime_layers_run,
         matching.stream_detail_match,
+        serving.live_dashboard_run,
+        serving.serving_refresh_run,
         sql_delivery.hot_sql_store_upsert,
         star_log.stream_stars_changelog,
         windows.stream_hourly_windows,

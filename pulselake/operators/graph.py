@@ -1,6 +1,6 @@
 """Reachability and depth in a directed graph, given as a DataFrame of ``source`` and ``target``.
 
-Both operators double the distance they cover in each pass, so a chain of a thousand edges takes about ten.
+The searches of a whole graph double the distance they cover in each pass, so a thousand edges in a row take ten.
 Every pass is checkpointed to the shared folder, which keeps plans short and survives lost executors.
 """
 
@@ -10,16 +10,52 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.session import materialize, materialize_measured, run_together
+from pulselake.session import materialize, materialize_measured, run_together, shuffle_width
 
 # Strides are only doubled while that takes at most this many rows per edge of the graph.
 MAX_STRIDES_PER_EDGE = 8
+_HOPS_PER_PASS = 4
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("source", "target").where("source != target").distinct()
 
 
+def end_to_end(first_legs: DataFrame, second_legs: DataFrame) -> DataFrame:
+    """Every second leg, once with the ``source`` of each first leg that ends where it starts.
+
+    A hub's few rows give very many pairs, which Spark's skew handling doesn't see. So the first legs into a node are
+    split by source, and its second legs are copied to just the splits that exist.
+    """
+    split = F.pmod(F.hash("source"), F.lit(4 * shuffle_width(first_legs.sparkSession)))
+    arriving = first_legs.select("source", F.col("target").alias("via"), split.alias("split"))
+    leaving = arriving.select("via", "split").distinct().join(second_legs.withColumnRenamed("source", "via"), "via")
+    return arriving.join(leaving, ["via", "split"]).select(*second_legs.columns)
+
+
+def _shortest(paths: DataFrame) -> tuple[DataFrame, dict]:
+    shortest = paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
+    return materialize_measured(shortest, farthest="max(hops)")
+
+
+def hops_from(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from each of a column of nodes to every ``target`` that it reaches, itself included.
+
+    The search goes outward breadth first, so it costs what those nodes reach and not what the graph holds.
+    """
+    edges = materialize(_distinct_edges(edges).toDF("target", "next"))
+    known, reach = starts.toDF("source").selectExpr("source", "source AS target", "0 AS hops"), 0
+    while True:
+        frontier = known.where(F.col("hops") == reach)
+        for _ in range(_HOPS_PER_PASS):
+            reach += 1
+            frontier = frontier.join(edges, "target").selectExpr("source", "next AS target").distinct()
+            known = known.union(frontier.withColumn("hops", F.lit(reach)))
+        known, figures = _shortest(known)
+        if figures.get("farthest") != reach:
+            return known
+
+
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``source`` to ``target``, and its fewest ``hops``.
 
@@ -29,11 +65,8 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     known = materialize(_distinct_edges(edges).withColumn("hops", F.lit(1)))
     reach = farthest = 1
     while farthest == reach:
-        first_legs = known.where(F.col("hops") == reach).selectExpr("source", "target AS via")
-        second_legs = known.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
-        longer = first_legs.join(second_legs, "via").where("source != target").drop("via")
-        shortest = known.unionByName(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        known, figures = materialize_measured(shortest, farthest="max(hops)")
+        longer = end_to_end(known.where(F.col("hops") == reach), known.withColumn("hops", F.col("hops") + reach))
+        known, figures = _shortest(known.unionByName(longer.where("source != target")))
         reach, farthest = 2 * reach, figures.get("farthest")
     return known
 

@@ -1,25 +1,11 @@
--- Each topic's messages whose record id isn't in its raw table; more than 10000 fail the check.
-WITH sent AS (
-    SELECT 'repo_messages' AS topic, *, TRY_CAST(msg_value AS JSON) ->> '$.record_id' AS record_id FROM repo_messages
+-- Before any ingest, all of a topic's messages are pending; more than 10000 fail the check.
+WITH topics AS (
+    SELECT 'repo_messages' AS topic, count(*) AS messages, min(msg_offset) AS first, min(msg_time) AS oldest
+    FROM repo_messages
     UNION ALL
-    SELECT 'detail_messages', *, TRY_CAST(msg_value AS JSON) ->> '$.record_id' FROM detail_messages
-),
-stored_ids AS (
-    SELECT 'repo_messages' AS topic, record_id, true AS is_stored FROM repo_observations
-    UNION
-    SELECT 'detail_messages', record_id, true FROM repo_details
-),
-marked AS (
-    SELECT *, is_stored IS NULL AS is_pending
-    FROM sent LEFT JOIN stored_ids USING (topic, record_id)
-    WHERE record_id IS NOT NULL
+    SELECT 'detail_messages', count(*), min(msg_offset), min(msg_time) FROM detail_messages
 )
 SELECT
-    topic,
-    count(record_id) AS messages,
-    count(*) FILTER (is_pending) AS pending,
-    min(msg_offset) FILTER (is_pending) AS first_pending_offset,
-    min(msg_time) FILTER (is_pending) AS oldest_pending_time,
+    topic, messages, messages AS pending, first AS first_pending_offset, oldest AS oldest_pending_time,
     if(pending > 10000, 'FAIL', 'PASS') AS status
-FROM (SELECT unnest(['repo_messages', 'detail_messages']) AS topic) LEFT JOIN marked USING (topic)
-GROUP BY topic
+FROM topics

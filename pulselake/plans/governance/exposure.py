@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.operators.graph import hops_from
 from pulselake.operators.latest import earliest_by_key, latest_by_key
 from pulselake.operators.lookups import look_up
 from pulselake.plans.governance.checks import FAIL
-from pulselake.plans.governance.lineage import downstream_tables
+from pulselake.plans.governance.lineage import edges_of
 from pulselake.session import materialize
 from pulselake.sources.inputs import LINEAGE_ENTRIES, QUALITY_RESULTS
 
@@ -25,11 +26,9 @@ def failing_tables(quality_log: DataFrame) -> DataFrame:
 def exposed_tables(quality_log: DataFrame, lineage_log: DataFrame) -> DataFrame:
     """Each table that fails a check or lies downstream of one that does, with the nearest such table."""
     failing = materialize(failing_tables(quality_log))
-    paths = downstream_tables(lineage_log).toDF("failing_table", "table_name", "hops")
-    downstream = look_up(paths, failing, ["failing_table"], salt_by="table_name").where("checks IS NOT NULL")
-    itself = failing.withColumns({"table_name": F.col("failing_table"), "hops": F.lit(0)})
+    paths = hops_from(failing.select("failing_table"), edges_of(lineage_log))
     nearest = earliest_by_key(
-        downstream.unionByName(itself),
+        look_up(paths.toDF("failing_table", "table_name", "hops"), failing, ["failing_table"], salt_by="table_name"),
         ["table_name"],
         ["hops", "failing_table"],
         failing_tables=F.count("*"),

@@ -11,19 +11,23 @@ from pulselake.operators.graph import longest_depths, shortest_hops
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.lookups import look_up
 from pulselake.session import materialize
-from pulselake.sources.inputs import LINEAGE_ENTRIES
+from pulselake.sources.inputs import LINEAGE_ENTRIES, Input
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.layers import LINEAGE_LOG
 from pulselake.warehouse.table import Batch
+from pulselake.warehouse.upkeep import compact
 
 LOADED_FROM = "ETL"
 FOREIGN_KEY = "FK"
 
+# Streams log every batch, so the log is compacted after this many to keep its list of folders short.
+BATCHES_PER_COMPACTION = 100
+
 
 def record_lineage(
     warehouse: Warehouse,
-    dependencies: Sequence[tuple[TableDefinition, TableDefinition]],
+    dependencies: Sequence[tuple[TableDefinition | Input, TableDefinition]],
     batch_id: str,
     etl_time: datetime,
     batch: Batch | None = None,
@@ -34,7 +38,10 @@ def record_lineage(
     entries = edges.withColumns(
         {"relation": F.lit(LOADED_FROM), "batch_id": F.lit(batch_id), "etl_time": time_literal(etl_time)}
     )
-    warehouse.table(LINEAGE_LOG).append(entries.withColumn("id", F.xxhash64(*entries.columns)), batch)
+    log = warehouse.table(LINEAGE_LOG)
+    log.append(entries.withColumn("id", F.xxhash64(*entries.columns)), batch)
+    if batch and (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(log)
 
 
 def current_edges(log: DataFrame) -> DataFrame:
@@ -44,13 +51,13 @@ def current_edges(log: DataFrame) -> DataFrame:
 
 def downstream_tables(log: DataFrame) -> DataFrame:
     """Every table with each table downstream of it, and the fewest hops between them."""
-    return shortest_hops(_edges(log)).toDF("upstream_table", "downstream_table", "hops")
+    return shortest_hops(edges_of(log)).toDF("upstream_table", "downstream_table", "hops")
 
 
 def rebuild_waves(log: DataFrame) -> DataFrame:
     """Each table's wave, which comes after those of all its sources. Foreign keys don't force an order."""
     tables = log.select(F.explode(F.array("source_table", "target_table")).alias("node"))
-    depths = longest_depths(tables, _edges(log.where(F.col("relation") != FOREIGN_KEY)))
+    depths = longest_depths(tables, edges_of(log.where(F.col("relation") != FOREIGN_KEY)))
     return depths.selectExpr("node AS table_name", "depth AS wave", "depth IS NULL AS blocked")
 
 
@@ -66,7 +73,7 @@ def stale_dependencies(log: DataFrame) -> DataFrame:
     )
 
 
-def _edges(log: DataFrame) -> DataFrame:
+def edges_of(log: DataFrame) -> DataFrame:
     return log.selectExpr("source_table AS source", "target_table AS target")
 
 

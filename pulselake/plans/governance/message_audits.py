@@ -6,17 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import total
 from pulselake.functions.json_text import with_object
 from pulselake.functions.times import day_of, millis_between
 from pulselake.operators.filters import having
 from pulselake.operators.sequences import greatest_before, look_back
 from pulselake.plans.governance.checks import FAIL, PASS, log_results
 from pulselake.session import across_cores
-from pulselake.sources.inputs import DETAIL_MESSAGES, DETAILS, OBSERVATION_MESSAGES, OBSERVATIONS
-from pulselake.sources.messages import decode
+from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
 from pulselake.sources.schemas import WATERMARK_SECONDS
+from pulselake.sources.topics import offset_mark
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.layers import RAW_DETAILS, RAW_OBSERVATIONS
 
 INTEGER_FIELDS = ("repo_id", "stars", "forks", "open_issues")
 
@@ -63,47 +63,34 @@ def late_messages(messages: DataFrame, allowed_seconds: int) -> DataFrame:
     )
 
 
-def pending_records(messages: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row: the messages that carry a record id, and those of them whose id the raw table lacks."""
-    sent = decode(messages, {"record_id": "string"}).select("record_id", "msg_offset", "msg_time")
-    both = sent.unionByName(raw.selectExpr("record_id", "true AS stored"), allowMissingColumns=True)
-    records = (
-        having(both, "record_id")
-        .groupBy("record_id")
-        .agg(
-            F.count("msg_offset").alias("copies"),
-            F.min("msg_offset").alias("offset"),
-            F.min("msg_time").alias("time"),
-            F.max("stored").alias("stored"),
-        )
-    )
-    pending = F.col("stored").isNull()
-    return records.agg(
-        total("copies").alias("messages"),
-        total(F.when(pending, F.col("copies"))).alias("pending"),
-        F.min(F.when(pending, F.col("offset"))).alias("first_pending_offset"),
-        F.min(F.when(pending, F.col("time"))).alias("oldest_pending_time"),
+def pending_messages(messages: DataFrame, last_ingested: int | None) -> DataFrame:
+    """One row: a topic's messages, and those of them that lie beyond the last ingested offset."""
+    pending = F.lit(True) if last_ingested is None else F.col("msg_offset") > last_ingested
+    return messages.agg(
+        F.count("*").alias("messages"),
+        F.count_if(pending).alias("pending"),
+        F.min(F.when(pending, F.col("msg_offset"))).alias("first_pending_offset"),
+        F.min(F.when(pending, F.col("msg_time"))).alias("oldest_pending_time"),
     )
 
 
 def consumer_lag_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, max_pending: int = 10_000
 ) -> DataFrame:
-    """Check how many messages of each topic haven't reached their raw table, and log the results.
+    """Check how many messages of each topic the ingest has yet to take, and log the results for its raw table.
 
-    Messages are matched by record id, so the check needs no access to the streams' checkpoints. A topic fails above
-    ``max_pending``.
+    Offsets are compared with the last one that the raw table has noted, so purged rows and unreadable messages count
+    as taken. The raw table is that of ``data_dir``, or else the warehouse's. A topic fails above ``max_pending``.
     """
-    lags = [
-        pending_records(across_cores(topic.read(spark, data_dir)), raw.read(spark, data_dir)).select(
-            F.lit(topic.name).alias("topic"), "*"
-        )
-        for topic, raw in ((OBSERVATION_MESSAGES, OBSERVATIONS), (DETAIL_MESSAGES, DETAILS))
-    ]
+    warehouse, lags = Warehouse(spark, warehouse_dir), []
+    for topic, definition in ((OBSERVATION_MESSAGES, RAW_OBSERVATIONS), (DETAIL_MESSAGES, RAW_DETAILS)):
+        raw = Warehouse(spark, data_dir).find(definition) or warehouse.find(definition)
+        lag = pending_messages(topic.read(spark, data_dir), raw and raw.version().batches.get(offset_mark()))
+        lags.append(lag.select(F.lit(topic.name).alias("topic"), "*", F.lit(definition.name).alias("table")))
     status = F.when(F.col("pending") > max_pending, FAIL).otherwise(PASS)
     results = reduce(DataFrame.unionByName, lags).withColumn("status", status)
-    check_name = F.concat("topic", F.lit(":consumer_lag"))
-    return log_results(Warehouse(spark, warehouse_dir), results, check_name, ["messages", "pending"])
+    check_name = F.concat("table", F.lit(":consumer_lag"))
+    return log_results(warehouse, results, check_name, ["messages", "pending"]).drop("table")
 
 
 def message_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Monitoring figures from fixed-size sketches, which merge and so never shuffle the values themselves."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import maxima
 from pulselake.functions.times import day_of, day_text, delay_micros, month_text
 from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.merges import upsert_reduced
+from pulselake.warehouse.table import Batch
 
 # 2**14 registers: about 8 kB per sketch, with a standard error under 1%.
 SKETCH_BITS = 14
@@ -50,8 +52,10 @@ def daily_repo_sketches(observations: DataFrame) -> DataFrame:
 
 
 def combine_sketches(sketches: DataFrame) -> DataFrame:
-    """Fold summaries of one day that were taken at different times, so that purged raw rows stay counted."""
-    return sketches.groupBy(*REPO_SKETCHES.key).agg(*maxima("observations"), F.hll_union_agg("repos").alias("repos"))
+    """Fold summaries of different rows of one day."""
+    return sketches.groupBy(*REPO_SKETCHES.key).agg(
+        F.sum("observations").alias("observations"), F.hll_union_agg("repos").alias("repos")
+    )
 
 
 def repos_by_period(sketches: DataFrame) -> DataFrame:
@@ -101,10 +105,18 @@ def approx_distinct_repos(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Store a daily sketch per language, and estimate distinct repositories by day, month and all time.
 
     Distinct counts don't add up over days, but sketches do, so long periods are answered without raw rows. One row
-    per language and ``period_key``; estimates are typically within 1%.
+    per language and ``period_key``; estimates are typically within 1%. Each run adds only the rows of ``data_dir``
+    that no earlier run has counted, and purged rows stay counted.
     """
-    table = Warehouse(spark, warehouse_dir).table(REPO_SKETCHES)
-    upsert_reduced(table, daily_repo_sketches(OBSERVATIONS.read(spark, data_dir)), combine_sketches)
+    warehouse = Warehouse(spark, warehouse_dir)
+    table, source = warehouse.table(REPO_SKETCHES), uuid.uuid5(uuid.NAMESPACE_URL, OBSERVATIONS.path(data_dir))
+    checkpoint = warehouse.checkpoint(f"{REPO_SKETCHES.name}-{source}")
+
+    def add(rows: DataFrame, batch: Batch) -> None:
+        upsert_reduced(table, daily_repo_sketches(rows), combine_sketches, batch)
+
+    uncounted = OBSERVATIONS.stream(spark, data_dir, checkpoint).select("language", "repo_id", "_insert_time")
+    start(uncounted, add, checkpoint, once=True).awaitTermination()
     return repos_by_period(table.rows())
 
 

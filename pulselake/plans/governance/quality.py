@@ -28,7 +28,7 @@ from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import across_cores, materialize
 from pulselake.sources.inputs import OBSERVATIONS, QUALITY_RESULTS
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.layers import HOT_HOURLY
+from pulselake.warehouse.layers import HOT_HOURLY, RAW_OBSERVATIONS
 
 # unique_repo_id fails as soon as a repository is listed on two days; STAGING_KEY_CHECK tests the real grain.
 STAGING_CHECKS = (
@@ -88,7 +88,7 @@ def staging_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: st
 def hot_quality_checks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Test the stored hot table for a unique key and filled columns, and log each result.
 
-    Counters that are missing in up to 1% of the rows only give a warning. A new table is first filled from the input.
+    Counters that are missing in up to 1% of the rows only give a warning. Landed input is first merged into the table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     return check_and_log(warehouse, HOT_HOURLY.name, current_hot_table(warehouse, data_dir).rows(), HOT_CHECKS)
@@ -103,7 +103,7 @@ def freshness_check(
     five minutes or without any row.
     """
     results = feed_freshness(OBSERVATIONS.read(spark, data_dir), as_of)
-    check_name = F.concat(F.lit("freshness:"), "language")
+    check_name = F.concat(F.lit(f"{RAW_OBSERVATIONS.name}:freshness:"), "language")
     return log_results(Warehouse(spark, warehouse_dir), results, check_name, ["latest_time", "age_ms"])
 
 

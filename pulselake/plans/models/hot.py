@@ -31,6 +31,7 @@ HOT_BUCKETED = replace(
     HOT_HOURLY,
     name="dws.dws_repo_hourly_bucketed",
     partitions=by_month("hour_slot") | by_bucket("repo_id", HOT_BUCKETS),
+    slices=None,
 )
 
 _VALIDATED_COLUMNS = {**HOT_HOURLY.columns, "accepted": "boolean", "missing": "string"}
@@ -80,8 +81,12 @@ def seeded_hot_table(warehouse: Warehouse, data_dir: str) -> Table:
 
 
 def current_hot_table(warehouse: Warehouse, data_dir: str) -> Table:
-    """For readers: the hot table that ``data_dir`` stores, or else the warehouse's."""
-    return filled_table(warehouse.spark, data_dir, HOT_HOURLY) or seeded_hot_table(warehouse, data_dir)
+    """The hot table that ``data_dir`` stores, or else the warehouse's with the observations merged in."""
+    if stored := filled_table(warehouse.spark, data_dir, HOT_HOURLY):
+        return stored
+    table = warehouse.table(HOT_HOURLY)
+    upsert_hot(table, OBSERVATIONS.read(warehouse.spark, data_dir))
+    return table
 
 
 def hot_days(hot: DataFrame) -> GroupedData:

@@ -62,16 +62,17 @@ def upsert_snapshot(table: Table, versions: DataFrame, tie_break: Sequence[str]
 
 
 def merge_backlog(table: Table, versions: DataFrame) -> DataFrame:
-    """Merge versions into the snapshot and return the whole table with each row's ``outcome``."""
-    before = set(table.folders())
-    rewritten = upsert_snapshot(table, versions, _MERGED_VALUES)
-    after = set(table.folders())
+    """Merge versions into the snapshot, where they lose full ties; all of its rows, each with its ``outcome``."""
+    touched = table.folders_for(versions)
+    stored = table.rows(touched).withColumn("is_stored", F.lit(True))
+    rivals = stored.unionByName(versions.withColumn("is_stored", F.lit(False)))
+    rewritten = table.replace(latest_versions(rivals, [*_MERGED_VALUES, "is_stored"]), touched)
 
     version = F.struct("etl_time", "record_id", *_MERGED_VALUES)
-    old = table.rows(sorted(before - after)).select(*SNAPSHOT.key, version.alias("old"))
+    old = stored.select(*SNAPSHOT.key, version.alias("old"))
     outcome = F.when(F.col("old").isNull(), "inserted").when(version != F.col("old"), "updated").otherwise("kept")
     merged = table.rows(rewritten).join(old, list(SNAPSHOT.key), "left").withColumn("outcome", outcome)
-    untouched = table.rows(sorted(before & after)).withColumn("outcome", F.lit("kept"))
+    untouched = table.rows(sorted(set(table.folders()) - set(rewritten))).withColumn("outcome", F.lit("kept"))
     return untouched.unionByName(merged.drop("old"))
 
 

@@ -1,7 +1,5 @@
 """Each repository's star history: the log of its changes, and increments over a day and a week."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,31 +7,56 @@ from pulselake.functions.times import DAY_US, day_text, epoch_hour
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.sequences import look_back, previous, values_as_of
+from pulselake.session import materialize_measured
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.layers import STARS_CHANGELOG
-from pulselake.warehouse.merges import replace_groups
+from pulselake.warehouse.definition import TableDefinition
+from pulselake.warehouse.layers import STARS_CHANGELOG, TRACE_COLUMNS
+from pulselake.warehouse.merges import upsert_reduced
 
 # Decides between readings of one repository at the same instant.
-READING_ORDER = ("record_id", "stars", "repo_name", "language")
+READING_ORDER = ("record_id", "stars", "repo_name", "language", "source_batch")
+
+_FIRST_FIELDS = "event_time: timestamp_ntz, record_id: string, stars: bigint"
+
+# Each repository's first and last reading ever, which outlast the retention of both the raw table and the log.
+STAR_ENDS = TableDefinition(
+    "dwd.star_ends",
+    {
+        "repo_id": "bigint",
+        "first": f"struct<{_FIRST_FIELDS}>",
+        "last": f"struct<{_FIRST_FIELDS}, repo_name: string, language: string, source_batch: string>",
+    },
+    key=("repo_id",),
+)
 
 INCREMENT_LAGS_US = {"stars_1d": DAY_US, "stars_7d": 7 * DAY_US}
 
 
 def star_readings(observations: DataFrame) -> DataFrame:
     """The observations that tell a repository's stars at a known time, which becomes ``event_time``."""
-    readings = having(observations, "repo_id", "stars", "_insert_time")
+    readings = having(observations, "repo_id", "stars", "_insert_time").withColumnRenamed("crawl_batch", "source_batch")
     return readings.select("repo_id", F.col("_insert_time").alias("event_time"), *READING_ORDER)
 
 
+def reading_ends(readings: DataFrame) -> DataFrame:
+    """Each repository's ``first`` and ``last`` reading."""
+    first, last = F.struct("event_time", "record_id", "stars"), F.struct("event_time", *READING_ORDER)
+    return combine_ends(readings.withColumns({"first": first, "last": last}))
+
+
+def combine_ends(ends: DataFrame) -> DataFrame:
+    return ends.groupBy("repo_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def one_per_instant(readings: DataFrame) -> DataFrame:
     return latest_by_key(readings, STARS_CHANGELOG.key, READING_ORDER)
 
 
-def with_stars_before(readings: DataFrame, series: Sequence[str] = ("repo_id",)) -> DataFrame:
-    """Add the stars of the series' previous reading to readings that are one per instant."""
+def with_stars_before(readings: DataFrame) -> DataFrame:
+    """Add the stars of the repository's previous reading to readings that are one per instant."""
     hour = epoch_hour("event_time")
-    return look_back(readings.drop("record_id"), series, [hour], ["event_time"], stars_before=previous("stars"))
+    return look_back(readings.drop("record_id"), ["repo_id"], [hour], ["event_time"], stars_before=previous("stars"))
 
 
 def change_entries(followed: DataFrame) -> DataFrame:
@@ -43,10 +66,42 @@ def change_entries(followed: DataFrame) -> DataFrame:
             "stars_after": F.col("stars"),
             "stars_delta": F.col("stars") - F.col("stars_before"),
             "snapshot_date": day_text("event_time"),
+            "etl_time": F.col("event_time"),
         }
     )
 
 
+def load_changes(warehouse: Warehouse, observations: DataFrame) -> None:
+    """Upsert the change log from a history whose older rows may have been purged.
+
+    What is stored stands in for those rows: each entry, and each repository's last reading so far, counts as one more
+    reading. Where nothing is left before a reading that isn't the repository's first, it keeps its stored verdict.
+    """
+    log, ends, readings = warehouse.table(STARS_CHANGELOG), warehouse.table(STAR_ENDS), star_readings(observations)
+    new_ends, figures = materialize_measured(reading_ends(readings), since="min(date(first.event_time))")
+    if not figures.get("since"):
+        return
+    stand_ins = (
+        log.rows().withColumnsRenamed({"stars_after": "stars", "stars_before": "known_before"}),
+        ends.rows().select("repo_id", "last.*"),
+    )
+    timeline = readings.withColumn("is_read", F.lit(True))
+    for rows in stand_ins:
+        timeline = timeline.unionByName(rows, allowMissingColumns=True)
+    instants = latest_by_key(
+        timeline.select(*readings.columns, "is_read", "known_before"),
+        STARS_CHANGELOG.key,
+        ["is_read", *READING_ORDER],
+        stored_before=F.max("known_before"),
+    )
+    followed = with_stars_before(instants).join(ends.rows().select("repo_id", "first"), "repo_id", "left")
+    before = F.coalesce("stars_before", "stored_before", F.expr("IF(first.event_time < event_time, stars, NULL)"))
+    since = figures["since"].isoformat()
+    entries = change_entries(followed.withColumn("stars_before", before)).where(F.col("snapshot_date") >= since)
+    log.replace(entries, log.folders_where("part_day", lambda day: day >= since))
+    upsert_reduced(ends, new_ends, combine_ends)
+
+
 def with_increments(observations: DataFrame) -> DataFrame:
     """Every reading with its gain over the latest reading at least a day, and a week, older; 0 without one."""
     key = ["repo_id", "_insert_time"]
@@ -58,16 +113,14 @@ def with_increments(observations: DataFrame) -> DataFrame:
 
 
 def stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Fill the star change log from the full history, replacing the entries of the days that it covers.
+    """Fill the star change log, or continue it. Entries stay when the raw rows behind them are purged.
 
     One row for a repository's first reading and one for every change after it, with the stars before, after and
     their difference. It holds the whole star history without the polls that saw no change.
     """
-    table = Warehouse(spark, warehouse_dir).table(STARS_CHANGELOG)
-    readings = star_readings(OBSERVATIONS.read(spark, data_dir))
-    covered = readings.select("repo_id", day_text("event_time").alias("snapshot_date"))
-    replace_groups(table, change_entries(with_stars_before(one_per_instant(readings))), covered)
-    return table.rows()
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_changes(warehouse, OBSERVATIONS.read(spark, data_dir))
+    return warehouse.table(STARS_CHANGELOG).rows().drop(*TRACE_COLUMNS)
 
 
 def star_increments(spark: SparkSession, data_dir: str) -> DataFrame:

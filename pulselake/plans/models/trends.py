@@ -15,6 +15,7 @@ from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import GLOBAL_METRICS, LANGUAGE_TREND, TRACE_COLUMNS
 from pulselake.warehouse.merges import replace_matching
 from pulselake.warehouse.table import Table
+from pulselake.warehouse.upkeep import complete_from
 
 
 def _leader(score: str, tie_break: str, label: str) -> Column:
@@ -30,7 +31,7 @@ def language_days(daily: DataFrame) -> DataFrame:
         total("total_stars").alias("total_stars"),
         F.zeroifnull(F.try_divide(F.sum("total_stars"), F.count("total_stars"))).alias("avg_stars"),
         _leader("total_stars", "repo_id", "repo_name").alias("top_repo"),
-        *maxima("source_batch"),
+        *maxima(*TRACE_COLUMNS),
     )
 
 
@@ -88,22 +89,21 @@ def topic_trend(observations: DataFrame) -> DataFrame:
 
 
 def load_language_trend(table: Table, daily: Table, since: date | None = None) -> None:
-    """Load the trend from the cold daily table. Days before ``since`` stay, and give the baseline for growth.
+    """Load the trend from the cold daily table, from ``since`` on. Other days stay and give the baseline for growth.
 
-    Whole days are replaced, so a language whose repositories have all moved to another one loses its row.
+    Whole days are replaced, so a language whose repositories have all moved to another one loses its row. A stored day
+    that a purge has since cut into is never loaded again.
     """
-    is_loaded = F.col("stat_date") >= F.lit(since) if since else F.lit(True)
-    earlier = table.rows().where(~is_loaded).select("stat_date", "language", "total_stars")
-    days = language_days(daily.rows_since(since)).unionByName(earlier, allowMissingColumns=True)
-    replace_matching(table, with_growth(days).where(is_loaded), ["stat_date"])
+    folders = table.folders()
+    stored = table.rows(folders).withColumn("standing", F.expr(f"IF(stat_date < DATE '{complete_from(daily)}', 2, 0)"))
+    loaded = LANGUAGE_TREND.conform(language_days(daily.rows_since(since))).withColumn("standing", F.lit(1))
+    days = stored.unionByName(loaded).withColumn("best", F.max("standing").over(Window.partitionBy("stat_date")))
+    table.replace(with_growth(days.where("standing = best")), folders)
 
 
 def load_global_metrics(table: Table, hourly: Table, since: date | None = None) -> None:
     """Load the metrics from the hourly activity table. Days before ``since`` stay as they are."""
-    hours = hourly.read()
-    if since:
-        hours = hours.where((F.col("part_month") >= f"{since:%Y-%m}") & (F.col("hour_slot") >= since.isoformat()))
-    replace_matching(table, global_metrics(hours))
+    replace_matching(table, global_metrics(hourly.rows_since(since)))
 
 
 def ads_language_trend(

@@ -1,22 +1,26 @@
-"""Table upkeep with an account of what it did: month expiry, retention and compaction."""
+"""Table upkeep with an account of what it did: month expiry, retention, compaction and clean-up."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulselake.files import Folder
 from pulselake.functions.columns import total
 from pulselake.plans.models.daily import repo_days
 from pulselake.plans.models.hot import seeded_hot_table
 from pulselake.plans.models.snapshots import latest_versions, snapshot_versions
+from pulselake.plans.operations.maintenance import TableUpkeep, log_version_alarms, maintain_table
 from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import run_together
 from pulselake.sources.inputs import DETAILS, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.layers import COLD_DAILY, RAW_DETAILS, RAW_OBSERVATIONS, SNAPSHOT
 from pulselake.warehouse.merges import load_history, load_once
-from pulselake.warehouse.table import Table
+from pulselake.warehouse.table import READER_GRACE_SECONDS, Table
 from pulselake.warehouse.upkeep import TARGET_FILE_BYTES, compact, expire_months, file_sizes, purge
 
 
@@ -60,6 +64,38 @@ def compact_and_report(raw: Table, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     return report.drop("partition").withColumnRenamed("part_day", "ingest_date")
 
 
+def storage_account(table: Table, upkeep: TableUpkeep) -> DataFrame:
+    """One row that holds a table's rows against those in all of its data files, in use or not."""
+    time = table.definition.retention.column if table.definition.retention else "update_time"
+    kept = files = table.read().select(time)
+    if Folder(table.spark, table.path).exists("data"):
+        files = table.spark.read.schema(kept.schema).parquet(f"{table.path}/data", recursiveFileLookup=True)
+    both = kept.withColumn("is_kept", F.lit(True)).union(files.withColumn("is_kept", F.lit(False)))
+    return both.selectExpr(
+        "count_if(is_kept) AS rows_kept",
+        f"min({time}) FILTER (WHERE is_kept) AS oldest_kept",
+        "count_if(NOT is_kept) AS rows_on_disk",
+        f"{upkeep.bytes_freed}L AS bytes_freed",
+    )
+
+
+def _tables_with_retention(warehouse: Warehouse, data_dir: str) -> dict[str, Callable[[], Table]]:
+    """By name, a function that opens the table and fills it from the input if it is new."""
+    observations = OBSERVATIONS.read(warehouse.spark, data_dir)
+
+    def seeded(definition: TableDefinition, load: Callable, first_rows: DataFrame) -> Table:
+        table = warehouse.table(definition)
+        load(table, first_rows)
+        return table
+
+    return {
+        "raw_observations": partial(seeded, RAW_OBSERVATIONS, load_history, observations),
+        "raw_details": partial(seeded, RAW_DETAILS, load_history, DETAILS.read(warehouse.spark, data_dir)),
+        "snapshot": partial(seeded, SNAPSHOT, load_once, latest_versions(snapshot_versions(observations))),
+        "daily": partial(seeded, COLD_DAILY, load_once, repo_days(observations)),
+    }
+
+
 def hot_partition_expiry(
     spark: SparkSession,
     data_dir: str,
@@ -83,22 +119,38 @@ def layer_retention(
     Raw rows are kept for 7 days, the snapshot for 30 and the daily table for 90, counted back from ``as_of``. One
     row per table accounts for what went and what stayed.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    observations = OBSERVATIONS.read(spark, data_dir)
-    layers = {
-        "raw_observations": (RAW_OBSERVATIONS, load_history, observations),
-        "raw_details": (RAW_DETAILS, load_history, DETAILS.read(spark, data_dir)),
-        "snapshot": (SNAPSHOT, load_once, latest_versions(snapshot_versions(observations))),
-        "daily": (COLD_DAILY, load_once, repo_days(observations)),
-    }
+    tables = _tables_with_retention(Warehouse(spark, warehouse_dir), data_dir)
 
     def retain(name: str) -> DataFrame:
-        definition, load, first_rows = layers[name]
-        table = warehouse.table(definition)
-        load(table, first_rows)
-        return purge_and_report(table, as_of).select(F.lit(name).alias("table_name"), "*")
+        return purge_and_report(tables[name](), as_of).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, run_together(spark, *(partial(retain, name) for name in tables)))
+
+
+def storage_reclaim_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    grace_seconds: int = READER_GRACE_SECONDS,
+) -> DataFrame:
+    """Purge, expire, compact and clean up the raw, snapshot, daily and hot tables. New ones are first filled.
+
+    One row per table, with the rows that it keeps and those still on disk. Files are erased ``grace_seconds`` after
+    they were replaced, unless a stream has yet to read them. Only files that this process wrote are erased;
+    ``maintain --list-unused`` names the others.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    tables = _tables_with_retention(warehouse, data_dir) | {"hot": partial(seeded_hot_table, warehouse, data_dir)}
+
+    def reclaim(name: str) -> tuple[TableUpkeep, DataFrame]:
+        table = tables[name]()
+        upkeep = maintain_table(table, as_of, grace_seconds)
+        return upkeep, storage_account(table, upkeep).select(F.lit(name).alias("table_name"), "*")
 
-    return reduce(DataFrame.unionByName, run_together(spark, *(partial(retain, name) for name in layers)))
+    reports, accounts = zip(*run_together(spark, *(partial(reclaim, name) for name in tables)), strict=True)
+    log_version_alarms(warehouse, reports)
+    return reduce(DataFrame.unionByName, accounts)
 
 
 def ods_compaction(

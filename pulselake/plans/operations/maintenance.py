@@ -1,35 +1,57 @@
-"""Routine upkeep of every table in a warehouse."""
+"""Routine upkeep of every table in a warehouse: retention, compaction and clean-up."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
+from pyspark.sql import functions as F
+
+from pulselake.plans.governance.checks import WARN, log_results
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import HOT_HOURLY
+from pulselake.warehouse.reclaim import stored_versions, unneeded_files
+from pulselake.warehouse.table import READER_GRACE_SECONDS, Table
 from pulselake.warehouse.upkeep import compact, expire_months, purge
 
-# More replaced folders than this mean that nothing is clearing them away.
-MAX_UNUSED_FOLDERS = 1000
+MAX_STORED_VERSIONS = 1000
 
 
 class TableUpkeep(NamedTuple):
+    """``removable`` lists what no reader needs but an earlier run wrote; a run erases only its own files."""
+
     table: str
     expired_months: list[str]
     compacted_partitions: list[str]
-    unused_folders: list[str]
-
-    @property
-    def needs_clearing(self) -> bool:
-        return len(self.unused_folders) > MAX_UNUSED_FOLDERS
-
-
-def maintain(warehouse: Warehouse, retain_as_of: datetime | None = None) -> list[TableUpkeep]:
-    """Compact all tables. Given a time, first apply each table's retention and the hot table's month window."""
-    reports = []
-    for table in warehouse.tables():
-        name, expired = table.definition.name, []
-        if retain_as_of and name == HOT_HOURLY.name:
-            expired = expire_months(table, retain_as_of)
-        if retain_as_of and table.definition.retention:
-            purge(table, retain_as_of)
-        reports.append(TableUpkeep(name, expired, compact(table), table.unused_folders()))
+    bytes_freed: int
+    removable: list[str]
+    versions: int
+
+
+def maintain_table(table: Table, retain_as_of: datetime | None, grace_seconds: float) -> TableUpkeep:
+    """Compact a table and clean it up. Given a time, first apply its retention or its month window."""
+    name, expired = table.definition.name, []
+    if retain_as_of and name == HOT_HOURLY.name:
+        expired = expire_months(table, retain_as_of)
+    if retain_as_of and table.definition.retention:
+        purge(table, retain_as_of)
+    compacted = compact(table)
+    freed, others = table.erase_own(unneeded_files(table, grace_seconds))
+    removable = [f"{table.path}/{other}" for other in others]
+    return TableUpkeep(name, expired, compacted, freed, removable, stored_versions(table))
+
+
+def log_version_alarms(warehouse: Warehouse, reports: Sequence[TableUpkeep]) -> None:
+    """Warn in the quality log of every table whose old versions pile up."""
+    for report in reports:
+        if report.versions > MAX_STORED_VERSIONS:
+            alarm = warehouse.spark.range(1).withColumns({"status": F.lit(WARN), "versions": F.lit(report.versions)})
+            log_results(warehouse, alarm, F.lit(f"{report.table}:stored_versions"), ["versions"])
+
+
+def maintain(
+    warehouse: Warehouse, retain_as_of: datetime | None = None, grace_seconds: float = READER_GRACE_SECONDS
+) -> list[TableUpkeep]:
+    """Maintain all tables. Files stay for ``grace_seconds`` after they were replaced, for readers that use them."""
+    reports = [maintain_table(table, retain_as_of, grace_seconds) for table in warehouse.tables()]
+    log_version_alarms(warehouse, reports)
     return reports

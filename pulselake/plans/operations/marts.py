@@ -46,7 +46,7 @@ def marts_batch_run(
     warehouse = Warehouse(spark, warehouse_dir)
     marts = list(map(warehouse.table, (REPO_DIMENSION, LANGUAGE_IDS, LANGUAGE_TREND, GLOBAL_METRICS)))
     repos, languages, trend, metrics = marts
-    observations = observations_since(spark, data_dir, since)
+    loaded_at, observations = wall_clock(), observations_since(spark, data_dir, since)
     run_together(
         spark,
         lambda: load_repo_dimension(repos, observations),
@@ -54,6 +54,5 @@ def marts_batch_run(
         lambda: load_language_trend(trend, current_daily_table(warehouse, data_dir), since),
         lambda: load_global_metrics(metrics, merged_activity_table(warehouse, observations), since),
     )
-    loaded_at = wall_clock()
     record_lineage(warehouse, DEPENDENCIES, f"marts_{loaded_at:%Y%m%d%H%M%S}", loaded_at)
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(_tested, warehouse, table) for table in marts)))

@@ -16,7 +16,7 @@ from pulselake.plans.parameters import DEFAULT_AS_OF
 from pulselake.session import run_together
 from pulselake.sources.inputs import LANGUAGE_CATEGORIES, OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.table import Table, partition_value
+from pulselake.warehouse.table import Table
 from pulselake.warehouse.upkeep import month_window
 
 
@@ -33,14 +33,16 @@ def monthly_series(daily: DataFrame) -> DataFrame:
 
 
 def tiered_series(hot: Table, cold: Table, as_of: date) -> DataFrame:
-    """Stars by the hour for the months in the hot table's window, and by the day for all others."""
+    """Stars by the hour within the hot table's window, and by the day for every repository-day without such hours."""
     window = month_window(as_of)
-    hot_folders = hot.folders_where("part_month", lambda month: month in window)
-    hot_months = {partition_value(folder, "part_month") for folder in hot_folders}
-    cold_folders = cold.folders_where("part_day", lambda day: day[:7] not in hot_months)
-    hours = hot.read(hot_folders).selectExpr("repo_id", "hour_slot AS slot", "current_stars AS stars", "'hot' AS tier")
-    days = cold.read(cold_folders).selectExpr("repo_id", "stat_date AS slot", "total_stars AS stars", "'cold' AS tier")
-    return hours.unionByName(days)
+    hours = hot.read(hot.folders_where("part_month", lambda month: month in window))
+    recent = cold.folders_where("part_day", lambda day: day[:7] in window)
+    served = hours.select("repo_id", "part_day").distinct()
+    missed = cold.read(recent).join(served, served.columns, "left_anti")
+    days = cold.read(sorted(set(cold.folders()) - set(recent))).unionByName(missed)
+    return hours.selectExpr("repo_id", "hour_slot AS slot", "current_stars AS stars", "'hot' AS tier").union(
+        days.selectExpr("repo_id", "stat_date", "total_stars", "'cold'")
+    )
 
 
 def owner_rollup(observations: DataFrame, categories: DataFrame) -> DataFrame:
@@ -74,9 +76,9 @@ def cold_history_monthly(spark: SparkSession, data_dir: str, warehouse_dir: str
 def tiered_star_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Serve every repository's star history from the hot table, and its expired months from the cold one.
+    """Serve every repository's star history from the hot table, and what that lacks from the cold one.
 
-    ``slot`` is an hour in the hot ``tier`` and a day in the cold one. No month is served from both.
+    ``slot`` is an hour in the hot ``tier`` and a day in the cold one. Each repository-day comes from exactly one.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     hot, cold = run_together(

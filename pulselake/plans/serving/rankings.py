@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import floor_div, topics_text
+from pulselake.functions.columns import floor_div, maxima, topics_text
 from pulselake.functions.times import MINUTE_US, day_of, epoch_micros, from_epoch_micros, leading_date
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import row_numbers, top, top_per_group
 from pulselake.plans.models.daily import repo_days
-from pulselake.plans.models.stars import READING_ORDER, star_readings
+from pulselake.plans.models.stars import reading_ends, star_readings
 from pulselake.sources.inputs import OBSERVATIONS, stored_or_derived
 from pulselake.sources.schemas import OBSERVATION_FIELDS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
-from pulselake.warehouse.layers import COLD_DAILY
+from pulselake.warehouse.layers import COLD_DAILY, TRACE_COLUMNS
 
 GLOBAL_GAINERS = TableDefinition(
     "ads.top_gainers_global",
@@ -27,6 +27,7 @@ GLOBAL_GAINERS = TableDefinition(
         "language": "string",
         "stars": "bigint",
         "stars_delta": "bigint",
+        **TRACE_COLUMNS,
     },
     key=("place",),
 )
@@ -53,8 +54,10 @@ _RECORD_FIELDS = (
 )
 REPO_RECORDS = TableDefinition(
     "ads.repo_detail",
-    {**{name: OBSERVATION_FIELDS[name] for name in _RECORD_FIELDS}, "updated_at": "timestamp_ntz"},
+    {name: OBSERVATION_FIELDS[name] for name in _RECORD_FIELDS}
+    | {"updated_at": "timestamp_ntz", "record_id": "string", **TRACE_COLUMNS},
     key=("repo_id",),
+    defaults={"etl_time": "updated_at", "source_batch": "crawl_batch"},
 )
 
 
@@ -62,37 +65,52 @@ def biggest_gain_first() -> list[Column]:
     return [F.desc("stars_delta"), F.asc("repo_id")]
 
 
-def star_gains(observations: DataFrame) -> DataFrame:
+def gains_between(ends: DataFrame) -> DataFrame:
     """Each repository's last reading, with ``stars_delta`` since its first."""
-    first = F.min(F.struct("event_time", "record_id", "stars"))["stars"]
-    last = latest_by_key(star_readings(observations), ["repo_id"], ["event_time", *READING_ORDER], first=first)
-    return last.selectExpr("repo_id", "repo_name", "language", "stars", "stars - first AS stars_delta")
+    gains = ends.selectExpr("repo_id", "last.*", "last.stars - first.stars AS stars_delta")
+    return gains.withColumnRenamed("event_time", "etl_time")
+
+
+def star_gains(observations: DataFrame) -> DataFrame:
+    return gains_between(reading_ends(star_readings(observations)))
+
+
+def window_readings(observations: DataFrame, minutes: int) -> DataFrame:
+    """Every reading of stars with the number of its ``window``."""
+    window = floor_div(epoch_micros("event_time"), minutes * MINUTE_US)
+    return star_readings(observations).withColumn("window", window).withColumnRenamed("event_time", "etl_time")
+
 
+def window_peaks(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("repo_id", "window").agg(*maxima("stars", *TRACE_COLUMNS))
 
-def interval_gains(observations: DataFrame, minutes: int) -> DataFrame:
-    """The change of each repository's peak stars between two directly adjacent windows that both saw it."""
-    width = minutes * MINUTE_US
+
+def window_start(minutes: int) -> Column:
+    return from_epoch_micros(F.col("window") * (minutes * MINUTE_US))
+
+
+def interval_gains(readings: DataFrame, minutes: int) -> DataFrame:
+    """From window readings or their peaks, the change in peak stars between two directly adjacent windows."""
     # Each reading counts in its own window and, as the baseline, in the next one, which saves a self-join.
-    readings = star_readings(observations).withColumn("window", floor_div(epoch_micros("event_time"), width))
+    own = [F.expr(f"max(IF(step = 0, {name}, NULL)) AS {name}") for name in ("stars", *TRACE_COLUMNS)]
     windows = (
         readings.withColumn("step", F.explode(F.lit([0, 1])))
         .groupBy("repo_id", F.expr("window + step").alias("window"))
-        .agg(F.expr("max(IF(step = 0, stars, NULL)) AS stars"), F.expr("max(IF(step = 1, stars, NULL)) AS before"))
-    )
-    return having(windows, "stars", "before").select(
-        from_epoch_micros(F.col("window") * width).alias("window_start"),
-        "repo_id",
-        "stars",
-        F.expr("stars - before AS stars_delta"),
+        .agg(*own, F.expr("max(IF(step = 1, stars, NULL)) AS before"))
     )
+    gains = {"window_start": window_start(minutes), "stars_delta": F.expr("stars - before")}
+    return having(windows, "stars", "before").withColumns(gains)
+
+
+def as_records(observations: DataFrame) -> DataFrame:
+    return having(observations, "repo_id", "_insert_time").withColumnRenamed("_insert_time", "updated_at")
 
 
-def latest_records(observations: DataFrame) -> DataFrame:
-    """Each repository's latest observation, whole."""
-    records = having(observations, "repo_id", "_insert_time").withColumnRenamed("_insert_time", "updated_at")
+def latest_records(records: DataFrame) -> DataFrame:
+    """Each repository's latest record, whole."""
     shown = [topics_text() if name == "topics" else name for name in _RECORD_FIELDS if name != "repo_id"]
-    records = records.select(*REPO_RECORDS.columns, "record_id")
-    return latest_by_key(records, REPO_RECORDS.key, ["updated_at", "record_id", *shown]).drop("record_id")
+    order = ["updated_at", "record_id"]
+    return latest_by_key(records.select(*_RECORD_FIELDS, *order), REPO_RECORDS.key, [*order, *shown])
 
 
 def polling_candidates(observations: DataFrame, created_after: date, pages: int, page_size: int) -> DataFrame:
@@ -139,7 +157,7 @@ def top_gainers_global(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     table = Warehouse(spark, warehouse_dir).table(GLOBAL_GAINERS)
     table.replace(top(star_gains(OBSERVATIONS.read(spark, data_dir)), biggest_gain_first(), n))
-    return table.rows()
+    return table.rows().drop(*TRACE_COLUMNS)
 
 
 def top_gainers_per_language(
@@ -152,7 +170,7 @@ def top_gainers_per_language(
     table = Warehouse(spark, warehouse_dir).table(LANGUAGE_GAINERS)
     gains = star_gains(OBSERVATIONS.read(spark, data_dir))
     table.replace(top_per_group(gains, ["language"], biggest_gain_first(), n))
-    return table.rows()
+    return table.rows().drop(*TRACE_COLUMNS)
 
 
 def top_gainers_five_minutes(spark: SparkSession, data_dir: str, n: int = 10, minutes: int = 5) -> DataFrame:
@@ -161,7 +179,7 @@ def top_gainers_five_minutes(spark: SparkSession, data_dir: str, n: int = 10, mi
     The top ``n`` of every interval of ``minutes``. A repository is ranked only if it was also seen in the interval
     directly before.
     """
-    gains = interval_gains(OBSERVATIONS.read(spark, data_dir), minutes)
+    gains = interval_gains(window_readings(OBSERVATIONS.read(spark, data_dir), minutes), minutes)
     ranked = top_per_group(gains, ["window_start"], biggest_gain_first(), n)
     return ranked.select("window_start", "place", "repo_id", "stars", "stars_delta")
 
@@ -173,8 +191,8 @@ def repo_detail_latest(spark: SparkSession, data_dir: str, warehouse_dir: str |
     one.
     """
     table = Warehouse(spark, warehouse_dir).table(REPO_RECORDS)
-    table.replace(latest_records(OBSERVATIONS.read(spark, data_dir)))
-    return table.rows().withColumn("topics", topics_text())
+    table.replace(latest_records(as_records(OBSERVATIONS.read(spark, data_dir))))
+    return table.rows().drop("record_id", *TRACE_COLUMNS).withColumn("topics", topics_text())
 
 
 def search_candidates(

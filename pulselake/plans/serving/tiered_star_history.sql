@@ -1,4 +1,4 @@
--- Stars by the hour for the hot months around June 2026, and by the day for all other months.
+-- Stars by the hour for the hot months around June 2026, and by the day for all other repository-days.
 WITH hot AS (
     SELECT repo_id, strftime(_insert_time, '%Y-%m-%d/%H') AS slot, stars, 'hot' AS tier
     FROM repo_observations
@@ -12,7 +12,7 @@ WITH hot AS (
 SELECT * FROM hot
 UNION ALL
 SELECT repo_id, strftime(_insert_time, '%Y-%m-%d'), max(stars), 'cold'
-FROM repo_observations
+FROM repo_observations AS seen
+ANTI JOIN hot ON hot.repo_id = seen.repo_id AND left(hot.slot, 10) = strftime(_insert_time, '%Y-%m-%d')
 WHERE repo_id IS NOT NULL AND _insert_time IS NOT NULL
-    AND strftime(_insert_time, '%Y-%m') NOT IN (SELECT left(slot, 7) FROM hot)
 GROUP BY ALL

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.files import Folder, ddl, stream_files
+from pulselake.files import ddl, stream_files
 from pulselake.functions.times import time_literal
 from pulselake.sources import schemas
 from pulselake.warehouse.catalog import Warehouse
@@ -37,14 +37,11 @@ class Input:
             return stored.read().select(*self.columns)
         return spark.read.schema(ddl(self.columns)).parquet(self.path(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str, paced: bool = True) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, checkpoint: str, **options: object) -> DataFrame:
+        """Follow the table, for the query with this checkpoint."""
         if stored := self._stored(spark, data_dir):
-            return stored.stream(paced).select(*self.columns)
-        return stream_files(spark, self.path(data_dir), self.columns, paced)
-
-    def size_in_bytes(self, spark: SparkSession, data_dir: str) -> int:
-        stored = self._stored(spark, data_dir)
-        return Folder(spark, stored.path if stored else self.path(data_dir)).size_in_bytes()
+            return stored.stream(checkpoint, **options).select(*self.columns)
+        return stream_files(spark, self.path(data_dir), self.columns, **options)
 
     def _stored(self, spark: SparkSession, data_dir: str) -> Table | None:
         return self.stored_as and Warehouse(spark, data_dir).find(self.stored_as)
@@ -60,6 +57,11 @@ LINEAGE_ENTRIES = Input("lineage_log", schemas.LINEAGE_COLUMNS, LINEAGE_LOG)
 QUALITY_RESULTS = Input("quality_check_log", schemas.QUALITY_COLUMNS, QUALITY_LOG)
 
 
+def observations_for(warehouse: Warehouse, target: TableDefinition, data_dir: str) -> DataFrame:
+    """The observations as a stream, for the query that fills ``target``."""
+    return OBSERVATIONS.stream(warehouse.spark, data_dir, warehouse.checkpoint(target.name))
+
+
 def observations_since(spark: SparkSession, data_dir: str, day: date | None) -> DataFrame:
     """The observations that arrived from ``day`` on; without a day, all of them."""
     if day is None:

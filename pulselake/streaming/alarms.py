@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulselake.functions.times import SECOND_US, day_of, delay_micros, slot_text
 from pulselake.operators.filters import having
 from pulselake.plans.governance.checks import FAIL, FAIL_AFTER_SECONDS, PASS, WARN, WARN_AFTER_SECONDS
-from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.inputs import observations_for
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
@@ -64,5 +64,6 @@ def stream_latency_alarms(spark: SparkSession, data_dir: str, warehouse_dir: str
     a warning or a failure.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_latency_alarms(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    observations = observations_for(warehouse, LATENCY_ALARMS, data_dir)
+    start_latency_alarms(observations, warehouse, once=True).awaitTermination()
     return warehouse.table(LATENCY_ALARMS).rows()

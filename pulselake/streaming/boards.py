@@ -4,23 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.functions.columns import maxima, spread, total
+from pulselake.functions.columns import combined_spread, maxima, spread, total
 from pulselake.functions.times import day_of, day_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
 from pulselake.operators.ranking import top_per_group
 from pulselake.plans.serving.rankings import biggest_gain_first
-from pulselake.sources.inputs import OBSERVATIONS
-from pulselake.streaming.runner import start
+from pulselake.sources.inputs import OBSERVATIONS, observations_for
+from pulselake.streaming.runner import POLL_INTERVAL, start
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.definition import TableDefinition, by_day
-from pulselake.warehouse.merges import replace_matching, upsert
-from pulselake.warehouse.table import Batch
-
+from pulselake.warehouse.definition import TableDefinition, by_day, by_month
+from pulselake.warehouse.layers import TRACE_COLUMNS
+from pulselake.warehouse.merges import replace_matching, upsert, upsert_reduced
+from pulselake.warehouse.table import Batch, partition_value
+
+DAILY_GAINS = TableDefinition(
+    "dws.repo_daily_gains",
+    {"stat_date": "string", "repo_id": "bigint", "stars": "bigint", "stars_delta": "bigint", **TRACE_COLUMNS},
+    key=("stat_date", "repo_id"),
+    partitions=by_day("stat_date"),
+)
 LEADERBOARD = TableDefinition(
     "ads.gain_leaderboard",
-    {"stat_date": "string", "place": "int", "repo_id": "bigint", "stars": "bigint", "stars_delta": "bigint"},
+    {"stat_date": "string", "place": "int", **DAILY_GAINS.columns},
     key=("stat_date", "place"),
+    partitions=by_day("stat_date"),
 )
 
 _LATEST_ORDER = ("_insert_time", "record_id", "language", "stars", "forks")
@@ -41,30 +49,20 @@ LANGUAGE_TOTALS = TableDefinition(
         "total_forks": "bigint",
     },
     key=("stat_date", "language"),
+    partitions=by_month("stat_date"),
 )
 
 
-def daily_gains(observations: DataFrame) -> DataFrame:
-    """Each repository's highest stars and their range per day.
-
-    As a stream this keeps two numbers per repository and day and has no watermark, so late rows always count.
-    """
-    return (
-        having(observations, "repo_id", "stars", "_insert_time")
-        .groupBy(day_of("_insert_time").alias("stat_date"), "repo_id")
-        .agg(*maxima("stars"), spread("stars").alias("stars_delta"))
-        .withColumn("stat_date", day_text("stat_date"))
+def daily_gains(readings: DataFrame) -> DataFrame:
+    """Each repository's highest stars and their range per day."""
+    return readings.groupBy(day_of("etl_time").alias("stat_date"), "repo_id").agg(
+        *maxima("stars", *TRACE_COLUMNS), spread("stars").alias("stars_delta")
     )
 
 
-def merged_boards(boards: DataFrame, changed_gains: DataFrame, n: int) -> DataFrame:
-    """The daily top ``n`` after some gains changed.
-
-    A day's gain never falls, so a repository that is neither on the board nor among the changed can't enter it.
-    """
-    challengers = top_per_group(changed_gains, ["stat_date"], biggest_gain_first(), n)
-    gains = boards.unionByName(challengers).groupBy("stat_date", "repo_id").agg(*maxima("stars", "stars_delta"))
-    return top_per_group(gains, ["stat_date"], biggest_gain_first(), n)
+def combine_gains(gains: DataFrame) -> DataFrame:
+    figures = [*maxima("stars", *TRACE_COLUMNS), combined_spread("stars", "stars_delta")]
+    return gains.groupBy(*DAILY_GAINS.key).agg(*figures)
 
 
 def latest_contributions(rows: DataFrame) -> DataFrame:
@@ -80,14 +78,18 @@ def language_totals(contributions: DataFrame) -> DataFrame:
 def start_leaderboard(
     observations: DataFrame, warehouse: Warehouse, once: bool = False, n: int = 100
 ) -> StreamingQuery:
-    """Keep each day's ``n`` biggest star gains current."""
-    table = warehouse.table(LEADERBOARD)
+    """Keep each day's ``n`` biggest star gains current. Only the days that a batch touches are ranked again."""
+    gains, boards = warehouse.table(DAILY_GAINS), warehouse.table(LEADERBOARD)
 
-    def write(changed_gains: DataFrame, _: Batch) -> None:
-        stored = table.folders()
-        table.replace(merged_boards(table.rows(stored), changed_gains, n), stored)
+    def write(readings: DataFrame, _: Batch) -> None:
+        changed = upsert_reduced(gains, daily_gains(readings), combine_gains)
+        days = {partition_value(folder, "part_day") for folder in changed}
+        ranked = top_per_group(gains.rows(changed), ["stat_date"], biggest_gain_first(), n)
+        boards.replace(ranked, boards.folders_where("part_day", lambda day: day in days))
 
-    return start(daily_gains(observations), write, warehouse.checkpoint(LEADERBOARD.name), once, "update")
+    readings = having(observations, "repo_id", "stars", "_insert_time")
+    needed = readings.selectExpr("repo_id", "stars", "_insert_time AS etl_time", "crawl_batch AS source_batch")
+    return start(needed, write, warehouse.checkpoint(LEADERBOARD.name), once, interval=POLL_INTERVAL)
 
 
 def start_language_totals(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
@@ -102,7 +104,7 @@ def start_language_totals(observations: DataFrame, warehouse: Warehouse, once: b
         replace_matching(totals, language_totals(contributions.rows(changed)), ["stat_date"])
 
     needed = having(observations, "repo_id", "_insert_time").select("repo_id", *_LATEST_ORDER)
-    return start(needed, write, warehouse.checkpoint(LANGUAGE_TOTALS.name), once)
+    return start(needed, write, warehouse.checkpoint(LANGUAGE_TOTALS.name), once, interval=POLL_INTERVAL)
 
 
 def stream_gain_leaderboard(
@@ -114,8 +116,8 @@ def stream_gain_leaderboard(
     whole day's gain.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_leaderboard(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True, n=n).awaitTermination()
-    return warehouse.table(LEADERBOARD).rows()
+    start_leaderboard(observations_for(warehouse, LEADERBOARD, data_dir), warehouse, once=True, n=n).awaitTermination()
+    return warehouse.table(LEADERBOARD).rows().drop(*TRACE_COLUMNS)
 
 
 def stream_language_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -125,5 +127,6 @@ def stream_language_totals(spark: SparkSession, data_dir: str, warehouse_dir: st
     it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_language_totals(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    observations = observations_for(warehouse, LANGUAGE_TOTALS, data_dir)
+    start_language_totals(observations, warehouse, once=True).awaitTermination()
     return warehouse.table(LANGUAGE_TOTALS).rows()

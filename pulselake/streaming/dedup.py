@@ -1,4 +1,4 @@
-"""Deliver each record id once: exactly, against the stored table, or with bounded state, within the watermark."""
+"""Deliver each record id once: exactly, remembering every id, or with bounded state, within the watermark."""
 
 from functools import partial
 
@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pulselake.functions.times import day_of
 from pulselake.operators.filters import having
 from pulselake.operators.latest import earliest_by_key
 from pulselake.operators.lookups import narrowed_to
-from pulselake.session import materialize
-from pulselake.sources.inputs import OBSERVATIONS
-from pulselake.streaming.replay import replay_in_time_order
+from pulselake.session import default_settings, materialize
+from pulselake.sources.inputs import OBSERVATIONS, observations_for
+from pulselake.sources.schemas import WATERMARK_SECONDS
+from pulselake.streaming.replay import Replay
 from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_day, by_month
@@ -25,27 +27,31 @@ UNIQUE_RECORDS = TableDefinition(
 )
 PROMPT_RECORDS = TableDefinition("dwd.prompt_records", UNIQUE_RECORDS.columns, partitions=by_month("_insert_time"))
 
+# Each task folds its own copies first, so that a flood of one id crosses the shuffle as a row per task.
+_BURST_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def identified_records(observations: DataFrame) -> DataFrame:
     return having(observations, *_KEY, "_insert_time").select(*_COLUMNS)
 
 
 def first_copies(records: DataFrame) -> DataFrame:
-    return earliest_by_key(records, _KEY, ["_insert_time"])
+    """The earliest copy of each record id, with the ``days`` on which any copy arrived."""
+    return earliest_by_key(records, _KEY, ["_insert_time"], days=F.collect_set(day_of("_insert_time")))
 
 
-def add_records(table: Table, records: DataFrame) -> None:
-    """Store the earliest copy of every record id.
+def add_records(table: Table, firsts: DataFrame) -> None:
+    """Store the result of :func:`first_copies` over all rows so far, for the ids that have just been seen.
 
-    Only the id and time columns of the table are read to find repeats. New ids are simply added; a stored day
-    is rewritten only in the rare case that a copy turns up that precedes the stored one.
+    An id can only be stored under one of its days, so only their id and time columns are read. New ids are simply
+    added; a stored day is rewritten only in the rare case that a copy turns up that precedes the stored one.
     """
-    incoming = first_copies(records)
     if not table.folders():
-        table.replace(incoming, [])
+        table.replace(firsts, [])
         return
-    incoming = materialize(incoming)
-    stored_times = narrowed_to(table.rows().select(*_KEY, "_insert_time"), incoming, _KEY)
+    firsts = materialize(firsts)
+    incoming, nearby = firsts.drop("days"), table.folders_for(firsts.select(F.explode("days").alias("_insert_time")))
+    stored_times = narrowed_to(table.rows(nearby).select(*_KEY, "_insert_time"), incoming, _KEY)
     known = materialize(stored_times.withColumnRenamed("_insert_time", "stored_time"))
     new = incoming.join(known, _KEY, "left_anti")
     rivals = incoming.join(known, _KEY).where("_insert_time <= stored_time")
@@ -61,21 +67,24 @@ def add_records(table: Table, records: DataFrame) -> None:
 
 
 def start_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
-    """Keep the table of unique records current."""
+    """Keep the table of unique records current. Spark's state store remembers each id and looks up only a batch's."""
     table, checkpoint = warehouse.table(UNIQUE_RECORDS), warehouse.checkpoint(UNIQUE_RECORDS.name)
-    return start(identified_records(observations), lambda rows, _: add_records(table, rows), checkpoint, once)
+    firsts = first_copies(identified_records(observations))
+    return start(firsts, lambda rows, _: add_records(table, rows), checkpoint, once, "update")
 
 
 def start_watermark_dedup(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
-    """Pass on the first copy of a record to arrive and drop repeats within the watermark.
+    """Pass on the earliest of each burst of copies: rows of one id that are at most ten seconds apart.
 
-    State holds only the last seconds' ids. The price: a later repeat may pass, and late rows are dropped.
+    A burst is delivered when the watermark closes it, so state holds only the last seconds' ids. The price: a later
+    repeat passes, and late rows are dropped.
     """
     records = with_watermark(identified_records(observations), "_insert_time", "arrived")
-    # Deduplication has no partial step of its own, so a flood of one id is first thinned per piece of the input.
-    thinned = records.withColumn("_piece", F.spark_partition_id()).dropDuplicatesWithinWatermark([*_KEY, "_piece"])
+    bursts = records.groupBy(*_KEY, F.session_window("arrived", f"{WATERMARK_SECONDS} seconds"))
+    firsts = bursts.agg(F.min(F.struct("_insert_time", *_COLUMNS[:-1])).alias("first")).select("first.*")
     write = append_stateful(warehouse.table(PROMPT_RECORDS))
-    return start(thinned.dropDuplicatesWithinWatermark(_KEY), write, warehouse.checkpoint(PROMPT_RECORDS.name), once)
+    with default_settings(warehouse.spark, _BURST_SETTINGS):
+        return start(firsts, write, warehouse.checkpoint(PROMPT_RECORDS.name), once)
 
 
 def stream_dedup_within_watermark(
@@ -83,12 +92,13 @@ def stream_dedup_within_watermark(
 ) -> DataFrame:
     """Stream the raw table in time order, dropping prompt repeats; how often each record id was delivered.
 
-    Unlike :func:`stream_dedup_records`, its batches don't get slower as the table grows. More than one delivery
-    means that a repeat came after its id was forgotten.
+    Unlike :func:`stream_dedup_records`, its state doesn't grow with the table. More than one delivery means that a
+    copy is timed over ten seconds after the one before. Records of the newest twenty seconds wait for a later row.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     drain = partial(start_watermark_dedup, warehouse=warehouse, once=True)
-    replay_in_time_order(warehouse, PROMPT_RECORDS, [OBSERVATIONS], data_dir, "_insert_time", drain, step_bytes)
+    replay = Replay(warehouse, PROMPT_RECORDS, data_dir, step_bytes)
+    replay.run(identified_records(replay.source(OBSERVATIONS)), "_insert_time", drain)
     return warehouse.table(PROMPT_RECORDS).rows().groupBy(*_KEY).agg(F.count("*").alias("deliveries"))
 
 
@@ -98,5 +108,5 @@ def stream_dedup_records(spark: SparkSession, data_dir: str, warehouse_dir: str
     Repeats are found however late they come, and an earlier copy that arrives later takes the stored one's place.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_dedup(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    start_dedup(observations_for(warehouse, UNIQUE_RECORDS, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(UNIQUE_RECORDS).rows()

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.columns import topics_text
+from pulselake.functions.times import wall_clock
+from pulselake.plans.governance.lineage import record_lineage
 from pulselake.session import across_cores, default_settings, run_together
-from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
+from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES, Input
 from pulselake.sources.messages import OBSERVATION_DEFAULTS, decode, readable, unreadable
 from pulselake.sources.schemas import DETAIL_FIELDS, MESSAGE_COLUMNS, OBSERVATION_FIELDS
-from pulselake.sources.topics import subscribe
+from pulselake.sources.topics import offset_mark, subscribe
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
@@ -22,20 +24,25 @@ from pulselake.warehouse.table import Batch
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of message: its fields, their defaults, and the raw table that it goes to."""
+    """A kind of message: its topic, its fields, their defaults, and the raw table that it goes to."""
 
+    topic: Input
     raw: TableDefinition
     fields: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def dependency(self) -> tuple[Input, TableDefinition]:
+        return self.topic, self.raw
+
     @property
     def quarantine(self) -> TableDefinition:
         columns = {"msg_partition": "int", **MESSAGE_COLUMNS}
         return TableDefinition(f"{self.raw.name}_quarantine", columns, partitions=by_month("msg_time"))
 
 
-OBSERVATION_FEED = Feed(RAW_OBSERVATIONS, OBSERVATION_FIELDS, OBSERVATION_DEFAULTS)
-DETAIL_FEED = Feed(RAW_DETAILS, DETAIL_FIELDS)
+OBSERVATION_FEED = Feed(OBSERVATION_MESSAGES, RAW_OBSERVATIONS, OBSERVATION_FIELDS, OBSERVATION_DEFAULTS)
+DETAIL_FEED = Feed(DETAIL_MESSAGES, RAW_DETAILS, DETAIL_FIELDS)
 
 # Compressing a batch that is read twice and then dropped costs about as much as decoding it again.
 _SHORT_LIVED_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -51,18 +58,20 @@ class RawWriter:
         self._processing_time = processing_time
 
     def __call__(self, messages: DataFrame, batch: Batch) -> list[str]:
-        """Store a batch unless it is there already, and return its folders in the raw table."""
+        """Store a batch unless it is there already, note its last offsets, and return its folders in the raw table."""
         decoded = decode(across_cores(messages), self._feed.fields, self._feed.defaults, self._processing_time)
         with default_settings(decoded.sparkSession, _SHORT_LIVED_CACHE):
             decoded.persist()
         try:
-            folders, _ = run_together(
+            folders, _, last_offsets = run_together(
                 self.raw.spark,
                 lambda: self.raw.append(readable(decoded), batch, shuffle=False),
                 lambda: self._quarantine.append(unreadable(decoded), batch, shuffle=False),
+                decoded.groupBy("msg_partition").max("msg_offset").collect,
             )
         finally:
             decoded.unpersist()
+        self.raw.mark({offset_mark(partition): offset for partition, offset in last_offsets})
         return folders
 
 
@@ -73,9 +82,14 @@ def start_ingest(
     feed: Feed = OBSERVATION_FEED,
     processing_time: bool = False,
 ) -> StreamingQuery:
-    """Keep a raw table filled. ``processing_time`` fills its column ``proc_time``."""
-    writer = RawWriter(warehouse, feed, processing_time)
-    return start(messages, writer, warehouse.checkpoint(feed.raw.name), once)
+    """Keep a raw table filled and its lineage logged. ``processing_time`` fills its column ``proc_time``."""
+    store = RawWriter(warehouse, feed, processing_time)
+
+    def write(batch_messages: DataFrame, batch: Batch) -> None:
+        if store(batch_messages, batch):
+            record_lineage(warehouse, [feed.dependency], f"ingest_{batch.number}", wall_clock(), batch)
+
+    return start(messages, write, warehouse.checkpoint(feed.raw.name), once)
 
 
 def ods_ingest_stream(

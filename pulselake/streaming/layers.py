@@ -15,13 +15,14 @@ from pulselake.functions.times import day_text, wall_clock
 from pulselake.operators.filters import having
 from pulselake.plans.governance.lineage import record_lineage
 from pulselake.plans.models.daily import DAILY_FIELDS, upsert_daily
+from pulselake.plans.models.facts import HOURLY_ACTIVITY, upsert_activity
 from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, hot_days, is_loadable, upsert_hot
 from pulselake.plans.models.snapshots import snapshot_versions, upsert_snapshot
 from pulselake.session import run_together
-from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS
+from pulselake.sources.inputs import OBSERVATION_MESSAGES, OBSERVATIONS, observations_for
 from pulselake.sources.topics import subscribe
 from pulselake.streaming.ingest import OBSERVATION_FEED, RawWriter
-from pulselake.streaming.runner import start
+from pulselake.streaming.runner import POLL_INTERVAL, start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
 from pulselake.warehouse.layers import COLD_DAILY, HOT_HOURLY, RAW_OBSERVATIONS, SNAPSHOT
@@ -33,7 +34,8 @@ HOT_QUARANTINE = TableDefinition(
     partitions=by_month("_insert_time"),
 )
 
-DEPENDENCIES = ((RAW_OBSERVATIONS, SNAPSHOT), (RAW_OBSERVATIONS, COLD_DAILY), (RAW_OBSERVATIONS, HOT_HOURLY))
+DERIVED_TABLES = (SNAPSHOT, COLD_DAILY, HOT_HOURLY, HOURLY_ACTIVITY)
+DEPENDENCIES = (OBSERVATION_FEED.dependency, *((RAW_OBSERVATIONS, table) for table in DERIVED_TABLES))
 
 
 def _quarantine_unloadable(quarantine: Table, observations: DataFrame, batch: Batch) -> None:
@@ -43,13 +45,15 @@ def _quarantine_unloadable(quarantine: Table, observations: DataFrame, batch: Ba
 def start_snapshot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the daily snapshot table current."""
     table, versions = warehouse.table(SNAPSHOT), snapshot_versions(observations)
-    return start(versions, lambda rows, _: upsert_snapshot(table, rows), warehouse.checkpoint(SNAPSHOT.name), once)
+    checkpoint = warehouse.checkpoint(SNAPSHOT.name)
+    return start(versions, lambda rows, _: upsert_snapshot(table, rows), checkpoint, once, interval=POLL_INTERVAL)
 
 
 def start_daily(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
     """Keep the cold daily table current."""
     table, needed = warehouse.table(COLD_DAILY), observations.select(*DAILY_FIELDS, "_insert_time")
-    return start(needed, lambda rows, _: upsert_daily(table, rows), warehouse.checkpoint(COLD_DAILY.name), once)
+    checkpoint = warehouse.checkpoint(COLD_DAILY.name)
+    return start(needed, lambda rows, _: upsert_daily(table, rows), checkpoint, once, interval=POLL_INTERVAL)
 
 
 def start_hot(observations: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
@@ -65,20 +69,21 @@ def start_hot(observations: DataFrame, warehouse: Warehouse, once: bool = False)
 
 
 def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool = False) -> StreamingQuery:
-    """Feed the raw, snapshot, daily and hot tables from one stream of messages.
+    """Feed the raw, snapshot, daily and hot tables, and the charts' hourly activity, from one stream of messages.
 
     A new keyed table first takes in the history that the raw table already holds. A batch only counts as done when
-    all four have it, so a restart after a stop between two writes repeats it and brings them into agreement. Of two
+    all five have it, so a restart after a stop between two writes repeats it and brings them into agreement. Of two
     rows with the same time and record id, all layers prefer more stars.
     """
     warehouse.bootstrap()
     write_raw = RawWriter(warehouse, OBSERVATION_FEED)
     spark, raw = warehouse.spark, write_raw.raw
-    snapshot, daily, hot, quarantine = map(warehouse.table, (SNAPSHOT, COLD_DAILY, HOT_HOURLY, HOT_QUARANTINE))
+    snapshot, daily, hot, activity, quarantine = map(warehouse.table, (*DERIVED_TABLES, HOT_QUARANTINE))
     merges = {
         snapshot: lambda rows: upsert_snapshot(snapshot, snapshot_versions(rows), ["stars"]),
         daily: lambda rows: upsert_daily(daily, rows),
         hot: lambda rows: upsert_hot(hot, rows, ["current_stars"]),
+        activity: lambda rows: upsert_activity(activity, rows),
     }
     if raw.was_written():
         run_together(spark, *(partial(merge, raw.rows()) for table, merge in merges.items() if not table.was_written()))
@@ -117,7 +122,7 @@ def dwd_snapshot_stream(spark: SparkSession, data_dir: str, warehouse_dir: str |
     One row per repository and day of arrival. An older row that arrives later replaces nothing.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_snapshot(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    start_snapshot(observations_for(warehouse, SNAPSHOT, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(SNAPSHOT).rows().drop("source_batch", "record_id").withColumn("topics", topics_text())
 
 
@@ -128,7 +133,7 @@ def dws_daily_agg_stream(spark: SparkSession, data_dir: str, warehouse_dir: str
     minus lowest.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_daily(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    start_daily(observations_for(warehouse, COLD_DAILY, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(COLD_DAILY).rows().drop("source_batch")
 
 
@@ -139,7 +144,7 @@ def hot_hourly_stream(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     or a time go to a quarantine.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_hot(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
+    start_hot(observations_for(warehouse, HOT_HOURLY, data_dir), warehouse, once=True).awaitTermination()
     return warehouse.table(HOT_HOURLY).read().select(*HOT_COLUMNS)
 
 

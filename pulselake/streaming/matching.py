@@ -1,7 +1,5 @@
 """Join the two topics as streams: each detail message with the observation that triggered it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,21 +10,18 @@ from pulselake.operators.filters import having
 from pulselake.session import default_settings
 from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES
 from pulselake.sources.messages import decoded_details, decoded_observations
-from pulselake.streaming.replay import replay_in_time_order
+from pulselake.streaming.replay import Replay
 from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 
 MAX_WAIT_MINUTES = 10
+SPLITS = 8
 
 _POLL_OF_REPO = ["repo_id", "crawl_batch"]
 
-_JOIN_SETTINGS = {
-    # An inner join emits nothing when only the watermark moves, so clearing its state can wait for the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # One state store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+# One state store per partition instead of four.
+_JOIN_SETTINGS = {"spark.sql.streaming.join.stateFormatVersion": "3"}
 
 DETAIL_MATCHES = TableDefinition(
     "dwd.detail_matches",
@@ -42,28 +37,35 @@ DETAIL_MATCHES = TableDefinition(
 )
 
 
-def _side(decoded: DataFrame, value: str) -> DataFrame:
-    timed = with_watermark(having(decoded, *_POLL_OF_REPO, "msg_time"), "msg_time", "sent")
-    return timed.select(*_POLL_OF_REPO, "msg_offset", "msg_time", "sent", value)
+def poll_events(observation_messages: DataFrame, detail_messages: DataFrame) -> DataFrame:
+    """What matching needs of both topics' messages, as one stream."""
+    seen = decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]).withColumn("is_detail", F.lit(False))
+    details = decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]).withColumn("is_detail", F.lit(True))
+    events = having(seen.unionByName(details, allowMissingColumns=True), *_POLL_OF_REPO, "msg_time")
+    return events.select(*_POLL_OF_REPO, "msg_offset", "msg_time", "stars", "data_type", "is_detail")
+
+
+def _side(events: DataFrame, value: str) -> DataFrame:
+    return with_watermark(events, "msg_time", "sent").select(*_POLL_OF_REPO, "msg_offset", "msg_time", "sent", value)
 
 
 def _hour_sent(minutes_earlier: int = 0) -> Column:
     return floor_div(F.unix_micros("sent") - minutes_earlier * MINUTE_US, HOUR_US)
 
 
-def match_details(observation_messages: DataFrame, detail_messages: DataFrame, splits: int = 1) -> DataFrame:
+def match_details(events: DataFrame, splits: int = SPLITS) -> DataFrame:
     """Pairs of the same repository and poll whose detail follows the observation within ten minutes.
 
-    The time bound lets Spark forget a message once the watermark has passed its last possible partner. The
+    The time bound lets Spark forget a message once both topics have passed its last possible partner. The
     observation's hour is part of the join key, and a detail looks in each hour that its wait reaches into, which
     spreads out even a batch id that a faulty collector reuses for days. Against floods of one observation,
     ``splits`` deals its copies out to that many tasks, at the price of keeping every detail as often.
     """
-    seen = _side(decoded_observations(observation_messages, [*_POLL_OF_REPO, "stars"]), "stars").withColumns(
+    seen = _side(events.where("NOT is_detail"), "stars").withColumns(
         {"hour": _hour_sent(), "split": F.pmod(F.hash("msg_offset"), F.lit(splits))}
     )
     detail = (
-        _side(decoded_details(detail_messages, [*_POLL_OF_REPO, "data_type"]), "data_type")
+        _side(events.where("is_detail"), "data_type")
         .withColumn("hour", F.explode(F.sequence(_hour_sent(MAX_WAIT_MINUTES), _hour_sent())))
         .withColumn("split", F.explode(F.lit(list(range(splits)))))
     )
@@ -85,29 +87,27 @@ def match_details(observation_messages: DataFrame, detail_messages: DataFrame, s
     )
 
 
-def start_matching(
-    observation_messages: DataFrame,
-    detail_messages: DataFrame,
-    warehouse: Warehouse,
-    once: bool = False,
-    splits: int = 1,
-) -> StreamingQuery:
+def start_matching(events: DataFrame, warehouse: Warehouse, once: bool = False, splits: int = SPLITS) -> StreamingQuery:
     """Append every pair exactly once. ``splits`` must stay the same for as long as the checkpoint is used."""
     write = append_stateful(warehouse.table(DETAIL_MATCHES))
-    pairs = match_details(observation_messages, detail_messages, splits)
     with default_settings(warehouse.spark, _JOIN_SETTINGS):
-        return start(pairs, write, warehouse.checkpoint(DETAIL_MATCHES.name), once)
+        return start(match_details(events, splits), write, warehouse.checkpoint(DETAIL_MATCHES.name), once)
 
 
 def stream_detail_match(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, step_bytes: int | None = None, splits: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    step_bytes: int | None = None,
+    splits: int = SPLITS,
 ) -> DataFrame:
     """Stream both topics in time order and pair each detail message with the observation of the same poll.
 
     One row per pair, with the wait between the two, which shows how long detail calls take. Repeated messages pair
-    separately; where one may be repeated millions of times, raise ``splits``.
+    separately, and the copies of an observation are shared by ``splits`` tasks.
     """
-    warehouse, topics = Warehouse(spark, warehouse_dir), [OBSERVATION_MESSAGES, DETAIL_MESSAGES]
-    drain = partial(start_matching, warehouse=warehouse, once=True, splits=splits)
-    replay_in_time_order(warehouse, DETAIL_MATCHES, topics, data_dir, "msg_time", drain, step_bytes)
+    warehouse = Warehouse(spark, warehouse_dir)
+    replay = Replay(warehouse, DETAIL_MATCHES, data_dir, step_bytes)
+    events = poll_events(replay.source(OBSERVATION_MESSAGES), replay.source(DETAIL_MESSAGES))
+    replay.run(events, "msg_time", lambda ordered: start_matching(ordered, warehouse, once=True, splits=splits))
     return warehouse.table(DETAIL_MATCHES).rows()

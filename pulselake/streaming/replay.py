@@ -1,66 +1,65 @@
-"""Feed stored history to a watermarked query so that none of it counts as late."""
+"""Feed stored history to a watermarked query in time order, so that none of it counts as late.
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+Two streams are chained, and Spark tracks the progress of both by file. The first sorts whatever has landed since the
+last run into a narrow table. The second drains that table's files in order and in steps, which bounds its state.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulselake.files import Folder, backlog_step_bytes
-from pulselake.functions.times import epoch_hour, epoch_micros, from_epoch_micros
-from pulselake.operators.filters import having
+from pulselake.files import ALL_AT_ONCE, Folder, backlog_step_bytes
+from pulselake.session import default_settings
 from pulselake.sources.inputs import Input
+from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.table import Batch
+from pulselake.warehouse.upkeep import TARGET_FILE_BYTES
+
+
+class Replay:
+    """Feeds the query that fills ``target``. ``step_bytes`` sizes its micro-batches and never changes its result."""
+
+    def __init__(self, warehouse: Warehouse, target: TableDefinition, data_dir: str, step_bytes: int | None = None):
+        self._warehouse, self._target, self._data_dir = warehouse, target, data_dir
+        self._name = f"replay.{target.short_name}"
+        self._step_bytes = step_bytes or backlog_step_bytes(warehouse.spark)
+
+    def source(self, table: Input) -> DataFrame:
+        """The stream of an input, from which the rows for :meth:`run` are selected."""
+        checkpoint = self._warehouse.checkpoint(self._name)
+        return table.stream(self._warehouse.spark, self._data_dir, checkpoint, **ALL_AT_ONCE)
 
-_SENDER = "replay"
+    def run(self, rows: DataFrame, time: str, drain: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Hand ``rows`` to the query that ``drain`` starts, ordered by ``time``."""
+        ordered = self._warehouse.table(TableDefinition(self._name, dict(rows.dtypes)))
+        checkpoint = self._warehouse.checkpoint(self._target.name)
+        # Following the table from before its first rows, the query reads the sorted files and never a compacted one.
+        in_steps = ordered.stream(checkpoint, maxBytesPerTrigger=self._step_bytes, maxFileAge="36500d")
 
+        def sort(landed: DataFrame, batch: Batch) -> None:
+            # The piece of the input lets a flood of one instant be cut into several ranges.
+            ranges = landed.withColumn("_piece", F.spark_partition_id()).repartitionByRange(time, "_piece")
+            with default_settings(landed.sparkSession, _file_sizes(min(self._step_bytes, TARGET_FILE_BYTES))):
+                ordered.append(ranges.sortWithinPartitions(time), batch, shuffle=False)
 
-def replay_in_time_order(
-    warehouse: Warehouse,
-    target: TableDefinition,
-    inputs: Sequence[Input],
-    data_dir: str,
-    time: str,
-    drain: Callable[..., StreamingQuery],
-    step_bytes: int | None = None,
-) -> None:
-    """Run ``drain``, which takes one stream per input and fills ``target``, over the inputs in ``time`` order.
+        start(rows, sort, self._warehouse.checkpoint(self._name), once=True).awaitTermination()
+        data, waiting = Folder(ordered.spark, f"{ordered.path}/data"), sorted(ordered.folders(), key=_numerically)
+        files = [name for folder in waiting for name in sorted(data.matching(f"{folder}/part-*"), key=_numerically)]
+        # Spark takes files oldest first. Where their age can't be set, only one batch keeps them all on time.
+        drain(in_steps if data.date_in_order(files) else ordered.stream(checkpoint, **ALL_AT_ONCE)).awaitTermination()
+        ordered.drop(ordered.folders())
 
-    The watermark only moves between micro-batches, so a history that fits into one is streamed as it lies. A
-    larger one is copied into a queue one stretch of time after the other, and the query drains each stretch.
-    That bounds its state, and a stopped replay carries on from the last stretch.
-    """
-    spark = warehouse.spark
-    steps = sum(table.size_in_bytes(spark, data_dir) for table in inputs) / (step_bytes or backlog_step_bytes(spark))
-    queued = [TableDefinition(f"replay.{target.short_name}_{table.name}", table.columns) for table in inputs]
-    # A checkpoint is tied to its sources, so a query keeps the way that it was first fed.
-    has_run = Folder(spark, warehouse.checkpoint(target.name)).exists()
-    if not warehouse.find(queued[0]) and (has_run or steps <= 1):
-        drain(*(table.stream(spark, data_dir, paced=False) for table in inputs)).awaitTermination()
-        return
 
-    histories = [having(table.read(spark, data_dir), time) for table in inputs]
-    queues = [warehouse.table(definition) for definition in queued]
-    for end in _stretch_ends(histories, time, steps):
-        for history, queue in zip(histories, queues, strict=True):
-            stretch = history.where(F.col(time) <= from_epoch_micros(F.lit(end)))
-            if (queued_up_to := queue.version().batches.get(_SENDER)) is not None:
-                stretch = stretch.where(F.col(time) > from_epoch_micros(F.lit(queued_up_to)))
-            queue.append(stretch, Batch(_SENDER, end))
-        drain(*(queue.stream(paced=False) for queue in queues)).awaitTermination()
+def _file_sizes(size: int) -> dict[str, str]:
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(min(size, 1 << 20)),
+    }
 
 
-def _stretch_ends(histories: Sequence[DataFrame], time: str, steps: float) -> list[int]:
-    """Cut the rows at clock hours into about ``steps`` even stretches; the last time of each in microseconds."""
-    times = reduce(DataFrame.unionByName, (history.select(time) for history in histories))
-    by_hour = times.groupBy(epoch_hour(time)).agg(epoch_micros(F.max(time)).alias("end"), F.count("*").alias("rows"))
-    hours = sorted(by_hour.select("end", "rows").collect())
-    all_rows = sum(hour.rows for hour in hours)
-    ends, rows_before = {}, 0
-    for hour in hours:
-        ends[int(steps * rows_before / all_rows)] = hour.end
-        rows_before += hour.rows
-    return list(ends.values())
+def _numerically(name: str) -> tuple[int, str]:
+    return len(name), name

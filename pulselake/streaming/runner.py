@@ -20,6 +20,8 @@ from pulselake.warehouse.table import Batch, Table
 
 INTERVAL_SETTING = "spark.pulselake.streamInterval"
 DEFAULT_INTERVAL = "10 seconds"
+# A merge that rewrites days is run once per poll, however many micro-batches the poll's rows arrived in.
+POLL_INTERVAL = "5 minutes"
 
 # State lives on disk rather than on the heap, and a commit uploads only what changed.
 _STATE_SETTINGS = {
@@ -36,9 +38,17 @@ log = logging.getLogger(__name__)
 
 
 def start(
-    stream: DataFrame, write: BatchWriter, checkpoint: str, once: bool, output_mode: str = "append"
+    stream: DataFrame,
+    write: BatchWriter,
+    checkpoint: str,
+    once: bool,
+    output_mode: str = "append",
+    interval: str = DEFAULT_INTERVAL,
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write``: at the session's interval, or with ``once`` until the backlog is done."""
+    """Hand each micro-batch to ``write``: at the interval, or with ``once`` until the backlog is done.
+
+    The session's setting, if there is one, overrides ``interval``.
+    """
 
     def write_batch(rows: DataFrame, number: int) -> None:
         # The query id lives in the checkpoint, so it lasts exactly as long as the batch numbers do.
@@ -47,7 +57,7 @@ def start(
             raise RuntimeError("batches can only be told apart in PySpark's pinned thread mode")
         write(rows, Batch(query_id, number))
 
-    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, DEFAULT_INTERVAL)
+    interval = stream.sparkSession.conf.get(INTERVAL_SETTING, interval)
     trigger = {"availableNow": True} if once else {"processingTime": interval}
     writer = stream.writeStream.foreachBatch(write_batch).outputMode(output_mode).trigger(**trigger)
     with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
@@ -81,13 +91,23 @@ def with_watermark(stream: DataFrame, time_column: str, name: str, seconds: int
     return stream.withColumn(name, event_time).withWatermark(name, f"{seconds} seconds")
 
 
-def supervise(start_query: Callable[[], StreamingQuery], restarts: int = 10, pause_seconds: float = 10) -> None:
-    """Run a query until it ends, resuming it from its checkpoint after up to ``restarts`` failures in a row."""
+def supervise(
+    start_query: Callable[[], StreamingQuery],
+    restarts: int = 10,
+    pause_seconds: float = 10,
+    chore: Callable[[], object] = lambda: None,
+    chore_seconds: float = 3600,
+) -> None:
+    """Run a query until it ends, resuming it from its checkpoint after up to ``restarts`` failures in a row.
+
+    While it runs, ``chore`` is called every ``chore_seconds``.
+    """
     failures = 0
     while True:
         query = start_query()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(chore_seconds):
+                chore()
             return
         except StreamingQueryException:
             failures = 1 if query.lastProgress else failures + 1

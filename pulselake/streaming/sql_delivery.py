@@ -14,13 +14,16 @@ from pulselake.sources.topics import subscribe
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import HOT_HOURLY
-from pulselake.warehouse.sql_store import SqlTable
+from pulselake.warehouse.sql_store import CONNECTIONS, SqlTable
 from pulselake.warehouse.table import Batch
 
 
-def hot_sql_table(spark: SparkSession, url: str, name: str = HOT_HOURLY.short_name) -> SqlTable:
+def hot_sql_table(
+    spark: SparkSession, url: str, name: str = HOT_HOURLY.short_name, connections: int = CONNECTIONS
+) -> SqlTable:
     """The hot table in the database at ``url``, created if it is absent."""
-    table = SqlTable(spark, url, name, {column: HOT_HOURLY.columns[column] for column in HOT_COLUMNS}, HOT_HOURLY.key)
+    columns = {column: HOT_HOURLY.columns[column] for column in HOT_COLUMNS}
+    table = SqlTable(spark, url, name, columns, HOT_HOURLY.key, connections)
     table.create()
     return table
 
@@ -51,13 +54,15 @@ def hot_sql_store_upsert(
     warehouse_dir: str | None = None,
     url: str | None = None,
     table_name: str = HOT_HOURLY.short_name,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Stream the messages into the hot table of a SQL database and read it back.
 
     ``url`` is a ``postgresql://``, ``mysql://`` or ``sqlite://`` address; by default a SQLite file in the warehouse.
+    ``connections`` is how many tasks write, and read, at a time.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    table = hot_sql_table(spark, url or embedded_database(warehouse), table_name)
+    table = hot_sql_table(spark, url or embedded_database(warehouse), table_name, connections)
     messages = subscribe(spark, OBSERVATION_MESSAGES.path(data_dir))
     start_sql_delivery(messages, warehouse, table, once=True).awaitTermination()
     return table.read()

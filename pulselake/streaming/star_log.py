@@ -2,7 +2,7 @@
 
 A late reading can create, change or cancel the entry after it, and a reading without an entry can get one.
 So all readings are kept, together with each repository's closing stars per day. A batch then recomputes just
-the days that it touches and those on which its repositories are next seen.
+its own repositories, on the days that it touches and those on which they are next seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulselake.functions.times import day_of, day_text
 from pulselake.operators.latest import latest_by_key
+from pulselake.operators.lookups import narrowed_to
 from pulselake.plans.models.stars import change_entries, one_per_instant, star_readings, with_stars_before
 from pulselake.session import run_together
-from pulselake.sources.inputs import OBSERVATIONS
+from pulselake.sources.inputs import observations_for
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_day
-from pulselake.warehouse.layers import STARS_CHANGELOG
+from pulselake.warehouse.layers import STARS_CHANGELOG, TRACE_COLUMNS
 from pulselake.warehouse.merges import upsert
 from pulselake.warehouse.table import partition_value
 
@@ -25,7 +26,7 @@ _READING_COLUMNS = {"repo_id": "bigint", "event_time": "timestamp_ntz", "record_
 
 STAR_READINGS = TableDefinition(
     "dwd.star_readings",
-    _READING_COLUMNS | {"repo_name": "string", "language": "string"},
+    _READING_COLUMNS | {"repo_name": "string", "language": "string", "source_batch": "string"},
     key=STARS_CHANGELOG.key,
     partitions=by_day("event_time"),
 )
@@ -59,9 +60,12 @@ class StarLog:
             return
         days = touched | self._next_days(incoming, touched)
         readings = self._readings.rows(self._readings.folders_where("part_day", lambda day: day in days))
-        followed = with_stars_before(readings.unionByName(self._closes_before(days), allowMissingColumns=True))
-        entries = change_entries(followed.where("later_days IS NULL"))
-        self._entries.replace(entries, self._entries.folders_where("part_day", lambda day: day in days))
+        readings = readings.unionByName(self._closes_before(days), allowMissingColumns=True)
+        followed = with_stars_before(narrowed_to(readings, incoming, ["repo_id"]))
+        entries = STARS_CHANGELOG.conform(change_entries(followed.where("later_days IS NULL")))
+        stored = self._entries.folders_where("part_day", lambda day: day in days)
+        of_others = self._entries.rows(stored).join(incoming.select("repo_id").distinct(), "repo_id", "left_anti")
+        self._entries.replace(entries.unionByName(of_others), stored)
 
     def _next_days(self, incoming: DataFrame, touched: set[str]) -> set[str]:
         """The other days on which a repository is next seen after one of its incoming readings."""
@@ -96,5 +100,5 @@ def stream_stars_changelog(spark: SparkSession, data_dir: str, warehouse_dir: st
     The log ends up exactly as the batch job ``stars_changelog`` would fill it.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    start_star_log(OBSERVATIONS.stream(spark, data_dir), warehouse, once=True).awaitTermination()
-    return warehouse.table(STARS_CHANGELOG).rows()
+    start_star_log(observations_for(warehouse, STARS_CHANGELOG, data_dir), warehouse, once=True).awaitTermination()
+    return warehouse.table(STARS_CHANGELOG).rows().drop(*TRACE_COLUMNS)

@@ -10,10 +10,13 @@ from pulselake.functions.columns import floor_div, spread
 from pulselake.functions.times import MINUTE_US, epoch_micros, from_epoch_micros
 from pulselake.operators.filters import having
 from pulselake.sources.inputs import OBSERVATIONS
-from pulselake.streaming.replay import replay_in_time_order
+from pulselake.streaming.replay import Replay
 from pulselake.streaming.runner import append_stateful, start, with_watermark
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
+from pulselake.warehouse.layers import TRACE_COLUMNS
+
+_NEEDED = ("repo_id", "_insert_time", "stars", "forks", "crawl_batch")
 
 
 def window_table(minutes: int) -> TableDefinition:
@@ -24,6 +27,7 @@ def window_table(minutes: int) -> TableDefinition:
         "current_stars": "bigint",
         "stars_increment": "bigint",
         "forks_increment": "bigint",
+        **TRACE_COLUMNS,
     }
     return TableDefinition(f"dws.repo_windows_{minutes}m", columns, partitions=by_month("window_start"))
 
@@ -41,6 +45,8 @@ def window_totals(observations: DataFrame, minutes: int) -> DataFrame:
             F.max("stars").alias("current_stars"),
             spread("stars").alias("stars_increment"),
             spread("forks").alias("forks_increment"),
+            F.max("_insert_time").alias("etl_time"),
+            F.max("crawl_batch").alias("source_batch"),
         )
     )
 
@@ -57,8 +63,9 @@ def start_windows(
 def replay_windows(warehouse: Warehouse, data_dir: str, minutes: int, step_bytes: int | None = None) -> DataFrame:
     """Stream the raw table in time order and return the windows that have closed."""
     target, drain = window_table(minutes), partial(start_windows, warehouse=warehouse, once=True, minutes=minutes)
-    replay_in_time_order(warehouse, target, [OBSERVATIONS], data_dir, "_insert_time", drain, step_bytes)
-    return warehouse.table(target).rows()
+    replay = Replay(warehouse, target, data_dir, step_bytes)
+    replay.run(having(replay.source(OBSERVATIONS), "repo_id", "_insert_time").select(*_NEEDED), "_insert_time", drain)
+    return warehouse.table(target).rows().drop(*TRACE_COLUMNS)
 
 
 def stream_hourly_windows(
@@ -66,8 +73,7 @@ def stream_hourly_windows(
 ) -> DataFrame:
     """Stream the raw table into each repository's totals for the hours that have closed.
 
-    An hour is appended once, when a row ten seconds past its end has been seen, and never changes afterwards. A
-    history larger than ``step_bytes`` is fed in stretches.
+    An hour is appended once, when a row ten seconds past its end has been seen, and never changes afterwards.
     """
     return replay_windows(Warehouse(spark, warehouse_dir), data_dir, 60, step_bytes)
 

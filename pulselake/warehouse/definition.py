@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SLICE = "slice_no"
+
 
 class Retention(NamedTuple):
     """Rows are kept for ``days`` after the time in ``column``."""
@@ -21,6 +23,7 @@ class TableDefinition:
 
     ``defaults`` and ``partitions`` map a column name to a SQL expression. Partition columns are derived when
     rows are written; in a keyed table they must follow from the key, so that a key lives in one partition.
+    So must the number ``slices``, which further divides the partitions that small loads keep changing.
     """
 
     name: str
@@ -30,6 +33,12 @@ class TableDefinition:
     defaults: Mapping[str, str] = field(default_factory=dict)
     partitions: Mapping[str, str] = field(default_factory=dict)
     retention: Retention | None = None
+    slices: str | None = None
+
+    @property
+    def levels(self) -> list[str]:
+        """The columns that folders are named after."""
+        return [*self.partitions, SLICE] if self.slices else list(self.partitions)
 
     @property
     def layer(self) -> str:
@@ -64,7 +73,7 @@ class TableDefinition:
         return rows.withColumns({name: F.expr(sql) for name, sql in self.partitions.items()})
 
 
-PARTITION_TYPES = {"part_month": "string", "part_day": "date", "bucket_no": "int"}
+PARTITION_TYPES = {"part_month": "string", "part_day": "date", "bucket_no": "int", SLICE: "int"}
 
 
 def by_day(day_sql: str) -> dict[str, str]:

@@ -12,6 +12,10 @@ from pulselake.warehouse.definition import Retention, TableDefinition, by_day, b
 TRACE_COLUMNS = {"etl_time": "timestamp_ntz", "source_batch": "string"}
 LOAD_TIME_DEFAULT = {"etl_time": UTC_NOW_SQL}
 
+REPO_SLICES = "pmod(hash(repo_id), 8)"
+# Months are what expires, days what a bulk load writes, and hours what a live upsert rewrites.
+HOURLY_LAYOUT = {"partitions": by_month("hour_slot") | by_day("left(hour_slot, 10)"), "slices": "right(hour_slot, 2)"}
+
 RAW_OBSERVATIONS = TableDefinition(
     "ods.ods_trending_raw",
     {**OBSERVATION_COLUMNS, "proc_time": "timestamp_ntz"},
@@ -53,6 +57,7 @@ SNAPSHOT = TableDefinition(
     defaults={"closed_issues": "0", "contributor_count": "0"},
     partitions=by_day("snapshot_date"),
     retention=Retention("etl_time", 30),
+    slices=REPO_SLICES,
 )
 
 STARS_CHANGELOG = TableDefinition(
@@ -66,6 +71,7 @@ STARS_CHANGELOG = TableDefinition(
         "stars_delta": "bigint",
         "snapshot_date": "string",
         "event_time": "timestamp_ntz",
+        **TRACE_COLUMNS,
     },
     key=("repo_id", "event_time"),
     partitions=by_day("snapshot_date"),
@@ -129,9 +135,9 @@ COLD_DAILY = TableDefinition(
     defaults={"avg_response_hours": "0.0", "contributor_cnt": "0"},
     partitions=by_day("stat_date"),
     retention=Retention("etl_time", 90),
+    slices=REPO_SLICES,
 )
 
-# Divided by month; the days within a month are kept apart so that an upsert rewrites a day, not a month.
 HOT_HOURLY = TableDefinition(
     "dws.dws_repo_hourly_agg",
     {
@@ -158,7 +164,7 @@ HOT_HOURLY = TableDefinition(
         "rank_by_language": "999999",
         "update_time": UTC_NOW_SQL,
     },
-    partitions=by_month("hour_slot") | by_day("left(hour_slot, 10)"),
+    **HOURLY_LAYOUT,
 )
 
 LANGUAGE_TREND = TableDefinition(
@@ -224,4 +230,4 @@ CORE_TABLES = (
 )
 
 QUALITY_LOG = TableDefinition("meta.quality_check_log", QUALITY_COLUMNS)
-LINEAGE_LOG = TableDefinition("meta.lineage_log", LINEAGE_COLUMNS)
+LINEAGE_LOG = TableDefinition("meta.lineage_log", LINEAGE_COLUMNS, partitions=by_month("etl_time"))

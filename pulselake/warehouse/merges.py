@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulselake.operators.latest import earliest_by_key
 from pulselake.session import leaves_cores_idle, materialize
-from pulselake.warehouse.table import Table
+from pulselake.warehouse.table import Batch, Table
 
 # Late rows give a task of a time-ordered history a few days to write instead of one.
 _TOLERATED_SCATTER = 4
@@ -44,16 +44,24 @@ def upsert(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFra
     ``combine`` reduces stored and new rows together to one row per key. As long as it gives the same answer
     for any order and any repetition of its input, so does the table for any sequence of loads.
     """
-    rows = table.definition.conform(rows)
-    touched = table.folders_for(rows)
-    return table.replace(combine(table.rows(touched).unionByName(rows) if touched else rows), touched)
+    return upsert_reduced(table, combine(table.definition.conform(rows)), combine)
+
 
+def upsert_reduced(
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+) -> list[str]:
+    """Like :func:`upsert`, for rows that are one per key already. They are computed once.
 
-def upsert_reduced(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Like :func:`upsert`, for the result of an aggregation, which has one row per key already."""
-    if not table.folders():
-        return table.replace(rows, [])
-    return upsert(table, materialize(rows), combine)
+    A ``batch`` is merged only once, so ``combine`` may then also add up.
+    """
+    current = table.version()
+    if batch and current.has(batch):
+        return []
+    if not current.folders:
+        return table.replace(rows, [], batch=batch)
+    rows = materialize(table.definition.conform(rows))
+    touched = table.folders_for(rows)
+    return table.replace(combine(table.rows(touched).unionByName(rows)) if touched else rows, touched, batch=batch)
 
 
 def replace_groups(table: Table, rows: DataFrame, groups: DataFrame) -> list[str]:

@@ -23,6 +23,7 @@ from pulselake.functions.columns import total
 from pulselake.functions.ordering import sortable_bytes
 from pulselake.operators.latest import latest_by_key
 
+CONNECTIONS = 8
 FLUSH_ROWS = 1000
 PAGE_ROWS = 10_000
 VERSION = "row_version"
@@ -117,7 +118,7 @@ class SqlTable:
         name: str,
         columns: Mapping[str, str],
         key: Sequence[str],
-        connections: int = 8,
+        connections: int = CONNECTIONS,
     ):
         if not re.fullmatch(r"\w+(\.\w+)?", name):
             raise ValueError(f"expected table or schema.table, got {name!r}")

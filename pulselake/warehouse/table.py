@@ -7,14 +7,16 @@ one small version file, which lists the folders that make up the table::
     data/write=<id>/part_day=2026-06-29/*.parquet
     versions/000000000007.json
 
-Readers keep the version they started on, and partitions that a change doesn't touch are not rewritten.
+Readers keep the version they started on, and partitions that a change doesn't touch are not rewritten. A stream
+starts with the rows of the current version and then follows the appends.
 """
 
 import json
+import threading
 import time
 import uuid
-from collections import deque
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date
 from typing import NamedTuple
@@ -24,14 +26,23 @@ from pyspark.sql import functions as F
 
 from pulselake.files import Folder, ddl, stream_files
 from pulselake.session import default_settings
-from pulselake.warehouse.definition import PARTITION_TYPES, TableDefinition
+from pulselake.warehouse.definition import PARTITION_TYPES, SLICE, TableDefinition
 
 DEFINITION_FILE = "definition.json"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _APPENDED = "write=append-"
+_ONE_OFF = "once"
+
+# The slice that holds a whole partition. A change to this few partitions divides them, since more such will follow.
+_UNDIVIDED = -1
+_LIVE_PARTITIONS = 4
+
+# Per table, the folders and versions that this process made, and since when each is replaced. Only they are erased.
+_MADE_HERE: defaultdict[str, dict[str, float | None]] = defaultdict(dict)
+_ERASING = threading.RLock()
 
 # How long a writer leaves its own replaced folders in place for readers that are still using them.
-READER_GRACE_SECONDS = 6 * 3600
+READER_GRACE_SECONDS = 3600
 
 # Opening a file costs more than filling a small one, so small writes are spread over the cores too.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -52,9 +63,20 @@ class Batch(NamedTuple):
 
 
 class Version(NamedTuple):
+    """``batches`` holds each sender's last number, and other marks of progress that only rise."""
+
     number: int
     folders: list[str]
     batches: dict[str, int]
+    written_at: float = 0
+
+    def has(self, batch: Batch) -> bool:
+        return batch.sender in self.batches and self.batches[batch.sender] >= batch.number
+
+    def precedes(self, folder: str) -> bool:
+        """Whether the folder is an append that this version doesn't know of yet."""
+        sender, _, number = write_of(folder).removeprefix(_APPENDED).rpartition("-")
+        return is_appended(folder) and not self.has(Batch(sender, int(number)))
 
 
 class WriteConflict(RuntimeError):
@@ -66,8 +88,36 @@ def partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _write_of(folder: str) -> str:
-    return f"data/{folder.partition('/')[0]}"
+def write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def is_appended(folder: str) -> bool:
+    return folder.startswith(_APPENDED)
+
+
+def folder_of_file(path: str) -> Column:
+    """The table's name for the folder of the data file in the column ``path``."""
+    return F.regexp_extract(F.substring_index(path, "/data/", -1), "(.*)/", 1)
+
+
+def version_file(number: int) -> str:
+    return f"versions/{number:012}.json"
+
+
+def _without_slice(folder: str) -> str:
+    return partition_of(folder).partition(f"/{SLICE}=")[0]
+
+
+def _is_slice(folder: str) -> bool:
+    return f"/{SLICE}=" in folder and not folder.endswith(f"={_UNDIVIDED}")
+
+
+def _overlap(folders: Sequence[str]) -> bool:
+    """Whether one key could lie in two of the folders."""
+    parts = Counter(map(_without_slice, folders))
+    whole_and_more = any(parts[_without_slice(folder)] > 1 for folder in folders if not _is_slice(folder))
+    return whole_and_more or len(set(map(partition_of, folders))) < len(folders)
 
 
 def partition_value(folder: str, column: str) -> str | None:
@@ -81,8 +131,6 @@ class Table:
         self.path = path
         self.definition = definition
         self._files = Folder(spark, path)
-        self._published: set[str] = set()
-        self._replaced: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
         return self._files.exists(DEFINITION_FILE)
@@ -95,14 +143,15 @@ class Table:
         if not self.exists():
             return self._files.write_new(DEFINITION_FILE, json.dumps(declared, indent=2))
         stored = json.loads(self._files.read_text(DEFINITION_FILE))
-        if (tuple(stored["key"]), stored["partitions"]) != (declared["key"], declared["partitions"]):
+        layout = (tuple(stored["key"]), stored["partitions"], stored.get("slices"))
+        if layout != (declared["key"], declared["partitions"], declared["slices"]):
             raise ValueError(f"{self.path} is stored with another key or other partitions")
         return False
 
-    def version(self) -> Version:
-        """The current version; number 0 until something has been written."""
-        name = self._files.last_matching("versions/*.json")
-        return Version(**json.loads(self._files.read_text(f"versions/{name}"))) if name else Version(0, [], {})
+    def version(self, number: int | None = None) -> Version:
+        """A stored version, by default the current one; number 0 until something has been written."""
+        number = number or int((self._files.last_matching("versions/*.json") or "0").removesuffix(".json"))
+        return Version(**json.loads(self._files.read_text(version_file(number)))) if number else Version(0, [], {})
 
     def was_written(self) -> bool:
         return self.version().number > 0
@@ -115,21 +164,22 @@ class Table:
         return [folder for folder in self.folders() if (value := partition_value(folder, column)) and wanted(value)]
 
     def folders_for(self, rows: DataFrame) -> list[str]:
-        """The current folders of the partitions that ``rows`` fall into."""
+        """The current folders of the partitions, or slices, that ``rows`` fall into."""
         folders = self.folders()
         if not folders or not self.definition.partitions:
             return folders
-        touched = self.definition.with_partitions(rows).select(*self.definition.partitions).distinct()
+        touched = self._placed(rows, set(filter(_is_slice, folders))).select(*self.definition.levels).distinct()
         names = {row[0] for row in touched.select(self.partition_name()).collect()}
         return [folder for folder in folders if partition_of(folder) in names]
 
+    def stored_folders(self, write: str = "write=*") -> list[str]:
+        """The folders that hold data, whether current, replaced or unfinished."""
+        pattern = "/".join(["data", write, *(f"{name}=*" for name in self.definition.levels)])
+        return [name.removeprefix("data/") for name in self._files.matching(pattern)]
+
     def partition_name(self) -> Column:
         """What :func:`partition_of` gives for the folder of a row that has the partition columns."""
-        parts = [
-            F.expr(f"'{name}=' || coalesce(CAST({name} AS STRING), '{NULL_PARTITION}')")
-            for name in self.definition.partitions
-        ]
-        return F.concat_ws("/", *parts)
+        return F.expr(_name_sql(self.definition.levels))
 
     def locations(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
@@ -137,7 +187,7 @@ class Table:
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The declared and the partition columns of the whole table, or of some of its folders."""
         folders = self.folders() if folders is None else folders
-        columns = {**self.definition.columns, **{n: PARTITION_TYPES[n] for n in self.definition.partitions}}
+        columns = {**self.definition.columns, **{n: PARTITION_TYPES[n] for n in self.definition.levels}}
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).where("false")
@@ -148,40 +198,65 @@ class Table:
 
     def rows(self, folders: Sequence[str] | None = None) -> DataFrame:
         """Like :meth:`read`, without the partition columns."""
-        return self.read(folders).drop(*self.definition.partitions)
+        return self.read(folders).drop(*self.definition.levels)
 
     def rows_since(self, day: date | None) -> DataFrame:
         """The rows of a table that is divided by day, from ``day`` on. Earlier days aren't even listed."""
         return self.rows(day and self.folders_where("part_day", lambda value: value >= day.isoformat()))
 
-    def stream(self, paced: bool = True) -> DataFrame:
-        """Follow the appended rows. Compaction and other rewrites don't deliver a row again."""
-        return stream_files(self.spark, self.path, self.definition.columns, paced, f"data/{_APPENDED}*")
+    def stream(self, checkpoint: str, **options: object) -> DataFrame:
+        """The current rows and all that are appended later, for the query with this checkpoint.
+
+        Compaction and other rewrites don't deliver a row again. The version that the query started on is kept with
+        its checkpoint, and the table notes the reader so that a clean-up spares what it has yet to read.
+        """
+        self._files.write_new(f"readers/{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint)}.txt", checkpoint)
+        Folder(self.spark, checkpoint).write_new(self._start_file, json.dumps(self.version()._asdict()))
+        start = self._start_of(checkpoint)
+        writes = {f"{_APPENDED}*", *(write_of(folder) for folder in start.folders if not is_appended(folder))}
+        pattern = f"{{{','.join(sorted(writes))}}}"
+        rows = stream_files(self.spark, self.path, self.definition.columns, f"data/{pattern}", **options)
+        outdated = {name for name in self.stored_folders(pattern) if not start.precedes(name)} - set(start.folders)
+        return rows.where(~folder_of_file("_metadata.file_path").isin(outdated)) if outdated else rows
+
+    def readers(self) -> dict[str, Version]:
+        """The checkpoints of the streams that follow the table, with the version that each started on."""
+        checkpoints = map(self._files.read_text, self._files.matching("readers/*.txt"))
+        return {path: self._start_of(path) for path in checkpoints if Folder(self.spark, path).exists(self._start_file)}
 
     def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> list[str]:
         """Add rows, once per ``batch``, and return the folders that they were written to.
 
         Rows are shuffled by day or bucket to keep files few. Turn that off when each task holds few of them.
         """
-        name = batch.folder if batch else f"{_APPENDED}{uuid.uuid4().hex}"
-        if batch and self._has_published(batch):
-            return self._folders_under(name)
-        if not self._files.exists(f"data/{name}"):
+        batch = batch or Batch(f"{_ONE_OFF}{uuid.uuid4().hex}", 0)
+        if self.version().has(batch):
+            return self.stored_folders(batch.folder)
+        if not self._files.exists(f"data/{batch.folder}"):
             written = self._write(rows, shuffle)
             if not written:
                 return []
             # Streams watch for this name, so the folder only gets it when it is complete.
-            self._files.rename_new(_write_of(written[0]), f"data/{name}")
-        return self._switch(self._folders_under(name), [], batch)
+            if self._files.rename_new(f"data/{write_of(written[0])}", f"data/{batch.folder}"):
+                renamed = (f"data/{folder.replace(write_of(folder), batch.folder)}" for folder in written)
+                with _ERASING:
+                    _MADE_HERE[self.path] |= dict.fromkeys(renamed)
+        return self._switch(self.stored_folders(batch.folder), [], dict([batch]))
 
     def has_received(self, batch: Batch) -> bool:
         """Whether the rows of ``batch`` are already written, so that appending it won't read them."""
-        return self._files.exists(f"data/{batch.folder}") or self._has_published(batch)
+        return self._files.exists(f"data/{batch.folder}") or self.version().has(batch)
 
-    def replace(self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True) -> list[str]:
-        """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders."""
+    def replace(
+        self, rows: DataFrame, folders: Sequence[str] | None = None, shuffle: bool = True, batch: Batch | None = None
+    ) -> list[str]:
+        """Put ``rows`` in the place of ``folders``, by default of everything, and return the new folders.
+
+        The same switch records ``batch`` as done.
+        """
         folders = self.folders() if folders is None else folders
-        return self._switch(self._write(rows, shuffle), folders)
+        is_live = len(set(map(_without_slice, folders))) <= _LIVE_PARTITIONS
+        return self._switch(self._write(rows, shuffle, folders if is_live else ()), folders, batch and dict([batch]))
 
     def rearrange(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
         """Store ``rows``, the contents of ``folders``, in a file per task and partition; return the new folders.
@@ -189,70 +264,109 @@ class Table:
         This gives way to other writers: a partition that was replaced meanwhile stays as they left it.
         """
         written = self._write(rows, shuffle=False)
-        overtaken = {partition_of(folder) for folder in set(folders) - set(self.folders())}
-        new, old = ([f for f in side if partition_of(f) not in overtaken] for side in (written, folders))
+        overtaken = {_without_slice(folder) for folder in set(folders) - set(self.folders())}
+        new, old = ([f for f in side if _without_slice(f) not in overtaken] for side in (written, folders))
         return self._switch(new, old)
 
-    def drop(self, folders: Sequence[str]) -> None:
-        """Take folders out of the table."""
-        self._switch([], folders)
+    def drop(self, folders: Sequence[str], batch: Batch | None = None) -> None:
+        """Take folders out of the table, and if there are any, record ``batch`` as done."""
+        self._switch([], folders, dict([batch]) if batch and folders else None)
+
+    def mark(self, progress: Mapping[str, int]) -> None:
+        """Raise marks in the version's ``batches``, without changing a row."""
+        self._switch([], [], progress)
+
+    def erase_own(self, names: Sequence[str]) -> tuple[int, list[str]]:
+        """Erase those of the unused ``names`` that this process made; return the bytes freed and the other names."""
+        with _ERASING:
+            made, freed = _MADE_HERE[self.path], 0
+            own, others = made.keys() & names, [name for name in names if name not in made]
+            for name in sorted(own):
+                freed += self._files.size_in_bytes(name)
+                self._files.remove(name)
+                del made[name]
+            for emptied in _tops(own) - _tops(made):
+                self._files.remove(emptied)
+        return freed, others
 
-    def unused_folders(self) -> list[str]:
-        """Locations that hold data but aren't part of the table: replaced, dropped or never finished."""
-        return self.locations(sorted(set(self._folders_under("write=*")) - set(self.folders())))
-
-    def _has_published(self, batch: Batch) -> bool:
-        last = self.version().batches.get(batch.sender)
-        return last is not None and last >= batch.number
-
-    def _write(self, rows: DataFrame, shuffle: bool) -> list[str]:
+    @property
+    def _start_file(self) -> str:
+        return f"start-{self.definition.name}.json"
+
+    def _start_of(self, checkpoint: str) -> Version:
+        return Version(**json.loads(Folder(self.spark, checkpoint).read_text(self._start_file)))
+
+    def _placed(self, rows: DataFrame, divided: Collection[str]) -> DataFrame:
+        """Add the columns that name each row's folder. The partitions of the ``divided`` folders have slices."""
+        rows = self.definition.with_partitions(rows)
+        if not self.definition.slices:
+            return rows
+        names = ", ".join(f"'{name}'" for name in set(map(_without_slice, divided)))
+        is_divided = f"({_name_sql(self.definition.partitions)}) IN ({names})" if names else "false"
+        return rows.withColumn(SLICE, F.expr(f"IF({is_divided}, nvl(int({self.definition.slices}), 0), {_UNDIVIDED})"))
+
+    def _write(self, rows: DataFrame, shuffle: bool, dividing: Collection[str] = ()) -> list[str]:
         """Write ``rows`` to new folders that aren't part of the table yet."""
-        name = f"write={uuid.uuid4().hex}"
-        partitions = list(self.definition.partitions)
-        rows = self.definition.with_partitions(self.definition.conform(rows))
+        name, levels = f"write={uuid.uuid4().hex}", self.definition.levels
+        divided = {*dividing, *filter(_is_slice, self.folders())} if self.definition.slices else ()
+        rows = self._placed(self.definition.conform(rows), divided)
         settings = {}
         # Rebalancing gathers small partitions into one file each and splits large ones over many tasks.
         # Months are so few that every task can simply write its share of each.
-        if shuffle and set(partitions) - {"part_month"}:
-            rows, settings = rows.hint("rebalance", *partitions), _WRITE_SETTINGS
+        if shuffle and set(levels) - {"part_month"}:
+            rows, settings = rows.hint("rebalance", *levels), _WRITE_SETTINGS
         if self.definition.key:
-            rows = rows.sortWithinPartitions(*partitions, *self.definition.key)
+            rows = rows.sortWithinPartitions(*levels, *self.definition.key)
         with default_settings(rows.sparkSession, settings):
-            rows.write.options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/data/{name}")
-        written = self._folders_under(name)
+            rows.write.options(**_WRITE_OPTIONS).partitionBy(*levels).parquet(f"{self.path}/data/{name}")
+        written = self.stored_folders(name)
         if not written:
             self._files.remove(f"data/{name}")
         return written
 
-    def _folders_under(self, write: str) -> list[str]:
-        pattern = "/".join(["data", write, *(f"{name}=*" for name in self.definition.partitions)])
-        return [name.removeprefix("data/") for name in self._files.matching(pattern)]
-
-    def _switch(self, added: list[str], removed: Sequence[str], batch: Batch | None = None) -> list[str]:
+    def _switch(self, added: list[str], removed: Sequence[str], progress: Mapping[str, int] | None = None) -> list[str]:
         """Publish the next version, on top of whatever other writers did to other partitions meanwhile."""
-        while added or removed:
+        while added or removed or progress:
             current = self.version()
             folders = sorted(set(current.folders) - set(removed) | set(added))
-            keys_may_repeat = self.definition.key and len(set(map(partition_of, folders))) < len(folders)
-            if keys_may_repeat or not set(removed) <= set(current.folders):
+            if (self.definition.key and _overlap(folders)) or not set(removed) <= set(current.folders):
                 raise WriteConflict(f"{self.definition.name} was changed by another writer")
-            batches = current.batches | ({batch.sender: batch.number} if batch else {})
-            version = Version(current.number + 1, folders, batches)
-            name = f"versions/{version.number:012}.json"
-            if self._files.write_new(name, json.dumps(version._asdict())):
-                # Appended folders stay even when compacted away, since a stream may not have read them yet.
-                self._published |= {name, *(_write_of(f) for f in added if not f.startswith(_APPENDED))}
-                self._tidy(in_use={name, *map(_write_of, folders)})
+            batches = self._still_needed(current.batches) if any(map(is_appended, removed)) else current.batches
+            batches |= {name: max(number, batches.get(name, number)) for name, number in (progress or {}).items()}
+            version = Version(current.number + 1, folders, batches, time.time())
+            if self._files.write_new(version_file(version.number), json.dumps(version._asdict())):
+                self._tidy(version, added)
                 break
         return added
 
-    def _tidy(self, in_use: set[str]) -> None:
-        """Remove what this object published and has since been replaced, so that a long stream leaves no pile."""
-        now = time.monotonic()
-        self._replaced.extend((now, name) for name in self._published - in_use)
-        self._published &= in_use
-        while self._replaced and now - self._replaced[0][0] >= READER_GRACE_SECONDS:
-            self._files.remove(self._replaced.popleft()[1])
+    def _still_needed(self, batches: Mapping[str, int]) -> dict[str, int]:
+        """An append that belongs to no stream is remembered only for as long as its folder exists."""
+        stored = set(self._files.matching(f"data/{_APPENDED}{_ONE_OFF}*"))
+        known = map(Batch._make, batches.items())
+        return dict(one for one in known if not one.sender.startswith(_ONE_OFF) or f"data/{one.folder}" in stored)
+
+    def _tidy(self, version: Version, added: Sequence[str]) -> None:
+        """Erase what this process published and has long been replaced, so that a long stream leaves no pile.
+
+        Appended folders stay even when compacted away, since a stream may not have read them yet.
+        """
+        now, name = time.monotonic(), version_file(version.number)
+        in_use = {name, *(f"data/{folder}" for folder in version.folders)}
+        with _ERASING:
+            made = _MADE_HERE[self.path]
+            made |= dict.fromkeys([name, *(f"data/{folder}" for folder in added if not is_appended(folder))])
+            for name, replaced_at in made.items():
+                made[name] = None if name in in_use or name.startswith(f"data/{_APPENDED}") else replaced_at or now
+            self.erase_own([name for name, since in made.items() if since and now - since >= READER_GRACE_SECONDS])
+
+
+def _name_sql(columns: Collection[str]) -> str:
+    parts = (f"'{name}=' || coalesce(CAST({name} AS STRING), '{NULL_PARTITION}')" for name in columns)
+    return " || '/' || ".join(parts) or "''"
+
+
+def _tops(names: Collection[str]) -> set[str]:
+    return {"/".join(name.split("/")[:2]) for name in names if name.startswith("data/")}
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

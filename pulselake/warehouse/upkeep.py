@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import time_literal
 from pulselake.session import default_settings
-from pulselake.warehouse.table import Table, listing_settings, partition_of, partition_value
+from pulselake.warehouse.table import Batch, Table, listing_settings, partition_of, partition_value
 
 TARGET_FILE_BYTES = 128 << 20
 
+_COMPLETE_FROM = "complete_from"
+
 
 def month_window(as_of: date, back: int = 3, ahead: int = 1) -> set[str]:
     """The months, as ``yyyy-MM``, that a rolling table holds at ``as_of``."""
@@ -41,9 +43,14 @@ def purge(table: Table, as_of: datetime) -> None:
     cut = table.folders_where("part_day", lambda day: day == cut_day)
     cut_rows, is_old = table.rows(cut), F.col(column) < time_literal(limit)
     if cut_rows.where(is_old).isEmpty():
-        table.drop(earlier)
+        table.drop(earlier, Batch(_COMPLETE_FROM, limit.toordinal()))
     else:
-        table.replace(cut_rows.where(~is_old), earlier + cut)
+        table.replace(cut_rows.where(~is_old), earlier + cut, batch=Batch(_COMPLETE_FROM, limit.toordinal() + 1))
+
+
+def complete_from(table: Table) -> date:
+    """The first day that no purge has taken rows from."""
+    return date.fromordinal(table.version().batches.get(_COMPLETE_FROM, 1))
 
 
 def file_sizes(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
@@ -54,7 +61,7 @@ def file_sizes(table: Table, folders: Sequence[str] | None = None) -> DataFrame:
             files = spark.read.load(table.locations(folders), "binaryFile", recursiveFileLookup=True)
     else:
         files = spark.sql("SELECT '' AS path, 0L AS length WHERE false")
-    depth = len(table.definition.partitions)
+    depth = len(table.definition.levels)
     partition = F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/")
     return files.groupBy(partition.alias("partition")).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 

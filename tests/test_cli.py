@@ -46,6 +46,8 @@ def test_messages_are_streamed_maintained_and_queried(spark, tmp_path, warehouse
     url = embedded_database(warehouse)
     for stream in (
         ["realtime", "--source", seen],
+        ["serving", "--source", seen],
+        ["replica"],
         ["ingest", "--details", "--source", details],
         ["enrich", "--source", seen, "--data", data_dir],
         ["match", "--source", seen, "--detail-source", details],
@@ -54,8 +56,8 @@ def test_messages_are_streamed_maintained_and_queried(spark, tmp_path, warehouse
         main(["stream", *stream, "--warehouse", warehouse.root, "--once"])
     assert hot_sql_table(spark, url).read().count() == 1
 
-    main(["maintain", "--warehouse", warehouse.root, "--retain-as-of", "2026-06-29", "--list-unused"])
-    assert "part_day=2026-06-01" in capsys.readouterr().out
+    main(["maintain", "--warehouse", warehouse.root, "--retain-as-of", "2026-06-29", "--grace-seconds", "0"])
+    assert re.search(r"ods_trending_raw: .* [1-9]\d* bytes freed", capsys.readouterr().out)
     tables = ("ods_trending_raw", "ods_detail_raw", "dws_repo_daily_agg", "enriched_observations", "detail_matches")
     counts = ", ".join(f"(SELECT count(*) FROM {table}) AS {table}" for table in tables)
     main(["sql", f"SELECT {counts}", "--warehouse", warehouse.root, "--output", str(tmp_path / "counts")])

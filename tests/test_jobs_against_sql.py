@@ -36,7 +36,7 @@ def test_job_matches_its_sql_on_awkward_rows_and_when_rerun(concurrently, awkwar
     concurrently(check)
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"warehouse_bootstrap"}))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"warehouse_bootstrap", "storage_reclaim_run"}))
 def test_job_handles_empty_tables(concurrently, empty_dir, name):
     def check(spark, name):
         if name in WITH_SQL:

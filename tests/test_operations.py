@@ -7,17 +7,18 @@ from itertools import pairwise
 import pytest
 
 from pulselake.jobs import JOBS, equivalent_sql
-from pulselake.plans.governance import profiles, quality
+from pulselake.plans.governance import provenance, quality
 from pulselake.plans.governance.checks import AcceptedRange, NotNull, Unique, run_checks
 from pulselake.plans.governance.lineage import lineage_rebuild_order
 from pulselake.plans.governance.message_audits import consumer_lag_check
-from pulselake.plans.models import daily, hot, languages, repositories, snapshots
-from pulselake.plans.operations import housekeeping, marts, nightly
+from pulselake.plans.models import daily, hot, languages, repositories, snapshots, stars
+from pulselake.plans.operations import housekeeping, maintenance, marts, nightly
 from pulselake.plans.operations.bootstrap import warehouse_bootstrap
 from pulselake.plans.operations.maintenance import maintain
-from pulselake.plans.serving import rankings
+from pulselake.plans.serving import history, rankings
 from pulselake.warehouse import layers
 from pulselake.warehouse.catalog import Warehouse
+from pulselake.warehouse.upkeep import purge
 from tests.awkward import awkward_tables
 from tests.building import at, land, land_all, message, observation, observations
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_beside
@@ -30,6 +31,20 @@ REPORTS = (
     "cold_history_monthly",
     "daily_rank_movers",
 )
+MERGING_JOBS = (
+    "stream_stars_changelog",
+    "stars_changelog",
+    "ads_language_trend",
+    "ads_global_metrics",
+    "approx_distinct_repos",
+    "dim_repo_scd1",
+    "dwd_snapshot_stream",
+    "hot_hourly_stream",
+    "hot_bucketed_layout",
+    "stream_gain_leaderboard",
+    "stream_language_totals",
+    "upsert_url_only",
+)
 
 
 @pytest.fixture
@@ -99,11 +114,51 @@ def test_a_load_since_a_day_keeps_history_and_grows_from_it(load, warehouse):
     assert_same_rows(metrics, [(date(2026, 5, 31), 6), (date(2026, 6, 3), 4)])
 
 
-def test_a_days_sketch_outlives_its_purged_rows(load):
-    morning, evening = observation(1, "06-01 08:00", 1), observation(2, "06-01 20:00", 1)
-    load(profiles.approx_distinct_repos, morning, evening)
-    estimates = load(profiles.approx_distinct_repos, evening)
-    assert_same_rows(estimates.select("observations", "repo_estimate"), 3 * [(2, 2)])
+@pytest.mark.parametrize("name", MERGING_JOBS)
+def test_loads_before_and_after_a_purge_equal_one_load_of_everything(concurrently, tmp_path, name):
+    def check(spark, name):
+        hours = ["03-30 10", "03-31 10", "03-31 14", "04-02 10", "06-22 10", "06-22 14", "06-25 09"]
+        rising = [observation(1, f"{hour}:00", 4 * number + 1) for number, hour in enumerate(hours)]
+        loads = [
+            [*rising, observation(2, "03-31 09:00", 20), observation(3, "06-22 11:00", 7)],
+            [observation(1, "06-25 09:30", 26), observation(3, "06-23 10:00", 7)],
+            [observation(1, "06-22 13:00", 21), observation(2, "06-25 20:00", 23)],
+        ]
+        warehouse = Warehouse(spark)
+        for number, rows in enumerate(loads):
+            if number == 2:
+                for definition in (layers.RAW_OBSERVATIONS, layers.COLD_DAILY):
+                    purge(warehouse.table(definition), at("06-29 12:00"))
+            warehouse.table(layers.RAW_OBSERVATIONS).append(observations(spark, *rows))
+            daily.upsert_daily(warehouse.table(layers.COLD_DAILY), observations(spark, *rows))
+            result = JOBS[name](spark, warehouse.root, warehouse.root)
+        assert_same_rows(result, JOBS[name](spark, land(tmp_path / name, "repo_observations", sum(loads, []))))
+
+    concurrently(check)
+
+
+def test_the_change_log_continues_after_its_own_entries_were_purged(load, warehouse):
+    steady = [observation(1, "06-25 10:00", 5), observation(2, "06-25 10:00", 5), observation(2, "06-26 10:00", 6)]
+    load(stars.stars_changelog, *(observation(repo, "04-01 10:00", 5) for repo in (1, 2, 3)), *steady)
+    purge(warehouse.table(layers.STARS_CHANGELOG), at("06-29 12:00"))
+    log = load(stars.stars_changelog, *steady, observation(3, "06-28 10:00", 9))
+    assert_same_rows(log.select("repo_id", "stars_before", "stars_after"), [(2, 5, 6), (3, 5, 9)])
+
+
+def test_tiered_history_shows_new_days_and_those_that_the_hot_table_rejects(load):
+    nameless = observation(1, "06-02 10:00", 2, repo_name=None)
+    load(history.tiered_star_history, observation(1, "06-01 10:00", 1), nameless)
+    served = load(history.tiered_star_history, observation(1, "06-03 10:00", 3)).select("slot", "tier")
+    assert_same_rows(served, [("2026-06-01/10", "hot"), ("2026-06-02", "cold"), ("2026-06-03/10", "hot")])
+
+
+@pytest.mark.parametrize("rival", ["a", "z"])
+def test_on_a_full_tie_the_stored_snapshot_row_stays(spark, tmp_path, warehouse, rival):
+    stored = observation(1, "06-01 10:00", 5, description="m")
+    tied = message(0, "06-01 10:00", stored | {"description": rival})
+    tables = {"repo_observations": [stored], "repo_messages": [tied]}
+    assert snapshots.dwd_snapshot_merge(spark, land_all(tmp_path, tables), warehouse.root).first().outcome == "kept"
+    assert warehouse.table(layers.SNAPSHOT).rows().first().description == "m"
 
 
 def test_a_later_load_overwrites_attributes_and_keeps_the_first_day(load):
@@ -235,10 +290,10 @@ def test_freshness_is_graded_at_its_thresholds_and_logged(load, warehouse):
     load(quality.freshness_check, *(observation(1, f"06-29 {time}", 1, language=name) for name, time in times.items()))
     log = warehouse.table(layers.QUALITY_LOG).rows().where("checked_at IS NOT NULL").collect()
     assert {row.check_name: (row.status, json.loads(row.detail)["age_ms"]) for row in log} == {
-        "freshness:at 30 s": ("PASS", 30_000),
-        "freshness:past 30 s": ("WARN", 30_001),
-        "freshness:at 5 min": ("WARN", 300_000),
-        "freshness:future": ("FAIL", None),
+        "ods.ods_trending_raw:freshness:at 30 s": ("PASS", 30_000),
+        "ods.ods_trending_raw:freshness:past 30 s": ("WARN", 30_001),
+        "ods.ods_trending_raw:freshness:at 5 min": ("WARN", 300_000),
+        "ods.ods_trending_raw:freshness:future": ("FAIL", None),
     }
 
 
@@ -259,9 +314,39 @@ def test_a_table_is_stale_only_after_a_real_load_of_its_source(spark, tmp_path):
     assert_same_rows(stale, [("c", "b", at("06-01 11:00"), at("06-01 12:00"), 3_600_000)])
 
 
-def test_the_lag_alarm_clears_once_a_topic_is_ingested(spark, tmp_path):
-    sent = [message(offset, "06-01 10:00", {"record_id": f"r{offset}"}) for offset in range(3)]
-    root = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent, "repo_details": ()})
+def test_the_lag_alarm_clears_once_a_topic_is_ingested_and_stays_clear_after_a_purge(spark, tmp_path):
+    sent = [message(offset, "06-01 10:00", value) for offset, value in enumerate([{"record_id": "r"}, {}, None])]
+    root = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent})
     JOBS["ods_ingest_stream"](spark, root, root)
+    purge(Warehouse(spark, root).table(layers.RAW_OBSERVATIONS), at("06-29 12:00"))
     lag = consumer_lag_check(spark, root, max_pending=2).select("topic", "pending", "status")
     assert_same_rows(lag, [("repo_messages", 0, "PASS"), ("detail_messages", 3, "FAIL")])
+
+
+def test_the_monitors_follow_the_warehouses_own_logs(spark, load, tmp_path, warehouse):
+    load(marts.marts_batch_run, observation(1, "06-01 10:00", 1))
+    load(quality.freshness_check, observation(1, "06-01 10:00", 1))
+    from_raw = [target.name for source, target in marts.DEPENDENCIES if source is layers.RAW_OBSERVATIONS]
+    exposed = dict(JOBS["failing_check_exposure"](spark, warehouse.root).select("table_name", "hops").collect())
+    assert exposed == {layers.RAW_OBSERVATIONS.name: 0, **dict.fromkeys(from_raw, 1), layers.GLOBAL_METRICS.name: 2}
+
+    assert JOBS["lineage_stale_tables"](spark, warehouse.root).isEmpty()
+    JOBS["ods_ingest_stream"](spark, land(tmp_path, "repo_messages", [message(0, "06-02 10:00", {})]), warehouse.root)
+    stale = JOBS["lineage_stale_tables"](spark, warehouse.root).collect()
+    assert sorted(row.target_table for row in stale) == sorted(from_raw)
+
+
+def test_a_pile_of_versions_is_logged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "MAX_STORED_VERSIONS", 2)
+    for number in range(3):
+        warehouse.table(layers.RAW_DETAILS).mark({"sender": number})
+    maintain(warehouse)
+    logged = warehouse.table(layers.QUALITY_LOG).rows().select("check_name", "status")
+    assert_same_rows(logged, [("ods.ods_detail_raw:stored_versions", "WARN")])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_derived_rows_lead_back_to_their_polls(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    traced = provenance.derived_row_provenance(spark, data_dir).where("etl_time IS NOT NULL")
+    assert_matches_sql(traced.drop("etl_time"), sql_beside(provenance, "traced_rows"), data_dir)

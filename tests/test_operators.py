@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions.times import DAY_US, HOUR_US
 from pulselake.operators.changes import diff
-from pulselake.operators.graph import longest_depths, shortest_hops
+from pulselake.operators.graph import end_to_end, hops_from, longest_depths, shortest_hops
 from pulselake.operators.latest import earliest_by_key, latest_by_key
 from pulselake.operators.lookups import look_up, narrowed_to
 from pulselake.operators.ranking import row_numbers, top, top_per_group
@@ -195,6 +195,27 @@ def test_shortest_hops(concurrently, graph):
     concurrently(check)
 
 
+@pytest.mark.parametrize("graph", GRAPHS)
+def test_hops_from_chosen_nodes(concurrently, graph):
+    def check(spark, graph):
+        reached = {pair: hops for pair, hops in distances(GRAPHS[graph]).items() if pair[0] in (0, 2)}
+        expected = [(*pair, hops) for pair, hops in (reached | {(0, 0): 0, (2, 2): 0}).items()]
+        edges = frame(spark, {"source": "int", "target": "int"}, GRAPHS[graph])
+        assert_same_rows(hops_from(frame(spark, {"node": "int"}, [(0,), (2,)]), edges), expected)
+
+    concurrently(check)
+
+
+def test_the_pairs_through_a_hub_are_made_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spokes = session.range(1, 1001)
+    into, out_of = spokes.selectExpr("id AS source", "0L AS target"), spokes.selectExpr("0L AS source", "-id AS target")
+    per_task = dict(end_to_end(into, out_of).selectExpr("spark_partition_id() task").groupBy("task").count().collect())
+    assert sum(per_task.values()) == 1_000_000 > 3 * max(per_task.values())
+
+
 @pytest.mark.parametrize("graph", GRAPHS)
 def test_longest_depths(concurrently, graph):
     def check(spark, graph):

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from pulselake.jobs import JOBS
 from pulselake.plans.collector.search import SEARCH_QUARANTINE, collect_search_responses
 from pulselake.session import (
     INITIAL_WIDTH_SETTING,
@@ -146,3 +147,14 @@ def test_default_settings_yield_to_the_users_and_are_taken_back(spark):
     with default_settings(spark, {chosen: "3", unset: "3"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "3")
     assert spark.conf.get(unset, None) is None
+
+
+@pytest.mark.parametrize("name", ["collect_search_responses", "detail_fetch_targets", "search_poll_health"])
+def test_a_repeated_member_name_does_not_cost_a_page(spark, tmp_path, name):
+    item = '"id": 7, "full_name": "ann/kit", "html_url": "u", "stargazers_count": 5, "forks_count": 1'
+
+    def result(folder: str, members: str) -> list:
+        page = (1, "poll", "2026-06-01T10:00:00+00:00", 1, 200, f'{{"items": [{{{members}}}]}}')
+        return JOBS[name](spark.newSession(), land(tmp_path / folder, "search_responses", [page])).collect()
+
+    assert result("repeated", f'"size": 1, "size": 2, "forks_count": 0, {item}') == result("plain", item) != []

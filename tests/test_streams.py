@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pulselake.jobs import JOBS, equivalent_sql
+from pulselake.plans.serving import rankings
 from pulselake.sources.inputs import DETAIL_MESSAGES, OBSERVATION_MESSAGES, OBSERVATIONS
 from pulselake.sources.topics import subscribe
-from pulselake.streaming import boards, dedup, enrich, ingest, layers, matching, star_log, windows
+from pulselake.streaming import boards, dedup, enrich, ingest, layers, matching, serving, star_log, windows
+from pulselake.streaming.feed import SNAPSHOT_FEED, snapshot_feed_run
 from pulselake.streaming.runner import start, supervise
-from pulselake.warehouse.layers import LINEAGE_LOG, RAW_OBSERVATIONS, STARS_CHANGELOG
+from pulselake.warehouse.layers import LINEAGE_LOG, RAW_OBSERVATIONS, SNAPSHOT, STARS_CHANGELOG
 from pulselake.warehouse.upkeep import compact
 from tests.awkward import awkward_tables
 from tests.building import at, frame, land, land_all, message, observation, observations
@@ -20,6 +22,8 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, sql_b
 
 # Each stream that takes rows of any age, with the table it follows and the table at which it is stopped.
 UNORDERED_STREAMS = {
+    "load_after_retention_run": ("repo_messages", "dwd/star_ends"),
+    "serving_refresh_run": ("repo_messages", "ads/top_gainers_per_language"),
     "ods_ingest_stream": ("repo_messages", "ods/ods_trending_raw"),
     "realtime_layers_run": ("repo_messages", "dws/dws_repo_daily_agg"),
     "stream_enrich_dimensions": ("repo_messages", "dwd"),
@@ -32,15 +36,17 @@ UNORDERED_STREAMS = {
     "stream_gain_leaderboard": ("repo_observations", "ads"),
     "stream_language_totals": ("repo_observations", "ads"),
     "stream_latency_alarms": ("repo_observations", "meta"),
+    "snapshot_feed_run": ("repo_observations", "dwd/snapshot_feed_current"),
+    "live_dashboard_run": ("repo_messages", "dws"),
 }
 
 
 def forget_last_batch(warehouse_dir: Path) -> None:
-    """Put the checkpoint back to the moment when the last batch was written but not yet noted as done."""
-    (commits,) = warehouse_dir.glob("checkpoints/*/commits")
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    """Put each checkpoint back to the moment when its last batch was written but not yet noted as done."""
+    for commits in warehouse_dir.glob("checkpoints/*/commits"):
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
 
 
 @pytest.fixture
@@ -77,21 +83,52 @@ def test_batches_stops_and_repeats_do_not_change_the_result(concurrently, tmp_pa
     concurrently(check)
 
 
-@pytest.mark.parametrize("name", ["stream_hourly_windows", "stream_five_minute_windows", "stream_detail_match"])
-def test_a_large_history_is_replayed_in_stretches_without_losing_rows(concurrently, awkward_dir, tmp_path, stops, name):
+# Each watermarked stream, with the layer at which it is stopped.
+REPLAYED_STREAMS = {
+    "stream_detail_match": "dwd",
+    "stream_dedup_within_watermark": "dwd",
+    "stream_hourly_windows": "dws",
+    "stream_five_minute_windows": "dws",
+}
+
+
+@pytest.mark.parametrize("name", REPLAYED_STREAMS)
+def test_a_history_replayed_in_tiny_steps_gives_the_same_rows(concurrently, awkward_dir, tmp_path, stops, name):
     def check(spark, name):
-        warehouse_dir, step_bytes = tmp_path / name, OBSERVATIONS.size_in_bytes(spark, awkward_dir) // 2
-        step_bytes *= 3 if name == "stream_detail_match" else 1
+        warehouse_dir = tmp_path / name
 
         def run():
-            return JOBS[name](spark, awkward_dir, str(warehouse_dir), step_bytes)
+            return JOBS[name](spark, awkward_dir, str(warehouse_dir), step_bytes=1)
 
-        with stops.at(warehouse_dir / ("dwd" if name == "stream_detail_match" else "dws")):
+        with stops.at(warehouse_dir / REPLAYED_STREAMS[name]):
             run()
         run()
         forget_last_batch(warehouse_dir)
         assert_matches_sql(run(), equivalent_sql(JOBS[name]), awkward_dir)
-        assert len(list(warehouse_dir.glob("replay/*/versions/*2.json"))) > 0
+        assert list(warehouse_dir.glob("checkpoints/dw*/commits/5"))
+
+    concurrently(check)
+
+
+@pytest.mark.parametrize("step_bytes", [1, 1 << 40])
+@pytest.mark.parametrize("name", list(REPLAYED_STREAMS)[:3])
+def test_a_second_replay_takes_rows_up_to_the_last_time_and_a_lagging_topic(concurrently, tmp_path, name, step_bytes):
+    def check(spark, name, step_bytes):
+        folder = tmp_path / f"{name}-{step_bytes}"
+
+        def run(seen: list[str], details: list[str]):
+            def sent(times):
+                poll = {"repo_id": 1, "crawl_batch": "poll"}
+                return [message(int(time.replace(":", "")), f"06-01 {time}", poll) for time in times]
+
+            rows = [observation(1, f"06-01 {time}", len(seen), record_id=time[:4]) for time in seen]
+            land_all(folder, {"repo_observations": rows, "repo_messages": sent(seen), "detail_messages": sent(details)})
+            return JOBS[name](spark, str(folder), str(folder / "lake"), step_bytes)
+
+        run(["10:00:00", "10:40:00", "11:30:00"], ["10:01:00"])
+        result = run(["11:30:00", "11:29:55", "11:35:00", "13:00:00"], ["10:41:00"])
+        assert_matches_sql(result, equivalent_sql(JOBS[name]), folder)
+        assert result.count() >= 2
 
     concurrently(check)
 
@@ -101,7 +138,7 @@ def test_the_stream_join_forgets_messages_that_can_find_no_partner(spark, tmp_pa
         sent = [message(hour, f"06-01 {hour}:30", {"repo_id": 1, "crawl_batch": "poll"})]
         data_dir = land_all(tmp_path, {"repo_messages": sent, "detail_messages": sent})
         topics = [subscribe(spark, topic.path(data_dir)) for topic in (OBSERVATION_MESSAGES, DETAIL_MESSAGES)]
-        query = matching.start_matching(*topics, warehouse, once=True)
+        query = matching.start_matching(matching.poll_events(*topics), warehouse, once=True, splits=1)
         query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsRemoved == 2
     assert warehouse.table(matching.DETAIL_MATCHES).rows().count() == 3
@@ -161,7 +198,7 @@ def test_a_continuous_ingest_stamps_the_processing_time(spark, tmp_path, warehou
 def test_the_real_time_path_records_where_rows_came_from(spark, tmp_path, warehouse):
     sent = message(0, "06-01 10:00", {"repo_id": 1, "repo_name": "ann/kit", "crawl_batch": "poll-1"})
     layers.realtime_layers_run(spark, land(tmp_path, "repo_messages", [sent]), warehouse.root)
-    for _, derived in layers.DEPENDENCIES:
+    for derived in layers.DERIVED_TABLES:
         trace = warehouse.table(derived).rows().select("etl_time", "source_batch")
         assert_same_rows(trace, [(at("06-01 10:00"), "poll-1")])
     logged = warehouse.table(LINEAGE_LOG).rows().select("source_table", "target_table")
@@ -208,13 +245,8 @@ def test_watermark_dedup_drops_prompt_repeats_and_forgets_old_ids(feed):
 
     job = dedup.stream_dedup_within_watermark
     feed(job, copy("10:00:00"), copy("10:00:00"))
-    assert_same_rows(feed(job, copy("10:00:05"), copy("10:30:00", "b")), [("a", 1), ("b", 1)])
-    assert_same_rows(feed(job, copy("11:00:00")), [("a", 2), ("b", 1)])
-
-
-def test_watermark_dedup_delivers_every_record_of_a_history(spark, awkward_dir):
-    ids = sql_beside(dedup, "distinct_record_ids")
-    assert_matches_sql(dedup.stream_dedup_within_watermark(spark, awkward_dir).select("record_id"), ids, awkward_dir)
+    assert_same_rows(feed(job, copy("10:00:05"), copy("10:30:00", "b")), [("a", 1)])
+    assert_same_rows(feed(job, copy("11:00:00"), copy("11:00:20", "c")), [("a", 2), ("b", 1)])
 
 
 def test_exact_dedup_rewrites_a_day_only_for_an_earlier_copy(feed, warehouse):
@@ -248,6 +280,58 @@ def test_a_repository_returns_to_the_board_with_its_whole_gain(feed):
     assert_same_rows(feed(job, observation(2, noon, 17), n=1), [("2026-06-01", 1, 2, 17, 7)])
 
 
+def test_only_the_boards_of_changed_days_are_published_again(feed, warehouse):
+    feed(boards.stream_gain_leaderboard, observation(1, "06-01 08:00", 0), observation(1, "06-02 08:00", 0))
+    monday, tuesday = warehouse.table(boards.LEADERBOARD).folders()
+    feed(boards.stream_gain_leaderboard, observation(1, "06-02 09:00", 4))
+    assert {monday, tuesday} & set(warehouse.table(boards.LEADERBOARD).folders()) == {monday}
+
+
+def test_a_live_batch_rewrites_only_its_hour_or_bucket_and_shows_in_the_charts(spark, tmp_path, warehouse):
+    def send(offset: int, stars: int, sightings: range):
+        fields = [{"repo_id": n, "repo_name": f"ann/kit{n}", "stars": stars} for n in sightings]
+        sent = [message(offset + n, f"06-29 {n:02}:00", value) for n, value in zip(sightings, fields, strict=True)]
+        layers.realtime_layers_run(spark, land(tmp_path, "repo_messages", sent), warehouse.root)
+        return [set(warehouse.table(definition).folders()) for definition in layers.DERIVED_TABLES]
+
+    send(0, 4, range(12))
+    for before, after in zip(send(100, 5, range(12)), send(200, 99, range(3, 4)), strict=True):
+        assert len(before - after) == 1 < len(before & after)
+    top = JOBS["dash_top_repos"](spark, warehouse.root).first()
+    assert (top.repo_name, top.current_stars) == ("ann/kit3", 99)
+    assert ("2026-06-29/03", "Unknown", 95) in JOBS["dash_star_trend"](spark, warehouse.root).collect()
+
+
+def test_refreshed_rankings_and_records_equal_their_batch_twins(spark, tmp_path, warehouse):
+    tables = awkward_tables(seed=4)
+    messages = tables.pop("repo_messages")
+    data_dir, everything = land_all(tmp_path / "data", tables), str(tmp_path / "all")
+    for part in (messages[::2], messages[1::2]):
+        serving.serving_refresh_run(spark, land(data_dir, "repo_messages", part), warehouse.root)
+    for job in ("warehouse_bootstrap", "ods_ingest_stream"):
+        JOBS[job](spark, data_dir, everything)
+    for twin, published in (
+        (rankings.top_gainers_global, rankings.GLOBAL_GAINERS),
+        (rankings.top_gainers_per_language, rankings.LANGUAGE_GAINERS),
+        (rankings.top_gainers_five_minutes, serving.WINDOW_GAINERS),
+        (rankings.repo_detail_latest, rankings.REPO_RECORDS),
+    ):
+        expected = twin(spark, everything).drop("topics")
+        stored = warehouse.table(published).rows().where("etl_time IS NOT NULL")
+        assert_same_rows(stored.select(expected.columns), expected)
+
+
+def test_the_feeds_unretracted_entries_are_the_snapshot(feed, warehouse):
+    rows, shown = awkward_tables(seed=4)["repo_observations"], ["repo_id", "snapshot_date", "etl_time", "stars", "url"]
+    feed(snapshot_feed_run, *rows[::2])
+    published = set(warehouse.table(SNAPSHOT_FEED).folders())
+    feed(snapshot_feed_run, *rows[1::2])
+    assert published < set(warehouse.table(SNAPSHOT_FEED).folders())
+    signed = warehouse.table(SNAPSHOT_FEED).rows().selectExpr(*shown, "IF(op = '+', copies, -copies) AS n")
+    standing = signed.groupBy(*shown).sum("n").where("`sum(n)` != 0")
+    assert_same_rows(standing, warehouse.table(SNAPSHOT).rows().selectExpr(*shown, "1"))
+
+
 def test_a_change_of_language_retracts_the_old_contribution(feed):
     feed(boards.stream_language_totals, observation(1, "06-01 08:00", 5, language="Old"))
     totals = feed(boards.stream_language_totals, observation(1, "06-01 09:00", 6, language="New"))
@@ -266,8 +350,8 @@ def test_enrichment_sees_a_dimension_load_at_the_next_batch(spark, tmp_path, war
 
 
 def test_a_supervised_stream_resumes_only_so_often(spark, tmp_path):
-    stream = OBSERVATIONS.stream(spark, land(tmp_path, "repo_observations", [observation(1, "06-01 10:00", 1)]))
-    attempts = []
+    data_dir, attempts = land(tmp_path, "repo_observations", [observation(1, "06-01 10:00", 1)]), []
+    stream = OBSERVATIONS.stream(spark, data_dir, str(tmp_path / "checkpoint"))
 
     def fail_three_times(_, batch):
         attempts.append(batch)

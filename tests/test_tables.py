@@ -11,11 +11,13 @@ import pytest
 from pulselake.files import Folder
 from pulselake.operators.latest import latest_by_key
 from pulselake.session import run_together
+from pulselake.streaming.runner import start
 from pulselake.warehouse import table as table_module
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import Retention, TableDefinition, by_day, by_month
 from pulselake.warehouse.merges import load_history, load_once, needs_shuffle, replace_matching, upsert, upsert_columns
-from pulselake.warehouse.table import Batch, WriteConflict
+from pulselake.warehouse.reclaim import stored_versions, unneeded_files
+from pulselake.warehouse.table import Batch, WriteConflict, version_file
 from pulselake.warehouse.upkeep import compact, expire_months, file_sizes, month_window, purge
 from tests.building import at, frame
 from tests.comparing import assert_same_rows
@@ -131,13 +133,75 @@ def test_a_writer_erases_only_what_it_wrote_itself(warehouse, rows, monkeypatch)
     monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
     of_another_run = warehouse.table(KEYED).replace(rows((1, MONDAY, 1)))
     table = warehouse.table(KEYED)
+    del table_module._MADE_HERE[table.path]
     own = table.replace(rows((1, MONDAY, 2)))
     table.replace(rows((1, MONDAY, 3)))
     assert not Path(*table.locations(own)).exists()
-    assert table.unused_folders() == table.locations(of_another_run)
+    assert table.erase_own(unneeded_files(table, 0)) == (0, [f"data/{of_another_run[0]}", version_file(1)])
+    assert Path(*table.locations(of_another_run)).exists()
     assert_same_rows(table.rows(), [(1, MONDAY, 3)])
 
 
+def test_streams_lose_and_repeat_nothing_through_purge_compaction_and_clean_up(warehouse, rows):
+    table = warehouse.table(EVENTS)
+
+    def drain(reader: str) -> list:
+        seen, checkpoint = [], warehouse.checkpoint(reader)
+        start(table.stream(checkpoint), lambda new, _: seen.extend(new.collect()), checkpoint, True).awaitTermination()
+        return sorted(row.id for row in seen)
+
+    def clean_up() -> int:
+        before = Folder(table.spark, table.path).size_in_bytes()
+        freed, _ = table.erase_own(unneeded_files(table, 0))
+        assert Folder(table.spark, table.path).size_in_bytes() <= before - freed < before
+        return table.spark.read.parquet(f"{table.path}/data", recursiveFileLookup=True).count()
+
+    table.append(rows((1, MONDAY, 0), (2, TUESDAY, 0)))
+    assert drain("lagging") == [1, 2]
+    table.append(rows((3, at("06-02 09:00"), 0), (4, at("06-03 10:00"), 0)))
+    table.append(rows((5, at("06-03 10:00"), 0)), Batch("sender", 0))
+    purge(table, at("06-09 10:00"))
+    compact(table)
+    assert drain("before the clean-up") == [2, 4, 5]
+    assert unneeded_files(table) == []
+    assert clean_up() == 6
+    assert drain("after the clean-up") == [2, 4, 5]
+
+    table.append(rows((6, at("06-03 10:00"), 0)), Batch("sender", 1))
+    compact(table)
+    assert drain("lagging") == [3, 4, 5, 6]
+    assert drain("before the clean-up") == drain("after the clean-up") == [6]
+    assert clean_up() == table.rows().count() == 4
+    assert (unneeded_files(table, 0), stored_versions(table)) == ([], 1)
+
+
+def test_a_clean_up_spares_unfinished_writes(warehouse, rows, stops):
+    table = warehouse.table(EVENTS)
+    table.append(rows((1, MONDAY, 0)))
+    for write in (table.append, table.replace):
+        with stops.at(table.path):
+            write(rows((2, TUESDAY, 0)))
+    assert (len(table.stored_folders()), unneeded_files(table, 0)) == (3, [])
+
+
+def test_old_versions_go_whichever_object_wrote_them(warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
+    for number in range(20):
+        warehouse.table(EVENTS).mark({"sender": number})
+    assert stored_versions(warehouse.table(EVENTS)) == 1
+
+
+def test_a_day_is_divided_once_small_loads_change_it(warehouse, rows):
+    table = warehouse.table(replace(KEYED, slices="id % 4"))
+    stored = [(number, day, 0) for number in range(8) for day in (MONDAY, TUESDAY)]
+    monday, _ = upsert(table, rows(*stored), greatest_value)
+    assert [len(upsert(table, rows((number, TUESDAY, 1)), greatest_value)) for number in (8, 9)] == [4, 1]
+    assert monday in table.folders()
+    assert_same_rows(table.rows(), [*stored, (8, TUESDAY, 1), (9, TUESDAY, 1)])
+    purge(table, at("06-09 00:00"))
+    assert (compact(table), table.rows().count()) == ([], 10)
+
+
 def test_load_once_does_not_refill_an_emptied_table(warehouse, rows):
     table = warehouse.table(EVENTS)
     load_once(table, rows((1, MONDAY, 1)))

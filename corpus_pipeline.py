@@ -6,6 +6,7 @@ the second; given them anyway, each stage treats them, and null or tied ids, as
 pass through unchanged whatever their names, and an empty table stays empty.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pulselake.llm.packing import pack_documents
 from pulselake.llm.quality_rules import apply_quality_rules
 from pulselake.llm.substring_dedup import remove_seen_passages
 from pulselake.llm.support.frames import handed_back, read_documents, set_aside
-from pulselake.session import shared_folder
+from pulselake.session import build_session, shared_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +79,15 @@ def _opened(docs: DataFrame, *more: str) -> DataFrame:
 
 def _rewritten(docs: DataFrame, rows: DataFrame, text: str) -> DataFrame:
     return handed_back(rows, text=text, n_chars=F.length(text)).to(docs.schema.toNullable())
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

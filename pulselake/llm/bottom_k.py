@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.support.arrays import offsets_of, run_starts, scrambled, sliding_hashes
+from pulselake.llm.support.arrays import offsets_of, ranges, run_starts, scrambled, sliding_hashes
 from pulselake.llm.support.batches import Texts, Words, list_array, struct_array
 
 _PARITY_FIELDS = [f"parity{number}" for number in range(16)]
@@ -39,18 +39,27 @@ class Similarity:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.sketch_size) < 1:
             raise ValueError("the threshold must be above 0 and at most 1, and sizes must be positive")
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words)))), strict=False))
-
     def holds(self, texts: Texts, others: pa.Array) -> pa.Array:
-        """Whether each pair of texts is similar, judged on the full sets of the shingles themselves."""
-        least, verdicts = Fraction(str(self.threshold)), []
-        for pair in zip(texts.array, Texts(others).array, strict=True):
-            one, other = (self.shingles(text.as_py()) for text in pair)
-            shared = len(one & other)
-            verdicts.append(shared > 0 and shared >= least * (len(one) + len(other) - shared))
-        return pa.array(verdicts, pa.bool_())
+        """Whether each pair of texts is similar, judged on their full sets and without hashes."""
+        words = Words(Texts(pa.concat_arrays([texts.array, Texts(others).array])).lowered())
+        owners, shingles = self._numbered_shingles(words)
+        # Sorted by pair, shingle and side, a shingle of both texts becomes two neighbours that differ in the last bit.
+        members = np.sort((owners % len(texts)) << 33 | shingles << 1 | owners // len(texts))
+        members = members[run_starts(members)] >> 1
+        is_new = run_starts(members)
+        unions, shared = (np.bincount(members[rows] >> 32, minlength=len(texts)).tolist() for rows in (is_new, ~is_new))
+        least = Fraction(str(self.threshold))
+        return pa.array([both >= max(least * either, 1) for both, either in zip(shared, unions, strict=True)])
+
+    def _numbered_shingles(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle's text, and a number that exactly the equal shingles share."""
+        lengths, blanks = np.diff(words.offsets), self.shingle_words - 1
+        numbers = padded = np.insert(words.numbers().astype(np.int64) + 1, np.repeat(words.offsets[1:], blanks), 0)
+        for shift in range(1, self.shingle_words):
+            extended = pa.array(numbers[:-1] << 32 | padded[shift:])
+            numbers = extended.dictionary_encode().indices.to_numpy().astype(np.int64)
+        counts = np.maximum(lengths - blanks, lengths > 0)
+        return np.repeat(np.arange(len(counts)), counts), numbers[ranges(offsets_of(lengths + blanks)[:-1], counts)]
 
     def sketches(self, texts: Texts) -> pa.StructArray:
         """The least hash ``values`` of each set, and its ``outline``.

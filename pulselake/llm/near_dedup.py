@@ -27,6 +27,7 @@ from pulselake.llm.support.sieve import Sieve, settle_with_sieve
 
 _LEADERS = 16
 _TILE = 256
+_MAX_BANDS = 1 << 16
 
 
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -146,13 +147,16 @@ def _meet_strangers(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meet(seekers: DataFrame, seeker_count: Column, members: DataFrame, wanted: Column) -> DataFrame:
-    """Hold seekers against their whole neighbourhood, in tiles of bounded size. Only wanted pairs leave the join."""
+    """Hold seekers against all their neighbours, in tiles that spread over tasks. Only wanted pairs leave the join."""
+
+    def bands(size: Column) -> Column:
+        return F.least(F.ceil(size / _TILE), F.lit(_MAX_BANDS))
 
     def own_band(size: Column) -> Column:
-        return F.pmod(F.hash("node"), F.ceil(size / _TILE))
+        return F.pmod(F.hash("node"), bands(size))
 
     def every_band(size: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(size / _TILE) - 1))
+        return F.explode(F.sequence(F.lit(0), bands(size) - 1))
 
     down = seekers.withColumns({"y": own_band(seeker_count), "x": every_band(F.col("neighbours"))})
     across = members.withColumns({"x": own_band(F.col("neighbours")), "y": every_band(seeker_count)})

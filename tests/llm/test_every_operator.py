@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from pulselake.jobs import equivalent_sql
 from pulselake.llm import bpe, queries
+from pulselake.llm.__main__ import main
 from pulselake.llm.exact_dedup import mark_exact_copies
 from pulselake.llm.line_dedup import remove_repeated_chunks
 from pulselake.llm.near_dedup import mark_near_copies
@@ -21,6 +22,7 @@ from pulselake.llm.suffix_dedup import remove_repeated_bytes
 from pulselake.llm.support import frames, sieve
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import as_table, corpus, odd_docs, prose
+from tests.test_resilience import lose_executor_state
 
 REPORTS = [
     queries.sequence_packing,
@@ -100,6 +102,26 @@ def test_reports_match_their_sql(concurrently, sample_dir, report):
     concurrently(check)
 
 
+def test_the_pipeline_survives_losing_executor_state_between_its_steps(spark, folders, monkeypatch):
+    expected, checkpoint = corpus_pipeline.run(spark, folders["odd"]).collect(), type(spark.range(0)).checkpoint
+
+    def followed_by_a_loss(rows):
+        kept = checkpoint(rows)
+        lose_executor_state(spark)
+        return kept
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", followed_by_a_loss)
+    assert_same_rows(corpus_pipeline.run(spark, folders["odd"]), expected)
+
+
+def test_operators_are_chained_on_the_command_line(spark, folders, tmp_path):
+    docs, labels = (f"{folders['odd']}/{name}.parquet" for name in ("documents", "labels"))
+    good, shards = str(tmp_path / "good"), str(tmp_path / "shards")
+    main(["classify", "--input", docs, "--labels", labels, "--output", good])
+    main(["shard", "--input", good, "--weights", "1", "2", "--output", shards])
+    assert {row.doc_id for row in spark.read.parquet(shards).collect()} & {6, 12, 13} == {6}
+
+
 @pytest.mark.parametrize("operator", [apply_quality_rules, mark_exact_copies, remove_repeated_chunks])
 def test_native_operators_run_no_python(spark, monkeypatch, operator):
     steps, materialize = [], frames.materialize_measured

@@ -25,11 +25,12 @@ def unneeded_files(table: Table, grace_seconds: float = READER_GRACE_SECONDS) ->
         return []
     last_use = dict(history.select(F.explode("folders"), "number").groupBy("col").max("number").collect())
 
-    oldest_read = table.version(max(aged))
-    published = [name for name in stored if name in last_use or (is_appended(name) and not oldest_read.precedes(name))]
+    oldest_read, readers = table.version(max(aged)), table.readers()
+    listed = set(last_use).union(*(start.folders for start in readers.values()))
+    published = [name for name in stored if name in listed or (is_appended(name) and not oldest_read.precedes(name))]
     replaced = {folder for folder in published if last_use.get(folder, 0) < oldest_read.number}
     awaited = set()
-    for checkpoint, start in table.readers().items():
+    for checkpoint, start in readers.items():
         due = (replaced & set(start.folders)) | set(filter(start.precedes, replaced))
         awaited |= _unread(table, checkpoint, sorted(due))
     versions = aged - {oldest_read.number, *map(last_use.get, awaited)}

@@ -348,7 +348,7 @@ class Table:
     def _tidy(self, version: Version, added: Sequence[str]) -> None:
         """Erase what this process published and has long been replaced, so that a long stream leaves no pile.
 
-        Appended folders stay even when compacted away, since a stream may not have read them yet.
+        Appended folders, and those that a stream started on, are left to a clean-up, which knows what is unread.
         """
         now, name = time.monotonic(), version_file(version.number)
         in_use = {name, *(f"data/{folder}" for folder in version.folders)}
@@ -357,7 +357,9 @@ class Table:
             made |= dict.fromkeys([name, *(f"data/{folder}" for folder in added if not is_appended(folder))])
             for name, replaced_at in made.items():
                 made[name] = None if name in in_use or name.startswith(f"data/{_APPENDED}") else replaced_at or now
-            self.erase_own([name for name, since in made.items() if since and now - since >= READER_GRACE_SECONDS])
+            if aged := {name for name, since in made.items() if since and now - since >= READER_GRACE_SECONDS}:
+                started_on = {f"data/{folder}" for start in self.readers().values() for folder in start.folders}
+                self.erase_own(sorted(aged - started_on))
 
 
 def _name_sql(columns: Collection[str]) -> str:

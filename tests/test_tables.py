@@ -175,6 +175,20 @@ def test_streams_lose_and_repeat_nothing_through_purge_compaction_and_clean_up(w
     assert (unneeded_files(table, 0), stored_versions(table)) == ([], 1)
 
 
+def test_a_writer_leaves_the_folders_that_a_stream_started_on(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
+    table, seen, checkpoint = warehouse.table(EVENTS), [], warehouse.checkpoint("slow")
+    table.replace(rows((1, MONDAY, 0)))
+    stream = table.stream(checkpoint)
+    table.append(rows((2, MONDAY, 0)))
+    compact(table)
+    table.erase_own(unneeded_files(table, 0))
+    start(stream, lambda new, _: seen.extend(new.collect()), checkpoint, once=True).awaitTermination()
+    assert_same_rows(seen, table.rows())
+    table.erase_own(unneeded_files(table, 0))
+    assert table.stored_folders() == table.folders()
+
+
 def test_a_clean_up_spares_unfinished_writes(warehouse, rows, stops):
     table = warehouse.table(EVENTS)
     table.append(rows((1, MONDAY, 0)))

@@ -9,8 +9,8 @@ from pulselake.functions.columns import maxima, total
 from pulselake.functions.times import day_of
 from pulselake.operators.filters import having
 from pulselake.plans.models.daily import current_daily_table, repo_days
-from pulselake.plans.models.facts import merged_activity_table
-from pulselake.sources.inputs import OBSERVATIONS, observations_since
+from pulselake.plans.models.facts import current_activity_table
+from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.layers import GLOBAL_METRICS, LANGUAGE_TREND, TRACE_COLUMNS
 from pulselake.warehouse.merges import replace_matching
@@ -130,7 +130,7 @@ def ads_global_metrics(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(GLOBAL_METRICS)
-    load_global_metrics(table, merged_activity_table(warehouse, observations_since(spark, data_dir, since)), since)
+    load_global_metrics(table, current_activity_table(warehouse, data_dir, since), since)
     return table.rows().drop(*TRACE_COLUMNS)
 
 

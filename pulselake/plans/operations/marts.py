@@ -10,7 +10,7 @@ from pulselake.functions.times import wall_clock
 from pulselake.plans.governance.checks import check_and_log, declared_checks
 from pulselake.plans.governance.lineage import record_lineage
 from pulselake.plans.models.daily import current_daily_table
-from pulselake.plans.models.facts import HOURLY_ACTIVITY, merged_activity_table
+from pulselake.plans.models.facts import HOURLY_ACTIVITY, current_activity_table
 from pulselake.plans.models.languages import LANGUAGE_IDS, add_languages
 from pulselake.plans.models.repositories import load_repo_dimension
 from pulselake.plans.models.trends import load_global_metrics, load_language_trend
@@ -52,7 +52,7 @@ def marts_batch_run(
         lambda: load_repo_dimension(repos, observations),
         lambda: add_languages(languages, observations, LANGUAGE_CATEGORIES.read(spark, data_dir)),
         lambda: load_language_trend(trend, current_daily_table(warehouse, data_dir), since),
-        lambda: load_global_metrics(metrics, merged_activity_table(warehouse, observations), since),
+        lambda: load_global_metrics(metrics, current_activity_table(warehouse, data_dir, since), since),
     )
     record_lineage(warehouse, DEPENDENCIES, f"marts_{loaded_at:%Y%m%d%H%M%S}", loaded_at)
     return reduce(DataFrame.unionByName, run_together(spark, *(partial(_tested, warehouse, table) for table in marts)))

@@ -15,7 +15,7 @@ from pulselake.functions.times import day_text, wall_clock
 from pulselake.operators.filters import having
 from pulselake.plans.governance.lineage import record_lineage
 from pulselake.plans.models.daily import DAILY_FIELDS, upsert_daily
-from pulselake.plans.models.facts import HOURLY_ACTIVITY, upsert_activity
+from pulselake.plans.models.facts import HOURLY_ACTIVITY, KEPT_BY_STREAM, upsert_activity
 from pulselake.plans.models.hot import HOT_COLUMNS, HOT_FIELDS, hot_days, is_loadable, upsert_hot
 from pulselake.plans.models.snapshots import snapshot_versions, upsert_snapshot
 from pulselake.session import run_together
@@ -85,8 +85,12 @@ def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool
         hot: lambda rows: upsert_hot(hot, rows, ["current_stars"]),
         activity: lambda rows: upsert_activity(activity, rows),
     }
+
+    def is_level(table: Table) -> bool:
+        return table.version().has(KEPT_BY_STREAM) if table is activity else table.was_written()
+
     if raw.was_written():
-        run_together(spark, *(partial(merge, raw.rows()) for table, merge in merges.items() if not table.was_written()))
+        run_together(spark, *(partial(merge, raw.rows()) for table, merge in merges.items() if not is_level(table)))
 
     def write(batch_messages: DataFrame, batch: Batch) -> None:
         stored = raw.rows(write_raw(batch_messages, batch))
@@ -96,6 +100,8 @@ def start_realtime_layers(messages: DataFrame, warehouse: Warehouse, once: bool
             lambda: _quarantine_unloadable(quarantine, stored, batch),
             lambda: record_lineage(warehouse, DEPENDENCIES, f"realtime_{batch.number}", wall_clock(), batch),
         )
+        if not is_level(activity):
+            activity.mark(dict([KEPT_BY_STREAM]))
 
     return start(messages, write, warehouse.checkpoint("realtime_layers"), once)
 

@@ -301,6 +301,10 @@ def test_a_live_batch_rewrites_only_its_hour_or_bucket_and_shows_in_the_charts(s
     assert (top.repo_name, top.current_stars) == ("ann/kit3", 99)
     assert ("2026-06-29/03", "Unknown", 95) in JOBS["dash_star_trend"](spark, warehouse.root).collect()
 
+    streamed = [warehouse.table(definition).version() for definition in layers.DERIVED_TABLES]
+    assert JOBS["ads_global_metrics"](spark, warehouse.root, warehouse.root).first().total_stars_added == 106
+    assert [warehouse.table(definition).version() for definition in layers.DERIVED_TABLES] == streamed
+
 
 def test_refreshed_rankings_and_records_equal_their_batch_twins(spark, tmp_path, warehouse):
     tables = awkward_tables(seed=4)

@@ -19,6 +19,8 @@ from pulselake.llm.support.frames import handed_back, set_aside
 from pulselake.llm.tokens import ChunkedEncoder, share_tokenizer
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+# Every slice is held against all remembered chunks, so larger slices are cheaper.
+_SLICE_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -29,7 +31,11 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     is. An empty table gives no rows, and an input column named like the result is replaced.
     """
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    to_ids = text_function(lambda texts: load(definition.value).encode_texts(texts).by_text(), "array<int>")
+
+    def ids_of(texts: Texts) -> pa.ListArray:
+        return load(definition.value).encode_texts(texts).by_text()
+
+    to_ids = text_function(ids_of, "array<int>", _SLICE_BYTES)
     return handed_back(set_aside(docs, ids=to_ids("text")), token_ids="ids")
 
 
@@ -49,7 +55,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> Dat
         ids = codec.encode_texts(texts).by_text()
         return struct_array(ids=ids, text=codec.decode(ids))
 
-    both = text_function(there_and_back, "struct<ids: array<int>, text: string>")
+    both = text_function(there_and_back, "struct<ids: array<int>, text: string>", _SLICE_BYTES)
     return handed_back(set_aside(docs, both=both("text")), token_ids="both.ids", decoded_text="both.text")
 
 

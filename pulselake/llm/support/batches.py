@@ -1,4 +1,4 @@
-"""Texts inside Python tasks: flat byte buffers, taken a few megabytes at a time."""
+"""Texts inside Python tasks: flat byte buffers, taken a slice at a time."""
 
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import pulselake
 from pulselake.llm.support.arrays import at_every_byte, offsets_of, run_bounds, run_starts, scrambled
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -96,27 +96,39 @@ def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, *run_bounds(offsets_of(sizes.fill_null(0).to_numpy())[:-1] // limit))
 
 
-def array_function(function: Callable[..., pa.Array], returns: str, size: Callable) -> Callable[..., Column]:
-    """Make a column function of ``function(*arrays)``, which gets slices of a bounded ``size`` of its first array."""
+def array_function(
+    function: Callable[..., pa.Array], returns: str, size: Callable, limit: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """Make a column function of ``function(*arrays)``, which gets slices by the ``size`` of its first array's rows."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in (batch.flatten() for batch in batches):
-            for rows in slices(size(arrays[0])):
+            for rows in slices(size(arrays[0]), limit):
                 yield function(*(array[rows] for array in arrays))
+        _return_memory()
 
     _show_workers_the_library()
     udf = F.arrow_udf(run, returns)
     return lambda *columns: udf(F.struct(*columns))
 
 
-def text_function(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_function(function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES) -> Callable[..., Column]:
     """An ``array_function`` whose first argument comes as ``Texts``."""
-    return array_function(lambda texts, *others: function(Texts(texts), *others), returns, pc.binary_length)
+    return array_function(lambda texts, *others: function(Texts(texts), *others), returns, pc.binary_length, limit)
 
 
 def map_batches(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _return_memory()
+
     _show_workers_the_library()
-    return rows.mapInArrow(function, returns)
+    return rows.mapInArrow(run, returns)
+
+
+def _return_memory() -> None:
+    """A worker outlives its task, and would otherwise hold the task's peak through all later stages."""
+    pa.default_memory_pool().release_unused()
 
 
 def _show_workers_the_library() -> None:

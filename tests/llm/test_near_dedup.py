@@ -55,8 +55,12 @@ def test_groups_equal_brute_force(concurrently, make, width):
 
 
 def test_one_row_of_each_group_stays(spark):
-    expected = {row[:5] for row in brute_force(odd_docs(), 5) if row[-1]}
-    assert_same_rows(drop_near_copies(corpus(spark, odd_docs())), expected)
+    marked = {Doc(*row[:5]) for row in brute_force(odd_docs(), 5) if row[-1]}
+    # Two groups consist of different texts that tie for the least id, so either text may stay.
+    ties = [{doc for doc in marked if shared in (doc.text or "")} for shared in (prose(4, 70), prose(8, 90))]
+    staying = [Doc(*row) for row in drop_near_copies(corpus(spark, odd_docs())).collect()]
+    assert [(len(tied), len(tied.intersection(staying))) for tied in ties] == [(2, 1), (2, 1)]
+    assert_same_rows(staying, marked - (set.union(*ties) - set(staying)))
 
 
 def test_a_large_family_takes_a_linear_number_of_comparisons(spark, monkeypatch):

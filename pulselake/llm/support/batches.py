@@ -19,6 +19,7 @@ from pulselake.llm.support.arrays import at_every_byte, offsets_of, run_bounds,
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -107,7 +108,7 @@ def array_function(
                 yield function(*(array[rows] for array in arrays))
         _return_memory()
 
-    _show_workers_the_library()
+    _prepare_workers()
     udf = F.arrow_udf(run, returns)
     return lambda *columns: udf(F.struct(*columns))
 
@@ -122,7 +123,7 @@ def map_batches(rows: DataFrame, function: Callable, returns: str) -> DataFrame:
         yield from function(batches)
         _return_memory()
 
-    _show_workers_the_library()
+    _prepare_workers()
     return rows.mapInArrow(run, returns)
 
 
@@ -131,9 +132,15 @@ def _return_memory() -> None:
     pa.default_memory_pool().release_unused()
 
 
-def _show_workers_the_library() -> None:
-    """Let Python workers import the library from where this process found it, in case it isn't installed."""
-    environment = SparkSession.active().sparkContext.environment
+def _prepare_workers() -> None:
+    """Let Python workers import the library from where this process found it, in case it isn't installed.
+
+    Unless the session says otherwise, they also get small batches, since each is buffered on both sides.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(pulselake.__file__).resolve().parents[1])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake.functions.columns import maxima, total
 from pulselake.functions.times import day_of
 from pulselake.operators.filters import having
-from pulselake.plans.models.daily import current_daily_table, repo_days
+from pulselake.plans.models.daily import current_daily_table
 from pulselake.plans.models.facts import current_activity_table
 from pulselake.sources.inputs import OBSERVATIONS
 from pulselake.warehouse.catalog import Warehouse
@@ -72,18 +72,22 @@ def _by_day(hourly: DataFrame, column: str) -> GroupedData:
 
 def topic_trend(observations: DataFrame) -> DataFrame:
     """Repositories, stars and stars added per day and topic. A repository-day counts once under each tag."""
-    tags = having(observations, "repo_id", "_insert_time").select(
-        "repo_id", day_of("_insert_time").alias("stat_date"), F.explode("topics").alias("topic")
+    # Untagged rows stay under a null topic until their stars have counted towards the day's range.
+    tagged = having(observations, "repo_id", "_insert_time").select(
+        "repo_id", day_of("_insert_time").alias("stat_date"), "stars", F.explode_outer("topics").alias("topic")
     )
+    tags = tagged.groupBy("repo_id", "stat_date", "topic").agg(
+        F.max("stars").alias("high"), F.min("stars").alias("low")
+    )
+    whole_day = Window.partitionBy("repo_id", "stat_date")
+    ranges = tags.withColumns({"high": F.max("high").over(whole_day), "low": F.min("low").over(whole_day)})
     return (
-        having(tags, "topic")
-        .distinct()
-        .join(repo_days(observations), ["repo_id", "stat_date"])
+        having(ranges, "topic")
         .groupBy("stat_date", "topic")
         .agg(
             F.count("*").alias("repo_cnt"),
-            total("total_stars").alias("total_stars"),
-            total("daily_stars_delta").alias("stars_added"),
+            total("high").alias("total_stars"),
+            total(F.col("high") - F.col("low")).alias("stars_added"),
         )
     )
 

@@ -5,11 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.functions.columns import total
+from pulselake.functions.columns import spread, total
 from pulselake.functions.times import day_of, month_text
 from pulselake.operators.filters import having
 from pulselake.operators.latest import latest_by_key
-from pulselake.plans.models.daily import current_daily_table, repo_days
+from pulselake.plans.models.daily import current_daily_table
 from pulselake.plans.models.hot import current_hot_table
 from pulselake.plans.models.languages import with_category
 from pulselake.plans.parameters import DEFAULT_AS_OF
@@ -48,14 +48,16 @@ def tiered_series(hot: Table, cold: Table, as_of: date) -> DataFrame:
 def owner_rollup(observations: DataFrame, categories: DataFrame) -> DataFrame:
     """Stars added by each repository's current category and owner, with subtotals and one grand total."""
     order = ["_insert_time", "record_id", "owner", "language"]
-    seen = having(observations, "repo_id", "_insert_time").select("repo_id", *order)
-    repos = with_category(latest_by_key(seen, ["repo_id"], order), "language", categories)
-    added = repo_days(observations).groupBy("repo_id").agg(total("daily_stars_delta").alias("stars"))
+    seen = having(observations, "repo_id", "_insert_time").select(
+        "repo_id", day_of("_insert_time").alias("day"), "stars", *order
+    )
+    days = latest_by_key(seen, ["repo_id", "day"], order, added=spread("stars")).drop("day", "stars")
+    repos = latest_by_key(days, ["repo_id"], order, stars=total("added"))
     # A rollup of nothing has no total row, so one row that counts for nothing is added.
     nothing = observations.sparkSession.sql("SELECT 0L AS stars")
     grain = F.when(F.grouping("category") == 1, "total").when(F.grouping("owner") == 1, "category").otherwise("owner")
     return (
-        repos.join(added, "repo_id")
+        with_category(repos, "language", categories)
         .unionByName(nothing, allowMissingColumns=True)
         .rollup("category", "owner")
         .agg(grain.alias("grain"), F.count("repo_id").alias("repo_cnt"), total("stars").alias("stars_added"))

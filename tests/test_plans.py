@@ -35,6 +35,16 @@ def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "IsNotNull(repo_id)" in details(plan, "PushedFilters")
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("topic_daily_trend", 1), ("category_owner_rollup", 1), ("star_increments", 2)]
+)
+def test_reports_share_their_scans_of_the_raw_table(spark, sample_dir, name, scans):
+    report = JOBS[name](spark, sample_dir)
+    report.collect()
+    executed = report._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*_insert_time", executed)) == scans
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir):
     assert "TakeOrderedAndProject" in plan_of(dashboard.dash_top_repos(spark, sample_dir))
     assert re.search(r"row_number\(\), 10, Partial", plan_of(rankings.top_gainers_five_minutes(spark, sample_dir)))

@@ -100,14 +100,14 @@ def supervise(
 ) -> None:
     """Run a query until it ends, resuming it from its checkpoint after up to ``restarts`` failures in a row.
 
-    While it runs, ``chore`` is called every ``chore_seconds``.
+    While it runs, ``chore`` is called every ``chore_seconds``. One that fails is logged and tried again next time.
     """
     failures = 0
     while True:
         query = start_query()
         try:
             while not query.awaitTermination(chore_seconds):
-                chore()
+                _attempt(chore)
             return
         except StreamingQueryException:
             failures = 1 if query.lastProgress else failures + 1
@@ -115,3 +115,10 @@ def supervise(
                 raise
             log.exception("the stream failed; resuming in %s seconds", pause_seconds)
             time.sleep(pause_seconds)
+
+
+def _attempt(chore: Callable[[], object]) -> None:
+    try:
+        chore()
+    except Exception:
+        log.exception("a chore failed; the stream goes on")

@@ -385,3 +385,19 @@ def test_a_supervised_stream_that_makes_progress_keeps_its_restarts(spark, tmp_p
     checkpoint = str(tmp_path / "checkpoint")
     supervise(lambda: start(stream, fail_every_batch_once, checkpoint, once=True), restarts=1, pause_seconds=0)
     assert attempts == [0, 0, 1, 1, 2, 2]
+
+
+def test_a_failed_chore_is_tried_again_while_the_stream_goes_on(spark, tmp_path, caplog):
+    data_dir = land(tmp_path, "repo_observations", [observation(1, "06-01 10:00", 1)])
+    stream = spark.readStream.schema("stars bigint").load(OBSERVATIONS.path(data_dir))
+    query, was_running = start(stream, lambda *_: None, str(tmp_path / "checkpoint"), once=False), []
+
+    def fail_once_then_stop():
+        was_running.append(query.isActive)
+        if len(was_running) == 1:
+            raise OSError("the store is busy")
+        query.stop()
+
+    supervise(lambda: query, restarts=0, chore=fail_once_then_stop, chore_seconds=1)
+    assert was_running == [True, True]
+    assert "the store is busy" in caplog.text

@@ -135,12 +135,14 @@ def _return_memory() -> None:
 def _prepare_workers() -> None:
     """Let Python workers import the library from where this process found it, in case it isn't installed.
 
-    Unless the session says otherwise, they also get small batches, since each is buffered on both sides.
+    Unless the session says otherwise, they also get small batches, since each is buffered on both sides, and one heap
+    for Arrow and NumPy, so that either reuses what the other has freed.
     """
     spark = SparkSession.active()
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(pulselake.__file__).resolve().parents[1])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 

@@ -10,7 +10,7 @@ from pulselake.llm.bottom_k import Similarity
 from pulselake.llm.segments import cut_segments
 from pulselake.llm.substring_dedup import FMIndexSearch
 from pulselake.llm.suffix_dedup import SuffixArraySearch
-from pulselake.llm.support.batches import Texts, Words, blocks
+from pulselake.llm.support.batches import Texts, Words, blocks, map_batches
 from pulselake.llm.text_features import text_features
 from pulselake.llm.tokens import chunk_bounds
 from tests.llm.corpora import odd_docs, words_of
@@ -46,3 +46,10 @@ def test_blocks_keep_groups_whole(batch_rows):
     table = pa.table({"group": [1, 1, 2, 2, 2, 2, 2, 3, 4, 4], "text": ["123456789"] * 10})
     found = blocks(table.to_batches(batch_rows), 30, unsplit="group")
     assert [block["group"].to_pylist() for block in found] == [[1, 1, 2, 2, 2, 2, 2], [3, 4, 4]]
+
+
+def test_arrow_shares_the_heap_of_numpy_in_workers(spark):
+    def allocators(batches):
+        return (pa.record_batch({"name": [pa.default_memory_pool().backend_name]}) for _ in batches)
+
+    assert map_batches(spark.range(1, numPartitions=1), allocators, "name string").first().name == "system"

@@ -104,7 +104,9 @@ class SuffixSorter:
         return np.sign(self._rank_at(left + shift) - self._rank_at(right + shift))
 
     def _rank_at(self, sampled: np.ndarray) -> np.ndarray:
-        return self._sample_ranks[sampled // PERIOD * len(COVER) + _PLACE_IN_COVER[sampled & (PERIOD - 1)]]
+        """A suffix that ties by its padding may be shifted beyond the text. The last rank, 0, stands for all those."""
+        places = sampled // PERIOD * len(COVER) + _PLACE_IN_COVER[sampled & (PERIOD - 1)]
+        return self._sample_ranks.take(places, mode="clip")
 
     def _bucket_of(self, suffixes: np.ndarray, splitters: np.ndarray) -> np.ndarray:
         """How many splitters are at or before each suffix. Most are placed by their first eight bytes."""

@@ -124,6 +124,13 @@ def test_buckets_form_the_suffix_array(parts):
     assert [start for bucket in buckets for start in bucket] == expected
 
 
+@pytest.mark.parametrize("bucket_size", [40, 1000])
+def test_bytes_that_look_like_the_end_of_the_text_are_sorted(bucket_size):
+    text = b"ab" * 40 + b"\1" + b"\0" * 65 + b"a" + b"ab" * 40
+    buckets = SuffixSorter(np.frombuffer(text, np.uint8), bucket_size).buckets(np.arange(len(text)))
+    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda start: text[start:] + b"\1")
+
+
 def test_buckets_stay_small_in_one_long_repeat():
     buckets = SuffixSorter(np.full(50_000, ord("a"), np.uint8), bucket_size=1000).buckets(np.arange(50_000))
     assert max(map(len, buckets)) < 3000

@@ -1,8 +1,8 @@
 """Keep the star change log right while observations arrive out of order.
 
 A late reading can create, change or cancel the entry after it, and a reading without an entry can get one.
-So all readings are kept, together with each repository's closing stars per day. A batch then recomputes just
-its own repositories, on the days that it touches and those on which they are next seen.
+So all readings are kept, together with each repository's closing stars per day and per month. A batch then
+recomputes just its own repositories, on the days that it touches and those on which they are next seen.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,12 +17,13 @@ from pulselake.session import run_together
 from pulselake.sources.inputs import observations_for
 from pulselake.streaming.runner import start
 from pulselake.warehouse.catalog import Warehouse
-from pulselake.warehouse.definition import TableDefinition, by_day
+from pulselake.warehouse.definition import TableDefinition, by_day, by_month
 from pulselake.warehouse.layers import STARS_CHANGELOG, TRACE_COLUMNS
 from pulselake.warehouse.merges import upsert
 from pulselake.warehouse.table import partition_value
 
 _READING_COLUMNS = {"repo_id": "bigint", "event_time": "timestamp_ntz", "record_id": "string", "stars": "bigint"}
+_CLOSING_ORDER = ("event_time", "record_id", "stars")
 
 STAR_READINGS = TableDefinition(
     "dwd.star_readings",
@@ -33,27 +34,39 @@ STAR_READINGS = TableDefinition(
 STAR_CLOSES = TableDefinition(
     "dwd.star_closes", _READING_COLUMNS | {"day": "date"}, key=("repo_id", "day"), partitions=by_day("day")
 )
+MONTH_CLOSES = TableDefinition(
+    "dwd.star_month_closes",
+    _READING_COLUMNS | {"month": "date"},
+    key=("repo_id", "month"),
+    partitions=by_month("month"),
+)
 
 
 def _last_of_day(readings: DataFrame) -> DataFrame:
-    return latest_by_key(readings, STAR_CLOSES.key, ["event_time", "record_id", "stars"])
+    return latest_by_key(readings, STAR_CLOSES.key, _CLOSING_ORDER)
+
+
+def _last_of_month(readings: DataFrame) -> DataFrame:
+    return latest_by_key(readings, MONTH_CLOSES.key, _CLOSING_ORDER)
 
 
 class StarLog:
-    """The change log together with the two tables that it is recomputed from."""
+    """The change log together with the three tables that it is recomputed from."""
 
     def __init__(self, warehouse: Warehouse):
         self._entries = warehouse.table(STARS_CHANGELOG)
         self._readings = warehouse.table(STAR_READINGS)
         self._closes = warehouse.table(STAR_CLOSES)
+        self._month_closes = warehouse.table(MONTH_CLOSES)
 
     def add(self, new_readings: DataFrame) -> None:
         """Take in readings of any age. Each step can be repeated, so a stop between them does no harm."""
-        incoming = new_readings.withColumn("day", day_of("event_time"))
-        rewritten, _ = run_together(
+        incoming = new_readings.withColumn("day", day_of("event_time")).withColumn("month", F.trunc("day", "month"))
+        rewritten, *_ = run_together(
             self._entries.spark,
             lambda: upsert(self._readings, incoming, one_per_instant),
             lambda: upsert(self._closes, incoming, _last_of_day),
+            lambda: upsert(self._month_closes, incoming, _last_of_month),
         )
         touched = {partition_value(folder, "part_day") for folder in rewritten}
         if not touched:
@@ -74,15 +87,22 @@ class StarLog:
         if not later:
             return set()
         seen = self._closes.rows(later).selectExpr("repo_id", "day", "false AS is_new")
-        seen = seen.unionByName(incoming.selectExpr("repo_id", "day", "true AS is_new").distinct())
+        new = incoming.selectExpr("repo_id", "day", "true AS is_new").distinct()
+        seen = narrowed_to(seen, incoming, ["repo_id"]).unionByName(new)
         follows_new = F.lag("is_new").over(Window.partitionBy("repo_id").orderBy("day"))
         following = seen.withColumn("follows_new", follows_new).where("follows_new")
         return {row[0] for row in following.select(day_text("day")).distinct().collect()}
 
     def _closes_before(self, days: set[str]) -> DataFrame:
-        """Each repository's last reading in every stretch of other days that leads up to one of ``days``."""
-        last = max(days)
-        closes = self._closes.rows(self._closes.folders_where("part_day", lambda day: day < last and day not in days))
+        """Each repository's last reading in every stretch of other days that leads up to one of ``days``.
+
+        A month without any of ``days`` lies within one stretch, so its own close stands for all of its days.
+        """
+        last, months = max(days), {day[:7] for day in days}
+        daily = self._closes.folders_where("part_day", lambda day: day < last and day not in days and day[:7] in months)
+        monthly = self._month_closes.folders_where("part_month", lambda month: month < last and month not in months)
+        of_months = self._month_closes.rows(monthly).withColumnRenamed("month", "day")
+        closes = self._closes.rows(daily).unionByName(of_months)
         dates = F.split(F.lit(",".join(days)), ",").cast("array<date>")
         stretches = closes.withColumn("later_days", F.size(F.filter(dates, lambda date: date > F.col("day"))))
         return latest_by_key(stretches.drop("day", "record_id"), ["repo_id", "later_days"], ["event_time"])

@@ -18,10 +18,10 @@ from pulselake.session import (
 from pulselake.sources.inputs import OBSERVATION_MESSAGES
 from pulselake.sources.topics import from_kafka_records, kafka_topic, publish, subscribe
 from pulselake.streaming.ingest import ods_ingest_stream
-from pulselake.streaming.sql_delivery import embedded_database
+from pulselake.streaming.sql_delivery import embedded_database, hot_sql_store_upsert
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.sql_store import SqlTable, dialect_for
-from tests.building import at, frame, land, message
+from tests.building import at, frame, land, message, observation
 from tests.comparing import assert_same_rows
 
 
@@ -126,6 +126,16 @@ def test_the_sql_store_is_read_back_whole_over_any_range_of_keys(spark, warehous
     assert_same_rows(table.read(page_rows=2), rows)
 
 
+def test_the_store_is_used_by_as_many_tasks_as_asked_for(spark, tmp_path, warehouse, monkeypatch):
+    flushes, upsert = [], SqlTable.upsert
+    monkeypatch.setattr(SqlTable, "upsert", lambda *arguments: flushes.append(upsert(*arguments)))
+    messages = [message(number, "06-01 10:00", observation(number, "06-01 10:00", 1)) for number in range(60)]
+    stored = hot_sql_store_upsert(spark, land(tmp_path, "repo_messages", messages), warehouse.root, connections=3)
+    assert flushes == [3]
+    tasks = stored.selectExpr("spark_partition_id()").collect()
+    assert (len(tasks), len(set(tasks))) == (60, 3)
+
+
 def test_scratch_warehouses_lie_in_the_named_shared_folder(spark, tmp_path):
     session = SimpleNamespace(conf={SHARED_FOLDER_SETTING: f"{tmp_path}/"}, sparkContext=spark.sparkContext)
     assert Warehouse(session).root.startswith(f"{tmp_path}/warehouse-")

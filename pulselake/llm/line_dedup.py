@@ -22,6 +22,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2
     empty texts give an empty ``kept_text``, and long ones are read whole. An empty table gives no rows, and input
     columns named like the results are replaced.
     """
+    if min(mean_lines, window, min_lines) < 1:
+        raise ValueError("mean_lines, window and min_lines must be positive")
     rows = working_copy(docs).withColumn("key", record_key(F.col("doc_id"), F.col("text")))
     cut = let(F.split("text", "\n"), lambda lines: _chunks(lines, mean_lines, window, min_lines))
     chunks = rows.select("key", F.inline(cut)).withColumn("hash", F.xxhash64("content"))

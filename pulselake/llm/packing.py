@@ -33,6 +33,12 @@ class Packing:
     sentence_step: int = 64
     block_bytes: int = 4 << 20
 
+    def __post_init__(self):
+        if min(self.capacity, self.sentence_step, self.block_bytes) < 1:
+            raise ValueError("capacity, sentence_step and block_bytes must be positive")
+        if min(self.end_id, self.sentence_penalty, self.mid_sentence_penalty) < 0:
+            raise ValueError("end_id, sentence_penalty and mid_sentence_penalty must not be negative")
+
 
 def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path: str | None = None) -> DataFrame:
     """One row per piece of a document in a sequence, cut so that padding plus penalties is least.

@@ -84,6 +84,8 @@ class Ranker:
 
 def quantile_cutoff(rated: DataFrame, drop_share: float) -> float:
     """A strength that has the weakest ``drop_share`` of all rated rows below it, or as near as ties allow."""
+    if not 0 <= drop_share <= 1:
+        raise ValueError("drop_share must be between 0 and 1")
     strengths, rows = _histogram(rated, F.count("*"))
     if not len(strengths):
         return 0.0

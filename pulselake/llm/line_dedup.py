@@ -5,18 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.llm.support.expressions import elements_outside, has_word, let, or_no_spans, record_key, span
+from pulselake.llm.support.expressions import elements_outside, has_word, let, merged, or_no_spans, record_key, span
 from pulselake.llm.support.frames import handed_back, settle, working_copy
 from pulselake.llm.support.sieve import join_sparse, settle_with_sieve
 
 
 def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2, min_lines: int = 2) -> DataFrame:
-    """Cut texts into chunks of lines, and keep only the first occurrence of each chunk, by id and position.
+    """Remove every block of ``min_lines`` or more non-blank lines that also starts earlier, by id and position.
 
-    A chunk ends where a rolling hash of the last ``window`` lines is divisible by ``mean_lines``, so a block is cut
-    alike wherever it stands. Only chunks with ``min_lines`` non-blank lines or more are removed, and only if their
-    bytes equal the first occurrence; hashes merely choose what to compare. Adds ``removed_spans``, the line numbers
-    of each removed chunk, and ``kept_text``.
+    A chunk ends where a rolling hash of the last ``window`` lines is divisible by ``mean_lines``, and one that is too
+    short joins a neighbour. Blocks needn't begin or end at a cut, so every run of ``min_lines`` non-blank lines is
+    compared too. A chunk or run goes only if its bytes equal the first occurrence; hashes merely choose what to
+    compare. Blank lines at the edge of a block go only as part of a repeated chunk. Adds ``removed_spans``, the line
+    numbers of each unbroken stretch that was removed, and ``kept_text``.
 
     Null ids come last, and tied ids are ordered by a hash of the text. Repeated rows count as one document. Null and
     empty texts give an empty ``kept_text``, and long ones are read whole. An empty table gives no rows, and input
@@ -33,14 +34,17 @@ def remove_repeated_chunks(docs: DataFrame, mean_lines: int = 3, window: int = 2
     firsts = settle(suspects.groupBy("hash", "content").agg(F.min(F.struct("key", "lines")).alias("first")))
     repeats = suspects.join(firsts, ["hash", "content"]).where(F.struct("key", "lines") != F.col("first"))
 
-    removed = repeats.groupBy("key").agg(F.sort_array(F.collect_set("lines")).alias("spans"))
+    removed = repeats.groupBy("key").agg(merged(F.collect_set("lines")).alias("spans"))
     rows = join_sparse(rows, removed, ["key"], "left").withColumn("spans", or_no_spans(F.col("spans")))
     kept = F.array_join(elements_outside(F.split("text", "\n"), F.col("spans")), "\n")
     return handed_back(rows, removed_spans="spans", kept_text=kept)
 
 
-def chunk_spans(lines: Column, mean_lines: int, window: int) -> Column:
-    """The spans into which a cyclic rolling hash over the lines' hashes cuts a non-empty array of lines."""
+def chunk_spans(lines: Column, mean_lines: int, window: int, min_lines: int) -> Column:
+    """The spans into which a cyclic rolling hash over the lines' hashes cuts a non-empty array of lines.
+
+    Chunks with under ``min_lines`` non-blank lines join the next longer one, or at the end of the text the last.
+    """
 
     def rolling(hashes: Column, end: Column) -> Column:
         recent = (F.coalesce(F.get(hashes, end - 1 - age), F.lit(0)) for age in range(window))
@@ -53,18 +57,35 @@ def chunk_spans(lines: Column, mean_lines: int, window: int) -> Column:
     def between(cuts: Column) -> Column:
         return F.transform(cuts, lambda end, n: span(F.coalesce(F.get(cuts, n - 1), F.lit(0)), end))
 
-    return let(let(F.transform(lines, lambda line: F.xxhash64(line)), ends), between)
+    def to_the_end(cuts: Column) -> Column:
+        return F.array_append(F.filter(cuts, lambda _, n: n < F.size(cuts) - 1), F.size(lines).cast("long"))
+
+    def long_enough(bound: Column) -> Column:
+        spans = let(let(F.transform(bound, lambda line: F.xxhash64(line)), ends), between)
+        return F.filter(spans, lambda one: F.size(F.filter(_lines_in(bound, one), has_word)) >= min_lines)
+
+    return let(let(let(lines, long_enough)["end"], to_the_end), between)
 
 
 def _chunks(lines: Column, mean_lines: int, window: int, min_lines: int) -> Column:
-    def lines_in(one: Column) -> Column:
-        return F.slice(lines, (one["start"] + 1).cast("int"), (one["end"] - one["start"]).cast("int"))
+    """What is compared of a text: its chunks, and the overlapping runs of ``min_lines`` non-blank lines."""
 
     def chunk(one: Column) -> Column:
-        return F.struct(one.alias("lines"), F.array_join(lines_in(one), "\n").cast("binary").alias("content"))
+        return F.struct(one.alias("lines"), F.array_join(_lines_in(lines, one), "\n").cast("binary").alias("content"))
+
+    def spans(filled: Column) -> Column:
+        runs = F.transform(F.slice(filled, min_lines, F.size(filled)), lambda last, n: span(filled[n], last + 1))
+        # A chunk of just ``min_lines`` lines is already among the runs.
+        cut = chunk_spans(lines, mean_lines, window, min_lines)
+        longer = F.filter(cut, lambda one: one["end"] - one["start"] > min_lines)
+        return or_no_spans(F.when(F.size(filled) >= min_lines, F.concat(runs, longer)))
+
+    numbers = F.transform(lines, lambda line, n: F.when(has_word(line), n))
+    return F.transform(let(F.filter(numbers, lambda n: n.isNotNull()), spans), chunk)
+
 
-    spans = chunk_spans(lines, mean_lines, window)
-    return F.transform(F.filter(spans, lambda one: F.size(F.filter(lines_in(one), has_word)) >= min_lines), chunk)
+def _lines_in(lines: Column, one: Column) -> Column:
+    return F.slice(lines, (one["start"] + 1).cast("int"), (one["end"] - one["start"]).cast("int"))
 
 
 def _rotated(value: Column, bits: int) -> Column:

@@ -1,3 +1,8 @@
+import random
+from itertools import combinations, groupby, pairwise
+
+import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from pulselake.llm.line_dedup import chunk_spans, remove_repeated_chunks
@@ -22,15 +27,16 @@ def test_removal_equals_brute_force(spark):
     text = F.coalesce("text", F.lit(""))
     cut = corpus(spark, docs).select(record_key(F.col("doc_id"), text), "doc_id", text)
     first, expected = {}, []
-    for key, doc_id, body, spans in sorted(cut.select("*", chunk_spans(F.split(cut[2], "\n"), 3, 2)).collect()):
-        lines, kept, removed = body.split("\n"), [], []
-        for span in spans:
-            chunk = tuple(lines[span.start : span.end])
-            if sum(map(bool, map(words_of, chunk))) > 1 and first.setdefault(chunk, (key, span)) != (key, span):
-                removed.append(span)
-            else:
-                kept += chunk
-        expected.append((doc_id, removed, "\n".join(kept)))
+    for key, doc_id, body, spans in sorted(cut.select("*", chunk_spans(F.split(cut[2], "\n"), 3, 2, 2)).collect()):
+        lines, gone = body.split("\n"), set()
+        filled = [n for n, line in enumerate(lines) if words_of(line)]
+        for start, end in [*spans, *((one, other + 1) for one, other in pairwise(filled))]:
+            chunk = tuple(lines[start:end])
+            if sum(map(bool, map(words_of, chunk))) > 1 and first.setdefault(chunk, (key, start)) != (key, start):
+                gone.update(range(start, end))
+        stretches = [list(numbers) for goes, numbers in groupby(range(len(lines)), gone.__contains__) if goes]
+        removed = [Row(start=numbers[0], end=numbers[-1] + 1) for numbers in stretches]
+        expected.append((doc_id, removed, "\n".join(line for n, line in enumerate(lines) if n not in gone)))
     assert sum(bool(removed) for _, removed, _ in expected) >= 3
     result = remove_repeated_chunks(corpus(spark, docs))
     assert_same_rows(result.select("doc_id", "removed_spans", "kept_text"), expected)
@@ -43,3 +49,34 @@ def test_a_block_is_found_at_any_shift(spark):
     for row in rows[1:]:
         assert row.text.startswith(row.kept_text)
         assert row.doc_id <= len(row.kept_text.split("\n")) <= row.doc_id + 10
+
+
+def test_a_copy_of_any_length_loses_all_its_lines(spark):
+    plain = [prose(count, 3 * count, per_line=3) for count in range(2, 40)]
+    spaced = ["\n" + text.upper().replace("\n", "\n\n") + "\n \n" for text in plain]
+    texts = [*plain, *spaced]
+    rows = remove_repeated_chunks(corpus(spark, enumerate(texts * 2))).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == texts + [""] * len(texts)
+
+
+def test_a_block_of_two_lines_or_more_goes_whole_between_other_lines(spark):
+    blocks = [prose(n, 3 * (1 + n % 8), per_line=3) for n in range(80)]
+    framed = [f"above {n}\n{block}\nbelow {n}" for n, block in enumerate(blocks)]
+    left = [f"above {n}\nbelow {n}" if "\n" in block else framed[n] for n, block in enumerate(blocks)]
+    rows = remove_repeated_chunks(corpus(spark, enumerate(blocks + framed))).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == blocks + left
+
+
+@pytest.mark.parametrize("min_lines", [1, 2, 3])
+def test_the_lines_of_all_repeated_blocks_go_and_no_others(spark, min_lines):
+    chance, choices = random.Random(min_lines), ["", "", " ", *"abcdefghijklmnopqrst"]
+    texts = [chance.choices(choices, k=chance.randint(1, 14)) for _ in range(200)]
+    docs, first = corpus(spark, enumerate(map("\n".join, texts))), {}
+    for row in remove_repeated_chunks(docs, min_lines=min_lines).orderBy("doc_id").collect():
+        lines, repeated = texts[row.doc_id], set()
+        for start, end in combinations(range(len(lines) + 1), 2):
+            block, place = tuple(lines[start:end]), (row.doc_id, start)
+            if sum(map(bool, map(words_of, block))) >= min_lines and first.setdefault(block, place) != place:
+                repeated.update(range(start, end))
+        gone = {n for one in row.removed_spans for n in range(*one)}
+        assert {n for n in repeated if words_of(lines[n])} <= gone <= repeated

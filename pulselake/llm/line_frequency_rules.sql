@@ -33,8 +33,8 @@ lines AS (
 line_totals AS (
     SELECT
         doc, count(*) - count(DISTINCT line) AS n_dup_lines,
-        count(*) FILTER (texts > 10 AND 100 * texts > host_texts) AS lost_lines,
-        sum(len(words)) FILTER (texts > 10 AND 100 * texts > host_texts) AS lost_words
+        count(*) FILTER (texts > 10 AND (100 * texts > host_texts OR texts > 100)) AS lost_lines,
+        sum(len(words)) FILTER (texts > 10 AND (100 * texts > host_texts OR texts > 100)) AS lost_words
     FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS texts FROM lines)
     GROUP BY doc
 ),

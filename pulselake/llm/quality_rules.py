@@ -30,11 +30,13 @@ def apply_quality_rules(
     max_repeat_percent: float = 50,
     min_words_left: int = 25,
     min_percent_left: float = 30,
+    any_share_documents: int = 100,
 ) -> DataFrame:
     """Strip each host's boilerplate lines, and judge every document by its own statistics and by what is left.
 
     Lines are compared in lower case, with single spaces and all numbers alike. A line is boilerplate if it is in more
-    than ``max_line_documents`` and more than ``max_line_percent`` of its host's documents. Adds ``STATISTICS`` and
+    than ``max_line_documents`` and more than ``max_line_percent`` of its host's documents. The share is waived above
+    ``any_share_documents``, since a section's footer is on few of a large host's pages. Adds ``STATISTICS`` and
 
     - ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` of them in repeated 3-word windows;
     - ``n_boilerplate_lines``, ``n_boilerplate_words`` and ``clean_text``, the text without those lines;
@@ -46,7 +48,7 @@ def apply_quality_rules(
     fail, and long ones are read whole. An empty table gives no rows; columns named like the results are replaced.
     """
     rows = working_copy(docs, host=F.xxhash64(host)).withColumn("key", fingerprint(F.col("text")))
-    stripped = _boilerplate_spans(rows, max_line_documents, max_line_percent)
+    stripped = _boilerplate_spans(rows, max_line_documents, max_line_percent, any_share_documents)
     rows = join_sparse(rows, stripped, ["host", "key"], "left").withColumn("spans", or_no_spans(F.col("spans")))
     # As the output of a generator, the statistics aren't computed again by a later filter on them.
     rows = rows.select("*", F.inline(F.array(_statistics(F.col("text"), F.col("spans")))))
@@ -66,7 +68,7 @@ def apply_quality_rules(
     )
 
 
-def _boilerplate_spans(rows: DataFrame, max_documents: int, max_percent: float) -> DataFrame:
+def _boilerplate_spans(rows: DataFrame, max_documents: int, max_percent: float, any_share_documents: int) -> DataFrame:
     """The ``spans`` of boilerplate lines in each host and text that has any. Only hashes are shuffled."""
 
     def line_hash(line: Column) -> Column:
@@ -76,10 +78,11 @@ def _boilerplate_spans(rows: DataFrame, max_documents: int, max_percent: float)
     lines = hashed.select("host", "key", F.posexplode("lines").alias("number", "line")).dropna(subset="line")
     hosts = settle(hashed.groupBy("host").agg(F.count_distinct("key").alias("host_documents")))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("key").alias("documents"))
+    has_share = 100 * F.col("documents") > max_percent * F.col("host_documents")
     boilerplate = (
         counts.where(F.col("documents") > max_documents)
         .join(hosts, "host")
-        .where(100 * F.col("documents") > max_percent * F.col("host_documents"))
+        .where(has_share | (F.col("documents") > any_share_documents))
     )
     found = join_sparse(lines, boilerplate.select("host", "line"), ["host", "line"])
     one_line = span(F.col("number"), F.col("number") + 1)

@@ -1,9 +1,13 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
+
+from pulselake.jobs import equivalent_sql
 from pulselake.llm.quality_rules import STATISTICS, apply_quality_rules
-from tests.comparing import assert_same_rows
-from tests.llm.corpora import Doc, corpus, odd_docs, prose, words_of
+from pulselake.llm.queries import line_frequency_rules
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import Doc, as_table, corpus, odd_docs, prose, words_of
 
 
 def statistics(text: str | None) -> tuple:
@@ -44,3 +48,13 @@ def test_lines_are_counted_per_host_and_distinct_text(spark):
     assert outcome(50) == (poem, 0, True)
     assert outcome(70) == (prose(70, 60), 1, True)
     assert apply_quality_rules(docs, max_line_percent=95).where("n_boilerplate_lines > 0").count() == len(hostless)
+
+
+def test_a_line_in_very_many_documents_goes_whatever_its_share_of_the_host(spark, tmp_path):
+    endings = ["footer"] * 101 + ["saying"] * 100 + [""] * 10_000
+    docs = [Doc(n, f"{prose(n, 4)}\n{ending}") for n, ending in enumerate(endings)]
+    pq.write_table(as_table(docs), tmp_path / "documents.parquet")
+    report = line_frequency_rules(spark, str(tmp_path))
+    stripped = report.where("n_boilerplate_lines > 0").select("doc_id", "n_boilerplate_words")
+    assert_same_rows(stripped, [(n, 1) for n in range(101)])
+    assert_matches_sql(report, equivalent_sql(line_frequency_rules), str(tmp_path))

@@ -20,7 +20,7 @@ from pulselake.streaming.runner import POLL_INTERVAL, start
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition
 from pulselake.warehouse.layers import SNAPSHOT
-from pulselake.warehouse.merges import upsert, upsert_reduced
+from pulselake.warehouse.merges import upsert_reduced
 from pulselake.warehouse.table import Batch
 
 ADD, RETRACT = "+", "-"
@@ -41,12 +41,23 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return latest_by_key(versions.select(*_COLUMNS), _KEY, _VALUES)
 
 
-def feed_entries(arrived: DataFrame, held: DataFrame) -> DataFrame:
-    """The entries for distinct versions with their ``copies``, given the versions that their keys have ``held``."""
-    standing = arrived.unionByName(held.withColumn("copies", F.lit(1)))
-    all_but_one = standing.unionByName(current_versions(standing).withColumn("copies", F.lit(-1)))
-    outdated = all_but_one.groupBy(*_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    return arrived.withColumn("op", F.lit(ADD)).unionByName(outdated.withColumn("op", F.lit(RETRACT)))
+def feed_entries(arrived: DataFrame, newest: DataFrame, held: DataFrame) -> DataFrame:
+    """The entries for the versions that ``arrived``, given each key's ``newest`` of them and the one it has ``held``.
+
+    The versions are shuffled once, by a join that Spark splits for a hot key. That leaves a key's entries side by
+    side, where they compress well and a follower can reduce them before its own shuffle.
+    """
+    version, leader, one = F.struct(*_COLUMNS), F.col("leader"), F.lit(1).alias("copies")
+    leaders = newest.select(*_KEY, version.alias("leader")).hint("merge")
+    compared = arrived.select(*_COLUMNS).join(leaders, _KEY)
+    ops = F.when(version < leader, F.lit([ADD, RETRACT])).otherwise(F.lit([ADD]))
+    arrivals = compared.select(*_COLUMNS, F.explode(ops).alias("op"), one)
+
+    # That leaves every copy of the newest version and the held one standing, of which only one may stay.
+    repeats = compared.where(version >= leader).groupBy("leader").agg((F.count("*") - 1).alias("copies"))
+    displaced = held.join(leaders, _KEY).select(F.least(version, leader).alias("leader"), one)
+    surplus = repeats.where("copies > 0").unionByName(displaced)
+    return arrivals.unionByName(surplus.select("leader.*", F.lit(RETRACT).alias("op"), "copies"))
 
 
 def replica_rows(entries: DataFrame) -> DataFrame:
@@ -76,11 +87,11 @@ def start_feed(observations: DataFrame, warehouse: Warehouse, once: bool = False
     snapshot, feed, unretracted = map(warehouse.table, (SNAPSHOT, SNAPSHOT_FEED, UNRETRACTED))
 
     def publish(versions: DataFrame, batch: Batch) -> None:
-        arrived = materialize(versions.groupBy(*_COLUMNS).agg(F.count("*").alias("copies")))
-        held = narrowed_to(unretracted.rows(unretracted.folders_for(arrived)), arrived, _KEY)
+        newest = materialize(current_versions(versions))
+        held = narrowed_to(unretracted.rows(unretracted.folders_for(newest)), newest, _KEY)
         # The feed comes first: a repeated batch finds its entries there, or the versions that they start from.
-        feed.append(feed_entries(arrived, held), batch)
-        upsert(unretracted, arrived, current_versions)
+        feed.append(feed_entries(versions, newest, held), batch)
+        upsert_reduced(unretracted, newest, current_versions)
 
     def write(versions: DataFrame, batch: Batch) -> None:
         run_together(warehouse.spark, lambda: upsert_snapshot(snapshot, versions), lambda: publish(versions, batch))

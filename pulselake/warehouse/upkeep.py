@@ -1,6 +1,7 @@
 """Expiry, retention and compaction. Each is one switch of versions, so a stop leaves the table as it was."""
 
-from collections.abc import Container, Sequence
+import json
+from collections.abc import Container, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import reduce
 
@@ -15,6 +16,9 @@ TARGET_FILE_BYTES = 128 << 20
 
 _COMPLETE_FROM = "complete_from"
 
+# Partitions that share a task are sorted apart in memory, where rows take several times their stored size.
+_SHARED_TASK_FRACTION = 1 / 4
+
 
 def month_window(as_of: date, back: int = 3, ahead: int = 1) -> set[str]:
     """The months, as ``yyyy-MM``, that a rolling table holds at ``as_of``."""
@@ -70,12 +74,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and return their names.
 
     A large partition is merged without a shuffle: each task reads several old files and writes one. The partitions
-    that fit into a single file are gathered by one shuffle. Streams can go on writing meanwhile.
+    that fit into a single file are gathered by one shuffle, in which no task gets more than ``target_bytes`` of
+    stored data. Streams can go on writing meanwhile.
     """
     folders = table.folders()
     sizes = file_sizes(table, folders).withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
     # One row per partition, of which the calendar allows only so many.
-    needed = {row.partition: row.needed for row in sizes.where("files > needed").collect()}
+    scattered = sizes.where("files > needed").collect()
+    needed = {row.partition: row.needed for row in scattered}
     if not needed:
         return []
 
@@ -83,8 +89,28 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
         return [folder for folder in folders if partition_of(folder) in partitions]
 
     pieces = [table.read(folders_of([partition])).coalesce(files) for partition, files in needed.items() if files > 1]
-    if small := {partition for partition, files in needed.items() if files == 1}:
-        tasks = min(len(small), 2 * table.spark.sparkContext.defaultParallelism)
-        pieces.append(table.read(folders_of(small)).repartition(tasks, table.partition_name()))
+    if small := {row.partition: row.bytes for row in scattered if row.needed == 1}:
+        even_share = sum(small.values()) / (2 * table.spark.sparkContext.defaultParallelism)
+        tasks = _packed(small, min(even_share, _SHARED_TASK_FRACTION * target_bytes))
+        pieces.append(_gathered(table, folders_of(small), tasks))
     compacted = table.rearrange(reduce(DataFrame.unionByName, pieces), folders_of(needed))
     return [partition_of(folder) for folder in compacted]
+
+
+def _packed(sizes: Mapping[str, int], task_bytes: float) -> dict[str, int]:
+    """A task number for each partition. Partitions share a task only as far as they fit into ``task_bytes``."""
+    tasks, task, filled = {}, 0, 0
+    for partition in sorted(sizes, key=lambda name: (-sizes[name], name)):
+        if filled and filled + sizes[partition] > task_bytes:
+            task, filled = task + 1, 0
+        tasks[partition] = task
+        filled += sizes[partition]
+    return tasks
+
+
+def _gathered(table: Table, folders: Sequence[str], tasks: Mapping[str, int]) -> DataFrame:
+    """The rows of ``folders``, each in the task that its partition was given."""
+    by_partition = F.from_json(F.lit(json.dumps(tasks)), "map<string, int>")
+    places = table.spark.range(1).select(F.explode(by_partition).alias("_partition", "_task"))
+    placed = table.read(folders).join(F.broadcast(places), table.partition_name() == F.col("_partition"), "left")
+    return placed.drop("_partition").repartitionById(max(tasks.values()) + 1, "_task").drop("_task")

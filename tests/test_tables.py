@@ -331,3 +331,17 @@ def test_compaction_splits_a_large_day_by_the_target_size(spark, warehouse, days
     assert 2 <= files.pop("part_day=2026-06-01") <= 4
     assert set(files.values()) == {1}
     assert_same_rows(table.rows(), load)
+
+
+def test_compaction_gives_no_task_more_than_the_target_size(spark, warehouse):
+    table, days = warehouse.table(EVENTS), 2 * spark.sparkContext.defaultParallelism + 5
+    time = f"CAST(date_add(DATE '2026-06-01', int(id % {days})) AS TIMESTAMP_NTZ) AS time"
+    load = spark.range(0, 100 * days, numPartitions=2).selectExpr("id", time, "hash(id) AS value")
+    table.append(load, shuffle=False)
+    sizes = {row.partition: row.bytes for row in file_sizes(table).collect()}
+    compact(table, target_bytes=max(sizes.values()))
+    tasks = {file.parent.name: file.name.split("-")[1] for file in map(Path, table.read().inputFiles())}
+    for task in set(tasks.values()):
+        assert sum(size for day, size in sizes.items() if tasks[day] == task) <= max(sizes.values())
+    assert files_per_partition(table) == dict.fromkeys(sizes, 1)
+    assert_same_rows(table.rows(), load)

@@ -13,7 +13,7 @@ from pulselake.sources.inputs import OBSERVATIONS, filled_table
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_bucket, by_month
 from pulselake.warehouse.layers import HOT_HOURLY
-from pulselake.warehouse.merges import load_once, upsert
+from pulselake.warehouse.merges import load_once, upsert_landed
 from pulselake.warehouse.table import Table
 
 HOT_BUCKETS = 8
@@ -70,7 +70,7 @@ def latest_hot_rows(versions: DataFrame, tie_break: Sequence[str] = ()) -> DataF
 
 def upsert_hot(table: Table, observations: DataFrame, tie_break: Sequence[str] = ()) -> None:
     """Merge observations into a hot table. An older row that arrives later replaces nothing."""
-    upsert(table, hot_versions(observations), lambda rows: latest_hot_rows(rows, tie_break))
+    upsert_landed(table, hot_versions(observations), lambda rows: latest_hot_rows(rows, tie_break))
 
 
 def seeded_hot_table(warehouse: Warehouse, data_dir: str) -> Table:

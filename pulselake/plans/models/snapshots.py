@@ -17,7 +17,7 @@ from pulselake.sources.messages import decoded_observations
 from pulselake.warehouse.catalog import Warehouse
 from pulselake.warehouse.definition import TableDefinition, by_month
 from pulselake.warehouse.layers import SNAPSHOT
-from pulselake.warehouse.merges import load_once, upsert
+from pulselake.warehouse.merges import load_once, upsert_landed
 from pulselake.warehouse.table import Table
 
 # Readers follow a key's changes in the order of sequence_no.
@@ -58,7 +58,7 @@ def latest_versions(versions: DataFrame, tie_break: Sequence[str] = ()) -> DataF
 
 def upsert_snapshot(table: Table, versions: DataFrame, tie_break: Sequence[str] = ()) -> list[str]:
     """Merge versions into the snapshot and return the new folders. An older row that comes later replaces nothing."""
-    return upsert(table, versions, lambda rows: latest_versions(rows, tie_break))
+    return upsert_landed(table, versions, lambda rows: latest_versions(rows, tie_break))
 
 
 def merge_backlog(table: Table, versions: DataFrame) -> DataFrame:
